@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seasongap.functions import masks
-from seasongap.functions.numbers import format_numbers, gather_numbers
+from seasongap.functions.numbers import format_numbers, gather_numbers, sort_numbers
 from seasongap.functions.parsing import known, to_int, to_long
 from seasongap.operators.ordered import number_rows
 from seasongap.schemas import require_columns
@@ -227,7 +227,7 @@ def collect_found(library: Library, seasons: DataFrame) -> DataFrame:
     numbers = asked.withColumn("episode", to_int("episode_key"))
     counted = F.when(F.col("episode").isNotNull(), F.struct("episode", "count"))
     repeats = F.transform(
-        F.sort_array(F.collect_list(counted)),
+        sort_numbers(F.collect_list(counted)),
         lambda number: F.array_repeat(number["episode"], number["count"].cast("int")),
     )
     return numbers.groupBy(*STORED_SEASON).agg(

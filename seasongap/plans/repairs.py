@@ -5,7 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from seasongap.dates import SNAPSHOT_DATE
-from seasongap.operators import library_faults, renumbering
+from seasongap.folders import materialize
+from seasongap.operators import alignment, library_faults, renumbering
 from seasongap.sources.tables import Tables
 
 
@@ -49,3 +50,19 @@ def air_date_number_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catalog numbers for misnumbered entries whose air date points to exactly one episode."""
     tables = Tables(spark, data_dir)
     return renumbering.numbers_from_air_dates(tables.library(), tables.catalog())
+
+
+def episode_order_alignment(
+    spark: SparkSession, data_dir: str, as_of: date = SNAPSHOT_DATE
+) -> DataFrame:
+    """Each held season's filing order, and what it is missing once aligned with the aired order."""
+    tables = Tables(spark, data_dir)
+    catalog = tables.catalog()
+    aligned = materialize(alignment.align_episodes(tables.library(), catalog))
+    return alignment.audit_aligned(aligned, catalog, as_of)
+
+
+def episode_renumbering_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The entries to renumber so that the library follows the aired order, with the evidence."""
+    tables = Tables(spark, data_dir)
+    return alignment.renumbering_plan(alignment.align_episodes(tables.library(), tables.catalog()))
