@@ -4,30 +4,25 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # S01E02, with no digit following.
-LONG_TAG = r"(?i)S[0-9]{1,4}E[0-9]{1,4}(?![0-9])"
+LONG_TAG = r"[Ss][0-9]{1,4}[Ee][0-9]{1,4}(?![0-9])"
 
 # 1x02, with no digit on either side, which keeps 1920x1080 out.
-SHORT_TAG = r"(?i)(?<![0-9])[0-9]{1,2}x[0-9]{2,3}(?![0-9])"
+SHORT_TAG = r"(?<![0-9])[0-9]{1,2}[Xx][0-9]{2,3}(?![0-9])"
 
 # S01E02E03 or S01E05-E07: a file that spans several episodes.
-SPAN_TAG = r"(?i)S[0-9]{1,4}E[0-9]{1,4}(?:-?E[0-9]{1,4})++"
+SPAN_TAG = r"[Ss][0-9]{1,4}[Ee][0-9]{1,4}(?:-?[Ee][0-9]{1,4})++"
 
 
-def episode_tag(file_name: Column) -> Column:
-    """The leftmost long tag, else the leftmost short one, as ``[{season, episode}]`` or ``[]``."""
-    tag = F.coalesce(*(F.regexp_substr(file_name, F.lit(form)) for form in (LONG_TAG, SHORT_TAG)))
-    return _tag_fields(tag, season=1, episode=2)
+def find_tag(file_name: Column | str, *forms: str) -> Column:
+    """Generator: the leftmost tag of the first of ``forms`` that occurs, or null.
 
+    It yields exactly one row. As a plain column the search would be copied into every filter and
+    expression that uses the tag.
+    """
+    return F.explode(F.array(F.coalesce(*(F.regexp_substr(file_name, F.lit(f)) for f in forms))))
 
-def episode_span(file_name: Column) -> Column:
-    """The leftmost tag of several episodes, as ``[{season, first, last}]`` or ``[]``."""
-    return _tag_fields(F.regexp_substr(file_name, F.lit(SPAN_TAG)), season=1, first=2, last=-1)
 
-
-def _tag_fields(tag: Column, **places: int) -> Column:
-    """As a list of none or one, ``inline`` both filters and unpacks a tag with a single search."""
-    numbers = F.regexp_extract_all(tag, F.lit("[0-9]+"), 0).cast("array<int>")
-    return F.transform(
-        F.array_compact(F.array(numbers)),
-        lambda found: F.struct(*(F.element_at(found, at).alias(name) for name, at in places.items())),
-    )
+def tag_number(tag: Column | str, place: int) -> Column:
+    """A tag's season (``place`` 1), its first episode (2) or its last one (-1)."""
+    numbers = F.split(F.translate(tag, "EeXxSs-", "    "), " ")
+    return F.element_at(numbers, place).cast("int")

@@ -30,6 +30,11 @@ def bit_of(number: Column) -> Column:
     return _shifted(1, number)
 
 
+def gather(number: Column) -> Column:
+    """Aggregate: the mask of a block's numbers, or null if all are null."""
+    return F.bit_or(bit_of(number))
+
+
 def holds(mask: Column, number: Column) -> Column:
     """Whether the mask of ``number``'s block holds it. A null mask holds nothing."""
     return F.coalesce(mask.bitwiseAND(bit_of(number)) != 0, F.lit(False))

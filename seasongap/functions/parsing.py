@@ -1,4 +1,7 @@
-"""Strict readers for numbers and dates stored as text. Anything else reads as null."""
+"""Strict readers for numbers and dates stored as text. Anything else reads as null.
+
+A bare cast is too lenient: it skips control characters and completes partial dates.
+"""
 
 from functools import reduce
 from operator import and_
@@ -13,19 +16,26 @@ INTEGER_TEXT = r"\A[ \t\r\n]*[+-]?[0-9]+[ \t\r\n]*\z"
 DATE_TEXT = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
-def to_int(text: Column | str) -> Column:
-    """The 32-bit value of ``'07'``, ``' 7 '`` or ``'+7'``; null for ``''``, ``'7.0'``, ``'7a'``."""
-    return _cast_matching(text, INTEGER_TEXT, "int")
+def to_int(name: str, data_type: str = "INT") -> Column:
+    """A column's value for ``'07'``, ``' 7 '`` or ``'+7'``; null for ``''``, ``'7.0'``, ``'7a'``."""
+    # Nearly all keys are one or two digits, which plain comparisons tell far faster than a pattern.
+    is_short = F.expr(
+        f"octet_length({name}) <= 2 AND {name} >= '0' AND {name} <= '99'"
+        f" AND substr({name}, -1) >= '0' AND substr({name}, -1) <= '9'"
+    )
+    text = F.col(name)
+    return F.when(is_short | text.rlike(INTEGER_TEXT), text.try_cast(data_type))
 
 
-def to_long(text: Column | str) -> Column:
-    """Like :func:`to_int`, within 64 bits."""
-    return _cast_matching(text, INTEGER_TEXT, "bigint")
+def to_long(name: str) -> Column:
+    """Like :func:`to_int`, within 64 bits instead of 32."""
+    return to_int(name, "BIGINT")
 
 
 def to_date(text: Column | str) -> Column:
     """The date of a valid ``yyyy-MM-dd``; null for ``'2013'``, ``'2019-02-30'`` or padded text."""
-    return _cast_matching(text, DATE_TEXT, "date")
+    text = F.col(text) if isinstance(text, str) else text
+    return F.when(text.rlike(DATE_TEXT), text.try_cast("date"))
 
 
 def non_empty(text: Column | str) -> Column:
@@ -36,9 +46,3 @@ def non_empty(text: Column | str) -> Column:
 def known(*names: str) -> Column:
     """Whether none of the columns is null. Unlike ``dropna``, this reaches a Parquet scan."""
     return reduce(and_, (F.col(name).isNotNull() for name in names))
-
-
-def _cast_matching(text: Column | str, pattern: str, data_type: str) -> Column:
-    """A bare cast would also skip control characters and complete partial dates."""
-    text = F.col(text) if isinstance(text, str) else text
-    return F.when(text.rlike(pattern), text.try_cast(data_type))

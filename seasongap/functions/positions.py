@@ -4,11 +4,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Lifts negative episode numbers into the unsigned low half. It is a whole number of mask blocks.
-_EPISODE_OFFSET = 1 << 31
+_OFFSET = 1 << 31
 
 
 def position_of(season: Column, episode: Column) -> Column:
-    return F.shiftleft(season.cast("bigint"), 32) + (episode.cast("bigint") + _EPISODE_OFFSET)
+    return F.shiftleft(season.cast("bigint"), 32).bitwiseOR(episode.cast("bigint") + _OFFSET)
 
 
 def season_at(position: Column) -> Column:
@@ -16,4 +16,4 @@ def season_at(position: Column) -> Column:
 
 
 def episode_at(position: Column) -> Column:
-    return (position.bitwiseAND(0xFFFFFFFF) - _EPISODE_OFFSET).cast("int")
+    return (position.bitwiseAND(0xFFFFFFFF) - _OFFSET).cast("int")

@@ -15,6 +15,7 @@ from seasongap.functions.parsing import known
 from seasongap.functions.positions import episode_at, position_of, season_at
 from seasongap.models.training import is_held_out, publish_with_quality
 from seasongap.operators.catalog import has_aired, regular_seasons
+from seasongap.operators.joins import join_skewed
 from seasongap.operators.ordered import greatest_before, least_after, number_chunk, with_running
 from seasongap.sources.tables import Tables
 
@@ -46,7 +47,7 @@ def estimate_air_dates(catalog: DataFrame, as_of: date) -> DataFrame:
         with_running(
             entries.groupBy("series_id", "position").agg(F.min("day").alias("day")),
             ["series_id"],
-            ["position"],
+            "position",
             number_chunk("position"),
             previous=greatest_before(dated),
             next=least_after(dated),
@@ -61,8 +62,8 @@ def estimate_air_dates(catalog: DataFrame, as_of: date) -> DataFrame:
     return (
         entries.where(F.col("day").isNull())
         .drop("day")
-        .join(schedule, ["series_id", "position"])
-        .join(cadences, "series_id", "left")
+        .transform(join_skewed, schedule, ["series_id", "position"])
+        .transform(join_skewed, cadences, "series_id", "left")
         .withColumn("estimated_date", _as_date(F.coalesce("day", _from_neighbors())))
         .select(
             "entry_id",

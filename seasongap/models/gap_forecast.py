@@ -10,15 +10,16 @@ from seasongap.dates import SNAPSHOT_DATE
 from seasongap.folders import materialize
 from seasongap.functions import masks
 from seasongap.models.training import is_held_out, learn_probability, publish_with_quality
-from seasongap.operators.catalog import dated_episodes, filter_aired, regular_seasons
+from seasongap.operators.catalog import regular_seasons
 from seasongap.operators.changes import is_removal
 from seasongap.operators.gaps import (
     aired_masks,
     compare_masks,
     held_masks,
+    lacking_episodes,
     look_up,
-    not_held,
 )
+from seasongap.operators.joins import join_skewed
 from seasongap.operators.library import EPISODE, SEASON, Library
 from seasongap.sources.tables import Tables
 
@@ -29,7 +30,7 @@ ACTIVE_WITHIN = timedelta(days=30)
 def describe_gaps(library: Library, catalog: DataFrame, as_of: date) -> DataFrame:
     """Each lacking episode of a collected series, with numeric features known on ``as_of``."""
     is_recent = F.col("dateadded").cast("date") >= F.lit(as_of - ACTIVE_WITHIN)
-    held = materialize(held_masks(library, watched=F.col("playcount") > 0, recent=is_recent))
+    held = held_masks(library, watched=F.col("playcount") > 0, recent=is_recent)
     block, owned = F.col("block"), F.col("owned")
 
     def share(part: str, whole: str) -> Column:
@@ -57,9 +58,9 @@ def describe_gaps(library: Library, catalog: DataFrame, as_of: date) -> DataFram
         "is_trailing": F.col("episode") > F.col("last_owned"),
     }
     return (
-        dated_episodes(not_held(filter_aired(catalog, as_of), held))
-        .join(seasons, SEASON)
-        .join(completeness.join(interest, "series_id"), "series_id")
+        lacking_episodes(catalog, held, as_of)
+        .transform(join_skewed, seasons, SEASON)
+        .transform(join_skewed, completeness.join(interest, "series_id"), "series_id")
         .select(*EPISODE, *(F.zeroifnull(x.cast("double")).alias(n) for n, x in features.items()))
     )
 

@@ -42,7 +42,8 @@ def cluster_shapes(shapes: DataFrame, clusters: int = 4, seed: int = 0) -> DataF
         return shapes.withColumn("cluster_no", F.lit(0))
     grid = shapes.groupBy(*(F.round(name, 2).alias(name) for name in SHARES)).count()
     points = VectorAssembler(inputCols=SHARES, outputCol="features").transform(grid)
-    model = KMeans(k=clusters, weightCol="count", seed=seed, tol=1e-3).fit(points)
+    # The block solver fails when there are fewer points than clusters.
+    model = KMeans(k=clusters, weightCol="count", seed=seed, tol=1e-3, solver="row").fit(points)
     distances = [
         F.struct(
             sum((F.col(name) - float(mean)) ** 2 for name, mean in zip(SHARES, center)),

@@ -18,6 +18,7 @@ from seasongap.functions.parsing import to_date
 from seasongap.models.training import is_held_out, publish_with_quality
 from seasongap.operators.catalog import count_aired, regular_seasons
 from seasongap.operators.gaps import held_masks
+from seasongap.operators.joins import join_skewed
 from seasongap.operators.library import SEASON, Library
 from seasongap.operators.library_faults import with_real_series
 from seasongap.sources.tables import Tables
@@ -61,13 +62,13 @@ def estimate_season_lengths(library: Library, catalog: DataFrame, as_of: date) -
 def describe_seasons(library: Library, as_of: date) -> DataFrame:
     """Each held regular season with its distinct numbers, first ``guess`` and situation."""
     marked = held_masks(library, recent=to_date("aired_text") >= F.lit(as_of - AIRING_WITHIN))
-    blocks = materialize(regular_seasons(with_real_series(marked)))
+    blocks = regular_seasons(with_real_series(marked))
     block, held, count = F.col("block"), F.col("held"), F.col("held_episodes")
     counts = blocks.groupBy(*SEASON).agg(masks.count_numbers(held).alias("held_episodes"))
     # Numbers far beyond the count, such as 101 for episode 1, say nothing about the length.
     plausible = masks.below(block, masks.above(block, held, F.lit(0)), 3 * count + 20)
     spans = (
-        blocks.join(counts, SEASON)
+        join_skewed(blocks, counts, SEASON)
         .groupBy(*SEASON, "held_episodes")
         .agg(
             F.min(masks.lowest(block, plausible)).alias("first"),
@@ -89,7 +90,7 @@ def describe_seasons(library: Library, as_of: date) -> DataFrame:
     guess = F.col("guess")
     typical = F.try_divide(F.col("all_guesses") - guess, F.col("seasons") - 1)
     deficit = F.least(F.greatest(F.floor(typical - guess), F.lit(0)), F.lit(MAX_DEFICIT))
-    return guesses.join(series, "series_id").select(
+    return join_skewed(guesses, series, "series_id").select(
         *SEASON,
         "held_episodes",
         "guess",

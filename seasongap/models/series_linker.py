@@ -14,6 +14,7 @@ from seasongap.folders import materialize
 from seasongap.functions.parsing import non_empty, to_date
 from seasongap.functions.titles import title_words
 from seasongap.models.training import is_held_out, learn_probability, publish_with_quality
+from seasongap.operators.joins import join_skewed
 from seasongap.operators.library import SPECIALS, cast_keys
 from seasongap.sources.tables import Tables
 
@@ -41,8 +42,8 @@ def link_shows(shows: DataFrame, series: DataFrame) -> DataFrame:
 
     ``linked_id`` is the series that a held-out show's own key names. It is never an input.
     """
-    listed = series.select(F.col("series_id").alias("linked_id")).distinct()
-    keyed = cast_keys(shows).join(listed, F.col("series_id") == F.col("linked_id"), "left")
+    listed = series.select("series_id", F.col("series_id").alias("linked_id")).distinct()
+    keyed = join_skewed(cast_keys(shows), listed, "series_id", "left")
     show_profiles = materialize(_show_profiles(keyed))
     series_profiles = materialize(_series_profiles(series))
     candidates = materialize(_candidates(show_profiles, series_profiles))
@@ -151,7 +152,7 @@ def _candidates(shows: DataFrame, series: DataFrame) -> DataFrame:
     counts = [F.log1p(F.count_if(F.col("kind") == kind)) for kind in range(len(CLUE_KINDS))]
     votes = materialize(
         _clues(shows, "idshow")
-        .join(identifying, "clue")
+        .transform(join_skewed, identifying, "clue")
         .groupBy("idshow", "series_id")
         .agg(sum(counts).alias("weight"), *(count.alias(n) for count, n in zip(counts, names)))
     )

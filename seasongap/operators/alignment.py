@@ -5,8 +5,8 @@ An entry is placed by the first evidence that points to exactly one episode of i
 ``name_and_date``, ``name``, ``date``
     Its episode name and air date together, or either alone.
 ``sequence``
-    The nearest entries placed that way before and after it in its season are all shifted alike,
-    and the same shift takes it to a listed episode.
+    The entries placed that way under its number, or else the nearest ones before and after it in
+    its season, are all shifted alike, and the same shift takes it to a listed episode.
 ``as_filed``
     Its stored numbers are listed.
 """
@@ -23,15 +23,14 @@ from seasongap.functions.parsing import known, non_empty, to_date
 from seasongap.functions.positions import episode_at, position_of, season_at
 from seasongap.operators.catalog import regular_seasons
 from seasongap.operators.gaps import BLOCK, aired_masks, catalog_masks, look_up
+from seasongap.operators.joins import join_skewed, keep_matching
 from seasongap.operators.library import SEASON, Library, cast_keys, join_seasons
 from seasongap.operators.ordered import greatest_before, least_after, number_chunk, with_running
 from seasongap.operators.renumbering import identified_by
 
-EVIDENCE = {
-    "name_and_date": ("name", "first_aired"),
-    "name": ("name",),
-    "date": ("first_aired",),
-}
+ENTRY = ("idshow", "series_id", "idepisode", "filed")
+EVERY_CLUE = ("name", "first_aired")
+EVIDENCE = {"name_and_date": EVERY_CLUE, "name": ("name",), "date": ("first_aired",)}
 
 # One wrongly numbered episode is an accident. From this many on, a season is in another order.
 MIN_REORDERED = 2
@@ -53,19 +52,24 @@ def align_episodes(library: Library, catalog: DataFrame) -> DataFrame:
         )
         .agg(F.min("idepisode").alias("idepisode"))
     )
-    entries = join_seasons(folded, cast_keys(library.directory())).where(known("series_id", "filed"))
+    entries = join_seasons(folded, cast_keys(library.directory())).select(*ENTRY, *EVERY_CLUE)
     named = catalog.select("*", name)
-    for evidence, clue in EVIDENCE.items():
-        positions = identified_by(named, *clue).withColumnRenamed("position", f"by_{evidence}")
-        entries = entries.join(positions, ["series_id", *clue], "left")
-    matched = entries.select(
-        "idshow",
-        "series_id",
-        "idepisode",
-        "filed",
-        F.coalesce(*(_placed(F.col(f"by_{kind}"), kind) for kind in EVIDENCE)).alias("match"),
-    )
-    return _place_by_sequence(materialize(matched), catalog_masks(catalog, "listed"))
+
+    def with_match(rows: DataFrame, evidence: str) -> DataFrame:
+        clue = EVIDENCE[evidence]
+        matches = identified_by(named, *clue).select(
+            "series_id", *clue, _placed(F.col("position"), evidence).alias(f"by_{evidence}")
+        )
+        return join_skewed(rows, matches, ["series_id", *clue], "left")
+
+    # The strongest evidence places most entries, so only the rest go through the other joins.
+    tried = materialize(with_match(entries.where(known("series_id", "filed")), "name_and_date"))
+    certain = tried.where(known("by_name_and_date")).select(*ENTRY, "by_name_and_date.*")
+    rest = with_match(with_match(tried.where("by_name_and_date IS NULL"), "name"), "date")
+    rest = materialize(rest.select(*ENTRY, F.coalesce("by_name", "by_date").alias("match")))
+    matched = certain.union(rest.where(known("match")).select(*ENTRY, "match.*"))
+    unmatched = rest.where("match IS NULL").select(*ENTRY)
+    return matched.union(_place_by_sequence(unmatched, matched, catalog))
 
 
 def renumbering_plan(aligned: DataFrame) -> DataFrame:
@@ -92,12 +96,12 @@ def audit_aligned(aligned: DataFrame, catalog: DataFrame, as_of: date) -> DataFr
     """
     filed, target = F.col("filed"), F.col("aligned")
     shift = F.when(filed != target, F.try_subtract(filed, target))
-    as_filed = _blocks_at(aligned, filed, F.bit_or(masks.bit_of(filed)).alias("filed"))
+    as_filed = _blocks_at(aligned, filed, masks.gather(filed).alias("filed"))
     as_aligned = _blocks_at(
         aligned,
         target,
-        F.bit_or(masks.bit_of(target)).alias("aligned"),
-        F.bit_or(F.when(filed == target, masks.bit_of(target))).alias("in_place"),
+        masks.gather(target).alias("aligned"),
+        masks.gather(F.when(filed == target, target)).alias("in_place"),
         F.min(shift).alias("least_shift"),
         F.max(shift).alias("greatest_shift"),
     )
@@ -134,33 +138,40 @@ def _placed(position: Column, evidence: str) -> Column:
     return F.when(position.isNotNull(), placement)
 
 
-def _place_by_sequence(entries: DataFrame, listed: DataFrame) -> DataFrame:
-    """Place the entries without a ``match``. Only the seasons that have some are sorted."""
-    filed = F.col("filed")
-    show_season = ["idshow", "filed_season"]
-    entries = entries.withColumn("filed_season", season_at(filed))
-    doubtful = entries.where("match IS NULL").select(*show_season).distinct()
-    shift = F.try_subtract("match.aligned", filed).alias("shift")
-    anchor = F.when(known("match"), F.struct(filed, "idepisode", shift))
-    unmatched = with_running(
-        entries.join(doubtful, show_season, "left_semi"),
-        show_season,
-        ["filed", "idepisode"],
-        number_chunk(filed),
-        before=greatest_before(anchor),
-        after=least_after(anchor),
-    ).where("match IS NULL")
-
+def _place_by_sequence(unmatched: DataFrame, matched: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Only seasons with unmatched entries are sorted, and only one row per stored number."""
+    filed, shift = F.col("filed"), F.col("shift")
+    show_season = ["idshow", "series_id", "filed_season"]
+    open_places = unmatched.withColumn("filed_season", season_at(filed))
+    anchors = matched.withColumns(
+        {"filed_season": season_at(filed), "shift": F.try_subtract("aligned", filed)}
+    )
+    places = materialize(
+        keep_matching(anchors, open_places, show_season)
+        .unionByName(open_places, allowMissingColumns=True)
+        .groupBy(*show_season, "filed")
+        .agg(
+            F.when(F.min(shift) == F.max(shift), F.min(shift)).alias("shift"),
+            F.bool_or(F.col("aligned").isNull()).alias("is_open"),
+        )
+    )
+    anchor = F.when(known("shift"), F.struct(filed, shift))
+    neighbors = {"before": greatest_before(anchor), "after": least_after(anchor)}
     shifts = ("before.shift", "after.shift")
-    agreed = F.when(F.least(*shifts) == F.greatest(*shifts), F.least(*shifts))
-    for evidence, guess in (("sequence", F.try_add(filed, agreed)), ("as_filed", filed)):
-        numbered = unmatched.withColumns({"season": season_at(guess), "episode": episode_at(guess)})
-        confirmed = F.coalesce("match", F.when(F.col("is_listed"), _placed(guess, evidence)))
-        unmatched = look_up(numbered, listed, "listed").withColumn("match", confirmed)
-        unmatched = unmatched.drop("is_listed")
-
-    columns = ["idshow", "series_id", "idepisode", "filed", "match.aligned", "match.evidence"]
-    return entries.where(known("match")).select(*columns).union(unmatched.select(*columns))
+    agreed = F.coalesce(shift, F.when(F.least(*shifts) == F.greatest(*shifts), F.least(*shifts)))
+    options = F.array(_placed(F.try_add(filed, agreed), "sequence"), _placed(filed, "as_filed"))
+    guess = F.col("guess.aligned")
+    placements = (
+        with_running(places, show_season, "filed", number_chunk(filed), **neighbors)
+        .where("is_open")
+        .select("idshow", "series_id", "filed", F.posexplode(options).alias("rank", "guess"))
+        .withColumns({"season": season_at(guess), "episode": episode_at(guess)})
+        .transform(look_up, catalog_masks(catalog, "listed"), "listed")
+        .where("is_listed")
+        .groupBy("idshow", "filed")
+        .agg(F.min_by("guess", "rank").alias("match"))
+    )
+    return join_skewed(unmatched, placements, ["idshow", "filed"], "left").select(*ENTRY, "match.*")
 
 
 def _blocks_at(entries: DataFrame, position: Column, *aggregates: Column) -> DataFrame:

@@ -15,6 +15,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from seasongap.folders import materialize
 from seasongap.functions import masks
 from seasongap.functions.numbers import (
     expected_numbers,
@@ -24,6 +25,7 @@ from seasongap.functions.numbers import (
     missing_numbers,
 )
 from seasongap.operators.catalog import ENGLISH, count_aired, regular_seasons
+from seasongap.operators.joins import join_skewed
 from seasongap.operators.library import (
     SEASON,
     SPECIALS,
@@ -36,6 +38,7 @@ from seasongap.operators.library import (
     count_local,
     exclude_specials,
     pool_by_series_key,
+    sum_local,
     tally_blocks,
 )
 
@@ -54,12 +57,12 @@ def filter_incomplete(coverage: DataFrame) -> DataFrame:
 
 def join_catalog(local: DataFrame, aired: DataFrame) -> DataFrame:
     """Add the aired count to each held season but the specials. It is null if unlisted."""
-    return exclude_specials(cast_keys(local)).join(aired, SEASON, "left")
+    return join_skewed(exclude_specials(cast_keys(local)), aired, SEASON, "left")
 
 
 def join_found(incomplete: DataFrame, found: DataFrame) -> DataFrame:
     """Add to each season the numbers held under its series key and season key."""
-    return incomplete.join(found, STORED_SEASON)
+    return join_skewed(incomplete, found, STORED_SEASON)
 
 
 def order_by_title(seasons: DataFrame) -> DataFrame:
@@ -92,7 +95,8 @@ def audit_findings(library: Library, catalog: DataFrame, as_of: date) -> DataFra
     season is incomplete and lacks the numbers in ``missing``. Episode keys matter only in
     incomplete seasons, so an unreadable one is no fault in a complete season.
     """
-    seasons = join_catalog(count_local(library), count_aired(catalog, as_of))
+    tallies = _tally(library)
+    seasons = join_catalog(sum_local(tallies), count_aired(catalog, as_of))
     suspect = seasons.where(F.col("aired_count").isNull() | is_incomplete())
     reason = (
         F.when(F.col("season").isNull(), "bad_season")
@@ -100,7 +104,7 @@ def audit_findings(library: Library, catalog: DataFrame, as_of: date) -> DataFra
         .when(F.col("aired_count").isNull(), "not_in_catalog")
         .when(F.col("unreadable"), "bad_episode")
     )
-    return _with_missing(suspect, library).withColumn("reason", reason).drop("unreadable")
+    return _with_missing(suspect, tallies).withColumn("reason", reason).drop("unreadable")
 
 
 def reported(findings: DataFrame) -> DataFrame:
@@ -151,8 +155,9 @@ def incomplete_seasons(library: Library, catalog: DataFrame, as_of: date) -> Dat
 
 def hidden_gaps(library: Library, catalog: DataFrame, as_of: date) -> DataFrame:
     """Seasons that pass by count, thanks to copies or stray numbers, but lack numbers."""
-    passing = season_coverage(library, catalog, as_of).where(~is_incomplete())
-    lacking = _with_missing(passing, library).where(F.size("missing") > 0)
+    tallies = _tally(library)
+    passing = join_catalog(sum_local(tallies), count_aired(catalog, as_of)).where(~is_incomplete())
+    lacking = _with_missing(passing, tallies).where(F.size("missing") > 0)
     return lacking.select(*TITLE_SEASON, "local_count", "aired_count", "missing")
 
 
@@ -215,11 +220,17 @@ def absent_from(mask: Column) -> Column:
     return F.filter(expected, lambda number: ~masks.holds(mask, number))
 
 
-def _with_missing(seasons: DataFrame, library: Library) -> DataFrame:
+def _tally(library: Library) -> DataFrame:
+    """The one scan of the episodes from which both the counts and the found numbers are taken."""
+    columns = ["title", *STORED_SEASON, "block", "local_count", "held"]
+    return materialize(tally_blocks(library).select(*columns))
+
+
+def _with_missing(seasons: DataFrame, tallies: DataFrame) -> DataFrame:
     """Add ``missing`` and ``unreadable``. Each season asks only for the blocks it expects."""
     asked = F.explode(F.array_append(expected_blocks(), UNREADABLE_BLOCK))
-    found = pool_by_series_key(tally_blocks(library)).withColumn("is_found", F.lit(True))
-    blocks = seasons.withColumn("block", asked).join(found, [*STORED_SEASON, "block"], "left")
+    found = pool_by_series_key(tallies).withColumn("is_found", F.lit(True))
+    blocks = join_skewed(seasons.withColumn("block", asked), found, [*STORED_SEASON, "block"], "left")
     numbered = F.col("block") != UNREADABLE_BLOCK
     return blocks.groupBy(*seasons.columns).agg(
         gather_numbers(F.when(numbered, absent_from(F.col("held")))).alias("missing"),

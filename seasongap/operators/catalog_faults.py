@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from seasongap.folders import materialize
 from seasongap.functions import masks
 from seasongap.functions.numbers import gather_numbers
 from seasongap.functions.parsing import known
@@ -19,6 +20,7 @@ from seasongap.operators.catalog import (
     regular_seasons,
 )
 from seasongap.operators.gaps import BLOCK
+from seasongap.operators.joins import join_skewed
 from seasongap.operators.library import EPISODE, SEASON
 from seasongap.operators.ordered import greatest_before, number_chunk, with_running
 
@@ -29,10 +31,10 @@ def numbering_faults(catalog: DataFrame, as_of: date) -> DataFrame:
     The audit asks for the ``phantom`` numbers in vain, and never for the ``overlooked`` ones.
     """
     episode, block, listed = F.col("episode"), F.col("block"), F.col("listed")
-    blocks = (
+    blocks = materialize(
         regular_seasons(filter_aired(catalog, as_of))
         .groupBy(*SEASON, masks.block_of(episode).alias("block"))
-        .agg(F.count("*").alias("entries"), F.bit_or(masks.bit_of(episode)).alias("listed"))
+        .agg(F.count("*").alias("entries"), masks.gather(episode).alias("listed"))
     )
     entries = F.sum("entries")
     unnumbered = F.sum(F.when(block.isNull(), F.col("entries")).otherwise(0))
@@ -56,7 +58,7 @@ def numbering_faults(catalog: DataFrame, as_of: date) -> DataFrame:
     )
     too_low = masks.below(block, listed, F.lit(1))
     too_high = masks.above(block, listed, F.col("aired_count"))
-    strays = faulty.join(blocks, SEASON).select(
+    strays = join_skewed(blocks, faulty, SEASON).select(
         *faulty.columns, masks.numbers_in(block, too_low.bitwiseOR(too_high)).alias("overlooked")
     )
     return (
@@ -71,7 +73,7 @@ def date_anomalies(catalog: DataFrame) -> DataFrame:
     episodes = with_running(
         dated_episodes(catalog),
         SEASON,
-        ["episode"],
+        "episode",
         number_chunk("episode"),
         previous=greatest_before(F.struct("episode", "first_aired")),
     )
@@ -90,7 +92,7 @@ def language_disagreements(all_languages: DataFrame, as_of: date) -> DataFrame:
     english = in_language(counts).select(*SEASON, F.col("aired_count").alias("english_count"))
     others = counts.where(F.col("lang") != ENGLISH).withColumnRenamed("aired_count", "other_count")
     return (
-        others.join(english, SEASON)
+        join_skewed(others, english, SEASON)
         .where("english_count != other_count")
         .select(*SEASON, "lang", "english_count", "other_count")
     )

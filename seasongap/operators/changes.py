@@ -6,14 +6,18 @@ deliveries never matter.
 """
 
 from dataclasses import dataclass
-from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seasongap.folders import materialize
-from seasongap.functions.times import time_slot
-from seasongap.operators.ordered import greatest_before, least_after, sum_before, with_running
+from seasongap.operators.ordered import (
+    greatest_before,
+    least_after,
+    sum_before,
+    time_chunk,
+    with_running,
+)
 
 
 def is_removal() -> Column:
@@ -108,6 +112,7 @@ def air_date_periods(catalog: DataFrame, changes: DataFrame) -> DataFrame:
         F.lit(None).cast("timestamp_ntz").alias("valid_from"),
         F.struct(F.lit(True).alias("is_present"), "first_aired").alias("state"),
     )
+    edited = changes.select("entry_id").distinct()
     new_state = F.struct(
         (~is_removal()).alias("is_present"),
         F.when(~is_removal(), F.col("first_aired")).alias("first_aired"),
@@ -115,10 +120,9 @@ def air_date_periods(catalog: DataFrame, changes: DataFrame) -> DataFrame:
     states = (
         changes.groupBy("entry_id", F.col("changed_at").alias("valid_from"))
         .agg(F.max_by(new_state, "change_id").alias("state"))
-        .unionByName(snapshot.join(changes.select("entry_id").distinct(), "entry_id", "left_semi"))
+        .unionByName(snapshot.join(edited, "entry_id", "left_semi"))
     )
-    hour = F.coalesce(time_slot(F.col("valid_from"), timedelta(hours=1)), F.lit(-(1 << 62)))
-    timeline = (["entry_id"], ["valid_from"], hour)
+    timeline = (["entry_id"], "valid_from", time_chunk("valid_from"))
     turns = (
         with_running(states, *timeline, previous=greatest_before(F.struct("valid_from", "state")))
         .where(~F.col("state").eqNullSafe(F.col("previous.state")))
@@ -130,7 +134,7 @@ def air_date_periods(catalog: DataFrame, changes: DataFrame) -> DataFrame:
         valid_to=least_after(F.col("valid_from")),
         earlier=sum_before(F.col("state.is_present").cast("int")),
     )
-    untouched = snapshot.join(changes.select("entry_id").distinct(), "entry_id", "left_anti")
+    untouched = snapshot.join(edited, "entry_id", "left_anti")
     periods = changed.where("state.is_present").unionByName(untouched, allowMissingColumns=True)
     return periods.select(
         "entry_id",

@@ -10,12 +10,14 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from seasongap.folders import materialize
 from seasongap.functions import masks
-from seasongap.functions.filenames import episode_span
+from seasongap.functions.filenames import SPAN_TAG, find_tag, tag_number
 from seasongap.functions.numbers import expected_numbers, gather_numbers
 from seasongap.functions.parsing import known
 from seasongap.functions.positions import episode_at, position_of, season_at
 from seasongap.operators.catalog import dated_episodes, filter_aired, has_aired, regular_seasons
+from seasongap.operators.joins import join_skewed, keep_matching
 from seasongap.operators.library import (
     EPISODE,
     SEASON,
@@ -31,17 +33,23 @@ BLOCK = [*SEASON, "block"]
 
 
 def held_masks(library: Library, **marks: Column) -> DataFrame:
-    """The ``held`` numbers per series, season and block, and a further mask for each mark."""
+    """The ``held`` numbers per series, season and block, and a further mask for each mark.
+
+    The result has about one row per season. It is materialized, so the episodes are scanned once
+    however often it is used.
+    """
     tallies = cast_keys(tally_blocks(library, **marks)).where(known(*SEASON, "held"))
-    return tallies.groupBy(*BLOCK).agg(*(F.bit_or(name).alias(name) for name in ("held", *marks)))
+    pooled = tallies.groupBy(*BLOCK).agg(*(F.bit_or(name).alias(name) for name in ("held", *marks)))
+    return materialize(pooled)
 
 
-def catalog_masks(catalog: DataFrame, name: str) -> DataFrame:
-    """The catalog's numbers per series, season and block, as a mask called ``name``."""
+def catalog_masks(catalog: DataFrame, name: str, **marks: Column) -> DataFrame:
+    """The catalog's numbers per series, season and block as mask ``name``, and one for each mark."""
     episode = F.col("episode")
     numbered = catalog.where(known("season", "episode"))
     return numbered.groupBy(*SEASON, masks.block_of(episode).alias("block")).agg(
-        F.bit_or(masks.bit_of(episode)).alias(name)
+        masks.gather(episode).alias(name),
+        *(masks.gather(F.when(condition, episode)).alias(mark) for mark, condition in marks.items()),
     )
 
 
@@ -60,9 +68,8 @@ def compare_masks(aired: DataFrame, held: DataFrame) -> DataFrame:
 def look_up(episodes: DataFrame, blocks: DataFrame, mask: str) -> DataFrame:
     """Add ``is_<mask>``: whether that mask of ``blocks`` holds the row's episode."""
     episode = F.col("episode")
-    matched = episodes.withColumn("block", masks.block_of(episode)).join(
-        blocks.select(*BLOCK, mask), BLOCK, "left"
-    )
+    placed = episodes.withColumn("block", masks.block_of(episode))
+    matched = join_skewed(placed, blocks.select(*BLOCK, mask), BLOCK, "left")
     return matched.select(*episodes.columns, masks.holds(F.col(mask), episode).alias(f"is_{mask}"))
 
 
@@ -71,14 +78,12 @@ def not_held(episodes: DataFrame, held: DataFrame) -> DataFrame:
 
 
 def of_collected_series(rows: DataFrame, held: DataFrame) -> DataFrame:
-    return rows.join(held.select("series_id").distinct(), "series_id", "left_semi")
+    return keep_matching(rows, held, "series_id")
 
 
-def aired_episodes(library: Library, catalog: DataFrame, as_of: date) -> DataFrame:
-    """The aired regular episodes of collected series, with their date and ``is_held``."""
-    held = held_masks(library)
-    episodes = dated_episodes(filter_aired(catalog, as_of))
-    return look_up(of_collected_series(episodes, held), held, "held")
+def lacking_episodes(catalog: DataFrame, held: DataFrame, as_of: date) -> DataFrame:
+    """The aired regular episodes that are not held, with their date."""
+    return dated_episodes(not_held(filter_aired(catalog, as_of), held))
 
 
 def wanted_episodes(library: Library, catalog: DataFrame, as_of: date) -> DataFrame:
@@ -94,7 +99,7 @@ def wanted_episodes(library: Library, catalog: DataFrame, as_of: date) -> DataFr
         )
     )
     begun = held.select(*SEASON).distinct().withColumn("season_held", F.lit(True))
-    flagged = of_collected_series(wanted, held).join(begun, SEASON, "left")
+    flagged = join_skewed(of_collected_series(wanted, held), begun, SEASON, "left")
     return flagged.fillna({"season_held": False})
 
 
@@ -106,10 +111,10 @@ def upcoming_episodes(
     ``season_backlog`` counts the aired episodes that their season lacks already.
     """
     held = held_masks(library)
-    lacking = not_held(dated_episodes(filter_aired(catalog, as_of + timedelta(days))), held)
+    lacking = materialize(lacking_episodes(catalog, held, as_of + timedelta(days)))
     backlog = lacking.groupBy(*SEASON).agg(F.count_if(has_aired(as_of)).alias("season_backlog"))
     upcoming = of_collected_series(lacking.where(~has_aired(as_of)), held)
-    return upcoming.join(backlog, SEASON).select(
+    return join_skewed(upcoming, backlog, SEASON).select(
         *EPISODE,
         "first_aired",
         F.datediff("first_aired", F.lit(as_of)).alias("days_ahead"),
@@ -119,7 +124,7 @@ def upcoming_episodes(
 
 def absent_seasons(library: Library, catalog: DataFrame, as_of: date) -> DataFrame:
     """Aired seasons of which nothing is held, though some other season of the series is."""
-    held = held_seasons(library)
+    held = materialize(held_seasons(library))
     aired = (
         regular_seasons(filter_aired(catalog, as_of))
         .groupBy(*SEASON)
@@ -165,7 +170,7 @@ def begun_seasons(library: Library, catalog: DataFrame, as_of: date) -> DataFram
         F.max(masks.highest(block, owned)).alias("last_owned"),
         F.bool_or(F.col("lacking") != 0).alias("has_gaps"),
     )
-    return blocks.join(bounds.where(known("first_owned") & F.col("has_gaps")), SEASON)
+    return join_skewed(blocks, bounds.where(known("first_owned") & F.col("has_gaps")), SEASON)
 
 
 def missing_runs(library: Library, catalog: DataFrame, as_of: date) -> DataFrame:
@@ -183,7 +188,7 @@ def missing_runs(library: Library, catalog: DataFrame, as_of: date) -> DataFrame
         .where("step != 0")
     )
     runs = with_running(
-        edges, SEASON, ["edge"], number_chunk("edge"), next_edge=least_after(F.col("edge"))
+        edges, SEASON, "edge", number_chunk("edge"), next_edge=least_after(F.col("edge"))
     )
     place = (
         F.when(F.col("edge") < F.col("first_owned"), "leading")
@@ -211,7 +216,7 @@ def numbering_holes(library: Library) -> DataFrame:
     linked = with_running(
         blocks,
         show_season,
-        ["block"],
+        "block",
         number_chunk("block"),
         earlier=greatest_before(masks.highest(block, held)),
     )
@@ -240,14 +245,14 @@ def viewing_blockers(library: Library, catalog: DataFrame, as_of: date) -> DataF
     bookmarks = blocks.groupBy("series_id").agg(
         F.max(masks.highest(block, F.col("owned").bitwiseAND(F.col("watched")))).alias("bookmark")
     )
-    ahead = blocks.join(bookmarks.where(known("bookmark")), "series_id").withColumns(
+    ahead = join_skewed(blocks, bookmarks.where(known("bookmark")), "series_id").withColumns(
         {name: masks.above(block, F.col(name), bookmark) for name in ("owned", "lacking")}
     )
     first_gaps = ahead.groupBy("series_id").agg(
         F.min(masks.lowest(block, F.col("lacking"))).alias("gap")
     )
     return (
-        ahead.join(first_gaps.where(known("gap")), "series_id")
+        join_skewed(ahead, first_gaps.where(known("gap")), "series_id")
         .groupBy("series_id", season_at(gap).alias("season"), episode_at(gap).alias("episode"))
         .agg(
             masks.count_numbers(masks.below(block, F.col("owned"), gap)).alias("playable_before"),
@@ -258,10 +263,11 @@ def viewing_blockers(library: Library, catalog: DataFrame, as_of: date) -> DataF
 
 def gaps_inside_files(library: Library, catalog: DataFrame, as_of: date) -> DataFrame:
     """Lacking episodes that a held file spans, as ``S01E05-E07`` does, with the least such entry."""
-    files = cast_keys(library.episodes).where(known("season", "episode"))
+    files = cast_keys(library.episodes).withColumn("tag", find_tag("file_name", SPAN_TAG))
+    places = {"season": 1, "first": 2, "last": -1}
     spans = (
-        files.select("idseason", "idepisode", F.inline(episode_span(F.col("file_name"))))
-        .groupBy("idseason", "season", "first", "last")
+        files.where(known("season", "episode", "tag"))
+        .groupBy("idseason", *(tag_number("tag", at).alias(name) for name, at in places.items()))
         .agg(F.min("idepisode").alias("idepisode"))
     )
     block, first, last = F.col("block"), F.col("first"), F.col("last")
@@ -271,7 +277,7 @@ def gaps_inside_files(library: Library, catalog: DataFrame, as_of: date) -> Data
     blocks = compare_masks(aired_masks(regular_seasons(catalog), as_of), held_masks(library))
     covered = masks.below(block, masks.above(block, F.col("lacking"), first - 1), last + 1)
     return (
-        spanned_blocks.join(blocks, BLOCK)
+        join_skewed(spanned_blocks, blocks, BLOCK)
         .withColumn("episode", F.explode(masks.numbers_in(block, covered)))
         .groupBy(*EPISODE)
         .agg(F.min("idepisode").alias("idepisode"))

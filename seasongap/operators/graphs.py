@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seasongap.folders import materialize, materialize_measuring
+from seasongap.operators.joins import join_skewed
 
 # Each pass looks ahead this many times in the previous pass's table, quadrupling its reach.
 JUMPS_PER_PASS = 3
@@ -74,12 +75,12 @@ def _lowest_neighbors(edges: DataFrame, node: str) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand each node's higher neighbors over to its lowest one."""
-    joined = edges.join(_lowest_neighbors(edges, "low"), "low", "left")
+    joined = join_skewed(edges, _lowest_neighbors(edges, "low"), "low", "left")
     return joined.select("high", F.coalesce("lowest", "low").alias("low"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Tie each node, and its lower neighbors, to the lowest of them."""
-    joined = edges.join(_lowest_neighbors(edges, "high"), "high")
+    joined = join_skewed(edges, _lowest_neighbors(edges, "high"), "high")
     moved = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
     return joined.select(moved.alias("high"), F.col("lowest").alias("low")).distinct()

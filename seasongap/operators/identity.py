@@ -9,6 +9,7 @@ from seasongap.folders import materialize
 from seasongap.functions.parsing import known, to_long
 from seasongap.operators.catalog import count_aired, regular_seasons
 from seasongap.operators.graphs import connected_components, follow_pointers
+from seasongap.operators.joins import join_skewed
 from seasongap.operators.library import SEASON, TITLE_SEASON, Library, cast_keys, count_local
 
 
@@ -28,18 +29,14 @@ def resolve_redirects(redirects: DataFrame) -> DataFrame:
 
 def redirect_outcomes(redirects: DataFrame, all_languages: DataFrame) -> DataFrame:
     """Resolved redirects, marked as ending in a ``listed`` id, a ``dangling`` one or a ``cycle``."""
-    listed = all_languages.select(F.col("series_id").alias("listed_id")).distinct()
+    listed = all_languages.select(F.col("series_id").alias("final_series_id"), "series_id")
     outcome = (
         F.when(F.col("final_series_id").isNull(), "cycle")
-        .when(F.col("listed_id").isNull(), "dangling")
+        .when(F.col("series_id").isNull(), "dangling")
         .otherwise("listed")
     )
-    return (
-        resolve_redirects(redirects)
-        .join(listed, F.col("final_series_id") == F.col("listed_id"), "left")
-        .withColumn("outcome", outcome)
-        .drop("listed_id")
-    )
+    ends = join_skewed(resolve_redirects(redirects), listed.distinct(), "final_series_id", "left")
+    return ends.select("old_series_id", "final_series_id", "hops", outcome.alias("outcome"))
 
 
 def redirected_coverage(
@@ -51,8 +48,8 @@ def redirected_coverage(
     )
     successors = resolve_redirects(redirects).withColumnRenamed("final_series_id", "series_id")
     return (
-        retired.join(successors, "old_series_id")
-        .join(count_aired(catalog, as_of), SEASON)
+        join_skewed(retired, successors, "old_series_id")
+        .transform(join_skewed, count_aired(catalog, as_of), SEASON)
         .select(*TITLE_SEASON, "series_key", "series_id", "local_count", "aired_count")
     )
 
@@ -65,20 +62,20 @@ def cluster_shows(shows: DataFrame) -> DataFrame:
         shows.where(F.col("title") != "").groupBy("title").agg(F.min("idshow").alias("first"))
     )
     members = materialize(
-        shows.join(first_of_title, "title", "left").select(
+        join_skewed(shows, first_of_title, "title", "left").select(
             "idshow",
             F.coalesce("first", "idshow").alias("node"),
             F.when(series_id > 0, series_id).alias("series_id"),
         )
     )
     first_of_series = members.groupBy("series_id").agg(F.min("node").alias("low"))
-    edges = members.join(first_of_series, "series_id").select(F.col("node").alias("high"), "low")
-    clustered = members.join(connected_components(edges), "node", "left").withColumn(
+    edges = join_skewed(members, first_of_series, "series_id").select(F.col("node").alias("high"), "low")
+    clustered = join_skewed(members, connected_components(edges), "node", "left").withColumn(
         "cluster_id", F.coalesce("root", "node")
     )
     sizes = clustered.groupBy("cluster_id").agg(
         F.count("*").alias("show_count"), F.count_distinct("series_id").alias("series_count")
     )
-    return clustered.join(sizes, "cluster_id").select(
+    return join_skewed(clustered, sizes, "cluster_id").select(
         "idshow", "cluster_id", "show_count", "series_count"
     )

@@ -1,4 +1,4 @@
-"""Joins on keys for which null is a value like any other, such as titles."""
+"""Joins for keys that may be hot, and for keys of which null is a value like any other."""
 
 from collections.abc import Sequence
 
@@ -6,10 +6,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def join_skewed(
+    rows: DataFrame, other: DataFrame, keys: str | Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """An inner, left, semi or anti join in which one key may hold a large share of ``rows``.
+
+    Adaptive execution splits a hot key between tasks, but only in a join that shuffles both sides
+    itself and whose partitioning nothing reuses. That rules out the usual case, a lookup in an
+    aggregate by the same key. One more join key, derived from the first, gives the join shuffles of
+    its own without changing its result. A side that proves small is still broadcast.
+    """
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    route = F.hash(F.col(keys[0]).try_cast(rows.schema[keys[0]].dataType))
+    left, right = rows.withColumn("_route", route), other.withColumn("_route", route)
+    return left.join(right, [*keys, "_route"], how).drop("_route")
+
+
+def keep_matching(rows: DataFrame, other: DataFrame, keys: str | list[str]) -> DataFrame:
+    """The rows whose keys occur in ``other``. A key may be hot on either side."""
+    return join_skewed(rows, other.select(keys).distinct(), keys, "left_semi")
+
+
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """An inner, left, semi or anti join on ``keys`` in which null equals null."""
+    """An inner, left, semi or anti join in which null equals null. Hot keys can be split."""
     renamed = {key: f"_right_{key}" for key in keys}
     condition = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())

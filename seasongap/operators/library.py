@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from seasongap.functions import masks
 from seasongap.functions.numbers import format_numbers, gather_numbers, sort_numbers
 from seasongap.functions.parsing import known, to_int, to_long
+from seasongap.operators.joins import join_skewed, keep_matching
 from seasongap.operators.ordered import number_rows
 from seasongap.schemas import require_columns
 
@@ -113,12 +114,12 @@ def project_library(stored: DataFrame, table: str) -> DataFrame:
 
 def join_seasons(episodes: DataFrame, seasons: DataFrame) -> DataFrame:
     """Add each row's season. Rows without one drop out."""
-    return episodes.join(seasons, "idseason")
+    return join_skewed(episodes, seasons, "idseason")
 
 
 def join_shows(rows: DataFrame, shows: DataFrame) -> DataFrame:
     """Add each row's title and series key. Rows without a show drop out."""
-    return rows.join(shows.select("idshow", "title", "series_key"), "idshow")
+    return join_skewed(rows, shows.select("idshow", "title", "series_key"), "idshow")
 
 
 def cast_keys(rows: DataFrame) -> DataFrame:
@@ -185,15 +186,14 @@ def tally_blocks(library: Library, **marks: Column) -> DataFrame:
     adds a mask of the numbers that have a row meeting its condition.
     """
     episode = F.col("episode")
-    bit = masks.bit_of(episode)
     block = F.coalesce(masks.block_of(episode), F.lit(UNREADABLE_BLOCK))
     tallies = (
         library.episodes.withColumn("episode", to_int("episode_key"))
         .groupBy("idseason", "season_key", block.alias("block"))
         .agg(
             F.count("*").alias("local_count"),
-            F.bit_or(bit).alias("held"),
-            *(F.bit_or(F.when(condition, bit)).alias(name) for name, condition in marks.items()),
+            masks.gather(episode).alias("held"),
+            *(masks.gather(F.when(meets, episode)).alias(name) for name, meets in marks.items()),
         )
     )
     return library.with_show(tallies)
@@ -223,7 +223,7 @@ def collect_found(library: Library, seasons: DataFrame) -> DataFrame:
     given seasons only. ``unreadable`` says that some episode key is no integer.
     """
     copies = library.episodes.groupBy("idseason", "season_key", "episode_key").count()
-    asked = library.holding(copies).rows().join(seasons, STORED_SEASON, "left_semi")
+    asked = keep_matching(library.holding(copies).rows(), seasons, STORED_SEASON)
     numbers = asked.withColumn("episode", to_int("episode_key"))
     counted = F.when(F.col("episode").isNotNull(), F.struct("episode", "count"))
     repeats = F.transform(

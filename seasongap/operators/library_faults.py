@@ -5,9 +5,11 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from seasongap.folders import materialize
 from seasongap.functions import masks
 from seasongap.functions.parsing import known, to_int
 from seasongap.operators.catalog import has_aired
+from seasongap.operators.joins import join_skewed, keep_matching
 from seasongap.operators.library import (
     EPISODE,
     SEASON,
@@ -58,10 +60,10 @@ def unexpected_episodes(library: Library, catalog: DataFrame, as_of: date) -> Da
         .otherwise("not_yet_aired")
     )
     return (
-        held.join(listed, EPISODE, "left")
+        join_skewed(held, listed, EPISODE, "left")
         .where(~has_aired(as_of))
-        .join(catalog.select("series_id").distinct(), "series_id")
-        .join(seasons, SEASON, "left")
+        .transform(join_skewed, catalog.select("series_id").distinct(), "series_id")
+        .transform(join_skewed, seasons, SEASON, "left")
         .groupBy(*EPISODE, reason.alias("reason"))
         .agg(F.sum("copies").alias("copies"))
     )
@@ -70,29 +72,29 @@ def unexpected_episodes(library: Library, catalog: DataFrame, as_of: date) -> Da
 def orphan_episodes(library: Library) -> DataFrame:
     """Entries that reach no show, why not, and the season most of their folder belongs to."""
     shows = library.shows.select("idshow", F.lit(True).alias("has_show"))
-    seasons = library.seasons.join(shows, "idshow", "left").withColumn("has_season", F.lit(True))
+    seasons = join_skewed(library.seasons, shows, "idshow", "left").withColumn("has_season", F.lit(True))
     reason = (
         F.when(F.col("idseason").isNull(), "no_season_id")
         .when(F.col("has_season").isNull(), "unknown_season")
         .when(F.col("idshow").isNull(), "no_show_id")
         .otherwise("unknown_show")
     )
-    orphans = (
-        library.episodes.join(seasons, "idseason", "left")
+    orphans = materialize(
+        join_skewed(library.episodes, seasons, "idseason", "left")
         .where(F.col("has_show").isNull())
         .select("idepisode", "folder", reason.alias("reason"))
         .distinct()
     )
     suggestions = (
         library.episodes.where(F.col("folder") != "")
-        .join(orphans.select("folder").distinct(), "folder", "left_semi")
+        .transform(keep_matching, orphans, "folder")
         .groupBy("folder", "idseason")
         .agg(F.count_distinct("idepisode").alias("entries"))
-        .join(seasons.where("has_show"), "idseason", "left_semi")
+        .transform(join_skewed, seasons.where("has_show"), "idseason", "left_semi")
         .groupBy("folder")
         .agg(F.min(F.struct(-F.col("entries"), "idseason"))["idseason"].alias("suggested_idseason"))
     )
-    return orphans.join(suggestions, "folder", "left").drop("folder")
+    return join_skewed(orphans, suggestions, "folder", "left").drop("folder")
 
 
 def empty_shows(library: Library, catalog: DataFrame, as_of: date) -> DataFrame:
@@ -107,7 +109,7 @@ def empty_shows(library: Library, catalog: DataFrame, as_of: date) -> DataFrame:
         F.count_if(has_aired(as_of) & (F.col("season") != SPECIALS)).alias("aired_count")
     )
     empty = cast_keys(library.shows).join(seasons, "idshow", "left").where(F.col("filled").isNull())
-    return empty.join(aired, "series_id", "left").select(
+    return join_skewed(empty, aired, "series_id", "left").select(
         "idshow",
         "title",
         "series_id",

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seasongap.folders import materialize
+from seasongap.operators.joins import join_skewed
 from seasongap.operators.library import Library
 
 # Items about equally frequent are spread over this many tiers of the rarity order.
@@ -22,7 +23,7 @@ def near_duplicate_shows(
     content = materialize(_content(library))
     members = materialize(_group_equal_sets(content, min_episodes))
     sets = members.where("idshow = set_id").select("idshow", "set_id", "size")
-    similar = _similar_sets(content.join(sets, "idshow").drop("idshow"), threshold)
+    similar = _similar_sets(join_skewed(content, sets, "idshow").drop("idshow"), threshold)
     equal = (
         members.where("idshow != set_id")
         .select(F.col("set_id").alias("set_a"), F.col("set_id").alias("set_b"))
@@ -32,7 +33,7 @@ def near_duplicate_shows(
     pairs = similar.unionByName(equal)
     for side in "ab":
         shows = members.select(F.col("set_id").alias(f"set_{side}"), F.col("idshow").alias(side))
-        pairs = pairs.join(shows, f"set_{side}")
+        pairs = join_skewed(pairs, shows, f"set_{side}")
     return pairs.where("set_a != set_b OR a < b").select(
         F.least("a", "b").alias("idshow_a"), F.greatest("a", "b").alias("idshow_b"), "similarity"
     )
@@ -56,7 +57,7 @@ def _group_equal_sets(content: DataFrame, min_size: int) -> DataFrame:
     )
     fingerprint = ["size", *digests]
     sets = shows.groupBy(*fingerprint).agg(F.min("idshow").alias("set_id"))
-    return shows.join(sets, fingerprint).select("idshow", "set_id", "size")
+    return join_skewed(shows, sets, fingerprint).select("idshow", "set_id", "size")
 
 
 def _similar_sets(items: DataFrame, threshold: float) -> DataFrame:
@@ -65,7 +66,7 @@ def _similar_sets(items: DataFrame, threshold: float) -> DataFrame:
         F.xxhash64("item"), F.lit(TIERS_PER_FREQUENCY)
     )
     tiers = items.groupBy("item").count().where("count > 1").select("item", tier.alias("tier"))
-    shared = materialize(items.join(tiers, "item"))
+    shared = materialize(join_skewed(items, tiers, "item"))
 
     # A tier can hold a pair's rarest common item only if enough of the set lies in or after it.
     commonest_first = Window.partitionBy("set_id").orderBy(F.desc("tier"))
@@ -75,7 +76,7 @@ def _similar_sets(items: DataFrame, threshold: float) -> DataFrame:
         .withColumn("reach", F.sum("count").over(commonest_first) / F.col("size"))
         .where(F.col("reach") >= threshold)
     )
-    rare = shared.join(rare_tiers, ["set_id", "tier"], "left_semi")
+    rare = join_skewed(shared, rare_tiers, ["set_id", "tier"], "left_semi")
 
     def side(rows: DataFrame, name: str) -> DataFrame:
         return rows.select(

@@ -1,6 +1,7 @@
 """Running values and row numbers that never send a whole group, or table, through one task."""
 
 from collections.abc import Callable, Sequence
+from datetime import timedelta
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -8,6 +9,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from seasongap.folders import checkpoint
+from seasongap.functions.parsing import known
+from seasongap.functions.times import time_slot
 
 # monotonically_increasing_id() counts the rows of a partition in its low 33 bits.
 _ROW_INDEX_MASK = (1 << 33) - 1
@@ -41,22 +44,27 @@ def number_chunk(number: Column | str) -> Column:
     return F.shiftright(number, 16)
 
 
+def time_chunk(moment: str) -> Column:
+    """Cut timestamps into hours. Null, which sorts first, gets a chunk before all others."""
+    return F.coalesce(time_slot(F.col(moment), timedelta(hours=1)), F.lit(-(1 << 62)))
+
+
 def with_running(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], chunk: Column, **columns: Running
+    rows: DataFrame, keys: Sequence[str], order: str, chunk: Column, **columns: Running
 ) -> DataFrame:
-    """Add running aggregates over each group of ``keys``, sorted by ``order``.
+    """Add running aggregates over each group of ``keys``, in which ``order`` is unique.
 
     ``chunk`` cuts a group into consecutive stretches of the order, which are sorted in separate
-    tasks. A second window over one summary row per chunk carries values across the cuts. Neither
-    the keys nor the chunk may be null.
+    tasks. A second window over one summary row per chunk carries values across the cuts. Rows with
+    a null key or chunk are left out.
     """
     chunk_keys = [*keys, "_chunk"]
-    chunked = rows.withColumn("_chunk", chunk)
+    chunked = rows.withColumn("_chunk", chunk).where(known(*chunk_keys))
     totals, carried, results = [], {}, {}
     for name, running in columns.items():
         carry = f"_carry_{name}"
         totals.append(running.fold(running.value).alias(carry))
-        carried[carry] = running.fold(F.col(carry)).over(_frame(keys, ["_chunk"], running))
+        carried[carry] = running.fold(F.col(carry)).over(_frame(keys, "_chunk", running))
         near = running.fold(running.value).over(_frame(chunk_keys, order, running))
         results[name] = running.combine(near, F.col(carry))
     summaries = chunked.groupBy(*chunk_keys).agg(*totals).withColumns(carried)
@@ -85,8 +93,8 @@ def number_rows(ordered: DataFrame, name: str) -> DataFrame:
     return placed.select((start + F.col("_index")).alias(name), *ordered.columns)
 
 
-def _frame(keys: Sequence[str], order: Sequence[str], running: Running) -> WindowSpec:
+def _frame(keys: Sequence[str], order: str, running: Running) -> WindowSpec:
     """Looking ahead reverses the sort: Spark evaluates a shrinking frame in quadratic time."""
     direction = F.desc if running.looks_ahead else F.asc
-    window = Window.partitionBy(*keys).orderBy(*map(direction, order))
+    window = Window.partitionBy(*keys).orderBy(direction(order))
     return window.rowsBetween(Window.unboundedPreceding, -1)

@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 
@@ -9,7 +10,7 @@ from seasongap.folders import materialize
 from seasongap.operators.audit import join_catalog
 from seasongap.operators.catalog import count_aired, has_aired, in_language
 from seasongap.operators.changes import CATALOG_FEED, LIBRARY_FEED
-from seasongap.operators.joins import join_null_safe
+from seasongap.operators.joins import join_null_safe, keep_matching
 from seasongap.operators.library import (
     SEASON,
     TITLE_SEASON,
@@ -31,28 +32,34 @@ class Period:
     since: date
     until: date
 
+    @cached_property
+    def library_deciding(self) -> DataFrame:
+        return materialize(LIBRARY_FEED.deciding(self.library_changes))
+
+    @cached_property
+    def catalog_deciding(self) -> DataFrame:
+        return materialize(CATALOG_FEED.deciding(self.catalog_changes))
+
     def catalog_before(self) -> DataFrame:
         return in_language(self.all_languages)
 
     def catalog_after(self) -> DataFrame:
-        deciding = CATALOG_FEED.deciding(self.catalog_changes)
-        return in_language(CATALOG_FEED.apply(self.all_languages, deciding))
+        return in_language(CATALOG_FEED.apply(self.all_languages, self.catalog_deciding))
 
     def library_after(self) -> Library:
-        deciding = LIBRARY_FEED.deciding(self.library_changes)
-        return self.library.holding(LIBRARY_FEED.apply(self.library.episodes, deciding))
+        return self.library.holding(LIBRARY_FEED.apply(self.library.episodes, self.library_deciding))
 
 
 def touched_seasons(stored: DataFrame, period: Period) -> DataFrame:
     """The seasons that an entry joined or left, or whose aired count may have moved."""
     library = period.library
-    moved = LIBRARY_FEED.touched(library.episodes, LIBRARY_FEED.deciding(period.library_changes))
+    moved = LIBRARY_FEED.touched(library.episodes, period.library_deciding)
     by_library = library.with_show(moved.select("idseason", "season_key").distinct())
 
-    edited = CATALOG_FEED.touched(period.all_languages, CATALOG_FEED.deciding(period.catalog_changes))
+    edited = CATALOG_FEED.touched(period.all_languages, period.catalog_deciding)
     aired = period.catalog_before().where(has_aired(period.since) != has_aired(period.until))
-    listings = in_language(edited).select(*SEASON).union(aired.select(*SEASON)).distinct()
-    by_catalog = stored.join(listings, SEASON, "left_semi")
+    listings = in_language(edited).select(*SEASON).union(aired.select(*SEASON))
+    by_catalog = keep_matching(stored, listings, SEASON)
 
     return by_library.select(*TITLE_SEASON).union(by_catalog.select(*TITLE_SEASON)).distinct()
 

@@ -3,17 +3,23 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seasongap.functions.filenames import episode_tag
+from seasongap.functions.filenames import LONG_TAG, SHORT_TAG, find_tag, tag_number
 from seasongap.functions.parsing import known, to_date, to_int
 from seasongap.functions.positions import episode_at, position_of, season_at
 from seasongap.operators.gaps import catalog_masks, look_up
+from seasongap.operators.joins import join_skewed
 from seasongap.operators.library import Library, cast_keys, join_seasons
 
 
 def numbers_from_file_names(episodes: DataFrame) -> DataFrame:
     """The numbers in an entry's file name, where the stored ones are unreadable or differ."""
-    tagged = episodes.select(
-        "idepisode", "season_key", "episode_key", F.inline(episode_tag(F.col("file_name")))
+    tags = episodes.withColumn("tag", find_tag("file_name", LONG_TAG, SHORT_TAG))
+    tagged = tags.where(known("tag")).select(
+        "idepisode",
+        "season_key",
+        "episode_key",
+        tag_number("tag", 1).alias("season"),
+        tag_number("tag", 2).alias("episode"),
     )
     same_season = to_int("season_key").eqNullSafe(F.col("season"))
     same_episode = to_int("episode_key").eqNullSafe(F.col("episode"))
@@ -41,7 +47,7 @@ def numbers_from_air_dates(library: Library, catalog: DataFrame) -> DataFrame:
     return (
         misnumbered.select("idepisode", "series_id", "first_aired")
         .distinct()
-        .join(identified_by(catalog, "first_aired"), ["series_id", "first_aired"])
+        .transform(join_skewed, identified_by(catalog, "first_aired"), ["series_id", "first_aired"])
         .select(
             "idepisode",
             "series_id",

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seasongap.operators.catalog import flatten_tree, in_language, regular_seasons
+from seasongap.operators.joins import join_skewed
 from seasongap.operators.library import Library, held_seasons
 from seasongap.operators.library_faults import with_real_series
 
@@ -86,7 +87,7 @@ def stale_series(library: Library, responses: DataFrame, fresh_from: date) -> Da
         english.where(~F.col("http_status").eqNullSafe(HTTP_OK))
         .select("series_id", "fetch_id", "fetched_at")
         .distinct()
-        .join(successes, "series_id", "left")
+        .transform(join_skewed, successes, "series_id", "left")
         .where(last_success.isNull() | (F.col("fetched_at") > last_success))
         .groupBy("series_id")
         .agg(F.count("*").alias("failed_since"))

@@ -1,22 +1,27 @@
 """Completeness summed up by title, network and genre, age, and month."""
 
 from datetime import date
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seasongap.functions import masks
 from seasongap.operators.audit import filter_incomplete, is_incomplete
-from seasongap.operators.catalog import regular_seasons
+from seasongap.operators.catalog import filter_aired, regular_seasons
 from seasongap.operators.gaps import (
-    aired_episodes,
     aired_masks,
+    catalog_masks,
     compare_masks,
     held_masks,
     of_collected_series,
 )
+from seasongap.operators.joins import join_skewed
 from seasongap.operators.library import SEASON, TITLE_SEASON, Library, cast_keys
 
+# Each band of the backlog with the age in days at which it begins.
+AGE_BANDS = {"1-7": 1, "8-30": 8, "31-365": 31, "366+": 366}
+
 
 def shortfall() -> Column:
     """How many rows a season is short of its aired count. A surplus never offsets a gap."""
@@ -82,19 +87,28 @@ def completeness_by_network_genre(
 
 def backlog_by_age(library: Library, catalog: DataFrame, as_of: date) -> DataFrame:
     """Lacking episodes of collected series by days since airing, against all aired in that time."""
+    held = held_masks(library)
     age = F.datediff(F.lit(as_of), "first_aired")
-    band = (
-        F.when(age <= 7, "1-7").when(age <= 30, "8-30").when(age <= 365, "31-365").otherwise("366+")
-    )
-    per_series = (
-        aired_episodes(library, catalog, as_of)
-        .groupBy(band.alias("age_band"), "series_id")
-        .agg(F.count("*").alias("aired"), F.count_if(~F.col("is_held")).alias("lacking"))
-    )
-    return per_series.groupBy("age_band").agg(
-        F.sum("aired").alias("aired_episodes"),
-        F.sum("lacking").alias("missing_episodes"),
-        F.count_if(F.col("lacking") > 0).alias("affected_series"),
+    reached = {f"reached_{days}": age >= days for days in AGE_BANDS.values()}
+    aired = catalog_masks(regular_seasons(filter_aired(catalog, as_of)), "aired", **reached)
+    # An episode's band is the last one that its earliest date has reached.
+    ladder = [*map(F.col, reached), F.lit(0)]
+    bands = []
+    for band, (this, older) in zip(AGE_BANDS, pairwise(ladder)):
+        in_band = masks.without(this, older)
+        lacking = masks.count_numbers(in_band.bitwiseAND(F.col("lacking")))
+        bands.append(F.struct(F.lit(band), masks.count_numbers(in_band), lacking))
+    per_series = compare_masks(aired, held).groupBy("series_id").agg(F.array(*bands).alias("bands"))
+    return (
+        of_collected_series(per_series, held)
+        .select(F.inline("bands").alias("age_band", "aired", "lacking"))
+        .where("aired > 0")
+        .groupBy("age_band")
+        .agg(
+            F.sum("aired").alias("aired_episodes"),
+            F.sum("lacking").alias("missing_episodes"),
+            F.count_if(F.col("lacking") > 0).alias("affected_series"),
+        )
     )
 
 
@@ -135,7 +149,7 @@ def monthly_history(
     )
     totals = (
         cast_keys(stretches)
-        .join(aired, SEASON)
+        .transform(join_skewed, aired, SEASON)
         .withColumn("month", F.explode(F.sequence("since", F.col("until") - 1)))
         .withColumn("aired_count", F.get("aired_by_month", "month"))
         .groupBy("month")

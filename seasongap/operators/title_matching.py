@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from seasongap.folders import materialize
 from seasongap.functions.titles import reduced_title
+from seasongap.operators.joins import join_skewed, keep_matching
 from seasongap.operators.library import cast_keys
 
 # Two edits leave all but two segments of a name intact. More segments make the signatures more
@@ -18,7 +19,7 @@ SEGMENTS = 6
 def unlinked_shows(shows: DataFrame, series: DataFrame) -> DataFrame:
     """The shows whose series key names no series of the catalog."""
     listed = series.select("series_id").distinct()
-    return cast_keys(shows).join(listed, "series_id", "left_anti").drop("series_id")
+    return join_skewed(cast_keys(shows), listed, "series_id", "left_anti").drop("series_id")
 
 
 def match_equal_titles(shows: DataFrame, series: DataFrame) -> DataFrame:
@@ -29,7 +30,7 @@ def match_equal_titles(shows: DataFrame, series: DataFrame) -> DataFrame:
         .where(F.col("reduced") != "")
     )
     titles = unlinked_shows(shows, series).withColumn("reduced", reduced_title("title"))
-    return titles.join(names, "reduced", "left").select(
+    return join_skewed(titles, names, "reduced", "left").select(
         "idshow",
         "title",
         F.zeroifnull("candidates").alias("candidate_count"),
@@ -45,7 +46,7 @@ def match_similar_titles(shows: DataFrame, series: DataFrame) -> DataFrame:
     # Series that answer to the same names are counted together, so a name shared by very many
     # series meets each title once.
     namesakes = (
-        names.join(close, "name", "left_semi")
+        keep_matching(names, close, "name")
         .groupBy("series_id")
         .agg(F.sort_array(F.collect_set("name")).alias("names"))
         .groupBy("names")
@@ -53,7 +54,7 @@ def match_similar_titles(shows: DataFrame, series: DataFrame) -> DataFrame:
         .withColumn("name", F.explode("names"))
     )
     nearest = (
-        close.join(namesakes, "name")
+        join_skewed(close, namesakes, "name")
         .select("title", "edit_distance", "series_id", "members")
         .distinct()
         .groupBy("title", "edit_distance")
@@ -61,7 +62,7 @@ def match_similar_titles(shows: DataFrame, series: DataFrame) -> DataFrame:
         .groupBy("title")
         .agg(F.min(F.struct("edit_distance", "series_id", "tied_series")).alias("best"))
     )
-    return titles.join(nearest, "title").select(
+    return join_skewed(titles, nearest, "title").select(
         "idshow", "best.series_id", "best.edit_distance", "best.tied_series"
     )
 

@@ -17,16 +17,25 @@ FETCHED_EPISODES = """
     series_id BIGINT, lang STRING, fetch_id BIGINT, season INT, episode INT, first_aired DATE,
     fetched_at TIMESTAMP_NTZ, is_episode BOOLEAN
 """
-BAD_RESPONSES = """
+RESPONSES = """
     fetch_id BIGINT, series_id BIGINT, lang STRING, fetched_at TIMESTAMP_NTZ, http_status INT,
-    payload STRING, reason STRING
+    payload STRING
 """
+BAD_RESPONSES = f"{RESPONSES}, reason STRING"
 
 
-def fetch_catalog(library: Library, service: CatalogService, output_dir: str) -> DataFrame:
-    """Ask the service once about every series the audit needs; store and return the answers."""
-    answers = fetch_responses(responses.series_to_look_up(library), service)
-    return publish(answers, f"{output_dir}/responses")
+def fetch_catalog(
+    library: Library, service: CatalogService, output_dir: str, fresh_from: date = date.max
+) -> DataFrame:
+    """Ask the service once about every series the audit needs, and return the log of its answers.
+
+    Series that the log shows a successful answer for since ``fresh_from`` are not asked again.
+    """
+    spark = library.shows.sparkSession
+    answers = KeyedTable(spark, f"{output_dir}/responses", RESPONSES, ["fetch_id"])
+    due = responses.stale_series(library, answers.read(), fresh_from)
+    answers.merge(fetch_responses(due, service))
+    return answers.read()
 
 
 def ingest_responses(answers: DataFrame, output_dir: str) -> DataFrame:
@@ -44,6 +53,14 @@ def ingest_responses(answers: DataFrame, output_dir: str) -> DataFrame:
     return episodes.read()
 
 
+def live_catalog(
+    library: Library, service: CatalogService, output_dir: str, fresh_from: date = date.max
+) -> DataFrame:
+    """Fetch and ingest the library's series. One whose request fails keeps its last good answer."""
+    answers = fetch_catalog(library, service, output_dir, fresh_from)
+    return catalog.in_language(ingest_responses(answers, output_dir))
+
+
 def catalog_response_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

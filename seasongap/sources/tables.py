@@ -1,7 +1,9 @@
 """The input tables as Parquet: one file or folder ``<name>.parquet`` each, side by side."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from seasongap.operators.catalog import ENGLISH, flatten_tree, in_language
@@ -59,7 +61,10 @@ class Tables:
         return project_library(self.read(name), name)
 
     def library(self) -> Library:
-        return Library(*map(self.library_table, ("episodeview", "seasons", "tvshow")))
+        """All three library tables. Reading a schema takes a Spark job, so they open side by side."""
+        open_table = inheritable_thread_target(self.spark)(self.library_table)
+        with ThreadPoolExecutor() as pool:
+            return Library(*pool.map(open_table, ("episodeview", "seasons", "tvshow")))
 
     def library_changes(self) -> DataFrame:
         return self.read("library_changes").withColumnsRenamed(_EPISODE_KEYS)
@@ -77,14 +82,13 @@ class Tables:
         return rows.withColumnsRenamed(_EPISODE_KEYS)
 
 
-def scan_catalog(
-    spark: SparkSession, path: str, language: str = ENGLISH, json_lines: bool = False
-) -> DataFrame:
+def scan_catalog(spark: SparkSession, path: str, language: str = ENGLISH) -> DataFrame:
     """One language of a catalog snapshot as a flat table.
 
-    The snapshot is Parquet, flat or with one tree per series, or such trees as JSON lines.
+    The snapshot is Parquet, flat or with one tree per series. If its name ends in ``.json`` or
+    ``.jsonl``, it has one such tree per line.
     """
-    if json_lines:
+    if str(path).endswith((".json", ".jsonl")):
         snapshot = spark.read.json(str(path), schema=TREE_SCHEMA, mode="FAILFAST")
     else:
         snapshot = spark.read.parquet(str(path))

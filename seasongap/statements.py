@@ -10,10 +10,21 @@ from importlib.resources import files
 _FOLDERS = [files("seasongap") / package / "sql" for package in ("plans", "streaming")]
 
 
+def with_shared_steps(query: str) -> str:
+    """A complete statement from a query over the shared steps."""
+    shared = (_FOLDERS[0] / "shared_steps.sql").read_text(encoding="utf-8")
+    return f"{shared}SELECT * FROM (\n{query})"
+
+
 def statement(name: str) -> str:
     """The complete statement of the job with this name."""
-    shared = (_FOLDERS[0] / "shared_steps.sql").read_text(encoding="utf-8")
     for folder in _FOLDERS:
         if (file := folder / f"{name}.sql").is_file():
-            return f"{shared}SELECT * FROM (\n{file.read_text(encoding='utf-8')})"
+            return with_shared_steps(file.read_text(encoding="utf-8"))
     raise KeyError(f"no SQL states the result of {name}")
+
+
+def stated_jobs() -> list[str]:
+    """The names of all jobs that have a statement."""
+    names = {file.name.removesuffix(".sql") for folder in _FOLDERS for file in folder.iterdir()}
+    return sorted(names - {"shared_steps"})

@@ -9,6 +9,7 @@ from seasongap.folders import materialize
 from seasongap.functions.parsing import known
 from seasongap.functions.times import hour_start, interval, time_slot
 from seasongap.operators.changes import is_addition
+from seasongap.operators.joins import join_skewed, keep_matching
 from seasongap.operators.library import join_seasons
 from seasongap.sources.store import KeyedTable
 from seasongap.sources.tables import Tables
@@ -102,8 +103,7 @@ class ImportSessions(StreamJob):
     def update(self, batch: DataFrame, version: int) -> None:
         slots = join_seasons(materialize(batch, self.spark), self._seasons)
         self._slots.merge(slots, version=version)
-        shows = slots.select("idshow").distinct()
-        history = self._slots.read(version).join(shows, "idshow", "left_semi")
+        history = keep_matching(self._slots.read(version), slots, "idshow")
         self._sessions.merge(_join_slots(history), version=version)
 
     def result(self) -> DataFrame:
@@ -120,7 +120,7 @@ def _join_slots(slots: DataFrame) -> DataFrame:
         .select("idshow", "slot", F.max("opens_at").over(in_order).alias("started_at"))
     )
     return (
-        slots.join(starts, ["idshow", "slot"])
+        join_skewed(slots, starts, ["idshow", "slot"])
         .groupBy("idshow", "started_at")
         .agg(
             F.max("last_at").alias("ended_at"),

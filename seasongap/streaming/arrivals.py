@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from seasongap.dates import SNAPSHOT_DATE
 from seasongap.folders import materialize
 from seasongap.functions.parsing import known
-from seasongap.functions.times import interval, time_slot
-from seasongap.operators.catalog import dated_episodes, filter_aired, in_language
+from seasongap.functions.times import interval
+from seasongap.operators.catalog import in_language
 from seasongap.operators.changes import is_addition, is_removal
-from seasongap.operators.gaps import held_masks, not_held
+from seasongap.operators.gaps import held_masks, lacking_episodes
+from seasongap.operators.joins import join_skewed, keep_matching
 from seasongap.operators.library import (
     EPISODE,
     Library,
@@ -20,7 +21,7 @@ from seasongap.operators.library import (
     join_seasons,
     join_shows,
 )
-from seasongap.operators.ordered import least_after, with_running
+from seasongap.operators.ordered import least_after, time_chunk, with_running
 from seasongap.sources.store import KeyedTable
 from seasongap.sources.tables import Tables
 from seasongap.streaming.job import FILES_PER_BATCH, StreamJob
@@ -40,8 +41,7 @@ class GapFilledAlerts(StreamJob):
     def __init__(self, library: Library, catalog: DataFrame, as_of: date, output_dir: str | None):
         super().__init__(catalog.sparkSession, output_dir)
         self._library = library
-        aired = dated_episodes(filter_aired(catalog, as_of))
-        self._gaps = materialize(not_held(aired, held_masks(library)))
+        self._gaps = materialize(lacking_episodes(catalog, held_masks(library), as_of))
         self._alerts = KeyedTable(self.spark, f"{self.folder}/alerts", self.schema, EPISODE)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -51,9 +51,9 @@ class GapFilledAlerts(StreamJob):
         change = F.struct("changed_at", "change_id")
         fills = (
             held_episodes(self._library.holding(batch), F.min(change).alias("first"))
-            .join(self._gaps, EPISODE)
-            .groupBy(*EPISODE, "first_aired")
+            .groupBy(*EPISODE)
             .agg(F.min("first").alias("first"))
+            .join(self._gaps, EPISODE)
         )
         announced = self._alerts.read(version - 1).select(*EPISODE, change.alias("announced"))
         news = fills.join(announced, EPISODE, "left").where("announced IS NULL OR first < announced")
@@ -114,8 +114,7 @@ class ListingToArrival(StreamJob):
             distinct.where("NOT is_arrival").unionByName(arrivals).where(known("series_id"))
         )
         self._events.merge(events, version=version)
-        touched = events.select(*EPISODE).distinct()
-        timelines = self._events.read(version).join(touched, EPISODE, "left_semi")
+        timelines = keep_matching(self._events.read(version), events, EPISODE)
         self._matches.merge(_match_listings(timelines), version=version)
 
     def result(self) -> DataFrame:
@@ -123,14 +122,15 @@ class ListingToArrival(StreamJob):
 
 
 def _match_listings(events: DataFrame) -> DataFrame:
-    arrival = F.when(F.col("is_arrival"), F.struct("changed_at", "change_id"))
-    listings = with_running(
-        events,
-        EPISODE,
-        ["changed_at", "is_arrival"],
-        time_slot(F.col("changed_at"), timedelta(hours=1)),
-        next=least_after(arrival),
-    ).where("NOT is_arrival")
+    instant = [*EPISODE, "changed_at"]
+    instants = events.groupBy(*instant).agg(
+        F.min(F.when(F.col("is_arrival"), F.col("change_id"))).alias("change_id")
+    )
+    arrival = F.when(known("change_id"), F.struct("changed_at", "change_id"))
+    upcoming = with_running(
+        instants, EPISODE, "changed_at", time_chunk("changed_at"), later=least_after(arrival)
+    ).select(*instant, F.coalesce(arrival, "later").alias("next"))
+    listings = join_skewed(events.where("NOT is_arrival"), upcoming, instant)
     wait = F.col("next.changed_at") - F.col("changed_at")
     in_time = wait <= interval(ARRIVAL_DEADLINE)
     return listings.select(

@@ -11,7 +11,7 @@ from seasongap.functions.parsing import known
 from seasongap.operators.audit import COVERAGE_COLUMNS, is_incomplete, join_catalog, only_checked
 from seasongap.operators.catalog import count_aired, has_aired, in_language, regular_seasons
 from seasongap.operators.gaps import aired_masks, compare_masks, held_masks, lacking_numbers
-from seasongap.operators.joins import join_null_safe
+from seasongap.operators.joins import join_null_safe, keep_matching
 from seasongap.operators.library import (
     SEASON,
     TITLE_SEASON,
@@ -69,9 +69,9 @@ class MissingEpisodes(StreamJob):
     def update(self, batch: DataFrame, version: int) -> None:
         movements = self._entries.merge(batch, version)
         touched = materialize(held_seasons(self._library.holding(movements)))
-        series = touched.select("series_id").distinct()
-        places = cast_keys(self._library.directory()).join(series, "series_id", "left_semi")
-        entries = self._entries.read().join(places, "idseason", "left_semi")
+        directory = keep_matching(cast_keys(self._library.directory()), touched, "series_id")
+        places = materialize(directory.select("idseason"))
+        entries = keep_matching(self._entries.read(), places, "idseason")
         missing = self._list_missing(held_masks(self._library.holding(entries)))
         self._missing.merge(
             touched.join(missing, SEASON, "left"), F.col("missing").isNull(), version
@@ -82,7 +82,7 @@ class MissingEpisodes(StreamJob):
 
     def _list_missing(self, held: DataFrame) -> DataFrame:
         lacking = compare_masks(self._aired, held).where("lacking != 0")
-        begun = lacking.join(held.select(*SEASON).distinct(), SEASON, "left_semi")
+        begun = keep_matching(lacking, held, SEASON)
         return begun.groupBy(*SEASON).agg(lacking_numbers().alias("missing"))
 
 
