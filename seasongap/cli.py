@@ -29,7 +29,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run a command, print where its result is, and return the exit status."""
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("seasongap").setLevel(logging.INFO)
-    parser = argparse.ArgumentParser(prog="seasongap", description="Find what a library is missing.")
+    parser = argparse.ArgumentParser(prog="seasongap", description="Find what a library lacks.")
     commands = parser.add_subparsers(required=True)
     _add_audit_command(commands.add_parser("audit", help="write the report of incomplete seasons"))
     jobs = commands.add_parser("run", help="run a job over a folder of Parquet tables")
@@ -52,7 +52,7 @@ def _add_audit_command(parser: argparse.ArgumentParser) -> None:
     catalog.add_argument(
         "--service",
         metavar="URL",
-        help=f"a catalog service, with {{series_id}} and {{lang}}; its key is in ${API_KEY_VARIABLE}",
+        help=f"a catalog service, with {{series_id}} and {{lang}}; key in ${API_KEY_VARIABLE}",
     )
     parser.add_argument("--output", metavar="DIR", required=True)
     parser.add_argument("--as-of", type=date.fromisoformat, help="the audit date (default: today)")
@@ -81,11 +81,14 @@ def _open_library(spark: SparkSession, arguments: argparse.Namespace) -> Library
     if arguments.sqlite:
         return open_sqlite_library(spark, arguments.sqlite)
     if arguments.jdbc:
-        return open_jdbc_library(spark, arguments.jdbc, arguments.user, os.getenv(PASSWORD_VARIABLE))
+        password = os.getenv(PASSWORD_VARIABLE)
+        return open_jdbc_library(spark, arguments.jdbc, arguments.user, password)
     return Tables(spark, arguments.tables).library()
 
 
-def _open_catalog(spark: SparkSession, library: Library, arguments: argparse.Namespace) -> DataFrame:
+def _open_catalog(
+    spark: SparkSession, library: Library, arguments: argparse.Namespace
+) -> DataFrame:
     if arguments.catalog:
         return scan_catalog(spark, arguments.catalog)
     service = CatalogService(arguments.service, os.getenv(API_KEY_VARIABLE))

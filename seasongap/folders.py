@@ -2,16 +2,21 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+_made_in_scope: ContextVar[list["ScratchFolder"]] = ContextVar("made_in_scope")
+
 
 class Folder:
     """A folder on any file system that Spark can reach."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._location = self._hadoop_path(self.path)
         self._files = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -35,6 +40,36 @@ class Folder:
         return self._hadoop_path(self._location, name)
 
 
+class ScratchFolder(Folder):
+    """A new folder on shared storage, and the only kind that this library ever removes.
+
+    It lasts until the application ends, or until the :func:`scratch_scope` that it was made in.
+    """
+
+    def __init__(self, spark: SparkSession):
+        super().__init__(spark, new_folder(spark, "scratch"))
+        self._files.mkdirs(self._location)
+        self._files.deleteOnExit(self._location)
+        _made_in_scope.get([]).append(self)
+
+    def remove(self) -> None:
+        self._files.delete(self._location, True)
+        self._files.cancelDeleteOnExit(self._location)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the intermediate results made inside the block when it ends."""
+    made = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for folder in made:
+            folder.remove()
+
+
 def shared_root(spark: SparkSession) -> str:
     """The folder that ``spark.checkpoint.dir`` names. Only a local session may go without."""
     context = spark.sparkContext
@@ -53,14 +88,6 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark).rstrip('/')}/seasongap/{label}-{uuid.uuid4().hex}"
 
 
-def scratch_folder(spark: SparkSession) -> str:
-    """Make a new folder on shared storage that is removed when the application ends."""
-    folder = Folder(spark, new_folder(spark, "scratch"))
-    folder._files.mkdirs(folder._location)
-    folder._files.deleteOnExit(folder._location)
-    return folder.path
-
-
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once into a scratch table and read them back, by default in their session.
 
@@ -68,7 +95,7 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     optimizer a true size to choose joins by.
     """
     spark = spark or rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
+    path = f"{ScratchFolder(spark).path}/rows"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 

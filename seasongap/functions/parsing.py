@@ -17,7 +17,7 @@ DATE_TEXT = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def to_int(name: str, data_type: str = "INT") -> Column:
-    """A column's value for ``'07'``, ``' 7 '`` or ``'+7'``; null for ``''``, ``'7.0'``, ``'7a'``."""
+    """The value of ``'07'``, ``' 7 '`` or ``'+7'``; null for ``''``, ``'7.0'``, ``'7a'``."""
     # Nearly all keys are one or two digits, which plain comparisons tell far faster than a pattern.
     is_short = F.expr(
         f"octet_length({name}) <= 2 AND {name} >= '0' AND {name} <= '99'"

@@ -97,5 +97,6 @@ def gap_fill_forecast(
 ) -> DataFrame:
     """Predict which missing episodes will turn up, so that searching can go to the rest."""
     tables = Tables(spark, data_dir)
-    forecast = forecast_gap_fills(tables.library(), tables.catalog(), tables.library_changes(), as_of)
+    changes = tables.library_changes()
+    forecast = forecast_gap_fills(tables.library(), tables.catalog(), changes, as_of)
     return publish_with_quality(forecast, forecast_quality, "gap_forecast", output_dir)

@@ -18,7 +18,7 @@ SHARES = ["leading_share", "inner_share", "trailing_share"]
 
 
 def gap_shapes(library: Library, catalog: DataFrame, as_of: date) -> DataFrame:
-    """The shares of a season's aired episodes that are lacking below, between and above the owned."""
+    """The shares of a season's aired episodes lacking below, between and above the owned ones."""
     block, lacking = F.col("block"), F.col("lacking")
     leading = masks.count_numbers(masks.below(block, lacking, F.col("first_owned")))
     trailing = masks.count_numbers(masks.above(block, lacking, F.col("last_owned")))

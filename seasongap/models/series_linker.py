@@ -83,7 +83,8 @@ def show_series_linker(
     """Propose a series for shows that lack one, and report the accuracy on held-out shows."""
     tables = Tables(spark, data_dir)
     links = link_shows(tables.library_table("tvshow"), tables.read("catalog_series"))
-    return publish_with_quality(links, linking_accuracy, "series_links", output_dir).drop("linked_id")
+    stored = publish_with_quality(links, linking_accuracy, "series_links", output_dir)
+    return stored.drop("linked_id")
 
 
 def _show_profiles(shows: DataFrame) -> DataFrame:

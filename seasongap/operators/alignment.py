@@ -175,5 +175,6 @@ def _place_by_sequence(unmatched: DataFrame, matched: DataFrame, catalog: DataFr
 
 
 def _blocks_at(entries: DataFrame, position: Column, *aggregates: Column) -> DataFrame:
-    season, block = season_at(position), masks.block_of(episode_at(position))
-    return entries.groupBy("series_id", season.alias("season"), block.alias("block")).agg(*aggregates)
+    season = season_at(position).alias("season")
+    block = masks.block_of(episode_at(position)).alias("block")
+    return entries.groupBy("series_id", season, block).agg(*aggregates)

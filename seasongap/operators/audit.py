@@ -228,9 +228,10 @@ def _tally(library: Library) -> DataFrame:
 
 def _with_missing(seasons: DataFrame, tallies: DataFrame) -> DataFrame:
     """Add ``missing`` and ``unreadable``. Each season asks only for the blocks it expects."""
-    asked = F.explode(F.array_append(expected_blocks(), UNREADABLE_BLOCK))
+    expected = F.array_append(expected_blocks(), UNREADABLE_BLOCK)
+    asked = seasons.withColumn("block", F.explode(expected))
     found = pool_by_series_key(tallies).withColumn("is_found", F.lit(True))
-    blocks = join_skewed(seasons.withColumn("block", asked), found, [*STORED_SEASON, "block"], "left")
+    blocks = join_skewed(asked, found, [*STORED_SEASON, "block"], "left")
     numbered = F.col("block") != UNREADABLE_BLOCK
     return blocks.groupBy(*seasons.columns).agg(
         gather_numbers(F.when(numbered, absent_from(F.col("held")))).alias("missing"),

@@ -40,7 +40,7 @@ def library_growth(library: Library) -> DataFrame:
 
 
 def acquisition_delays(library: Library, catalog: DataFrame, as_of: date) -> DataFrame:
-    """Per year of airing, the median, 90th and 99th percentile of days until the first copy came."""
+    """Per year of airing, the median, 90th and 99th percentile of days until the first copy."""
     arrivals = (
         held_episodes(library, F.min("dateadded").alias("arrived"))
         .where(known("arrived"))
@@ -71,8 +71,8 @@ def sample_incomplete_share(coverage: DataFrame, one_in: int = 10, seed: int = 0
         F.count("*").alias("seasons"), F.count_if(is_incomplete()).alias("incomplete")
     )
     series, measured = materialize_measuring(per_series, count=F.count("*"))
-    shuffled = number_rows(series.orderBy(F.xxhash64("series_id", F.lit(seed)), "series_id"), "draw")
-    drawn = shuffled.where((F.col("draw") - 1) * one_in < measured["count"])
+    shuffled = series.orderBy(F.xxhash64("series_id", F.lit(seed)), "series_id")
+    drawn = number_rows(shuffled, "draw").where((F.col("draw") - 1) * one_in < measured["count"])
     return drawn.agg(
         F.lit(measured["count"]).cast("bigint").alias("series_count"),
         F.count("*").alias("sampled_series"),

@@ -44,12 +44,12 @@ def held_masks(library: Library, **marks: Column) -> DataFrame:
 
 
 def catalog_masks(catalog: DataFrame, name: str, **marks: Column) -> DataFrame:
-    """The catalog's numbers per series, season and block as mask ``name``, and one for each mark."""
+    """The listed numbers per series, season and block as mask ``name``, and one for each mark."""
     episode = F.col("episode")
     numbered = catalog.where(known("season", "episode"))
     return numbered.groupBy(*SEASON, masks.block_of(episode).alias("block")).agg(
         masks.gather(episode).alias(name),
-        *(masks.gather(F.when(condition, episode)).alias(mark) for mark, condition in marks.items()),
+        *(masks.gather(F.when(meets, episode)).alias(mark) for mark, meets in marks.items()),
     )
 
 
@@ -222,7 +222,8 @@ def numbering_holes(library: Library) -> DataFrame:
     )
     run_starts = masks.numbers_in(block, masks.without(held, F.shiftleft(held, 1)))
     start = F.col("start")
-    previous = F.coalesce(masks.highest(block, masks.below(block, held, start)), "earlier", F.lit(0))
+    in_block = masks.highest(block, masks.below(block, held, start))
+    previous = F.coalesce(in_block, "earlier", F.lit(0))
     holes = linked.withColumn("start", F.explode(run_starts)).select(
         *show_season, (previous + 1).alias("first_episode"), (start - 1).alias("last_episode")
     )
@@ -261,8 +262,10 @@ def viewing_blockers(library: Library, catalog: DataFrame, as_of: date) -> DataF
     )
 
 
-def gaps_inside_files(library: Library, catalog: DataFrame, as_of: date) -> DataFrame:
-    """Lacking episodes that a held file spans, as ``S01E05-E07`` does, with the least such entry."""
+def gaps_inside_files(
+    library: Library, held: DataFrame, catalog: DataFrame, as_of: date
+) -> DataFrame:
+    """Lacking episodes that a held file spans, like ``S01E05-E07``, with the least such entry."""
     files = cast_keys(library.episodes).withColumn("tag", find_tag("file_name", SPAN_TAG))
     places = {"season": 1, "first": 2, "last": -1}
     spans = (
@@ -274,7 +277,7 @@ def gaps_inside_files(library: Library, catalog: DataFrame, as_of: date) -> Data
     spanned_blocks = cast_keys(library.with_show(spans)).withColumn(
         "block", F.explode(expected_numbers(masks.block_of(last), first=masks.block_of(first)))
     )
-    blocks = compare_masks(aired_masks(regular_seasons(catalog), as_of), held_masks(library))
+    blocks = compare_masks(aired_masks(regular_seasons(catalog), as_of), held)
     covered = masks.below(block, masks.above(block, F.col("lacking"), first - 1), last + 1)
     return (
         join_skewed(spanned_blocks, blocks, BLOCK)

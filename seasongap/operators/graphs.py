@@ -33,9 +33,10 @@ def follow_pointers(pointers: DataFrame) -> DataFrame:
             extended = _extend(extended, paths)
         paths, now = materialize_measuring(extended, ended=F.count_if("ended"), all=F.count("*"))
         if now["ended"] in (ended, now["all"]):
-            finite = [F.when(F.col("ended"), F.col(name)).alias(name) for name in ("target", "hops")]
-            return paths.select("source", *finite)
+            break
         ended = now["ended"]
+    finite = [F.when(F.col("ended"), F.col(name)).alias(name) for name in ("target", "hops")]
+    return paths.select("source", *finite)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -60,7 +61,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _extend(paths: DataFrame, known: DataFrame) -> DataFrame:
-    onward = known.select(F.col("source").alias("via"), F.struct("target", "hops", "ended").alias("on"))
+    onward = known.select(
+        F.col("source").alias("via"), F.struct("target", "hops", "ended").alias("on")
+    )
     return paths.join(onward, F.col("target") == F.col("via"), "left").select(
         "source",
         F.coalesce("on.target", "target").alias("target"),

@@ -28,7 +28,7 @@ def resolve_redirects(redirects: DataFrame) -> DataFrame:
 
 
 def redirect_outcomes(redirects: DataFrame, all_languages: DataFrame) -> DataFrame:
-    """Resolved redirects, marked as ending in a ``listed`` id, a ``dangling`` one or a ``cycle``."""
+    """Resolved redirects, each ending in a ``listed`` id, a ``dangling`` one or a ``cycle``."""
     listed = all_languages.select(F.col("series_id").alias("final_series_id"), "series_id")
     outcome = (
         F.when(F.col("final_series_id").isNull(), "cycle")
@@ -69,7 +69,8 @@ def cluster_shows(shows: DataFrame) -> DataFrame:
         )
     )
     first_of_series = members.groupBy("series_id").agg(F.min("node").alias("low"))
-    edges = join_skewed(members, first_of_series, "series_id").select(F.col("node").alias("high"), "low")
+    tied = join_skewed(members, first_of_series, "series_id")
+    edges = tied.select(F.col("node").alias("high"), "low")
     clustered = join_skewed(members, connected_components(edges), "node", "left").withColumn(
         "cluster_id", F.coalesce("root", "node")
     )

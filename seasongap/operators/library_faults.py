@@ -69,10 +69,11 @@ def unexpected_episodes(library: Library, catalog: DataFrame, as_of: date) -> Da
     )
 
 
-def orphan_episodes(library: Library) -> DataFrame:
+def orphan_episodes(library: Library, *keep: str) -> DataFrame:
     """Entries that reach no show, why not, and the season most of their folder belongs to."""
     shows = library.shows.select("idshow", F.lit(True).alias("has_show"))
-    seasons = join_skewed(library.seasons, shows, "idshow", "left").withColumn("has_season", F.lit(True))
+    marked = library.seasons.withColumn("has_season", F.lit(True))
+    seasons = join_skewed(marked, shows, "idshow", "left")
     reason = (
         F.when(F.col("idseason").isNull(), "no_season_id")
         .when(F.col("has_season").isNull(), "unknown_season")
@@ -82,7 +83,7 @@ def orphan_episodes(library: Library) -> DataFrame:
     orphans = materialize(
         join_skewed(library.episodes, seasons, "idseason", "left")
         .where(F.col("has_show").isNull())
-        .select("idepisode", "folder", reason.alias("reason"))
+        .select("idepisode", "folder", reason.alias("reason"), *keep)
         .distinct()
     )
     suggestions = (

@@ -47,7 +47,8 @@ class Period:
         return in_language(CATALOG_FEED.apply(self.all_languages, self.catalog_deciding))
 
     def library_after(self) -> Library:
-        return self.library.holding(LIBRARY_FEED.apply(self.library.episodes, self.library_deciding))
+        episodes = LIBRARY_FEED.apply(self.library.episodes, self.library_deciding)
+        return self.library.holding(episodes)
 
 
 def touched_seasons(stored: DataFrame, period: Period) -> DataFrame:

@@ -11,7 +11,7 @@ from seasongap.operators.joins import join_skewed
 from seasongap.operators.library import Library, cast_keys, join_seasons
 
 
-def numbers_from_file_names(episodes: DataFrame) -> DataFrame:
+def numbers_from_file_names(episodes: DataFrame, *keep: str) -> DataFrame:
     """The numbers in an entry's file name, where the stored ones are unreadable or differ."""
     tags = episodes.withColumn("tag", find_tag("file_name", LONG_TAG, SHORT_TAG))
     tagged = tags.where(known("tag")).select(
@@ -20,6 +20,7 @@ def numbers_from_file_names(episodes: DataFrame) -> DataFrame:
         "episode_key",
         tag_number("tag", 1).alias("season"),
         tag_number("tag", 2).alias("episode"),
+        *keep,
     )
     same_season = to_int("season_key").eqNullSafe(F.col("season"))
     same_episode = to_int("episode_key").eqNullSafe(F.col("episode"))
@@ -27,7 +28,7 @@ def numbers_from_file_names(episodes: DataFrame) -> DataFrame:
 
 
 def identified_by(catalog: DataFrame, *clue: str) -> DataFrame:
-    """Each value of the ``clue`` columns that only one episode of a series has, with its position."""
+    """Each value of the ``clue`` that only one episode of a series has, with its position."""
     position = position_of(F.col("season"), F.col("episode"))
     return (
         catalog.where(known("season", "episode", *clue))
@@ -42,7 +43,8 @@ def numbers_from_air_dates(library: Library, catalog: DataFrame) -> DataFrame:
     """For entries whose numbers the catalog does not list, the one episode aired on their date."""
     dated = cast_keys(library.episodes).withColumn("first_aired", to_date("aired_text"))
     entries = join_seasons(dated, cast_keys(library.directory()))
-    misnumbered = look_up(entries, catalog_masks(catalog, "listed"), "listed").where("NOT is_listed")
+    listed = catalog_masks(catalog, "listed")
+    misnumbered = look_up(entries, listed, "listed").where("NOT is_listed")
     position = F.col("position")
     return (
         misnumbered.select("idepisode", "series_id", "first_aired")

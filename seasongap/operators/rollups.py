@@ -73,7 +73,7 @@ def completeness_by_network_genre(
         F.lit(with_genre + without_genre)
     )
     breakdown = F.col("breakdown")
-    cell = [F.when(breakdown.contains(name), F.col(name)).alias(name) for name in ("network", "genre")]
+    cell = [F.when(breakdown.contains(by), F.col(by)).alias(by) for by in ("network", "genre")]
     return (
         by_genre.withColumn("breakdown", F.explode(breakdowns))
         .groupBy("breakdown", *cell)

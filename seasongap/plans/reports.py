@@ -126,7 +126,9 @@ def audit_rejects(
     return publish(audit.rejected(findings), f"{output_dir or new_folder(spark, 'audit')}/rejects")
 
 
-def incomplete_seasons(spark: SparkSession, data_dir: str, as_of: date = SNAPSHOT_DATE) -> DataFrame:
+def incomplete_seasons(
+    spark: SparkSession, data_dir: str, as_of: date = SNAPSHOT_DATE
+) -> DataFrame:
     """The report's seasons as typed records with both counts and the found and missing numbers."""
     tables = Tables(spark, data_dir)
     return audit.incomplete_seasons(tables.library(), tables.catalog(), as_of)

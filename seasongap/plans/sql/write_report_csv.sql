@@ -1,4 +1 @@
-SELECT nullif(title, '') AS title,
-       season_key || ' (' || local_count || '/' || aired_count || ')' AS season_label,
-       missing::VARCHAR AS missing
-FROM reported
+SELECT nullif(title, '') AS title, season_label, missing FROM {incomplete_report}

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from seasongap.dates import SNAPSHOT_DATE
 from seasongap.folders import new_folder
 from seasongap.operators import gaps
+from seasongap.operators.explanations import explain_gaps
 from seasongap.sources.store import publish
 from seasongap.sources.tables import Tables
 
@@ -62,4 +63,11 @@ def gaps_in_multi_episode_files(
 ) -> DataFrame:
     """False alarms: episodes that seem missing but lie inside a file of several episodes."""
     tables = Tables(spark, data_dir)
-    return gaps.gaps_inside_files(tables.library(), tables.catalog(), as_of)
+    library = tables.library()
+    return gaps.gaps_inside_files(library, gaps.held_masks(library), tables.catalog(), as_of)
+
+
+def gap_explanations(spark: SparkSession, data_dir: str, as_of: date = SNAPSHOT_DATE) -> DataFrame:
+    """The want list sorted into episodes that are misfiled, with the entry, and truly absent."""
+    tables = Tables(spark, data_dir)
+    return explain_gaps(tables.library(), tables.catalog(), as_of)

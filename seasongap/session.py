@@ -6,6 +6,8 @@ from pyspark.sql import SparkSession
 DEFAULT_SETTINGS = {
     # Split a hot join key even where the next step would have reused the join's partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Loops and streams repeat plans that have more generated classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # The streams accept rows however late, so their state must be able to outgrow the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

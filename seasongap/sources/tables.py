@@ -61,7 +61,7 @@ class Tables:
         return project_library(self.read(name), name)
 
     def library(self) -> Library:
-        """All three library tables. Reading a schema takes a Spark job, so they open side by side."""
+        """All three library tables. A schema takes a Spark job to read, so they open at once."""
         open_table = inheritable_thread_target(self.spark)(self.library_table)
         with ThreadPoolExecutor() as pool:
             return Library(*pool.map(open_table, ("episodeview", "seasons", "tvshow")))

@@ -3,8 +3,10 @@
 The statements are written for reading and for checking results, not for scale. They read the
 input tables under their own names and assume the jobs' default dates. Each lies in the ``sql``
 folder of its job's package and builds on the named steps in ``plans/sql/shared_steps.sql``.
+``{name}`` in a statement stands for the result of that job.
 """
 
+import re
 from importlib.resources import files
 
 _FOLDERS = [files("seasongap") / package / "sql" for package in ("plans", "streaming")]
@@ -12,19 +14,23 @@ _FOLDERS = [files("seasongap") / package / "sql" for package in ("plans", "strea
 
 def with_shared_steps(query: str) -> str:
     """A complete statement from a query over the shared steps."""
-    shared = (_FOLDERS[0] / "shared_steps.sql").read_text(encoding="utf-8")
-    return f"{shared}SELECT * FROM (\n{query})"
+    return f"{_query('shared_steps')}SELECT * FROM (\n{query})"
 
 
 def statement(name: str) -> str:
     """The complete statement of the job with this name."""
-    for folder in _FOLDERS:
-        if (file := folder / f"{name}.sql").is_file():
-            return with_shared_steps(file.read_text(encoding="utf-8"))
-    raise KeyError(f"no SQL states the result of {name}")
+    return with_shared_steps(_query(name))
 
 
 def stated_jobs() -> list[str]:
     """The names of all jobs that have a statement."""
     names = {file.name.removesuffix(".sql") for folder in _FOLDERS for file in folder.iterdir()}
     return sorted(names - {"shared_steps"})
+
+
+def _query(name: str) -> str:
+    for folder in _FOLDERS:
+        if (file := folder / f"{name}.sql").is_file():
+            text = file.read_text(encoding="utf-8")
+            return re.sub(r"\{([a-z_]+)\}", lambda other: f"(\n{_query(other[1])})", text)
+    raise KeyError(f"no SQL states the result of {name}")

@@ -56,7 +56,8 @@ class GapFilledAlerts(StreamJob):
             .join(self._gaps, EPISODE)
         )
         announced = self._alerts.read(version - 1).select(*EPISODE, change.alias("announced"))
-        news = fills.join(announced, EPISODE, "left").where("announced IS NULL OR first < announced")
+        compared = fills.join(announced, EPISODE, "left")
+        news = compared.where("announced IS NULL OR first < announced")
         waited = F.datediff("first.changed_at", "first_aired")
         self._alerts.merge(
             news.select(*EPISODE, "first.*", waited.alias("days_outstanding")), version=version
@@ -163,5 +164,8 @@ def stream_listing_to_arrival(
     """Match newly listed episodes with their arrival, and show those not in within two weeks."""
     tables = Tables(spark, data_dir)
     seasons, shows = tables.library_table("seasons"), tables.library_table("tvshow")
-    feeds = (tables.stream(name, files_per_batch) for name in ("catalog_changes", "library_changes"))
-    return ListingToArrival(seasons, shows, output_dir).catch_up(ListingToArrival.events(*feeds))
+    events = ListingToArrival.events(
+        tables.stream("catalog_changes", files_per_batch),
+        tables.stream("library_changes", files_per_batch),
+    )
+    return ListingToArrival(seasons, shows, output_dir).catch_up(events)

@@ -53,7 +53,7 @@ class SeasonCoverage(StreamJob):
 
 
 class MissingEpisodes(StreamJob):
-    """Applies library changes, then lists anew what the seasons they entered or left are missing."""
+    """Applies library changes, then lists anew what the seasons they entered or left lack."""
 
     name = "missing_episodes"
     schema = "series_id BIGINT, season INT, missing ARRAY<INT>"

@@ -5,7 +5,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from seasongap.folders import new_folder
+from seasongap.folders import new_folder, scratch_scope
 
 # Bounds the work and the state updates of one batch when a job starts on a long backlog.
 FILES_PER_BATCH = 1000
@@ -25,7 +25,7 @@ class StreamJob(ABC):
         self.folder = f"{output_dir or new_folder(spark, 'streams')}/{self.name}"
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        """The streaming part of the job. Aggregates here hand on the groups that a batch updated."""
+        """The streaming part of the job. An aggregate hands on the groups a batch updated."""
         return stream
 
     @abstractmethod
@@ -42,7 +42,7 @@ class StreamJob(ABC):
         return (
             self.prepare(stream)
             .writeStream.outputMode("update")
-            .foreachBatch(lambda batch, batch_id: self.update(batch, batch_id + 1))
+            .foreachBatch(self._process)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
             .start()
@@ -52,3 +52,7 @@ class StreamJob(ABC):
         """Process all rows that have arrived since the last run and return the result."""
         self.start(stream).awaitTermination()
         return self.result()
+
+    def _process(self, batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope():
+            self.update(batch, batch_id + 1)

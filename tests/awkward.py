@@ -24,8 +24,8 @@ DATES += [date(2020, 9, 1), date(1970, 1, 1), date(1500, 1, 1), date(2018, 7, 1)
 NO_DATES = [None, "", "TBA", "2013", "2019-02-30", "0000-00-00", "0000-01-01", " 2019-01-01"]
 NO_DATES += ["2019-01-01\n", "2019-1-1", "2019-01-01 10:00:00"]
 FILE_NAMES = [None, "", "a.S01E02.mkv", "s1e3", "S01E02E03", "S01E01-E08x", "S02E05-E02", "1x02"]
-FILE_NAMES += ["1920x1080", "2X005 S01E04", "S01E00001 1x03", "S12345E01", "S01E60-E70E66", "123x45"]
-FILE_NAMES += ["S01E02.S01E03E04", "S01E01E000077", "S0E1E3", "S01E02-03", "S01E0-E9999"]
+FILE_NAMES += ["1920x1080", "2X005 S01E04", "S01E00001 1x03", "S12345E01", "S01E60-E70E66"]
+FILE_NAMES += ["S01E02.S01E03E04", "S01E01E000077", "S0E1E3", "S01E02-03", "S01E0-E9999", "123x45"]
 PAUSES = [timedelta(0), timedelta(minutes=30), timedelta(hours=1), timedelta(hours=336)]
 
 # The night on which clocks in the tests' time zone skip an hour.
@@ -39,13 +39,13 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         "tvshow": [draw.show(number) for number in range(-2, 40)],
         "seasons": [draw.season(number) for number in range(-2, 70)],
         "episodeview": draw.repeating([draw.episode(number) for number in range(-2, 420)]),
-        "library_changes": draw.repeating([draw.library_change(number) for number in range(-2, 300)]),
+        "library_changes": draw.repeating([draw.library_change(n) for n in range(-2, 300)]),
         "catalog_episodes": [draw.entry(number) for number in range(-2, 600)] + _long_season(),
         "catalog_series": [
             draw.series(number, lang) for number in SERIES[1:] for lang in ("en", "de")
         ][1:],
         "catalog_responses": draw.repeating([draw.response(number) for number in range(-2, 90)]),
-        "catalog_changes": draw.repeating([draw.catalog_change(number) for number in range(-2, 300)]),
+        "catalog_changes": draw.repeating([draw.catalog_change(n) for n in range(-2, 300)]),
         "series_redirects": draw.repeating([draw.redirect() for _ in range(16)]),
     }
 

@@ -87,9 +87,10 @@ def test_entries_stripped_of_their_clues_are_still_placed_rightly(spark, sample_
         {name: F.when(~held_out, F.col(name)) for name in ("episode_name", "aired_text")}
     )
 
-    truth = align_episodes(library, catalog).where(held_out & (F.col("evidence") == "name_and_date"))
+    truth = align_episodes(library, catalog).where(held_out).where("evidence = 'name_and_date'")
     guesses = align_episodes(library.holding(stripped), catalog).select("idepisode", "aligned")
 
     guessed = dict(guesses.collect())
-    hits = [guessed[row.idepisode] == row.aligned for row in truth.collect() if row.idepisode in guessed]
+    compared = [row for row in truth.collect() if row.idepisode in guessed]
+    hits = [guessed[row.idepisode] == row.aligned for row in compared]
     assert len(hits) > 1000 and sum(hits) / len(hits) > 0.98

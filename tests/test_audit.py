@@ -26,7 +26,7 @@ def audit(spark, tmp_path, tmp_path_factory):
 
     def run(seasons, as_of=AS_OF, **options):
         tables = Tables(spark, write_tables(tmp_path_factory.mktemp("in"), **shelf_tables(seasons)))
-        return reports.run_audit(tables.library(), tables.catalog(), str(tmp_path), as_of, **options)
+        return reports.run_audit(tables.library(), tables.catalog(), tmp_path, as_of, **options)
 
     return run
 
@@ -109,7 +109,8 @@ def test_strict_run_publishes_only_without_faults(audit, tmp_path, caplog):
 
     assert report_files(clean) == [SHELF_REPORT]
     assert strict_outcome(clean.findings).first() == (True, 0, None, None, None, 13)
-    assert strict_outcome(stopped.findings).first() == (False, 1, "Mike", "1", "bad_series_id", None)
+    outcome = strict_outcome(stopped.findings).first()
+    assert outcome == (False, 1, "Mike", "1", "bad_series_id", None)
     assert stopped.report_path is None
     assert files_under(tmp_path) == before
     assert "bad_series_id" in caplog.text

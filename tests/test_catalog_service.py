@@ -52,8 +52,8 @@ def brute_force_episodes(responses: list[dict]) -> list[tuple]:
         if row["http_status"] == 200 and isinstance(seasons, list):
             newest[row["series_id"], row["lang"]] = row["fetch_id"], seasons
     return [
-        (*key, fetch_id, season.get("season"), entry.get("episode"), date_of(entry.get("first_aired")))
-        for key, (fetch_id, seasons) in newest.items()
+        (*key, fetch, season.get("season"), entry.get("episode"), date_of(entry.get("first_aired")))
+        for key, (fetch, seasons) in newest.items()
         for season in filter(None, seasons)
         for entry in (entry or {} for entry in season.get("episodes") or [])
     ]
@@ -179,7 +179,9 @@ def test_passing_faults_are_retried_with_growing_pauses(monkeypatch, statuses, w
 def test_connections_share_the_request_rate(monkeypatch):
     slept = []
     monkeypatch.setattr(service.time, "sleep", slept.append)
-    client = CatalogService(URL, connections=4, requests_per_second=2, transport=lambda *_: (200, ""))
+    client = CatalogService(
+        URL, connections=4, requests_per_second=2, transport=lambda *_: (200, "")
+    )
 
     client.ask(7, "en")
 
@@ -189,7 +191,7 @@ def test_connections_share_the_request_rate(monkeypatch):
 @pytest.mark.parametrize(
     ("failure", "expected"),
     [
-        (HTTPError(URL, 429, "Too Many Requests", {}, io.BytesIO(b"slow down")), (429, "slow down")),
+        (HTTPError(URL, 429, "Too Many Requests", {}, io.BytesIO(b"wait")), (429, "wait")),
         (TimeoutError(), (None, None)),
     ],
 )
@@ -206,9 +208,8 @@ def test_catalog_can_be_json_lines_and_must_have_its_fields(spark, tmp_path):
     tree = json.loads(answer({"episode": 1, "first_aired": "2020-01-01"}))
     lines = (json.dumps({"series_id": 7, "lang": lang, **tree}) for lang in ("en", "de"))
     (tmp_path / "catalog.jsonl").write_text("\n".join(lines))
-    spark.sql("SELECT 7 AS series_id, 'en' AS lang, array(struct(1 AS season)) AS seasons").write.parquet(
-        str(tmp_path / "bare")
-    )
+    bare = spark.sql("SELECT 7 AS series_id, 'en' AS lang, array(struct(1 AS season)) AS seasons")
+    bare.write.parquet(str(tmp_path / "bare"))
 
     flat = scan_catalog(spark, tmp_path / "catalog.jsonl")
 

@@ -15,8 +15,9 @@ def test_audit_prints_the_folder_of_its_report(spark, tmp_path, capsys):
     data_dir = write_tables(tmp_path / "in", **shelf_tables(SHELF))
     library = write_sqlite_library(tmp_path / "library.db", shelf_tables(SHELF))
     sources = ["--sqlite", str(library), "--catalog", f"{data_dir}/catalog_episodes.parquet"]
+    options = [f"--output={tmp_path}", "--as-of=2020-06-01", "--single-file"]
 
-    status = main(["audit", *sources, f"--output={tmp_path}", "--as-of=2020-06-01", "--single-file"])
+    status = main(["audit", *sources, *options])
 
     [report] = Path(capsys.readouterr().out.strip()).glob("*.csv")
     assert status == 0 and report.read_bytes() == SHELF_REPORT

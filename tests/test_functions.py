@@ -27,7 +27,7 @@ def test_integer_text_is_a_sign_and_ascii_digits_in_white_space(spark):
     characters = [chr(code) for code in range(128)] + ["١", "\xa0", ""]
     texts = [first + second for first in characters for second in characters]
     texts += ["007", " +7\r\n", "1 2", "1.0", "1e3", "--1", "\x0112", "12\x7f", "0" * 30 + "5"]
-    texts += [str(sign * 2**bits + step) for sign in (1, -1) for bits in (31, 63) for step in (0, -1)]
+    texts += [str(edge - step) for edge in (2**31, 2**63, -(2**31), -(2**63)) for step in (0, 1)]
 
     def value(text, bits):
         if re.fullmatch(r"[ \t\r\n]*[+-]?[0-9]+[ \t\r\n]*", text):

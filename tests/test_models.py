@@ -20,7 +20,7 @@ from tests.support import TABLE_COLUMNS, bag, plain, read_rows, run_sql, write_t
 # For each model, its rows' exact leading columns, followed by the true answer.
 TRUTH = {
     show_series_linker: """
-        SELECT idshow, coalesce(series_id IN (SELECT series_id FROM catalog_series), false) AS linked,
+        SELECT idshow, series_id IN (SELECT series_id FROM catalog_series) IS TRUE AS linked,
                series_id
         FROM shows WHERE NOT linked OR idshow % 5 = 0""",
     season_length_estimate: """
@@ -34,7 +34,8 @@ TRUTH = {
     gap_fill_forecast: """
         SELECT DISTINCT series_id, season, episode, series_id % 5 = 0, change_id IS NOT NULL, NULL
         FROM collected
-        LEFT JOIN (FROM named_changes WHERE change_kind <> 'remove') USING (series_id, season, episode)
+        LEFT JOIN (FROM named_changes WHERE change_kind <> 'remove')
+          USING (series_id, season, episode)
         WHERE NOT owned""",
     gap_pattern_clusters: """
         SELECT series_id, season, count(*) FILTER (episode < low) / count(*),
@@ -98,7 +99,8 @@ def test_season_lengths_beat_counting_what_is_held(spark, large_dir, tmp_path):
     rows = with_answers(season_length_estimate, spark, large_dir, output_dir=str(tmp_path))
 
     error = mean(abs(row.estimated_aired - aired) for row, aired in rows if row.is_holdout)
-    assert error <= 0.8 * mean(abs(row.held_episodes - aired) for row, aired in rows if row.is_holdout)
+    plain_error = mean(abs(row.held_episodes - aired) for row, aired in rows if row.is_holdout)
+    assert error <= 0.8 * plain_error
     assert stored_quality(spark, tmp_path).error == pytest.approx(error)
 
 
@@ -144,10 +146,12 @@ def test_fewer_shapes_than_patterns_are_clustered_too(spark):
     [
         (show_series_linker, "tvshow", ("idshow", 5), {"c12": "70001"}),
         (season_length_estimate, "catalog_episodes", ("series_id", 5), {"first_aired": None}),
-        (air_date_estimate, "catalog_episodes", ("entry_id", 10), {"first_aired": date(1999, 9, 9)}),
+        (air_date_estimate, "catalog_episodes", ("entry_id", 10), {"first_aired": date.max}),
     ],
 )
-def test_held_out_labels_change_no_estimate(spark, data_root, tmp_path, model, table, split, tampering):
+def test_held_out_labels_change_no_estimate(
+    spark, data_root, tmp_path, model, table, split, tampering
+):
     original = str(data_root / "sf0.001")
     tables = {name: read_rows(original, name) for name in TABLE_COLUMNS}
     key, one_in = split

@@ -30,7 +30,7 @@ def large_table_settings(configure):
 
 
 @pytest.mark.parametrize(("join", "is_split"), [(join_skewed, True), (DataFrame.join, False)])
-def test_hot_key_is_split_when_looked_up_in_an_aggregate(spark, large_table_settings, join, is_split):
+def test_lookup_in_an_aggregate_splits_a_hot_key(spark, large_table_settings, join, is_split):
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 1000)
     rows = spark.range(0, 60_000, numPartitions=8).select(key.alias("key"), F.xxhash64("id"))
 
@@ -52,7 +52,7 @@ def test_a_flood_of_copies_folds_into_one_row_per_block(spark):
     assert sorted(counts.collect()) == [(0, 128_000, 64), (1, 72_000, 36)]
 
 
-def test_coverage_reads_few_columns_and_forces_no_broadcast(spark, sample_dir, large_table_settings):
+def test_coverage_reads_little_and_forces_no_broadcast(spark, sample_dir, large_table_settings):
     plan = executed_plan(reports.season_coverage(spark, sample_dir))
 
     assert "ReadSchema: struct<idseason:bigint,c12:string>" in plan

@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from seasongap.folders import materialize, shared_root
+from seasongap.folders import materialize, scratch_scope, shared_root
 from seasongap.plans import catalogs, inventory, reports, updates, wants
 from seasongap.sources import store
 from seasongap.sources.store import KeyedTable, VersionedFolder, publish, read_published
@@ -87,6 +87,15 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert files and all(root in Path(urlparse(file).path).parents for file in files)
 
 
+def test_a_scope_removes_only_the_intermediate_results_made_inside_it(spark):
+    outside = materialize(spark.range(3))
+    with scratch_scope():
+        files = materialize(outside).inputFiles()
+
+    assert files and not any(Path(urlparse(file).path).exists() for file in files)
+    assert outside.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
 
@@ -103,7 +112,7 @@ def test_a_cluster_must_name_its_shared_folder():
         (updates.air_date_history, "air_date_history"),
     ],
 )
-def test_job_stores_its_result_in_place_of_the_earlier(spark, awkward_dir, tmp_path, job, stored_as):
+def test_job_replaces_its_stored_result(spark, awkward_dir, tmp_path, job, stored_as):
     publish(spark.range(3), tmp_path / stored_as)
 
     result = job(spark, awkward_dir, output_dir=str(tmp_path)).collect()

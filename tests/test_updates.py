@@ -58,7 +58,7 @@ def stopped_before_committing(table: str):
 
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(Folder, "touch", stop)
-        with pytest.raises((InterruptedError, StreamingQueryException), match="stopped by the test"):
+        with pytest.raises((InterruptedError, StreamingQueryException), match="by the test"):
             yield
 
 
