@@ -55,9 +55,9 @@ def align_episodes(library: Library, catalog: DataFrame) -> DataFrame:
     entries = join_seasons(folded, cast_keys(library.directory())).select(*ENTRY, *EVERY_CLUE)
     named = catalog.select("*", name)
 
-    def with_match(rows: DataFrame, evidence: str) -> DataFrame:
+    def with_match(rows: DataFrame, evidence: str, among: DataFrame | None = None) -> DataFrame:
         clue = EVIDENCE[evidence]
-        matches = identified_by(named, *clue).select(
+        matches = identified_by(named, *clue, among=among).select(
             "series_id", *clue, _placed(F.col("position"), evidence).alias(f"by_{evidence}")
         )
         return join_skewed(rows, matches, ["series_id", *clue], "left")
@@ -65,7 +65,8 @@ def align_episodes(library: Library, catalog: DataFrame) -> DataFrame:
     # The strongest evidence places most entries, so only the rest go through the other joins.
     tried = materialize(with_match(entries.where(known("series_id", "filed")), "name_and_date"))
     certain = tried.where(known("by_name_and_date")).select(*ENTRY, "by_name_and_date.*")
-    rest = with_match(with_match(tried.where("by_name_and_date IS NULL"), "name"), "date")
+    open_entries = materialize(tried.where("by_name_and_date IS NULL"))
+    rest = with_match(with_match(open_entries, "name", open_entries), "date", open_entries)
     rest = materialize(rest.select(*ENTRY, F.coalesce("by_name", "by_date").alias("match")))
     matched = certain.union(rest.where(known("match")).select(*ENTRY, "match.*"))
     unmatched = rest.where("match IS NULL").select(*ENTRY)
@@ -139,15 +140,16 @@ def _placed(position: Column, evidence: str) -> Column:
 
 
 def _place_by_sequence(unmatched: DataFrame, matched: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Only seasons with unmatched entries are sorted, and only one row per stored number."""
+    """Matched entries take part only in seasons where some are shifted, once per stored number."""
     filed, shift = F.col("filed"), F.col("shift")
     show_season = ["idshow", "series_id", "filed_season"]
     open_places = unmatched.withColumn("filed_season", season_at(filed))
     anchors = matched.withColumns(
         {"filed_season": season_at(filed), "shift": F.try_subtract("aligned", filed)}
     )
+    shifted = anchors.where(shift != 0).select(*show_season).distinct()
     places = materialize(
-        keep_matching(anchors, open_places, show_season)
+        keep_matching(anchors, materialize(shifted), show_season)
         .unionByName(open_places, allowMissingColumns=True)
         .groupBy(*show_season, "filed")
         .agg(

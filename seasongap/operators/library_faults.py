@@ -9,6 +9,7 @@ from seasongap.folders import materialize
 from seasongap.functions import masks
 from seasongap.functions.parsing import known, to_int
 from seasongap.operators.catalog import has_aired
+from seasongap.operators.gaps import BLOCK, catalog_masks
 from seasongap.operators.joins import join_skewed, keep_matching
 from seasongap.operators.library import (
     EPISODE,
@@ -47,25 +48,32 @@ def duplicate_episodes(library: Library) -> DataFrame:
 
 
 def unexpected_episodes(library: Library, catalog: DataFrame, as_of: date) -> DataFrame:
-    """The reverse audit: held episodes of listed series that the catalog has not as aired."""
-    held = held_episodes(library, F.count_distinct("idepisode").alias("copies"))
-    listed = catalog.groupBy(*EPISODE).agg(
-        F.min("first_aired").alias("first_aired"), F.lit(True).alias("episode_listed")
-    )
+    """The reverse audit: held episodes of listed series that have not aired by the catalog."""
+    episode = F.col("episode")
+    listed = catalog_masks(catalog, "listed", dated=known("first_aired"), aired=has_aired(as_of))
     seasons = catalog.select(*SEASON).distinct().withColumn("season_listed", F.lit(True))
+    # The few blocks that hold anything unexpected are found first; only their entries are counted.
+    suspect = materialize(
+        cast_keys(tally_blocks(library))
+        .where(known("season"))
+        .transform(join_skewed, listed, BLOCK, "left")
+        .where(masks.without(F.col("held"), F.col("aired")) != 0)
+        .transform(keep_matching, seasons, "series_id")
+        .transform(join_skewed, seasons, SEASON, "left")
+    )
     reason = (
         F.when(F.col("season_listed").isNull(), "unknown_season")
-        .when(F.col("episode_listed").isNull(), "unknown_episode")
-        .when(F.col("first_aired").isNull(), "undated")
+        .when(~masks.holds(F.col("listed"), episode), "unknown_episode")
+        .when(~masks.holds(F.col("dated"), episode), "undated")
         .otherwise("not_yet_aired")
     )
     return (
-        join_skewed(held, listed, EPISODE, "left")
-        .where(~has_aired(as_of))
-        .transform(join_skewed, catalog.select("series_id").distinct(), "series_id")
-        .transform(join_skewed, seasons, SEASON, "left")
+        library.episodes.withColumn("episode", to_int("episode_key"))
+        .withColumn("block", masks.block_of(episode))
+        .transform(join_skewed, suspect, ["idseason", "season_key", "block"])
+        .where(~masks.holds(F.col("aired"), episode))
         .groupBy(*EPISODE, reason.alias("reason"))
-        .agg(F.sum("copies").alias("copies"))
+        .agg(F.count_distinct("idepisode").alias("copies"))
     )
 
 

@@ -5,7 +5,7 @@ of their rarest items (Bayardo et al., "Scaling Up All Pairs Similarity Search",
 items such as a pilot never pair sets up. No set is ever gathered into one row.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seasongap.folders import materialize
@@ -61,43 +61,52 @@ def _group_equal_sets(content: DataFrame, min_size: int) -> DataFrame:
 
 
 def _similar_sets(items: DataFrame, threshold: float) -> DataFrame:
-    """Pairs ``set_a < set_b`` that reach the threshold, with their exact similarity."""
+    """Each pair of sets that reaches the threshold, once, with its exact similarity."""
     tier = F.floor(F.log2("count")) * TIERS_PER_FREQUENCY + F.pmod(
         F.xxhash64("item"), F.lit(TIERS_PER_FREQUENCY)
     )
     tiers = items.groupBy("item").count().where("count > 1").select("item", tier.alias("tier"))
     shared = materialize(join_skewed(items, tiers, "item"))
+    candidates = _candidates(shared, threshold)
+    overlaps = (
+        join_skewed(candidates, _side(shared, "a"), "set_a")
+        .join(_side(shared, "b"), ["set_b", "item"], "left_semi")
+        .groupBy(*candidates.columns)
+        .count()
+    )
+    similarity = _jaccard(F.col("count"), "size_a", "size_b").alias("similarity")
+    return overlaps.select("set_a", "set_b", similarity).where(F.col("similarity") >= threshold)
 
-    # A tier can hold a pair's rarest common item only if enough of the set lies in or after it.
+
+def _candidates(shared: DataFrame, threshold: float) -> DataFrame:
+    """Pairs, smaller set first, that share an item rare enough to be their rarest common one.
+
+    A set's ``reach`` in a tier counts its items in that tier and all commoner ones. It bounds the
+    overlap with any set that it first meets there.
+    """
     commonest_first = Window.partitionBy("set_id").orderBy(F.desc("tier"))
     rare_tiers = (
         shared.groupBy("set_id", "size", "tier")
         .count()
-        .withColumn("reach", F.sum("count").over(commonest_first) / F.col("size"))
-        .where(F.col("reach") >= threshold)
+        .withColumn("reach", F.sum("count").over(commonest_first))
+        .where(F.col("reach") / F.col("size") >= threshold)
     )
-    rare = join_skewed(shared, rare_tiers, ["set_id", "tier"], "left_semi")
-
-    def side(rows: DataFrame, name: str) -> DataFrame:
-        return rows.select(
-            "item", F.col("set_id").alias(f"set_{name}"), F.col("size").alias(f"size_{name}")
-        )
-
-    sizes_fit = F.least("size_a", "size_b") / F.greatest("size_a", "size_b") >= threshold
-    candidates = (
-        side(rare, "a")
-        .join(side(rare, "b"), "item")
-        .where((F.col("set_a") < F.col("set_b")) & sizes_fit)
-        .drop("item")
+    rare = join_skewed(shared.drop("size"), rare_tiers, ["set_id", "tier"])
+    as_smaller = rare.where(_jaccard(F.col("reach"), "size", "size") >= threshold)
+    return (
+        _side(as_smaller, "a", "size", "reach")
+        .join(_side(rare, "b", "size", "reach"), "item")
+        .where(F.array("size_a", "set_a") < F.array("size_b", "set_b"))
+        .where(_jaccard(F.least("reach_a", "reach_b"), "size_a", "size_b") >= threshold)
+        .select("set_a", "size_a", "set_b", "size_b")
         .distinct()
     )
-    overlaps = (
-        candidates.join(side(shared, "a").drop("size_a"), "set_a")
-        .join(side(shared, "b"), ["set_b", "item"], "left_semi")
-        .groupBy(*candidates.columns)
-        .count()
-    )
-    similarity = F.col("count") / (F.col("size_a") + F.col("size_b") - F.col("count"))
-    return overlaps.select("set_a", "set_b", similarity.alias("similarity")).where(
-        F.col("similarity") >= threshold
-    )
+
+
+def _jaccard(overlap: Column, size: str, other_size: str) -> Column:
+    return overlap / (F.col(size) + F.col(other_size) - overlap)
+
+
+def _side(items: DataFrame, side: str, *columns: str) -> DataFrame:
+    suffixed = (F.col(name).alias(f"{name}_{side}") for name in columns)
+    return items.select("item", F.col("set_id").alias(f"set_{side}"), *suffixed)

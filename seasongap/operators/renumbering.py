@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from seasongap.folders import materialize
 from seasongap.functions.filenames import LONG_TAG, SHORT_TAG, find_tag, tag_number
 from seasongap.functions.parsing import known, to_date, to_int
 from seasongap.functions.positions import episode_at, position_of, season_at
 from seasongap.operators.gaps import catalog_masks, look_up
-from seasongap.operators.joins import join_skewed
+from seasongap.operators.joins import join_skewed, keep_matching
 from seasongap.operators.library import Library, cast_keys, join_seasons
 
 
@@ -27,9 +28,14 @@ def numbers_from_file_names(episodes: DataFrame, *keep: str) -> DataFrame:
     return tagged.where(~(same_season & same_episode)).distinct()
 
 
-def identified_by(catalog: DataFrame, *clue: str) -> DataFrame:
-    """Each value of the ``clue`` that only one episode of a series has, with its position."""
+def identified_by(catalog: DataFrame, *clue: str, among: DataFrame | None = None) -> DataFrame:
+    """Each value of the ``clue`` that only one episode of a series has, with its position.
+
+    Given ``among``, only the values that occur in those rows are looked at.
+    """
     position = position_of(F.col("season"), F.col("episode"))
+    if among is not None:
+        catalog = keep_matching(catalog, among, ["series_id", *clue])
     return (
         catalog.where(known("season", "episode", *clue))
         .groupBy("series_id", *clue)
@@ -41,20 +47,17 @@ def identified_by(catalog: DataFrame, *clue: str) -> DataFrame:
 
 def numbers_from_air_dates(library: Library, catalog: DataFrame) -> DataFrame:
     """For entries whose numbers the catalog does not list, the one episode aired on their date."""
-    dated = cast_keys(library.episodes).withColumn("first_aired", to_date("aired_text"))
-    entries = join_seasons(dated, cast_keys(library.directory()))
-    listed = catalog_masks(catalog, "listed")
-    misnumbered = look_up(entries, listed, "listed").where("NOT is_listed")
-    position = F.col("position")
-    return (
-        misnumbered.select("idepisode", "series_id", "first_aired")
+    entries = join_seasons(cast_keys(library.episodes), cast_keys(library.directory()))
+    misnumbered = materialize(
+        look_up(entries, catalog_masks(catalog, "listed"), "listed")
+        .where(known("series_id") & ~F.col("is_listed"))
+        .select("idepisode", "series_id", to_date("aired_text").alias("first_aired"))
         .distinct()
-        .transform(join_skewed, identified_by(catalog, "first_aired"), ["series_id", "first_aired"])
-        .select(
-            "idepisode",
-            "series_id",
-            "first_aired",
-            season_at(position).alias("season"),
-            episode_at(position).alias("episode"),
-        )
+    )
+    alone = identified_by(catalog, "first_aired", among=misnumbered)
+    position = F.col("position")
+    return join_skewed(misnumbered, alone, ["series_id", "first_aired"]).select(
+        *misnumbered.columns,
+        season_at(position).alias("season"),
+        episode_at(position).alias("episode"),
     )

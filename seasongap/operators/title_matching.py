@@ -1,20 +1,14 @@
 """Catalog series for shows whose series key leads nowhere, found by their titles."""
 
-from itertools import combinations, product
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seasongap.folders import materialize
 from seasongap.functions.titles import reduced_title
+from seasongap.operators.edit_join import close_pairs
 from seasongap.operators.joins import join_skewed, keep_matching
 from seasongap.operators.library import cast_keys
 
-# Two edits leave all but two segments of a name intact. More segments make the signatures more
-# selective and more numerous; with six, each covers two thirds of the name.
-MAX_EDITS = 2
-SEGMENTS = 6
-
 
 def unlinked_shows(shows: DataFrame, series: DataFrame) -> DataFrame:
     """The shows whose series key names no series of the catalog."""
@@ -67,44 +61,5 @@ def match_similar_titles(shows: DataFrame, series: DataFrame) -> DataFrame:
     )
 
 
-def close_pairs(titles: DataFrame, names: DataFrame) -> DataFrame:
-    """All distinct pairs of a non-empty ``title`` and ``name`` at most two edits apart.
-
-    A name gets one signature for every way to leave out two of its segments. A title gets the
-    same for every way those two segments could have lost or gained a character. A close pair
-    always shares a signature, so an equi-join finds it, and only those pairs are measured.
-    """
-    probes = _signatures(titles, "title", growths=(-1, 0, 1))
-    index = _signatures(names, "name", growths=(0,))
-    candidates = probes.join(index, "signature").select("title", "name").distinct()
-    measured = candidates.withColumn("edit_distance", F.levenshtein("title", "name", MAX_EDITS))
-    return measured.where("edit_distance >= 0")
-
-
 def _plain(text: str) -> Column:
     return F.lower(F.trim(text))
-
-
-def _signatures(texts: DataFrame, name: str, growths: tuple[int, ...]) -> DataFrame:
-    text = F.col(name)
-    layouts = ", ".join(
-        f"({first}, {second}, {first_growth}, {second_growth})"
-        for first, second in combinations(range(SEGMENTS), MAX_EDITS)
-        for first_growth, second_growth in product(growths, repeat=MAX_EDITS)
-    )
-    fields = ("first", "second", "first_growth", "second_growth")
-    first, second, first_growth, second_growth = map(F.col, fields)
-    length = F.length(text) - first_growth - second_growth
-
-    def cut(segment: Column) -> Column:
-        return F.floor(length * segment / SEGMENTS).cast("int")
-
-    head = F.left(text, cut(first))
-    middle = F.substr(text, cut(first + 1) + first_growth + 1, cut(second) - cut(first + 1))
-    tail = F.right(text, length - cut(second + 1))
-    return (
-        texts.where(text != "")
-        .distinct()
-        .select(name, F.inline(F.expr(f"array({layouts})")).alias(*fields))
-        .select(name, F.xxhash64(length, first, second, head, middle, tail).alias("signature"))
-    )

@@ -1,2 +1 @@
-SELECT title, season_key, trim(found::VARCHAR, '[]') AS found, trim(missing::VARCHAR, '[]') AS missing
-FROM reported
+SELECT title, season_key, trim(missing::VARCHAR, '[]') AS missing FROM reported

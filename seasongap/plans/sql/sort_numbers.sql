@@ -1 +1 @@
-SELECT title, season_key, list_sort(found || missing) AS completed FROM reported
+SELECT title, season_key, missing FROM reported

@@ -128,25 +128,23 @@ def expected_numbers(spark: SparkSession, data_dir: str, as_of: date = SNAPSHOT_
     return filter_incomplete(spark, data_dir, as_of).select(*TITLE_SEASON, expected)
 
 
+def sort_numbers(spark: SparkSession, data_dir: str, as_of: date = SNAPSHOT_DATE) -> DataFrame:
+    """The missing numbers of each reported season as one list in numeric order."""
+    tables = Tables(spark, data_dir)
+    findings = audit.audit_findings(tables.library(), tables.catalog(), as_of)
+    return audit.reported(findings).select(*TITLE_SEASON, "missing")
+
+
 def missing_numbers(spark: SparkSession, data_dir: str, as_of: date = SNAPSHOT_DATE) -> DataFrame:
     """The report as one row per missing number."""
-    seasons = reports.incomplete_seasons(spark, data_dir, as_of)
+    seasons = sort_numbers(spark, data_dir, as_of)
     return seasons.select(*TITLE_SEASON, F.explode("missing").alias("episode"))
 
 
-def sort_numbers(spark: SparkSession, data_dir: str, as_of: date = SNAPSHOT_DATE) -> DataFrame:
-    """The numbers, in order, that each reported season would hold once its gaps are filled."""
-    completed = numbers.sort_numbers(F.concat("found", "missing")).alias("completed")
-    return reports.incomplete_seasons(spark, data_dir, as_of).select(*TITLE_SEASON, completed)
-
-
 def format_numbers(spark: SparkSession, data_dir: str, as_of: date = SNAPSHOT_DATE) -> DataFrame:
-    """The found and missing numbers of each reported season as plain text."""
-    texts = (
-        numbers.format_numbers(F.col(name), brackets=False).alias(name)
-        for name in ("found", "missing")
-    )
-    return reports.incomplete_seasons(spark, data_dir, as_of).select(*TITLE_SEASON, *texts)
+    """The missing numbers of each reported season as plain text, such as ``2, 5``."""
+    text = numbers.format_numbers(F.col("missing"), brackets=False)
+    return sort_numbers(spark, data_dir, as_of).withColumn("missing", text)
 
 
 def write_report_csv(

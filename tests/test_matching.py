@@ -5,10 +5,12 @@ import unicodedata
 from itertools import combinations
 from random import Random
 
+import duckdb
+import pyarrow as pa
 import pytest
 
+from seasongap.operators.edit_join import candidate_pairs, close_pairs
 from seasongap.operators.near_duplicates import near_duplicate_shows
-from seasongap.operators.title_matching import close_pairs
 from seasongap.plans import shows
 from seasongap.sources.tables import Tables
 from seasongap.statements import with_shared_steps
@@ -94,6 +96,22 @@ def test_no_close_pair_is_missed_wherever_the_edits_lie(spark):
     assert bag(pairs.collect()) == bag(expected)
 
 
+def test_texts_with_a_long_common_beginning_are_not_all_paired(spark):
+    draw = Random(0)
+
+    def bulletins(column: str) -> pa.Table:
+        serials = {"".join(draw.choices("0123456789", k=draw.randint(7, 8))) for _ in range(1500)}
+        return pa.table({column: [f"daily bulletin no. {serial}" for serial in sorted(serials)]})
+
+    tables = bulletins("title"), bulletins("name")
+    titles, names = map(spark.createDataFrame, tables)
+    every_pair = duckdb.from_arrow(tables[0]).cross(duckdb.from_arrow(tables[1]))
+    expected = every_pair.select("*, levenshtein(title, name) AS n").filter("n <= 2").fetchall()
+
+    assert expected and bag(close_pairs(titles, names).collect()) == bag(expected)
+    assert candidate_pairs(titles, names).distinct().count() < 0.01 * 1500**2
+
+
 @pytest.mark.parametrize("threshold", [0.8, 0.5])
 def test_near_duplicates_match_brute_force(spark, tmp_path, threshold):
     draw = Random(0)
