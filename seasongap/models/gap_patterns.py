@@ -15,6 +15,7 @@ from seasongap.operators.library import SEASON, Library
 from seasongap.sources.tables import Tables
 
 SHARES = ["leading_share", "inner_share", "trailing_share"]
+GRID_PARTITIONS = 4
 
 
 def gap_shapes(library: Library, catalog: DataFrame, as_of: date) -> DataFrame:
@@ -41,7 +42,9 @@ def cluster_shapes(shapes: DataFrame, clusters: int = 4, seed: int = 0) -> DataF
     if not measured["seasons"]:
         return shapes.withColumn("cluster_no", F.lit(0))
     grid = shapes.groupBy(*(F.round(name, 2).alias(name) for name in SHARES)).count()
-    points = VectorAssembler(inputCols=SHARES, outputCol="features").transform(grid)
+    # The first centers are drawn by position, so a fixed layout makes the result repeat.
+    laid_out = grid.repartition(GRID_PARTITIONS, *SHARES).sortWithinPartitions(*SHARES)
+    points = VectorAssembler(inputCols=SHARES, outputCol="features").transform(laid_out)
     # The block solver fails when there are fewer points than clusters.
     model = KMeans(k=clusters, weightCol="count", seed=seed, tol=1e-3, solver="row").fit(points)
     distances = [

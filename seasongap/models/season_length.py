@@ -46,6 +46,7 @@ def estimate_season_lengths(library: Library, catalog: DataFrame, as_of: date) -
         .where(F.col("examples") >= MIN_EXAMPLES)
     )
     estimate = F.greatest(F.col("guess") + F.zeroifnull("correction"), F.lit(0))
+    # There are at most 4 * (MAX_DEFICIT + 1) corrections to broadcast.
     return (
         seasons.where(~is_example)
         .join(F.broadcast(corrections), SITUATION, "left")

@@ -66,6 +66,10 @@ def catalog_response_ingest(
 ) -> DataFrame:
     """Load the logged answers of the catalog service and return the episodes they list."""
     answers = Tables(spark, data_dir).read("catalog_responses")
+    # JSON compresses so well that a few small files can hold minutes of parsing.
+    cores = spark.sparkContext.defaultParallelism
+    if answers.rdd.getNumPartitions() < cores:
+        answers = answers.repartition(cores)
     stored = ingest_responses(answers, output_dir or new_folder(spark, "catalog"))
     return stored.where("is_episode").drop("fetched_at", "is_episode")
 

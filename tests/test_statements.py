@@ -1,6 +1,7 @@
 """Every job with an exact result against the plain SQL that states it."""
 
-import pyarrow as pa
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -18,32 +19,27 @@ ORDERED = {
 }
 
 
-def typed_columns(table: pa.Table) -> str:
-    return from_arrow_schema(table.schema, prefer_timestamp_ntz=True).simpleString()
+@pytest.fixture(scope="module")
+def runs(request, spark):
+    """Runs the selected jobs several at a time, since on small tables each leaves cores idle."""
+
+    def run(name: str, data_dir: str):
+        result = JOBS[name](spark, data_dir)
+        return result.schema, result.collect(), run_sql(data_dir, statement(name))
+
+    selected = [item.callspec.params for item in request.session.items if item.path == request.path]
+    cases = [(case["name"], case["tables"]) for case in selected]
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield {case: pool.submit(run, case[0], request.getfixturevalue(case[1])) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("name", stated_jobs())
-def test_job_returns_what_its_sql_states(spark, data_dir, name):
-    expected = run_sql(data_dir, statement(name))
-    result = JOBS[name](spark, data_dir)
+def test_job_returns_what_its_sql_states(runs, name, tables):
+    schema, rows, expected = runs[name, tables].result()
 
-    assert result.schema.simpleString() == typed_columns(expected)
+    expected_schema = from_arrow_schema(expected.schema, prefer_timestamp_ntz=True)
+    assert schema.simpleString() == expected_schema.simpleString()
     arrange = plain if name in ORDERED else bag
-    assert arrange(result.collect()) == arrange(expected)
-
-
-@pytest.mark.parametrize(
-    "name",
-    [
-        "audit_totals",
-        "completeness_by_network_genre",
-        "held_episode_listing",
-        "monthly_completeness_history",
-        "series_redirect_resolution",
-        "show_identity_clusters",
-        "stream_aired_counts",
-        "strict_audit_run",
-    ],
-)
-def test_totals_loops_and_streams_cope_with_empty_tables(spark, empty_dir, name):
-    assert bag(JOBS[name](spark, empty_dir).collect()) == bag(run_sql(empty_dir, statement(name)))
+    assert arrange(rows) == arrange(expected)
