@@ -29,7 +29,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run a command, print where its result is, and return the exit status."""
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("seasongap").setLevel(logging.INFO)
-    parser = argparse.ArgumentParser(prog="seasongap", description="Find what a library lacks.")
+    parser = argparse.ArgumentParser(
+        prog="seasongap", description="Find what a library is missing.", fromfile_prefix_chars="@"
+    )
     commands = parser.add_subparsers(required=True)
     _add_audit_command(commands.add_parser("audit", help="write the report of incomplete seasons"))
     jobs = commands.add_parser("run", help="run a job over a folder of Parquet tables")

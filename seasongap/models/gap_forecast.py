@@ -12,7 +12,7 @@ from seasongap.functions import masks
 from seasongap.models.training import is_held_out, learn_probability, publish_with_quality
 from seasongap.operators.catalog import regular_seasons
 from seasongap.operators.changes import is_removal
-from seasongap.operators.gaps import (
+from seasongap.operators.episode_sets import (
     aired_masks,
     compare_masks,
     held_masks,

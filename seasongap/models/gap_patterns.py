@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from seasongap.dates import SNAPSHOT_DATE
 from seasongap.folders import materialize_measuring
 from seasongap.functions import masks
-from seasongap.operators.gaps import begun_seasons
+from seasongap.operators.episode_sets import begun_seasons
 from seasongap.operators.library import SEASON, Library
 from seasongap.sources.tables import Tables
 

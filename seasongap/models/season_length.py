@@ -17,10 +17,9 @@ from seasongap.functions import masks
 from seasongap.functions.parsing import to_date
 from seasongap.models.training import is_held_out, publish_with_quality
 from seasongap.operators.catalog import count_aired, regular_seasons
-from seasongap.operators.gaps import held_masks
+from seasongap.operators.episode_sets import held_masks
 from seasongap.operators.joins import join_skewed
-from seasongap.operators.library import SEASON, Library
-from seasongap.operators.library_faults import with_real_series
+from seasongap.operators.library import SEASON, Library, with_real_series
 from seasongap.sources.tables import Tables
 
 SITUATION = ["deficit", "has_holes", "is_airing"]

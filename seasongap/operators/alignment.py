@@ -22,7 +22,7 @@ from seasongap.functions.numbers import gather_numbers
 from seasongap.functions.parsing import known, non_empty, to_date
 from seasongap.functions.positions import episode_at, position_of, season_at
 from seasongap.operators.catalog import regular_seasons
-from seasongap.operators.gaps import BLOCK, aired_masks, catalog_masks, look_up
+from seasongap.operators.episode_sets import BLOCK, aired_masks, catalog_masks, look_up
 from seasongap.operators.joins import join_skewed, keep_matching
 from seasongap.operators.library import SEASON, Library, cast_keys, join_seasons
 from seasongap.operators.ordered import greatest_before, least_after, number_chunk, with_running

@@ -19,7 +19,7 @@ from seasongap.operators.catalog import (
     in_language,
     regular_seasons,
 )
-from seasongap.operators.gaps import BLOCK
+from seasongap.operators.episode_sets import BLOCK
 from seasongap.operators.joins import join_skewed
 from seasongap.operators.library import EPISODE, SEASON
 from seasongap.operators.ordered import greatest_before, number_chunk, with_running

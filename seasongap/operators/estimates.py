@@ -9,8 +9,14 @@ from seasongap.folders import materialize_measuring
 from seasongap.functions.parsing import known
 from seasongap.operators.audit import is_incomplete
 from seasongap.operators.catalog import dated_episodes, filter_aired
-from seasongap.operators.library import EPISODE, Library, cast_keys, held_episodes, join_seasons
-from seasongap.operators.library_faults import with_real_series
+from seasongap.operators.library import (
+    EPISODE,
+    Library,
+    cast_keys,
+    held_episodes,
+    join_seasons,
+    with_real_series,
+)
 from seasongap.operators.ordered import number_rows
 
 # 2**14 registers give a standard error of 0.8%, so an error of 5% is six of them.

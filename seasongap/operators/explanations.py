@@ -6,12 +6,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seasongap.operators.gaps import (
-    gaps_inside_files,
-    held_masks,
-    lacking_episodes,
-    of_collected_series,
-)
+from seasongap.operators.episode_sets import held_masks, lacking_episodes, of_collected_series
+from seasongap.operators.gaps import gaps_inside_files
 from seasongap.operators.library import EPISODE, Library, cast_keys
 from seasongap.operators.library_faults import orphan_episodes
 from seasongap.operators.renumbering import numbers_from_air_dates, numbers_from_file_names

@@ -140,6 +140,11 @@ def exclude_specials(rows: DataFrame) -> DataFrame:
     return rows.where(~F.col("season").eqNullSafe(SPECIALS))
 
 
+def with_real_series(rows: DataFrame) -> DataFrame:
+    """Keep positive series ids. Libraries give 0 or -1 to shows they could not identify."""
+    return rows.where(F.col("series_id") > 0)
+
+
 def filter_season(rows: DataFrame, series_key: str, season_key: str) -> DataFrame:
     """The rows of one season, matched as exact text: ``'01'`` is not ``'1'``."""
     return rows.where((F.col("series_key") == series_key) & (F.col("season_key") == season_key))

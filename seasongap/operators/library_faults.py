@@ -9,7 +9,7 @@ from seasongap.folders import materialize
 from seasongap.functions import masks
 from seasongap.functions.parsing import known, to_int
 from seasongap.operators.catalog import has_aired
-from seasongap.operators.gaps import BLOCK, catalog_masks
+from seasongap.operators.episode_sets import BLOCK, catalog_masks
 from seasongap.operators.joins import join_skewed, keep_matching
 from seasongap.operators.library import (
     EPISODE,
@@ -20,14 +20,10 @@ from seasongap.operators.library import (
     held_episodes,
     join_seasons,
     tally_blocks,
+    with_real_series,
 )
 
 
-def with_real_series(rows: DataFrame) -> DataFrame:
-    """Drop the ids 0 and -1, which libraries give to shows they could not identify."""
-    return rows.where(F.col("series_id") > 0)
-
-
 def duplicate_episodes(library: Library) -> DataFrame:
     """Episodes held as several entries, with the most recently added one to keep."""
     per_season = held_episodes(

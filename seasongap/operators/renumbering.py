@@ -7,7 +7,7 @@ from seasongap.folders import materialize
 from seasongap.functions.filenames import LONG_TAG, SHORT_TAG, find_tag, tag_number
 from seasongap.functions.parsing import known, to_date, to_int
 from seasongap.functions.positions import episode_at, position_of, season_at
-from seasongap.operators.gaps import catalog_masks, look_up
+from seasongap.operators.episode_sets import catalog_masks, look_up
 from seasongap.operators.joins import join_skewed, keep_matching
 from seasongap.operators.library import Library, cast_keys, join_seasons
 

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from seasongap.operators.catalog import flatten_tree, in_language, regular_seasons
 from seasongap.operators.joins import join_skewed
-from seasongap.operators.library import Library, held_seasons
-from seasongap.operators.library_faults import with_real_series
+from seasongap.operators.library import Library, held_seasons, with_real_series
 
 HTTP_OK = 200
 LISTING = ["series_id", "lang"]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from seasongap.functions import masks
 from seasongap.operators.audit import filter_incomplete, is_incomplete
 from seasongap.operators.catalog import filter_aired, regular_seasons
-from seasongap.operators.gaps import (
+from seasongap.operators.episode_sets import (
     aired_masks,
     catalog_masks,
     compare_masks,

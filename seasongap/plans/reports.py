@@ -5,9 +5,10 @@ from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from seasongap.dates import SNAPSHOT_DATE
-from seasongap.folders import materialize, new_folder
+from seasongap.folders import materialize, materialize_measuring, new_folder
 from seasongap.operators import audit
 from seasongap.operators.library import TITLE_SEASON, Library
 from seasongap.sources.database import open_jdbc_library
@@ -47,21 +48,20 @@ def run_audit(
     Seasons that cannot be judged go to the rejects. In a ``strict`` run any such season stops the
     run instead: its fault is logged and nothing is written.
     """
-    findings = materialize(audit.audit_findings(library, catalog, as_of or date.today()))
-    if strict:
-        outcome = audit.strict_outcome(findings).first()
-        if not outcome.published:
-            log.warning(
-                "Report withheld: %d seasons cannot be judged. The first is season %r of %r: %s.",
-                outcome.rejected_seasons,
-                outcome.first_season_key,
-                outcome.first_title,
-                outcome.first_reason,
-            )
-            return AuditRun(findings, None)
+    findings, counts = materialize_measuring(
+        audit.audit_findings(library, catalog, as_of or date.today()),
+        incomplete=F.count_if(F.col("reason").isNull()),
+        rejected=F.count("reason"),
+    )
+    log.info("%(incomplete)d seasons are incomplete, and %(rejected)d cannot be judged.", counts)
+    if strict and counts["rejected"]:
+        log.warning(
+            "Report withheld: %(first_reason)s in season %(first_season_key)r of %(first_title)r.",
+            audit.strict_outcome(findings).first().asDict(),
+        )
+        return AuditRun(findings, None)
     publish(audit.rejected(findings), f"{output_dir}/rejects")
     report_path = write_report_csv(audit.reported(findings), f"{output_dir}/report", single_file)
-    log.info("Report written to %s", report_path)
     return AuditRun(findings, report_path)
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from seasongap.dates import SNAPSHOT_DATE
 from seasongap.folders import new_folder
 from seasongap.operators import gaps
+from seasongap.operators.episode_sets import held_masks
 from seasongap.operators.explanations import explain_gaps
 from seasongap.sources.store import publish
 from seasongap.sources.tables import Tables
@@ -64,7 +65,7 @@ def gaps_in_multi_episode_files(
     """False alarms: episodes that seem missing but lie inside a file of several episodes."""
     tables = Tables(spark, data_dir)
     library = tables.library()
-    return gaps.gaps_inside_files(library, gaps.held_masks(library), tables.catalog(), as_of)
+    return gaps.gaps_inside_files(library, held_masks(library), tables.catalog(), as_of)
 
 
 def gap_explanations(spark: SparkSession, data_dir: str, as_of: date = SNAPSHOT_DATE) -> DataFrame:

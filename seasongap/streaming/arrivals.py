@@ -11,7 +11,7 @@ from seasongap.functions.parsing import known
 from seasongap.functions.times import interval
 from seasongap.operators.catalog import in_language
 from seasongap.operators.changes import is_addition, is_removal
-from seasongap.operators.gaps import held_masks, lacking_episodes
+from seasongap.operators.episode_sets import held_masks, lacking_episodes
 from seasongap.operators.joins import join_skewed, keep_matching
 from seasongap.operators.library import (
     EPISODE,

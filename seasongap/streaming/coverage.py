@@ -10,7 +10,7 @@ from seasongap.folders import materialize
 from seasongap.functions.parsing import known
 from seasongap.operators.audit import COVERAGE_COLUMNS, is_incomplete, join_catalog, only_checked
 from seasongap.operators.catalog import count_aired, has_aired, in_language, regular_seasons
-from seasongap.operators.gaps import aired_masks, compare_masks, held_masks, lacking_numbers
+from seasongap.operators.episode_sets import aired_masks, compare_masks, held_masks, lacking_numbers
 from seasongap.operators.joins import join_null_safe, keep_matching
 from seasongap.operators.library import (
     SEASON,

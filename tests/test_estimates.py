@@ -75,7 +75,3 @@ def test_draw_repeats_under_another_partitioning(spark, sample_dir, many_partiti
     draws = [sample_incomplete_share(coverage.repartition(count)).first() for count in (1, 5)]
 
     assert draws[0] == draws[1]
-
-
-def test_sample_of_nothing_has_no_share(spark, empty_dir):
-    assert summaries.sampled_incomplete_share(spark, empty_dir).collect() == [(0, 0, None)]

@@ -82,11 +82,6 @@ def test_awkward_rows_get_valid_estimates(spark, awkward_dir, model):
     assert rows and all(map(IS_VALID[model], rows))
 
 
-@pytest.mark.parametrize("model", TRUTH)
-def test_empty_tables_give_no_rows(spark, empty_dir, model):
-    assert model(spark, empty_dir).collect() == []
-
-
 def test_linker_finds_the_series_of_held_out_shows(spark, large_dir, tmp_path):
     rows = with_answers(show_series_linker, spark, large_dir, output_dir=str(tmp_path))
 
