@@ -9,14 +9,7 @@ from seasongap.folders import materialize_measuring
 from seasongap.functions.parsing import known
 from seasongap.operators.audit import is_incomplete
 from seasongap.operators.catalog import dated_episodes, filter_aired
-from seasongap.operators.library import (
-    EPISODE,
-    Library,
-    cast_keys,
-    held_episodes,
-    join_seasons,
-    with_real_series,
-)
+from seasongap.operators.library import EPISODE, Library, cast_keys, held_episodes, with_real_series
 from seasongap.operators.ordered import number_rows
 
 # 2**14 registers give a standard error of 0.8%, so an error of 5% is six of them.
@@ -28,8 +21,7 @@ PERCENTILE_ACCURACY = 2000
 
 def library_growth(library: Library) -> DataFrame:
     """Rows, and estimated distinct episodes and series, held by the end of each month."""
-    dated = cast_keys(library.episodes).where(known("season", "episode", "dateadded"))
-    rows = join_seasons(dated, with_real_series(cast_keys(library.directory())))
+    rows = with_real_series(cast_keys(library.rows())).where(known(*EPISODE, "dateadded"))
     monthly = rows.groupBy(F.trunc("dateadded", "month").alias("month_start")).agg(
         F.count("*").alias("added"),
         F.hll_sketch_agg(F.xxhash64(*EPISODE), SKETCH_BITS).alias("episodes"),

@@ -34,9 +34,9 @@ def explain_gaps(library: Library, catalog: DataFrame, as_of: date) -> DataFrame
     )
     evidence = {
         "inside_file": gaps_inside_files(library, held, catalog, as_of),
-        "file_name": cast_keys(library.holding(renamed).rows()),
+        "file_name": cast_keys(library.with_show(renamed)),
         "air_date": numbers_from_air_dates(library, catalog),
-        "orphan": cast_keys(library.holding(adopted).rows()),
+        "orphan": cast_keys(library.with_show(adopted)),
     }
     leads = (
         rows.select(*EPISODE, "idepisode", F.lit(rank).alias("rank"), F.lit(kind).alias("kind"))

@@ -2,9 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# A hot key is dealt out in shares of about this many rows, but in no more than MAX_SALTS.
+ROWS_PER_SALT = 10_000
+MAX_SALTS = 4096
+
+# Bounds the broadcast of hot keys. Any further key holds under a thousandth of the rows.
+MAX_HOT_KEYS = 1000
+
 
 def join_skewed(
     rows: DataFrame, other: DataFrame, keys: str | Sequence[str], how: str = "inner"
@@ -22,6 +29,39 @@ def join_skewed(
     return left.join(right, [*keys, "_route"], how).drop("_route")
 
 
+def join_salted(
+    rows: DataFrame,
+    other: DataFrame,
+    keys: Sequence[str],
+    spread_by: str,
+    how: str = "inner",
+    counted: DataFrame | None = None,
+) -> DataFrame:
+    """:func:`join_skewed` for a large table that cannot be aggregated first.
+
+    Adaptive execution goes by compressed size, and so is slow to notice many similar rows. Here
+    the keys are counted first. The rows of a hot one are dealt out by their ``spread_by`` column,
+    and its rows in ``other`` are repeated for each share. ``counted`` may be a cheaper table with
+    about the same keys as ``rows``.
+    """
+    counts = (rows if counted is None else counted).groupBy(*keys).count()
+    hot = (
+        counts.where(F.col("count") > ROWS_PER_SALT)
+        .orderBy(F.desc("count"), *keys)
+        .limit(MAX_HOT_KEYS)
+        .select(*keys, F.ceil(F.col("count") / ROWS_PER_SALT).alias("_shares"))
+    )
+    salts = F.least(F.coalesce("_shares", F.lit(1)), F.lit(MAX_SALTS))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        with_shares = join_null_safe(side, F.broadcast(hot), keys, "left")
+        return with_shares.withColumn("_salt", salt).drop("_shares")
+
+    dealt = salted(rows, F.pmod(F.xxhash64(spread_by), salts))
+    repeated = salted(other, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return dealt.join(repeated, [*keys, "_salt"], how).drop("_salt")
+
+
 def keep_matching(rows: DataFrame, other: DataFrame, keys: str | list[str]) -> DataFrame:
     """The rows whose keys occur in ``other``. A key may be hot on either side."""
     return join_skewed(rows, other.select(keys).distinct(), keys, "left_semi")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from seasongap.functions import masks
 from seasongap.functions.numbers import format_numbers, gather_numbers, sort_numbers
 from seasongap.functions.parsing import known, to_int, to_long
-from seasongap.operators.joins import join_skewed, keep_matching
+from seasongap.operators.joins import join_salted, join_skewed, keep_matching
 from seasongap.operators.ordered import number_rows
 from seasongap.schemas import require_columns
 
@@ -63,6 +63,7 @@ SPECIALS = 0
 
 # Stands for the block of episode keys that are no integer. No 32-bit number falls into it.
 UNREADABLE_BLOCK = -(1 << 31)
+_STORED_BLOCK = ["idseason", "season_key", "block"]
 
 
 @dataclass(frozen=True)
@@ -87,16 +88,22 @@ class Library:
         return replace(self, episodes=episodes)
 
     def with_show(self, totals: DataFrame) -> DataFrame:
-        """Add show, title and series key to ``totals``, which were aggregated by ``idseason``."""
+        """Add show, title and series key to ``totals``: rows far fewer than the episodes."""
         return join_shows(join_seasons(totals, self.seasons), self.shows)
 
     def directory(self) -> DataFrame:
         """Each season that has a show, with the show's title and series key."""
         return join_shows(self.seasons, self.shows)
 
-    def rows(self) -> DataFrame:
-        """Every episode row with its show. The small tables join first, so episodes move once."""
-        return join_seasons(self.episodes, self.directory())
+    def rows(self, entries: DataFrame | None = None) -> DataFrame:
+        """Every episode row with its show, or every one of ``entries`` made from those rows.
+
+        The small tables join first, so the episodes move once, and a hot season is salted.
+        """
+        entries = self.episodes if entries is None else entries
+        return join_salted(
+            entries, self.directory(), ["idseason"], spread_by="idepisode", counted=self.episodes
+        )
 
 
 def project_library(stored: DataFrame, table: str) -> DataFrame:
@@ -191,10 +198,9 @@ def tally_blocks(library: Library, **marks: Column) -> DataFrame:
     adds a mask of the numbers that have a row meeting its condition.
     """
     episode = F.col("episode")
-    block = F.coalesce(masks.block_of(episode), F.lit(UNREADABLE_BLOCK))
     tallies = (
-        library.episodes.withColumn("episode", to_int("episode_key"))
-        .groupBy("idseason", "season_key", block.alias("block"))
+        _in_blocks(library.episodes)
+        .groupBy(*_STORED_BLOCK)
         .agg(
             F.count("*").alias("local_count"),
             masks.gather(episode).alias("held"),
@@ -204,6 +210,18 @@ def tally_blocks(library: Library, **marks: Column) -> DataFrame:
     return library.with_show(tallies)
 
 
+def entries_of(library: Library, tallies: DataFrame) -> DataFrame:
+    """The episode rows behind some of :func:`tally_blocks`, with their ``episode`` number."""
+    # Inside a struct, a null season key matches itself.
+    place = F.struct(*_STORED_BLOCK)
+    return join_salted(
+        _in_blocks(library.episodes).withColumn("place", place),
+        tallies.withColumn("place", place).drop(*_STORED_BLOCK),
+        ["place"],
+        spread_by="idepisode",
+    )
+
+
 def pool_by_series_key(tallies: DataFrame) -> DataFrame:
     """Merge the blocks of all titles that carry the same series key."""
     return tallies.groupBy(*STORED_SEASON, "block").agg(
@@ -228,7 +246,7 @@ def collect_found(library: Library, seasons: DataFrame) -> DataFrame:
     given seasons only. ``unreadable`` says that some episode key is no integer.
     """
     copies = library.episodes.groupBy("idseason", "season_key", "episode_key").count()
-    asked = keep_matching(library.holding(copies).rows(), seasons, STORED_SEASON)
+    asked = keep_matching(join_seasons(copies, library.directory()), seasons, STORED_SEASON)
     numbers = asked.withColumn("episode", to_int("episode_key"))
     counted = F.when(F.col("episode").isNotNull(), F.struct("episode", "count"))
     repeats = F.transform(
@@ -256,7 +274,7 @@ def list_episodes(library: Library) -> DataFrame:
     """Every held row with its line number in the order of :func:`order_episodes`."""
     # The scan position lets the sort split even a flood of identical rows between tasks.
     episodes = library.episodes.withColumn("scan_position", F.monotonically_increasing_id())
-    ordered = order_episodes(library.holding(episodes).rows(), "idepisode", "scan_position")
+    ordered = order_episodes(library.rows(episodes), "idepisode", "scan_position")
     return number_rows(ordered.select("title", "season_key", "episode_key", "idepisode"), "line_no")
 
 
@@ -270,4 +288,9 @@ def type_entries(library: Library) -> DataFrame:
         .when(F.col("series_id").isNull(), "bad_series_id")
         .when(F.col("episode").isNull(), "bad_episode")
     )
-    return cast_keys(library.holding(entries).rows()).withColumn("fault", fault)
+    return cast_keys(library.rows(entries)).withColumn("fault", fault)
+
+
+def _in_blocks(episodes: DataFrame) -> DataFrame:
+    block = F.coalesce(masks.block_of(F.col("episode")), F.lit(UNREADABLE_BLOCK))
+    return episodes.withColumn("episode", to_int("episode_key")).withColumn("block", block)

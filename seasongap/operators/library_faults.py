@@ -10,13 +10,14 @@ from seasongap.functions import masks
 from seasongap.functions.parsing import known, to_int
 from seasongap.operators.catalog import has_aired
 from seasongap.operators.episode_sets import BLOCK, catalog_masks
-from seasongap.operators.joins import join_skewed, keep_matching
+from seasongap.operators.joins import join_salted, join_skewed, keep_matching
 from seasongap.operators.library import (
     EPISODE,
     SEASON,
     SPECIALS,
     Library,
     cast_keys,
+    entries_of,
     held_episodes,
     join_seasons,
     tally_blocks,
@@ -64,9 +65,7 @@ def unexpected_episodes(library: Library, catalog: DataFrame, as_of: date) -> Da
         .otherwise("not_yet_aired")
     )
     return (
-        library.episodes.withColumn("episode", to_int("episode_key"))
-        .withColumn("block", masks.block_of(episode))
-        .transform(join_skewed, suspect, ["idseason", "season_key", "block"])
+        entries_of(library, suspect)
         .where(~masks.holds(F.col("aired"), episode))
         .groupBy(*EPISODE, reason.alias("reason"))
         .agg(F.count_distinct("idepisode").alias("copies"))
@@ -85,14 +84,14 @@ def orphan_episodes(library: Library, *keep: str) -> DataFrame:
         .otherwise("unknown_show")
     )
     orphans = materialize(
-        join_skewed(library.episodes, seasons, "idseason", "left")
+        join_salted(library.episodes, seasons, ["idseason"], "idepisode", "left")
         .where(F.col("has_show").isNull())
         .select("idepisode", "folder", reason.alias("reason"), *keep)
         .distinct()
     )
+    folders = orphans.where(F.col("folder") != "").select("folder").distinct()
     suggestions = (
-        library.episodes.where(F.col("folder") != "")
-        .transform(keep_matching, orphans, "folder")
+        join_salted(library.episodes, folders, ["folder"], "idepisode", "left_semi")
         .groupBy("folder", "idseason")
         .agg(F.count_distinct("idepisode").alias("entries"))
         .transform(join_skewed, seasons.where("has_show"), "idseason", "left_semi")

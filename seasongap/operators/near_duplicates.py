@@ -43,8 +43,8 @@ def _content(library: Library) -> DataFrame:
     """Each show's distinct items. The length keeps name and date apart within one text."""
     name, aired = F.col("episode_name"), F.col("aired_text")
     named = library.episodes.where((name != "") & (aired != ""))
-    items = named.select("idseason", F.concat_ws(":", F.length(name), name, aired).alias("item"))
-    return library.holding(items).rows().select("idshow", "item").distinct()
+    item = F.concat_ws(":", F.length(name), name, aired)
+    return library.rows(named).select("idshow", item.alias("item")).distinct()
 
 
 def _group_equal_sets(content: DataFrame, min_size: int) -> DataFrame:

@@ -4,12 +4,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seasongap.folders import materialize
+from seasongap.functions import masks
 from seasongap.functions.filenames import LONG_TAG, SHORT_TAG, find_tag, tag_number
 from seasongap.functions.parsing import known, to_date, to_int
 from seasongap.functions.positions import episode_at, position_of, season_at
-from seasongap.operators.episode_sets import catalog_masks, look_up
+from seasongap.operators.episode_sets import BLOCK, catalog_masks
 from seasongap.operators.joins import join_skewed, keep_matching
-from seasongap.operators.library import Library, cast_keys, join_seasons
+from seasongap.operators.library import (
+    UNREADABLE_BLOCK,
+    Library,
+    cast_keys,
+    entries_of,
+    tally_blocks,
+)
 
 
 def numbers_from_file_names(episodes: DataFrame, *keep: str) -> DataFrame:
@@ -47,10 +54,16 @@ def identified_by(catalog: DataFrame, *clue: str, among: DataFrame | None = None
 
 def numbers_from_air_dates(library: Library, catalog: DataFrame) -> DataFrame:
     """For entries whose numbers the catalog does not list, the one episode aired on their date."""
-    entries = join_seasons(cast_keys(library.episodes), cast_keys(library.directory()))
+    listed = F.col("listed")
+    suspect = materialize(
+        cast_keys(tally_blocks(library))
+        .where(known("series_id"))
+        .transform(join_skewed, catalog_masks(catalog, "listed"), BLOCK, "left")
+        .where((F.col("block") == UNREADABLE_BLOCK) | (masks.without(F.col("held"), listed) != 0))
+    )
     misnumbered = materialize(
-        look_up(entries, catalog_masks(catalog, "listed"), "listed")
-        .where(known("series_id") & ~F.col("is_listed"))
+        entries_of(library, suspect)
+        .where(~masks.holds(listed, F.col("episode")))
         .select("idepisode", "series_id", to_date("aired_text").alias("first_aired"))
         .distinct()
     )

@@ -1 +1,2 @@
-SELECT idepisode, idseason, season_key, episode_key, idshow FROM entries JOIN seasons USING (idseason)
+SELECT idseason, season_key, idshow, count(*) AS local_count
+FROM entries JOIN seasons USING (idseason) GROUP BY ALL

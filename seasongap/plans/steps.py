@@ -26,10 +26,10 @@ def project_library(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def join_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The episodes that have a season, with the show it names."""
-    seasons = Tables(spark, data_dir).library_table("seasons")
-    joined = library.join_seasons(project_library(spark, data_dir), seasons)
-    return joined.select(*ENTRY_KEYS, "idshow")
+    """The row count of each stored season that exists, with the show it names."""
+    counts = library.count_rows(project_library(spark, data_dir))
+    joined = library.join_seasons(counts, Tables(spark, data_dir).library_table("seasons"))
+    return joined.select("idseason", "season_key", "idshow", "local_count")
 
 
 def join_shows(spark: SparkSession, data_dir: str) -> DataFrame:

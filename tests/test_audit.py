@@ -2,12 +2,15 @@
 
 import csv
 import io
+from operator import mul
 from pathlib import Path
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from seasongap.operators.audit import strict_outcome
+from seasongap.operators.audit import audit_findings, incomplete_seasons, reported, strict_outcome
 from seasongap.operators.library import project_library
 from seasongap.plans import reports
 from seasongap.schemas import MissingColumns
@@ -141,3 +144,31 @@ def test_library_needs_only_the_audit_columns_in_any_case_and_type(spark):
         project_library(stored, "episodeview")
     episodes = project_library(stored.withColumn("c13", F.lit("3")), "episodeview")
     assert episodes.first().asDict() == {"idseason": 0, "season_key": "2", "episode_key": "3"}
+
+
+SEASONS = st.builds(
+    Season,
+    title=st.sampled_from([None, "A", "a", "B", "C"]),
+    series_key=st.sampled_from(["1", "01", "2", "10"]),
+    season_key=st.sampled_from(["1", " 1", "2", "3", "00", "-1"]),
+    held=st.lists(st.integers(-2, 135), max_size=20),
+    listed=st.builds(mul, st.sampled_from(["P", "PN", "PTF"]), st.integers(0, 70)),
+)
+
+
+@settings(max_examples=4, deadline=None, database=None, derandomize=True)
+@given(seasons=st.lists(SEASONS, min_size=12, max_size=20))
+def test_found_and_missing_numbers_make_up_the_aired_ones(spark, tmp_path_factory, seasons):
+    tables = Tables(spark, write_tables(tmp_path_factory.mktemp("in"), **shelf_tables(seasons)))
+    library, catalog = tables.library(), tables.catalog()
+
+    records = incomplete_seasons(library, catalog, AS_OF).collect()
+    scattered = library.holding(library.episodes.repartition(5))
+    findings = reported(audit_findings(scattered, catalog, AS_OF))
+
+    for record in records:
+        aired = range(1, record.aired_count + 1)
+        assert record.missing == [number for number in aired if number not in record.found]
+    assert bag(findings.select("title", "season_key", "missing").collect()) == bag(
+        (record.title, record.season_key, record.missing) for record in records
+    )

@@ -5,8 +5,9 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from seasongap.operators import joins
 from seasongap.operators.graphs import connected_components, follow_pointers
-from seasongap.operators.joins import join_skewed
+from seasongap.operators.joins import join_salted, join_skewed
 from seasongap.operators.ordered import (
     greatest_before,
     least_after,
@@ -27,6 +28,19 @@ def test_skewed_join_equals_a_plain_join_also_across_key_types(spark, how):
     assert bag(result.collect()) == bag(rows.join(other, "key", how).collect())
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_salted_join_equals_a_plain_join_also_beyond_its_hottest_keys(spark, monkeypatch, how):
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 3)
+    monkeypatch.setattr(joins, "MAX_HOT_KEYS", 3)
+    keys = [1] * 30 + [None] * 20 + [2] * 10 + [3] * 5 + [4, 5]
+    rows = spark.createDataFrame(list(enumerate(keys)), "id INT, key INT")
+    other = spark.createDataFrame(list(zip([1, 1, None, 3, 4, 6], "uvwxyz")), "key INT, x STRING")
+
+    result = join_salted(rows, other, ["key"], "id", how)
+
+    assert bag(result.collect()) == bag(rows.join(other, "key", how).collect())
+
+
 def test_running_values_carry_across_chunks(spark, many_partitions):
     draw = Random(0)
     rows = [

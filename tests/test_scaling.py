@@ -15,6 +15,16 @@ def executed_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def bulletin_library(spark) -> Library:
+    """One season that holds each of 100 episodes 2,000 times."""
+    episodes = spark.range(200_000).selectExpr(
+        "id AS idepisode", "id DIV 200000 AS idseason", "'1' AS c12", "string(id % 100) AS c13"
+    )
+    seasons = spark.range(2).selectExpr("id AS idseason", "id AS idshow")
+    shows = spark.range(2).selectExpr("id AS idshow", "'Bulletin' AS c00", "'7' AS c12")
+    return Library.from_tables(episodes, seasons, shows)
+
+
 @pytest.fixture
 def large_table_settings(configure):
     """Nothing is small enough to broadcast, and a few kilobytes count as a hot partition."""
@@ -39,14 +49,17 @@ def test_lookup_in_an_aggregate_splits_a_hot_key(spark, large_table_settings, jo
     assert ("skew=true" in plan) == is_split
 
 
-def test_a_flood_of_copies_folds_into_one_row_per_block(spark):
-    episodes = spark.range(200_000).selectExpr(
-        "1L AS idseason", "'1' AS c12", "CAST(id % 100 AS STRING) AS c13"
-    )
-    seasons = spark.sql("SELECT 1L AS idseason, 1L AS idshow")
-    shows = spark.sql("SELECT 1L AS idshow, 'Bulletin' AS c00, '7' AS c12")
+def test_a_hot_season_is_dealt_out_to_many_tasks(spark, large_table_settings, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
+
+    sizes = bulletin_library(spark).rows().groupBy(F.spark_partition_id()).count().collect()
+
+    assert sum(size for _, size in sizes) == 200_000
+    assert max(size for _, size in sizes) < 70_000
 
-    tallies = tally_blocks(Library.from_tables(episodes, seasons, shows))
+
+def test_a_flood_of_copies_folds_into_one_row_per_block(spark):
+    tallies = tally_blocks(bulletin_library(spark))
 
     counts = tallies.select("block", "local_count", F.bit_count("held"))
     assert sorted(counts.collect()) == [(0, 128_000, 64), (1, 72_000, 36)]
