@@ -24,7 +24,7 @@ from seasongap.functions.positions import episode_at, position_of, season_at
 from seasongap.operators.catalog import regular_seasons
 from seasongap.operators.episode_sets import BLOCK, aired_masks, catalog_masks, look_up
 from seasongap.operators.joins import join_skewed, keep_matching
-from seasongap.operators.library import SEASON, Library, cast_keys, join_seasons
+from seasongap.operators.library import SEASON, Library, cast_keys
 from seasongap.operators.ordered import greatest_before, least_after, number_chunk, with_running
 from seasongap.operators.renumbering import identified_by
 
@@ -52,7 +52,7 @@ def align_episodes(library: Library, catalog: DataFrame) -> DataFrame:
         )
         .agg(F.min("idepisode").alias("idepisode"))
     )
-    entries = join_seasons(folded, cast_keys(library.directory())).select(*ENTRY, *EVERY_CLUE)
+    entries = cast_keys(library.rows(folded)).select(*ENTRY, *EVERY_CLUE)
     named = catalog.select("*", name)
 
     def with_match(rows: DataFrame, evidence: str, among: DataFrame | None = None) -> DataFrame:

@@ -212,12 +212,12 @@ def tally_blocks(library: Library, **marks: Column) -> DataFrame:
 
 def entries_of(library: Library, tallies: DataFrame) -> DataFrame:
     """The episode rows behind some of :func:`tally_blocks`, with their ``episode`` number."""
-    # Inside a struct, a null season key matches itself.
-    place = F.struct(*_STORED_BLOCK)
+    # A null season key must match itself, but not the empty one.
+    spelling = {"key_text": F.coalesce("season_key", F.lit("")), "has_key": known("season_key")}
     return join_salted(
-        _in_blocks(library.episodes).withColumn("place", place),
-        tallies.withColumn("place", place).drop(*_STORED_BLOCK),
-        ["place"],
+        _in_blocks(library.episodes).withColumns(spelling),
+        tallies.withColumns(spelling).drop("season_key"),
+        ["idseason", "block", *spelling],
         spread_by="idepisode",
     )
 
