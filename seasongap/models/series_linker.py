@@ -14,7 +14,7 @@ from seasongap.folders import materialize
 from seasongap.functions.parsing import non_empty, to_date
 from seasongap.functions.titles import title_words
 from seasongap.models.training import is_held_out, learn_probability, publish_with_quality
-from seasongap.operators.joins import join_skewed
+from seasongap.operators.joins import join_skewed, never_broadcast
 from seasongap.operators.library import SPECIALS, cast_keys
 from seasongap.sources.tables import Tables
 
@@ -153,7 +153,7 @@ def _candidates(shows: DataFrame, series: DataFrame) -> DataFrame:
     counts = [F.log1p(F.count_if(F.col("kind") == kind)) for kind in range(len(CLUE_KINDS))]
     votes = materialize(
         _clues(shows, "idshow")
-        .transform(join_skewed, identifying, "clue")
+        .transform(join_skewed, never_broadcast(identifying), "clue")
         .groupBy("idshow", "series_id")
         .agg(sum(counts).alias("weight"), *(count.alias(n) for count, n in zip(counts, names)))
     )

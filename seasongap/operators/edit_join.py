@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seasongap.folders import materialize, materialize_measuring
-from seasongap.operators.joins import join_skewed, keep_matching
+from seasongap.operators.joins import join_skewed, keep_matching, never_broadcast
 
 MAX_EDITS = 2
 
@@ -50,7 +50,7 @@ def candidate_pairs(titles: DataFrame, names: DataFrame) -> DataFrame:
         )
         crowded, sparse = shared.where("is_crowded"), shared.where("NOT is_crowded")
         few = (keep_matching(side, sparse, "signature") for side in (titles, names))
-        found.append(join_skewed(*few, "signature").select("title", "name"))
+        found.append(join_skewed(*map(never_broadcast, few), "signature").select("title", "name"))
         if not measured["crowded"]:
             return reduce(DataFrame.union, found)
         titles, names = (
@@ -99,4 +99,5 @@ def _shared_signatures(titles: DataFrame, names: DataFrame) -> DataFrame:
     )
     signing = F.col("titles") * len(TITLE_LAYOUTS) + F.col("names") * len(NAME_LAYOUTS)
     is_crowded = (F.col("left_out") > MAX_EDITS) & (F.col("titles") > signing / F.col("names"))
-    return asked.join(offered, "signature").select("signature", is_crowded.alias("is_crowded"))
+    shared = asked.join(never_broadcast(offered), "signature")
+    return shared.select("signature", is_crowded.alias("is_crowded"))

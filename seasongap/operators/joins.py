@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from seasongap.folders import materialize
+
 # A hot key is dealt out in shares of about this many rows, but in no more than MAX_SALTS.
 ROWS_PER_SALT = 10_000
 MAX_SALTS = 4096
@@ -45,7 +47,8 @@ def join_salted(
     about the same keys as ``rows``.
     """
     counts = (rows if counted is None else counted).groupBy(*keys).count()
-    hot = (
+    # Both sides must see the same shares, so they are fixed once.
+    hot = materialize(
         counts.where(F.col("count") > ROWS_PER_SALT)
         .orderBy(F.desc("count"), *keys)
         .limit(MAX_HOT_KEYS)
@@ -67,6 +70,11 @@ def keep_matching(rows: DataFrame, other: DataFrame, keys: str | list[str]) -> D
     return join_skewed(rows, other.select(keys).distinct(), keys, "left_semi")
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Make the next join shuffle. Spark sizes exploded rows as if they had not been multiplied."""
+    return rows.hint("merge")
+
+
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
