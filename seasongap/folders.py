@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 _made_in_scope: ContextVar[list["ScratchFolder"]] = ContextVar("made_in_scope")
 
+_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 class Folder:
     """A folder on any file system that Spark can reach."""
@@ -20,6 +22,11 @@ class Folder:
         self._location = self._hadoop_path(self.path)
         self._files = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The full address, which means the same folder on every machine."""
+        return self._files.makeQualified(self._location).toUri().toASCIIString()
+
     def names(self) -> list[str]:
         """The names of the folder's children, sorted; none if the folder does not exist."""
         if not self._files.exists(self._location):
@@ -48,15 +55,52 @@ class ScratchFolder(Folder):
 
     def __init__(self, spark: SparkSession):
         super().__init__(spark, new_folder(spark, "scratch"))
+        self._spark = spark
         self._files.mkdirs(self._location)
         self._files.deleteOnExit(self._location)
         _made_in_scope.get([]).append(self)
 
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Write ``rows`` as the folder's one table and read them back."""
+        path = f"{self.path}/rows"
+        with freeing_shuffle_files(rows.sparkSession):
+            rows.write.parquet(path)
+        return self._spark.read.schema(rows.schema).parquet(path)
+
     def remove(self) -> None:
         self._files.delete(self._location, True)
         self._files.cancelDeleteOnExit(self._location)
 
 
+class Passes:
+    """The table of a loop. Storing a pass removes the one before, so only the last can be read."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._latest: ScratchFolder | None = None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        earlier, self._latest = self._latest, ScratchFolder(self._spark)
+        stored = self._latest.store(rows)
+        if earlier:
+            earlier.remove()
+        return stored
+
+    def store_measuring(self, rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
+        return _measuring(self.store, rows, measures)
+
+
+@contextmanager
+def freeing_shuffle_files(spark: SparkSession) -> Iterator[None]:
+    """Free the disk that each write in the block shuffled through as soon as it is done."""
+    before = spark.conf.get(_FREE_SHUFFLE_FILES)
+    spark.conf.set(_FREE_SHUFFLE_FILES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_FREE_SHUFFLE_FILES, before)
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove the intermediate results made inside the block when it ends."""
@@ -94,20 +138,23 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     Unlike a cache, the table outlives lost executors, cuts the lineage of loops and gives the
     optimizer a true size to choose joins by.
     """
-    spark = spark or rows.sparkSession
-    path = f"{ScratchFolder(spark).path}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return ScratchFolder(spark or rows.sparkSession).store(rows)
 
 
 def materialize_measuring(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
     """Materialize ``rows`` and take aggregate ``measures`` of them in the same pass."""
-    observation = Observation()
-    named = [measure.alias(name) for name, measure in measures.items()]
-    return materialize(rows.observe(observation, *named)), observation.get
+    return _measuring(materialize, rows, measures)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Fix ``rows`` on shared storage together with their partitions and order."""
     shared_root(rows.sparkSession)
     return rows.checkpoint()
+
+
+def _measuring(
+    store: Callable[[DataFrame], DataFrame], rows: DataFrame, measures: dict[str, Column]
+) -> tuple[DataFrame, dict]:
+    observation = Observation()
+    named = [measure.alias(name) for name, measure in measures.items()]
+    return store(rows.observe(observation, *named)), observation.get

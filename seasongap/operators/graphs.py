@@ -1,13 +1,13 @@
 """Paths and components of any length, in a logarithmic number of passes.
 
-Every pass is written to shared storage, and the measure that ends the loop is taken during that
-write.
+Every pass is written to shared storage in place of the one before, and the measure that ends the
+loop is taken during that write.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seasongap.folders import materialize, materialize_measuring
+from seasongap.folders import Passes
 from seasongap.operators.joins import join_skewed
 
 # Each pass looks ahead this many times in the previous pass's table, quadrupling its reach.
@@ -21,20 +21,20 @@ def follow_pointers(pointers: DataFrame) -> DataFrame:
     path that runs into a cycle. A pass that ends no further path proves the rest endless, since
     every longer path would contain one that just ended.
     """
-    paths = materialize(
-        pointers.select(
-            "source", "target", F.lit(1).cast("bigint").alias("hops"), F.lit(False).alias("ended")
-        )
+    passes = Passes(pointers.sparkSession)
+    measures = {"ended": F.count_if("ended"), "all": F.count("*")}
+    first_hops = pointers.select(
+        "source", "target", F.lit(1).cast("bigint").alias("hops"), F.lit(False).alias("ended")
     )
-    ended = 0
+    paths, before = passes.store_measuring(first_hops, **measures)
     while True:
         extended = paths
         for _ in range(JUMPS_PER_PASS):
             extended = _extend(extended, paths)
-        paths, now = materialize_measuring(extended, ended=F.count_if("ended"), all=F.count("*"))
-        if now["ended"] in (ended, now["all"]):
+        paths, now = passes.store_measuring(extended, **measures)
+        if now["ended"] in (before["ended"], now["all"]):
             break
-        ended = now["ended"]
+        before = now
     finite = [F.when(F.col("ended"), F.col(name)).alias(name) for name in ("target", "hops")]
     return paths.select("source", *finite)
 
@@ -46,15 +46,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce and
     Beyond" (2014). A node's neighbors are only ever aggregated or joined, never gathered.
     """
-    edges = materialize(edges.where("high > low").distinct())
+    passes = Passes(edges.sparkSession)
     # A step can only drop an edge or move it to lower nodes, so equal measures mean no change.
     measures = {
         "edges": F.count("*"),
         "height": F.sum(F.col("high").cast("decimal(28)") + F.col("low")).cast("string"),
     }
-    before = None
+    edges, before = passes.store_measuring(edges.where("high > low").distinct(), **measures)
     while True:
-        edges, now = materialize_measuring(_small_star(_large_star(edges)), **measures)
+        edges, now = passes.store_measuring(_small_star(_large_star(edges)), **measures)
         if now == before:
             return edges.select(F.col("high").alias("node"), F.col("low").alias("root"))
         before = now
