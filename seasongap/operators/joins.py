@@ -2,17 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from seasongap.folders import materialize
 
-# A hot key is dealt out in shares of about this many rows, but in no more than MAX_SALTS.
+# A key is hot if it has more rows than one share, and is then dealt out in shares of that size. A
+# share is this part of the table, which bounds the number of hot keys, but at least ROWS_PER_SALT.
+SHARES_PER_TABLE = 50_000
 ROWS_PER_SALT = 10_000
-MAX_SALTS = 4096
-
-# Bounds the broadcast of hot keys. Any further key holds under a thousandth of the rows.
-MAX_HOT_KEYS = 1000
 
 
 def join_skewed(
@@ -47,14 +45,14 @@ def join_salted(
     about the same keys as ``rows``.
     """
     counts = (rows if counted is None else counted).groupBy(*keys).count()
-    # Both sides must see the same shares, so they are fixed once.
-    hot = materialize(
-        counts.where(F.col("count") > ROWS_PER_SALT)
-        .orderBy(F.desc("count"), *keys)
-        .limit(MAX_HOT_KEYS)
-        .select(*keys, F.ceil(F.col("count") / ROWS_PER_SALT).alias("_shares"))
-    )
-    salts = F.least(F.coalesce("_shares", F.lit(1)), F.lit(MAX_SALTS))
+    table = Observation()
+    measured = counts.observe(table, F.zeroifnull(F.sum("count")).alias("rows"))
+    # Both sides must see the same counts, so they are fixed once.
+    frequent = materialize(measured.where(F.col("count") > ROWS_PER_SALT))
+    share = max(ROWS_PER_SALT, table.get["rows"] / SHARES_PER_TABLE)
+    shares = F.ceil(F.col("count") / share).alias("_shares")
+    hot = frequent.where(F.col("count") > share).select(*keys, shares)
+    salts = F.coalesce("_shares", F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
         with_shares = join_null_safe(side, F.broadcast(hot), keys, "left")

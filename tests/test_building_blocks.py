@@ -29,9 +29,9 @@ def test_skewed_join_equals_a_plain_join_also_across_key_types(spark, how):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_salted_join_equals_a_plain_join_also_beyond_its_hottest_keys(spark, monkeypatch, how):
+def test_salted_join_equals_a_plain_join_for_hot_and_other_keys(spark, monkeypatch, how):
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 3)
-    monkeypatch.setattr(joins, "MAX_HOT_KEYS", 3)
+    monkeypatch.setattr(joins, "SHARES_PER_TABLE", 10)
     keys = [1] * 30 + [None] * 20 + [2] * 10 + [3] * 5 + [4, 5]
     rows = spark.createDataFrame(list(enumerate(keys)), "id INT, key INT")
     other = spark.createDataFrame(list(zip([1, 1, None, 3, 4, 6], "uvwxyz")), "key INT, x STRING")
