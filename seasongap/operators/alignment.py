@@ -1,34 +1,40 @@
 """Aligning shows filed in disc or running order with the catalog's aired order.
 
-An entry is placed by the first evidence that points to exactly one episode of its series:
+An entry, whether its numbers are readable or not, is placed by the first of these that applies:
 
-``name_and_date``, ``name``, ``date``
-    Its episode name and air date together, or either alone.
+``name_and_date``
+    Its episode name and air date together point to exactly one episode of its series.
+``as_filed``
+    The catalog has its name or its date under its stored numbers.
+``name``, ``date``
+    That clue alone points to exactly one episode.
 ``sequence``
-    The entries placed that way under its number, or else the nearest ones before and after it in
+    The entries placed as above under its number, or else the nearest ones before and after it in
     its season, are all shifted alike, and the same shift takes it to a listed episode.
 ``as_filed``
     Its stored numbers are listed.
 """
 
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seasongap.folders import materialize
+from seasongap.folders import ScratchFolder, materialize, scratch_scope
 from seasongap.functions import masks
 from seasongap.functions.numbers import gather_numbers
-from seasongap.functions.parsing import known, non_empty, to_date
+from seasongap.functions.parsing import known, to_date
 from seasongap.functions.positions import episode_at, position_of, season_at
 from seasongap.operators.catalog import regular_seasons
 from seasongap.operators.episode_sets import BLOCK, aired_masks, catalog_masks, look_up
 from seasongap.operators.joins import join_skewed, keep_matching
-from seasongap.operators.library import SEASON, Library, cast_keys
+from seasongap.operators.library import EPISODE, SEASON, Library, cast_keys
 from seasongap.operators.ordered import greatest_before, least_after, number_chunk, with_running
-from seasongap.operators.renumbering import identified_by
+from seasongap.operators.renumbering import identified_by, name_clue
 
-ENTRY = ("idshow", "series_id", "idepisode", "filed")
+ENTRY = ("idepisode", "idshow", *EPISODE, "filed")
+SHOW_SEASON = ["idshow", *SEASON]
 EVERY_CLUE = ("name", "first_aired")
 EVIDENCE = {"name_and_date": EVERY_CLUE, "name": ("name",), "date": ("first_aired",)}
 
@@ -36,97 +42,99 @@ EVIDENCE = {"name_and_date": EVERY_CLUE, "name": ("name",), "date": ("first_aire
 MIN_REORDERED = 2
 
 
-def align_episodes(library: Library, catalog: DataFrame) -> DataFrame:
-    """Each show's readable entries, copies folded, with their ``filed`` and ``aligned`` position.
+class Alignment(NamedTuple):
+    """Where a library's entries belong.
 
-    ``aligned`` and ``evidence`` are null for an entry that cannot be placed.
+    Most are confirmed under their stored numbers by every clue they have. They are only kept as
+    the ``in_place`` masks of their show. Each of the ``others`` has its ``filed`` position, and its
+    ``aligned`` one with the ``evidence``. Positions that cannot be read or found are null.
     """
-    name = non_empty(F.lower(F.trim("episode_name"))).alias("name")
-    folded = (
-        cast_keys(library.episodes)
-        .groupBy(
-            "idseason",
-            position_of(F.col("season"), F.col("episode")).alias("filed"),
-            name,
-            to_date("aired_text").alias("first_aired"),
-        )
-        .agg(F.min("idepisode").alias("idepisode"))
-    )
-    entries = cast_keys(library.rows(folded)).select(*ENTRY, *EVERY_CLUE)
-    named = catalog.select("*", name)
 
-    def with_match(rows: DataFrame, evidence: str, among: DataFrame | None = None) -> DataFrame:
-        clue = EVIDENCE[evidence]
-        matches = identified_by(named, *clue, among=among).select(
-            "series_id", *clue, _placed(F.col("position"), evidence).alias(f"by_{evidence}")
-        )
-        return join_skewed(rows, matches, ["series_id", *clue], "left")
+    in_place: DataFrame
+    others: DataFrame
 
-    # The strongest evidence places most entries, so only the rest go through the other joins.
-    tried = materialize(with_match(entries.where(known("series_id", "filed")), "name_and_date"))
-    certain = tried.where(known("by_name_and_date")).select(*ENTRY, "by_name_and_date.*")
-    open_entries = materialize(tried.where("by_name_and_date IS NULL"))
-    rest = with_match(with_match(open_entries, "name", open_entries), "date", open_entries)
-    rest = materialize(rest.select(*ENTRY, F.coalesce("by_name", "by_date").alias("match")))
-    matched = certain.union(rest.where(known("match")).select(*ENTRY, "match.*"))
-    unmatched = rest.where("match IS NULL").select(*ENTRY)
-    return matched.union(_place_by_sequence(unmatched, matched, catalog))
 
+def align_episodes(library: Library, catalog: DataFrame) -> Alignment:
+    """Place every entry of a show that has a series id. Rows that repeat count once."""
+    named = catalog.select(*EPISODE, name_clue(), "first_aired")
+    sifted = materialize(_sift(library, named))
+    in_place = sifted.where("doubt IS NULL").drop("doubt")
+    doubtful = sifted.where(known("doubt")).select(*SHOW_SEASON, "doubt.*")
 
-def renumbering_plan(aligned: DataFrame) -> DataFrame:
-    """The entries that belong under other numbers. ``idepisode`` is the first of equal copies."""
-    filed, target = F.col("filed"), F.col("aligned")
-    return aligned.where(filed != target).select(
+    result = ScratchFolder(catalog.sparkSession)
+    with scratch_scope():
+        tried = materialize(_place_by_clues(doubtful, named))
+        matched = tried.where(known("aligned"))
+        unmatched = tried.where("aligned IS NULL").select(*ENTRY)
+        guessed = _place_by_sequence(unmatched, Alignment(in_place, matched), catalog)
+        return Alignment(in_place, result.store(matched.union(guessed)))
+
+
+def renumbering_plan(alignment: Alignment) -> DataFrame:
+    """Every entry that belongs under other numbers. Unreadable ``filed`` numbers are null."""
+    target = F.col("aligned")
+    return alignment.others.where(known("aligned") & ~target.eqNullSafe(F.col("filed"))).select(
         "idepisode",
         "idshow",
         "series_id",
-        season_at(filed).alias("filed_season"),
-        episode_at(filed).alias("filed_episode"),
+        F.col("season").alias("filed_season"),
+        F.col("episode").alias("filed_episode"),
         season_at(target).alias("season"),
         episode_at(target).alias("episode"),
         "evidence",
     )
 
 
-def audit_aligned(aligned: DataFrame, catalog: DataFrame, as_of: date) -> DataFrame:
+def audit_aligned(alignment: Alignment, catalog: DataFrame, as_of: date) -> DataFrame:
     """Per held regular season, its filing order and what is missing as filed and once aligned.
 
     An episode is renumbered if none of its copies is filed in its place. The order is ``running``
-    if those are all filed the same distance too high, ``disc`` if they are rearranged in another
-    way, and otherwise ``aired``.
+    if those with readable numbers are all filed the same distance too high, ``disc`` if they are
+    rearranged in another way, and otherwise ``aired``.
     """
     filed, target = F.col("filed"), F.col("aligned")
     shift = F.when(filed != target, F.try_subtract(filed, target))
-    as_filed = _blocks_at(aligned, filed, masks.gather(filed).alias("filed"))
-    as_aligned = _blocks_at(
-        aligned,
+    confirmed = alignment.in_place.withColumns(
+        dict.fromkeys(("filed", "aligned"), F.col("in_place"))
+    )
+    as_filed = _in_block(alignment.others, filed, filed=masks.bit_of(filed))
+    as_aligned = _in_block(
+        alignment.others,
         target,
-        masks.gather(target).alias("aligned"),
-        masks.gather(F.when(filed == target, target)).alias("in_place"),
-        F.min(shift).alias("least_shift"),
-        F.max(shift).alias("greatest_shift"),
+        aligned=masks.bit_of(target),
+        in_place=masks.bit_of(F.when(filed == target, target)),
+        elsewhere=masks.bit_of(F.when(filed != target, target)),
+        shift=shift,
     )
-    blocks = (
-        aired_masks(regular_seasons(catalog), as_of)
-        .join(as_filed, BLOCK, "left")
-        .join(as_aligned, BLOCK, "left")
+    held = (
+        confirmed.unionByName(as_filed, allowMissingColumns=True)
+        .unionByName(as_aligned, allowMissingColumns=True)
+        .groupBy(*BLOCK)
+        .agg(
+            *(F.bit_or(name).alias(name) for name in ("filed", "aligned", "in_place", "elsewhere")),
+            F.min("shift").alias("least_shift"),
+            F.max("shift").alias("greatest_shift"),
+        )
     )
 
-    def missing(held: str) -> Column:
-        lacking = masks.without(F.col("aired"), F.col(held))
+    def missing(mask: str) -> Column:
+        lacking = masks.without(F.col("aired"), F.col(mask))
         return gather_numbers(masks.numbers_in(F.col("block"), lacking))
 
-    moved = masks.count_numbers(masks.without(F.col("aligned"), F.col("in_place")))
+    def not_in_place(mask: str) -> Column:
+        return masks.count_numbers(masks.without(F.col(mask), F.col("in_place")))
+
     least_shift = F.min("least_shift")
     order = (
-        F.when(moved < MIN_REORDERED, "aired")
+        F.when(not_in_place("elsewhere") < MIN_REORDERED, "aired")
         .when((least_shift == F.max("greatest_shift")) & (least_shift > 0), "running")
         .otherwise("disc")
     )
+    blocks = aired_masks(regular_seasons(catalog), as_of).join(held, BLOCK, "left")
     seasons = blocks.groupBy(*SEASON).agg(
         order.alias("filing_order"),
         masks.count_numbers("aired").alias("aired_episodes"),
-        moved.alias("renumbered_episodes"),
+        not_in_place("aligned").alias("renumbered_episodes"),
         missing("filed").alias("missing_as_filed"),
         missing("aligned").alias("missing"),
         F.count(F.coalesce("filed", "aligned")).alias("held_blocks"),
@@ -134,27 +142,67 @@ def audit_aligned(aligned: DataFrame, catalog: DataFrame, as_of: date) -> DataFr
     return seasons.where("held_blocks > 0").drop("held_blocks")
 
 
+def _sift(library: Library, named: DataFrame) -> DataFrame:
+    """Meet the catalog on the stored numbers. Confirmed entries fold; others stay as ``doubt``."""
+    dated = to_date("aired_text").alias("first_aired")
+    narrow = cast_keys(library.episodes).select(
+        "idepisode", "idseason", "season", "episode", name_clue(), dated
+    )
+    entries = cast_keys(library.rows(narrow)).where(known("series_id"))
+
+    def alike(*names: str) -> list[Column]:
+        return [F.col(name) == F.col(f"listed_{name}") for name in names]
+
+    listed = named.toDF(*(f"listed_{name}" for name in named.columns))
+    same_name, same_date = alike(*EVERY_CLUE)
+    compared = entries.join(listed, [*alike(*EPISODE), same_name | same_date], "left")
+    agrees = known("listed_series_id")
+    confirmed = agrees & (same_name | ~known("name")) & (same_date | ~known("first_aired"))
+    entry = F.struct("idepisode", "episode", *EVERY_CLUE, agrees.alias("partly_agrees"))
+    doubt = F.when(confirmed, None).otherwise(entry).alias("doubt")
+    episode = F.col("episode")
+    blocks = compared.groupBy(*SHOW_SEASON, masks.block_of(episode).alias("block"), doubt)
+    return blocks.agg(masks.gather(episode).alias("in_place"))
+
+
 def _placed(position: Column, evidence: str) -> Column:
     placement = F.struct(position.alias("aligned"), F.lit(evidence).alias("evidence"))
     return F.when(position.isNotNull(), placement)
 
 
-def _place_by_sequence(unmatched: DataFrame, matched: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Matched entries take part only in seasons where some are shifted, once per stored number."""
+def _place_by_clues(doubtful: DataFrame, named: DataFrame) -> DataFrame:
+    rows = doubtful.withColumn("filed", position_of(F.col("season"), F.col("episode")))
+    for evidence, clue in EVIDENCE.items():
+        matches = identified_by(named, *clue, among=doubtful).select(
+            "series_id", *clue, _placed(F.col("position"), evidence).alias(f"by_{evidence}")
+        )
+        rows = join_skewed(rows, matches, ["series_id", *clue], "left")
+    stays = F.when(F.col("partly_agrees"), _placed(F.col("filed"), "as_filed"))
+    match = F.coalesce("by_name_and_date", stays, "by_name", "by_date")
+    return rows.withColumn("match", match).select(*ENTRY, "match.*")
+
+
+def _place_by_sequence(unmatched: DataFrame, placed: Alignment, catalog: DataFrame) -> DataFrame:
+    """Placed entries take part only in seasons where some are shifted, once per stored number."""
     filed, shift = F.col("filed"), F.col("shift")
-    show_season = ["idshow", "series_id", "filed_season"]
-    open_places = unmatched.withColumn("filed_season", season_at(filed))
-    anchors = matched.withColumns(
-        {"filed_season": season_at(filed), "shift": F.try_subtract("aligned", filed)}
+    matched = placed.others.where(known("filed")).withColumn(
+        "shift", F.try_subtract("aligned", filed)
     )
-    shifted = anchors.where(shift != 0).select(*show_season).distinct()
+    shifted = matched.where(shift != 0)
+    confirmed = (
+        keep_matching(placed.in_place, shifted, SHOW_SEASON)
+        .withColumn("episode", F.explode(masks.numbers_in(F.col("block"), F.col("in_place"))))
+        .withColumns({"filed": position_of(F.col("season"), F.col("episode")), "shift": F.lit(0)})
+    )
+    open_places = unmatched.where(known("filed")).withColumn("is_open", F.lit(True))
     places = materialize(
-        keep_matching(anchors, materialize(shifted), show_season)
+        keep_matching(matched, shifted, SHOW_SEASON)
+        .unionByName(confirmed, allowMissingColumns=True)
         .unionByName(open_places, allowMissingColumns=True)
-        .groupBy(*show_season, "filed")
+        .groupBy(*SHOW_SEASON, "filed")
         .agg(
             F.when(F.min(shift) == F.max(shift), F.min(shift)).alias("shift"),
-            F.bool_or(F.col("aligned").isNull()).alias("is_open"),
+            F.bool_or("is_open").alias("is_open"),
         )
     )
     anchor = F.when(known("shift"), F.struct(filed, shift))
@@ -164,7 +212,7 @@ def _place_by_sequence(unmatched: DataFrame, matched: DataFrame, catalog: DataFr
     options = F.array(_placed(F.try_add(filed, agreed), "sequence"), _placed(filed, "as_filed"))
     guess = F.col("guess.aligned")
     placements = (
-        with_running(places, show_season, "filed", number_chunk(filed), **neighbors)
+        with_running(places, SHOW_SEASON, "filed", number_chunk(filed), **neighbors)
         .where("is_open")
         .select("idshow", "series_id", "filed", F.posexplode(options).alias("rank", "guess"))
         .withColumns({"season": season_at(guess), "episode": episode_at(guess)})
@@ -176,7 +224,10 @@ def _place_by_sequence(unmatched: DataFrame, matched: DataFrame, catalog: DataFr
     return join_skewed(unmatched, placements, ["idshow", "filed"], "left").select(*ENTRY, "match.*")
 
 
-def _blocks_at(entries: DataFrame, position: Column, *aggregates: Column) -> DataFrame:
-    season = season_at(position).alias("season")
-    block = masks.block_of(episode_at(position)).alias("block")
-    return entries.groupBy("series_id", season, block).agg(*aggregates)
+def _in_block(entries: DataFrame, position: Column, **values: Column) -> DataFrame:
+    return entries.select(
+        "series_id",
+        season_at(position).alias("season"),
+        masks.block_of(episode_at(position)).alias("block"),
+        *(value.alias(name) for name, value in values.items()),
+    )

@@ -6,11 +6,22 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seasongap.operators.episode_sets import held_masks, lacking_episodes, of_collected_series
+from seasongap.folders import materialize
+from seasongap.functions.filenames import SPAN_TAG
+from seasongap.functions.parsing import known, to_date
+from seasongap.operators.catalog import has_aired, regular_seasons
+from seasongap.operators.episode_sets import (
+    catalog_masks,
+    held_masks,
+    look_up,
+    not_held,
+    of_collected_series,
+)
 from seasongap.operators.gaps import gaps_inside_files
-from seasongap.operators.library import EPISODE, Library, cast_keys
-from seasongap.operators.library_faults import orphan_episodes
-from seasongap.operators.renumbering import numbers_from_air_dates, numbers_from_file_names
+from seasongap.operators.joins import join_skewed
+from seasongap.operators.library import EPISODE, Library, cast_keys, join_seasons
+from seasongap.operators.library_faults import suggest_seasons
+from seasongap.operators.renumbering import name_clue, numbers_by_date, with_file_name_numbers
 
 
 def explain_gaps(library: Library, catalog: DataFrame, as_of: date) -> DataFrame:
@@ -20,23 +31,40 @@ def explain_gaps(library: Library, catalog: DataFrame, as_of: date) -> DataFrame
         A held file of several episodes spans it.
     ``file_name``
         An entry of the series has its numbers in the file name, but others in the library.
+    ``name_and_date``
+        An entry of the series has its name and air date, under whatever numbers.
     ``air_date``
         An entry with unlisted numbers has its air date, which no other episode shares.
     ``orphan``
         An entry without a show has its numbers and lies in a folder of the series.
     ``absent``
         None of these: it has to be found elsewhere.
+
+    The episodes are read three times: for what is held, for the few entries that could explain a
+    gap, and for the seasons in the orphans' folders.
     """
-    episodes, held = library.episodes, held_masks(library)
-    renamed = numbers_from_file_names(episodes, "idseason").drop("season_key", "episode_key")
-    adopted = orphan_episodes(library, "season_key", "episode_key").withColumnRenamed(
-        "suggested_idseason", "idseason"
-    )
+    held = held_masks(library)
+    homes = materialize(cast_keys(library.directory()).select("idseason", "idshow", "series_id"))
+    unheld = of_collected_series(not_held(regular_seasons(catalog), held), held)
+    gaps = materialize(unheld.where(known("episode")).select(*EPISODE, name_clue(), "first_aired"))
+    suspects = materialize(_suspects(library.episodes, homes, gaps))
+
+    clues = ["series_id", "name", "first_aired"]
+    described = suspects.groupBy(*clues).agg(F.min("idepisode").alias("idepisode"))
+    listed = catalog_masks(catalog, "listed")
+    unlisted = look_up(suspects.where("on_gap_date"), listed, "listed").where("NOT is_listed")
+    orphans = suspects.where("idshow IS NULL").select("idepisode", "season", "episode", "folder")
+    adopted = suggest_seasons(orphans, library.episodes, homes)
     evidence = {
-        "inside_file": gaps_inside_files(library, held, catalog, as_of),
-        "file_name": cast_keys(library.with_show(renamed)),
-        "air_date": numbers_from_air_dates(library, catalog),
-        "orphan": cast_keys(library.with_show(adopted)),
+        "inside_file": gaps_inside_files(
+            library.holding(suspects.drop("idshow", "series_id")), held, gaps, as_of
+        ),
+        "file_name": suspects.select("idepisode", "series_id", "other_numbers.*"),
+        "name_and_date": join_skewed(gaps, described, clues),
+        "air_date": numbers_by_date(
+            unlisted.select("idepisode", "series_id", "first_aired"), catalog
+        ),
+        "orphan": join_seasons(adopted.withColumnRenamed("suggested_idseason", "idseason"), homes),
     }
     leads = (
         rows.select(*EPISODE, "idepisode", F.lit(rank).alias("rank"), F.lit(kind).alias("kind"))
@@ -44,7 +72,25 @@ def explain_gaps(library: Library, catalog: DataFrame, as_of: date) -> DataFrame
     )
     first_lead = F.min(F.struct("rank", "kind", "idepisode")).alias("lead")
     best = reduce(DataFrame.union, leads).groupBy(*EPISODE).agg(first_lead)
-    wanted = of_collected_series(lacking_episodes(catalog, held, as_of), held)
+    wanted = gaps.where(has_aired(as_of)).select(*EPISODE).distinct()
     return wanted.join(best, EPISODE, "left").select(
         *EPISODE, F.coalesce("lead.kind", F.lit("absent")).alias("explanation"), "lead.idepisode"
     )
+
+
+def _suspects(episodes: DataFrame, homes: DataFrame, gaps: DataFrame) -> DataFrame:
+    """Entries without a show, on the date of a gap, or whose file name tells of other episodes."""
+    dates = gaps.select("series_id", "first_aired", F.lit(True).alias("on_gap_date")).distinct()
+    entries = with_file_name_numbers(cast_keys(episodes)).select(
+        *("idepisode", "idseason", "season", "episode", "other_numbers", "folder"),
+        F.when(F.col("file_name").rlike(SPAN_TAG), F.col("file_name")).alias("file_name"),
+        name_clue(),
+        to_date("aired_text").alias("first_aired"),
+    )
+    return (
+        join_skewed(entries, homes, "idseason", "left")
+        .transform(join_skewed, dates, ["series_id", "first_aired"], "left")
+        .where(
+            ~known("idshow") | F.col("on_gap_date") | known("other_numbers") | known("file_name")
+        )
+    )

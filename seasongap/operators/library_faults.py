@@ -72,7 +72,7 @@ def unexpected_episodes(library: Library, catalog: DataFrame, as_of: date) -> Da
     )
 
 
-def orphan_episodes(library: Library, *keep: str) -> DataFrame:
+def orphan_episodes(library: Library) -> DataFrame:
     """Entries that reach no show, why not, and the season most of their folder belongs to."""
     shows = library.shows.select("idshow", F.lit(True).alias("has_show"))
     marked = library.seasons.withColumn("has_season", F.lit(True))
@@ -86,15 +86,19 @@ def orphan_episodes(library: Library, *keep: str) -> DataFrame:
     orphans = materialize(
         join_salted(library.episodes, seasons, ["idseason"], "idepisode", "left")
         .where(F.col("has_show").isNull())
-        .select("idepisode", "folder", reason.alias("reason"), *keep)
+        .select("idepisode", "folder", reason.alias("reason"))
         .distinct()
     )
-    folders = orphans.where(F.col("folder") != "").select("folder").distinct()
+    return suggest_seasons(orphans, library.episodes, seasons.where("has_show"))
+
+
+def suggest_seasons(orphans: DataFrame, episodes: DataFrame, seasons: DataFrame) -> DataFrame:
+    """Replace each orphan's ``folder`` by the one of ``seasons`` with the most entries in it."""
     suggestions = (
-        join_salted(library.episodes, folders, ["folder"], "idepisode", "left_semi")
+        keep_matching(episodes, orphans.where(F.col("folder") != ""), "folder")
         .groupBy("folder", "idseason")
         .agg(F.count_distinct("idepisode").alias("entries"))
-        .transform(join_skewed, seasons.where("has_show"), "idseason", "left_semi")
+        .transform(join_skewed, seasons, "idseason", "left_semi")
         .groupBy("folder")
         .agg(F.min(F.struct(-F.col("entries"), "idseason"))["idseason"].alias("suggested_idseason"))
     )

@@ -1,6 +1,6 @@
 """Better season and episode numbers for entries whose stored ones are wrong."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seasongap.folders import materialize
@@ -19,32 +19,35 @@ from seasongap.operators.library import (
 )
 
 
-def numbers_from_file_names(episodes: DataFrame, *keep: str) -> DataFrame:
+def name_clue() -> Column:
+    """A hash of the episode's ``name`` regardless of case and padding, or null if it has none."""
+    name = F.lower(F.trim("episode_name"))
+    return F.when(name != "", F.xxhash64(name)).alias("name")
+
+
+def with_file_name_numbers(episodes: DataFrame) -> DataFrame:
+    """Add as ``other_numbers`` those in the file name, unless they are the stored ones."""
+    season, episode = tag_number("tag", 1), tag_number("tag", 2)
+    stored = to_int("season_key").eqNullSafe(season) & to_int("episode_key").eqNullSafe(episode)
+    numbers = F.struct(season.alias("season"), episode.alias("episode"))
+    tagged = episodes.withColumn("tag", find_tag("file_name", LONG_TAG, SHORT_TAG))
+    return tagged.withColumn("other_numbers", F.when(known("tag") & ~stored, numbers)).drop("tag")
+
+
+def numbers_from_file_names(episodes: DataFrame) -> DataFrame:
     """The numbers in an entry's file name, where the stored ones are unreadable or differ."""
-    tags = episodes.withColumn("tag", find_tag("file_name", LONG_TAG, SHORT_TAG))
-    tagged = tags.where(known("tag")).select(
-        "idepisode",
-        "season_key",
-        "episode_key",
-        tag_number("tag", 1).alias("season"),
-        tag_number("tag", 2).alias("episode"),
-        *keep,
-    )
-    same_season = to_int("season_key").eqNullSafe(F.col("season"))
-    same_episode = to_int("episode_key").eqNullSafe(F.col("episode"))
-    return tagged.where(~(same_season & same_episode)).distinct()
+    differing = with_file_name_numbers(episodes).where(known("other_numbers"))
+    return differing.select("idepisode", "season_key", "episode_key", "other_numbers.*").distinct()
 
 
-def identified_by(catalog: DataFrame, *clue: str, among: DataFrame | None = None) -> DataFrame:
+def identified_by(catalog: DataFrame, *clue: str, among: DataFrame) -> DataFrame:
     """Each value of the ``clue`` that only one episode of a series has, with its position.
 
-    Given ``among``, only the values that occur in those rows are looked at.
+    Only the values that occur ``among`` the given rows are looked at.
     """
     position = position_of(F.col("season"), F.col("episode"))
-    if among is not None:
-        catalog = keep_matching(catalog, among, ["series_id", *clue])
     return (
-        catalog.where(known("season", "episode", *clue))
+        keep_matching(catalog.where(known("season", "episode")), among, ["series_id", *clue])
         .groupBy("series_id", *clue)
         .agg(F.min(position).alias("position"), F.max(position).alias("rival"))
         .where("position = rival")
@@ -67,10 +70,15 @@ def numbers_from_air_dates(library: Library, catalog: DataFrame) -> DataFrame:
         .select("idepisode", "series_id", to_date("aired_text").alias("first_aired"))
         .distinct()
     )
-    alone = identified_by(catalog, "first_aired", among=misnumbered)
+    return numbers_by_date(misnumbered, catalog)
+
+
+def numbers_by_date(entries: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The entries on whose ``first_aired`` their series has one episode, with its numbers."""
+    alone = identified_by(catalog, "first_aired", among=entries)
     position = F.col("position")
-    return join_skewed(misnumbered, alone, ["series_id", "first_aired"]).select(
-        *misnumbered.columns,
+    return join_skewed(entries, alone, ["series_id", "first_aired"]).select(
+        *entries.columns,
         season_at(position).alias("season"),
         episode_at(position).alias("episode"),
     )

@@ -5,7 +5,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from seasongap.dates import SNAPSHOT_DATE
-from seasongap.folders import materialize
 from seasongap.operators import alignment, library_faults, renumbering
 from seasongap.sources.tables import Tables
 
@@ -58,7 +57,7 @@ def episode_order_alignment(
     """Each held season's filing order, and what it is missing once aligned with the aired order."""
     tables = Tables(spark, data_dir)
     catalog = tables.catalog()
-    aligned = materialize(alignment.align_episodes(tables.library(), catalog))
+    aligned = alignment.align_episodes(tables.library(), catalog)
     return alignment.audit_aligned(aligned, catalog, as_of)
 
 

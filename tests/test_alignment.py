@@ -4,10 +4,12 @@ from datetime import date, timedelta
 
 from pyspark.sql import functions as F
 
+from seasongap.functions.positions import episode_at, season_at
 from seasongap.operators.alignment import align_episodes
 from seasongap.plans import repairs
 from seasongap.sources.tables import Tables
-from tests.support import write_tables
+from seasongap.statements import with_shared_steps
+from tests.support import TABLE_COLUMNS, plain, read_rows, run_sql, write_tables
 
 BOTH, NAME, DATE, NEITHER = ("c00", "c05"), ("c00",), ("c05",), ()
 
@@ -60,14 +62,15 @@ def test_disc_and_running_orders_are_told_apart_and_audited(spark, tmp_path):
         (1, 1, "aired", 5, 0, [3, 5], [3, 5]),
         (2, 1, "disc", 5, 3, [5], [2]),
         (3, 2, "running", 5, 4, [1, 2, 3, 4, 5], [3]),
-        (4, 1, "aired", 5, 0, [2, 3, 4, 5], [2, 3, 4, 5]),
+        (4, 1, "aired", 5, 2, [2, 3, 4, 5], [4, 5]),
     ]
 
 
 def test_plan_renumbers_each_misfiled_entry_by_its_best_evidence(spark, tmp_path):
     plan = repairs.episode_renumbering_plan(spark, write_tables(tmp_path, **filed_tables()))
 
-    assert sorted(plan.select("series_id", "filed_episode", "episode", "evidence").collect()) == [
+    moves = plan.sort("idepisode").select("series_id", "filed_episode", "episode", "evidence")
+    assert moves.collect() == [
         (1, 104, 4, "name_and_date"),
         (2, 1, 3, "name_and_date"),
         (2, 2, 1, "name"),
@@ -76,6 +79,8 @@ def test_plan_renumbers_each_misfiled_entry_by_its_best_evidence(spark, tmp_path
         (3, 7, 2, "sequence"),
         (3, 9, 4, "name_and_date"),
         (3, 10, 5, "sequence"),
+        (4, None, 2, "name_and_date"),
+        (4, None, 3, "name_and_date"),
     ]
 
 
@@ -86,11 +91,68 @@ def test_entries_stripped_of_their_clues_are_still_placed_rightly(spark, sample_
     stripped = library.episodes.withColumns(
         {name: F.when(~held_out, F.col(name)) for name in ("episode_name", "aired_text")}
     )
+    truth = """
+        SELECT idepisode, [l.season, l.episode], min([c.season, c.episode])
+        FROM held l JOIN english c USING (series_id)
+        WHERE idepisode % 10 = 0 AND lower(trim(c00)) = lower(trim(episode_name))
+          AND c05 = first_aired::VARCHAR AND c.season + c.episode IS NOT NULL
+        GROUP BY ALL HAVING count(DISTINCT (c.season, c.episode)) = 1"""
+
+    others, aligned = align_episodes(library.holding(stripped), catalog).others, F.col("aligned")
+
+    guesses = others.select("idepisode", F.array(season_at(aligned), episode_at(aligned)))
+    guessed = dict(plain(guesses.collect()))
+    known = plain(run_sql(sample_dir, with_shared_steps(truth)))
+    hits = [guessed[idepisode] == true for idepisode, _, true in known]
+    assert len(hits) > 1000 and sum(hits) / len(hits) > 0.98
+    assert sum(hits) > sum(filed == true for _, filed, true in known)
 
-    truth = align_episodes(library, catalog).where(held_out).where("evidence = 'name_and_date'")
-    guesses = align_episodes(library.holding(stripped), catalog).select("idepisode", "aligned")
 
-    guessed = dict(guesses.collect())
-    compared = [row for row in truth.collect() if row.idepisode in guessed]
-    hits = [guessed[row.idepisode] == row.aligned for row in compared]
-    assert len(hits) > 1000 and sum(hits) / len(hits) > 0.98
+def test_every_copy_of_a_misfiled_entry_is_listed(spark, tmp_path):
+    tables = filed_tables()
+    misfiled = next(row for row in tables["episodeview"] if row["c13"] == "104")
+    tables["episodeview"] += [misfiled | {"idepisode": idepisode} for idepisode in (901, 902)]
+
+    plan = repairs.episode_renumbering_plan(spark, write_tables(tmp_path, **tables))
+
+    assert sorted(row.idepisode for row in plan.where("series_id = 1").collect()) == [3, 901, 902]
+
+
+def test_stored_numbers_and_one_clue_outrank_the_other_clue_alone(spark, tmp_path):
+    tables = filed_tables()
+    first, _, third, fourth = tables["catalog_episodes"][:4]
+    first["episode_name"], fourth["first_aired"] = None, third["first_aired"]
+    clues = [
+        (1, "Part 2", first["first_aired"]),  # The name alone would lead to episode 2.
+        (2, "Part 2", first["first_aired"]),  # The date alone would lead to episode 1.
+        (3, "Part 4", third["first_aired"]),  # Both clues lead to episode 4.
+    ]
+    tables["episodeview"] = [
+        {"idepisode": n, "idseason": 1, "c12": "1", "c13": str(n), "c00": name, "c05": str(day)}
+        for n, name, day in clues
+    ]
+
+    plan = repairs.episode_renumbering_plan(spark, write_tables(tmp_path, **tables))
+
+    assert plan.select("idepisode", "episode").collect() == [(3, 4)]
+
+
+def test_applying_the_plan_leaves_nothing_to_renumber(spark, data_dir, tmp_path):
+    plan = repairs.episode_renumbering_plan(spark, data_dir).collect()
+    numbers = {row.idepisode: {"c12": str(row.season), "c13": str(row.episode)} for row in plan}
+    tables = {name: read_rows(data_dir, name) for name in TABLE_COLUMNS}
+    tables["episodeview"] = [
+        row | numbers.get(row["idepisode"], {}) for row in tables["episodeview"]
+    ]
+
+    again = repairs.episode_renumbering_plan(spark, write_tables(tmp_path, **tables))
+
+    assert len(plan) == len(numbers) > 0 and again.isEmpty()
+
+
+def test_entries_that_are_in_place_are_folded_away(spark, sample_dir):
+    tables = Tables(spark, sample_dir)
+
+    in_place, others = align_episodes(tables.library(), tables.catalog())
+
+    assert in_place.count() + others.count() < 0.3 * tables.library().episodes.count()
