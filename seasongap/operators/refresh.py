@@ -11,14 +11,7 @@ from seasongap.operators.audit import join_catalog
 from seasongap.operators.catalog import count_aired, has_aired, in_language
 from seasongap.operators.changes import CATALOG_FEED, LIBRARY_FEED
 from seasongap.operators.joins import join_null_safe, keep_matching
-from seasongap.operators.library import (
-    SEASON,
-    TITLE_SEASON,
-    Library,
-    cast_keys,
-    count_rows,
-    sum_local,
-)
+from seasongap.operators.library import SEASON, TITLE_SEASON, Library, cast_keys, count_local
 
 
 @dataclass(frozen=True)
@@ -67,11 +60,21 @@ def touched_seasons(stored: DataFrame, period: Period) -> DataFrame:
 
 def recount_seasons(seasons: DataFrame, period: Period) -> DataFrame:
     """New counts for just these seasons. ``local_count`` is null for one that has vanished."""
-    library = period.library_after()
-    titles = seasons.select("title").distinct()
-    places = join_null_safe(library.directory(), titles, ["title"], "left_semi")
-    counts = library.with_show(count_rows(library.episodes).join(places, "idseason", "left_semi"))
-    local = materialize(join_null_safe(sum_local(counts), seasons, TITLE_SEASON, "left_semi"))
-    listings = cast_keys(local).select(*SEASON).distinct()
-    aired = count_aired(period.catalog_after(), period.until).join(listings, SEASON, "left_semi")
+    local = materialize(recount_held(seasons, period.library_after()))
+    aired = recount_aired(local, period.catalog_after(), period.until)
     return join_null_safe(seasons, join_catalog(local, aired), TITLE_SEASON, "left")
+
+
+def recount_held(seasons: DataFrame, library: Library) -> DataFrame:
+    """The held counts of these titles and season keys. No other episode is counted."""
+    stored = ["idseason", "season_key"]
+    titled = join_null_safe(library.directory(), seasons, ["title"])
+    episodes = join_null_safe(
+        library.episodes, materialize(titled.select(stored)), stored, "left_semi"
+    )
+    return count_local(library.holding(episodes))
+
+
+def recount_aired(local: DataFrame, catalog: DataFrame, as_of: date) -> DataFrame:
+    """The aired counts that these held seasons ask for. No other catalog row is counted."""
+    return count_aired(keep_matching(catalog, cast_keys(local), SEASON), as_of)
