@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -18,9 +18,12 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
-        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._gateway = spark.sparkContext._gateway
+        self._settings = spark._jsc.hadoopConfiguration()
+        self._hadoop = getattr(spark._jvm, "org.apache.hadoop.fs")
+        self._hadoop_path = self._hadoop.Path
         self._location = self._hadoop_path(self.path)
-        self._files = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._files = self._location.getFileSystem(self._settings)
 
     @property
     def uri(self) -> str:
@@ -36,9 +39,36 @@ class Folder:
     def contains(self, name: str) -> bool:
         return self._files.exists(self._child(name))
 
+    def size(self) -> int:
+        """The bytes of all files below the folder."""
+        return self._files.getContentSummary(self._location).getLength()
+
     def touch(self, name: str) -> None:
         self._files.create(self._child(name), False).close()
 
+    def write_text(self, name: str, text: str) -> None:
+        """Write a new small file."""
+        with closing(self._files.create(self._child(name), False)) as file:
+            file.write(text.encode())
+
+    def read_text(self, name: str) -> str:
+        with closing(self._files.open(self._child(name))) as file:
+            return file.readAllBytes().decode()
+
+    def copy(self, name: str, into: "Folder", new_name: str) -> None:
+        source, target = self._child(name), into._child(new_name)
+        self._hadoop.FileUtil.copy(self._files, source, into._files, target, False, self._settings)
+
+    def replace_file(self, name: str, write: Callable[[str], None]) -> None:
+        """Have ``write`` make a file under a hidden name, then put it in place in one step."""
+        draft = f".{uuid.uuid4().hex}-{name}"
+        write(draft)
+        kind = getattr(self._hadoop, "Options$Rename")
+        options = self._gateway.new_array(kind, 1)
+        options[0] = kind.OVERWRITE
+        context = self._hadoop.FileContext.getFileContext(self._files.getUri(), self._settings)
+        context.rename(self._child(draft), self._child(name), options)
+
     def rename(self, name: str, new_name: str) -> None:
         if not self._files.rename(self._child(name), self._child(new_name)):
             raise OSError(f"could not rename {name} to {new_name} in {self.path}")

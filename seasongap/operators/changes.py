@@ -69,9 +69,8 @@ class Feed:
 
     def newer(self, deciding: DataFrame, stored: DataFrame) -> DataFrame:
         """Those of ``deciding`` that outrank the stored entry, which is added as struct ``was``."""
-        affected = stored.join(deciding, self.key, "left_semi")
         paired = deciding.join(
-            affected.select(self.key, F.struct(*stored.columns).alias("was")), self.key, "left"
+            stored.select(self.key, F.struct(*stored.columns).alias("was")), self.key, "left"
         )
         version = ("changed_at", "last_change_id")
         outranks = F.struct(*version) > F.struct(*(f"was.{name}" for name in version))
@@ -101,6 +100,29 @@ CATALOG_FEED = Feed(
 )
 
 
+def entry_differences(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The library entries that were added, removed or updated, with their ``old_`` and new values.
+
+    Repeated rows of an entry are folded before the one shuffle.
+    """
+    values = LIBRARY_FEED.values
+    entry = F.struct(*values)
+    paired = (
+        old.select("idepisode", entry.alias("old"))
+        .unionByName(new.select("idepisode", entry.alias("new")), allowMissingColumns=True)
+        .groupBy("idepisode")
+        .agg(F.max("old").alias("old"), F.max("new").alias("new"))
+    )
+    before, after = F.col("old"), F.col("new")
+    kind = F.when(before.isNull(), "add").when(after.isNull(), "remove").otherwise("update")
+    return paired.where(~before.eqNullSafe(after)).select(
+        "idepisode",
+        kind.alias("change_kind"),
+        *(before[name].alias(f"old_{name}") for name in values),
+        "new.*",
+    )
+
+
 def air_date_periods(catalog: DataFrame, changes: DataFrame) -> DataFrame:
     """The numbered periods in which each catalog entry was present with one air date.
 

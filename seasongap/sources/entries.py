@@ -34,8 +34,8 @@ class EntryTable:
         stopped between this table and one derived from it can catch up.
         """
         version = self._table.next_version() if version is None else version
-        deciding = self._feed.deciding(changes)
-        newer = materialize(self._feed.newer(deciding, self._table.read(version - 1)))
+        affected = self._table.matching(changes, version - 1)
+        newer = materialize(self._feed.newer(self._feed.deciding(changes), affected))
         self._table.merge(newer, version=version)
         return self._feed.movements(newer)
 

@@ -2,26 +2,37 @@
 
 Every write goes to a new numbered folder below the result's path and counts only once it is
 marked as committed. Readers take the newest committed version, so a run that stops midway
-leaves the earlier result whole, and no job ever deletes or overwrites a file.
+leaves the earlier result whole, and no version is ever deleted or overwritten.
 """
 
+import json
+import math
 import re
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from seasongap.folders import Folder
+from seasongap.folders import Folder, ScratchFolder
 from seasongap.operators.joins import join_null_safe
 
 COMMIT_MARKER = "_COMMITTED"
 
-# A keyed table is rewritten whole once this many merges lie on top of its last full version.
+# A file that holds the name of the current version, for readers outside this package.
+POINTER = "CURRENT"
+
+# The buckets of a keyed table that merges touched are rewritten once there are this many merges.
 MERGES_PER_COMPACTION = 16
 
+# A keyed table is dealt into more buckets whenever they have grown to twice this size.
+BUCKET_BYTES = 64 << 20
+
+_LAYOUT = "_layout.json"
+
 _VERSION_NAME = re.compile(r"v(\d{10})-(changes|full)-[0-9a-f]+")
 
 
@@ -30,6 +41,10 @@ class Version(NamedTuple):
     is_full: bool
     path: str
 
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
 
 class VersionedFolder:
     """The numbered versions of one result. It expects one writer at a time."""
@@ -37,17 +52,22 @@ class VersionedFolder:
     def __init__(self, spark: SparkSession, path: str):
         self._folder = Folder(spark, path)
 
-    def live(self, up_to: int | None = None) -> list[Version]:
-        """The last committed full version and the changes on top of it, oldest first."""
-        versions = []
+    def committed(self, up_to: int | None = None) -> Iterator[Version]:
+        """All committed versions, newest first."""
         for name in reversed(self._folder.names()):
             match = _VERSION_NAME.fullmatch(name)
             if not match or (up_to is not None and int(match[1]) > up_to):
                 continue
             if self._folder.contains(f"{name}/{COMMIT_MARKER}"):
-                versions.append(Version(int(match[1]), match[2] == "full", self._path(name)))
-                if versions[-1].is_full:
-                    break
+                yield Version(int(match[1]), match[2] == "full", self._path(name))
+
+    def live(self, up_to: int | None = None) -> list[Version]:
+        """The last committed full version and the changes on top of it, oldest first."""
+        versions = []
+        for version in self.committed(up_to):
+            versions.append(version)
+            if version.is_full:
+                break
         return versions[::-1]
 
     def current(self) -> Version:
@@ -57,18 +77,28 @@ class VersionedFolder:
         return versions[-1]
 
     def next_number(self) -> int:
-        return max((version.number + 1 for version in self.live()), default=0)
+        return next((version.number + 1 for version in self.committed()), 0)
 
     def commit(
         self, write: Callable[[str], None], is_full: bool = True, number: int | None = None
     ) -> str:
         """Have ``write`` fill a new version folder, then make it count. Returns the folder."""
         number = self.next_number() if number is None else number
-        name = f"v{number:010d}-{'full' if is_full else 'changes'}-{uuid.uuid4().hex[:8]}"
+        stem = f"v{number:010d}-{'full' if is_full else 'changes'}"
+        # Of two folders with one stem, the later sorts last.
+        attempt = sum(name.startswith(stem) for name in self._folder.names())
+        name = f"{stem}-{attempt:03x}{uuid.uuid4().hex[:5]}"
         write(self._path(name))
         self._folder.touch(f"{name}/{COMMIT_MARKER}")
         return self._path(name)
 
+    def replace(self, write: Callable[[str], None]) -> str:
+        """Commit a full version and point to it. Returns its folder."""
+        path = self.commit(write)
+        name = path.rpartition("/")[2]
+        self._folder.replace_file(POINTER, lambda draft: self._folder.write_text(draft, name))
+        return path
+
     def _path(self, name: str) -> str:
         return f"{self._folder.path}/{name}"
 
@@ -76,27 +106,59 @@ class VersionedFolder:
 def publish(rows: DataFrame, path: str) -> DataFrame:
     """Store ``rows`` as Parquet in place of the earlier result, and return them as stored."""
     spark = rows.sparkSession
-    folder = VersionedFolder(spark, path).commit(rows.write.parquet)
+    folder = VersionedFolder(spark, path).replace(rows.write.parquet)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def publish_at(spark: SparkSession, parent: str, name: str, write: Callable[[str], None]) -> str:
+    """Have ``write`` fill a new folder, then move it to ``parent/name`` for any reader to find.
+
+    The earlier result moves aside under a hidden name. A reader sees it, the new one, or for a
+    moment none, but never a part of either.
+    """
+    folder, draft = Folder(spark, parent), f"_{name}-{uuid.uuid4().hex[:8]}"
+    write(f"{folder.path}/{draft}")
+    if folder.contains(name):
+        folder.rename(name, f"{draft}-replaced")
+    folder.rename(draft, name)
+    return f"{folder.path}/{name}"
+
+
 def read_published(spark: SparkSession, path: str) -> DataFrame:
     """The rows that :func:`publish` last stored."""
     return spark.read.parquet(VersionedFolder(spark, path).current().path)
 
 
+class _Layout(NamedTuple):
+    """How many buckets a keyed table has, and in which version's folder each filled one lies."""
+
+    buckets: int
+    homes: dict[str, str]
+
+
 class KeyedTable:
     """A Parquet table in which a merge replaces all rows of the keys that it names.
 
     A merge writes only its own rows. Readers lay them over the last full version with an anti
-    join, and the table compacts itself before the merges pile up.
+    join. Rows lie in buckets by a hash of their ``lookup`` columns, by default the keys, so that
+    :meth:`matching` reads, and compaction rewrites, only the buckets concerned. A key must always
+    have the same ``lookup`` values.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
-        self.keys = list(keys)
-        self.columns = StructType.fromDDL(schema).names
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str],
+        lookup: Sequence[str] | None = None,
+    ):
+        self.keys, self.lookup = list(keys), list(lookup or keys)
+        self._types = StructType.fromDDL(schema)
+        self.columns = self._types.names
         self._spark = spark
         self._schema = schema
+        self._folder = Folder(spark, path)
         self._versions = VersionedFolder(spark, path)
 
     def next_version(self) -> int:
@@ -105,22 +167,29 @@ class KeyedTable:
     def seed(self, rows: DataFrame) -> None:
         """Store ``rows`` as version 0, unless the table exists."""
         if not self._versions.live():
-            self._versions.commit(rows.select(*self.columns).write.parquet, number=0)
+            self._store_full(rows.select(*self.columns), _Layout(1, {}), number=0)
 
     def read(self, version: int | None = None) -> DataFrame:
         """The table's rows, now or as of an earlier ``version``. A new table is empty."""
-        versions = self._versions.live(version)
-        full = [stored.path for stored in versions if stored.is_full]
-        merges = [stored.path for stored in versions if not stored.is_full]
-        rows = self._read(full, self._schema)
-        if not merges:
-            return rows
-        merged = self._read(merges, f"{self._schema}, _version BIGINT, _removed BOOLEAN")
-        untouched = join_null_safe(rows, merged.select(*self.keys), self.keys, "left_anti")
-        if len(merges) > 1:
-            latest = merged.groupBy(*self.keys).agg(F.max("_version").alias("_version"))
-            merged = join_null_safe(merged, latest, [*self.keys, "_version"], "left_semi")
-        return untouched.unionByName(merged.where("NOT _removed").select(*self.columns))
+        return self._read_buckets(self._versions.live(version))
+
+    def covering(self, probes: DataFrame, version: int | None = None) -> DataFrame:
+        """The rows of just those buckets into which the ``lookup`` values of ``probes`` fall."""
+        versions, wanted = self._versions.live(version), None
+        if (buckets := self._layout(versions).buckets) > 1:
+            touched = probes.select(self._bucket(buckets)).distinct().collect()
+            wanted = {f"_bucket={number}" for (number,) in touched}
+        return self._read_buckets(versions, wanted)
+
+    def matching(self, probes: DataFrame, version: int | None = None) -> DataFrame:
+        """The rows that have the ``lookup`` values of any of ``probes``."""
+        values = probes.select(self.lookup).distinct()
+        return join_null_safe(self.covering(probes, version), values, self.lookup, "left_semi")
+
+    def merged_since(self, version: int) -> DataFrame:
+        """The rows that all merges from ``version`` on brought."""
+        recent = takewhile(lambda stored: stored.number >= version, self._versions.committed())
+        return self._read_merges(list(recent)).where("NOT _removed").select(*self.columns)
 
     def merge(
         self, rows: DataFrame, removed: Column | bool = False, version: int | None = None
@@ -130,7 +199,8 @@ class KeyedTable:
         A ``version`` that is already stored is not written again, so replayed batches of a
         stream count once.
         """
-        upcoming = self.next_version()
+        versions = self._versions.live()
+        upcoming = versions[-1].number + 1 if versions else 0
         version = upcoming if version is None else version
         if version < upcoming:
             return
@@ -139,12 +209,92 @@ class KeyedTable:
             F.lit(version).cast("bigint").alias("_version"),
             F.lit(removed).alias("_removed"),
         )
-        self._versions.commit(marked.write.parquet, is_full=False, number=version)
-        if len(self._versions.live()) > MERGES_PER_COMPACTION:
-            self._versions.commit(self.read().write.parquet, number=version)
-
-    def _read(self, paths: list[str], schema: str) -> DataFrame:
-        if not paths:
-            # The limit tells the optimizer that there are no rows, so joins with them fall away.
-            return self._spark.createDataFrame([], schema).limit(0)
-        return self._spark.read.schema(schema).parquet(*paths)
+        buckets = self._layout(versions).buckets
+        path = self._versions.commit(
+            lambda folder: self._write(marked, folder, buckets), is_full=False, number=version
+        )
+        if len(versions) >= MERGES_PER_COMPACTION or self._growth(path, buckets) > 2:
+            self._compact()
+
+    def _compact(self) -> None:
+        versions = self._versions.live()
+        buckets, homes = self._layout(versions)
+        touched = {name for v in versions if not v.is_full for name in self._buckets_in(v.path)}
+        kept = _Layout(buckets, {name: homes[name] for name in homes.keys() - touched})
+        self._store_full(self._read_buckets(versions, touched), kept, versions[-1].number)
+
+    def _store_full(
+        self, rows: DataFrame, kept: _Layout, number: int, may_grow: bool = True
+    ) -> None:
+        """Commit ``rows`` together with the ``kept`` buckets of earlier versions."""
+
+        def write(path: str) -> None:
+            self._write(rows, path, kept.buckets)
+            homes = kept.homes | dict.fromkeys(self._buckets_in(path), path.rpartition("/")[2])
+            Folder(self._spark, path).write_text(_LAYOUT, json.dumps([kept.buckets, homes]))
+
+        growth = self._growth(self._versions.commit(write, number=number), kept.buckets)
+        if may_grow and growth > 2:
+            self._store_full(
+                self.read(), _Layout(kept.buckets * growth, {}), number, may_grow=False
+            )
+
+    def _growth(self, path: str, buckets: int) -> int:
+        """How many times ``BUCKET_BYTES`` a version holds for each bucket of the table."""
+        return math.ceil(Folder(self._spark, path).size() / buckets / BUCKET_BYTES)
+
+    def _bucket(self, buckets: int) -> Column:
+        values = (F.col(name).cast(self._types[name].dataType) for name in self.lookup)
+        return F.pmod(F.xxhash64(*values), F.lit(buckets)).alias("_bucket")
+
+    def _write(self, rows: DataFrame, path: str, buckets: int) -> None:
+        if buckets == 1:
+            rows.write.parquet(f"{path}/_bucket=0")
+        else:
+            placed = rows.select("*", self._bucket(buckets)).hint("rebalance", "_bucket")
+            placed.write.parquet(path, partitionBy="_bucket")
+
+    def _layout(self, versions: list[Version]) -> _Layout:
+        if not versions or not versions[0].is_full:
+            return _Layout(1, {})
+        return _Layout(*json.loads(self._folder.read_text(f"{versions[0].name}/{_LAYOUT}")))
+
+    def _buckets_in(self, path: str) -> list[str]:
+        return [name for name in Folder(self._spark, path).names() if name.startswith("_bucket=")]
+
+    def _read_buckets(self, versions: list[Version], wanted: set[str] | None = None) -> DataFrame:
+        homes = self._layout(versions).homes
+        rows = self._scan([(home, name) for name, home in homes.items()], wanted, self._schema)
+        merges = [stored for stored in versions if not stored.is_full]
+        if not merges:
+            return rows
+        merged = self._read_merges(merges, wanted)
+        untouched = join_null_safe(rows, merged.select(*self.keys), self.keys, "left_anti")
+        if len(merges) > 1:
+            latest = merged.groupBy(*self.keys).agg(F.max("_version").alias("_version"))
+            merged = join_null_safe(merged, latest, [*self.keys, "_version"], "left_semi")
+        return untouched.unionByName(merged.where("NOT _removed").select(*self.columns))
+
+    def _read_merges(self, versions: list[Version], wanted: set[str] | None = None) -> DataFrame:
+        parts = [
+            (v.name, name) for v in versions if not v.is_full for name in self._buckets_in(v.path)
+        ]
+        return self._scan(parts, wanted, f"{self._schema}, _version BIGINT, _removed BOOLEAN")
+
+    def _scan(
+        self, parts: list[tuple[str, str]], wanted: set[str] | None, schema: str
+    ) -> DataFrame:
+        """Read the ``wanted`` buckets, or all, from pairs of a version and a bucket."""
+        chosen = (part for part in parts if wanted is None or part[1] in wanted)
+        if paths := [f"{self._folder.path}/{version}/{bucket}" for version, bucket in chosen]:
+            return self._spark.read.schema(schema).parquet(*paths)
+        # The limit tells the optimizer that there are no rows, so joins with them fall away.
+        return self._spark.createDataFrame([], schema).limit(0)
+
+
+def scratch_lookup(rows: DataFrame, lookup: Sequence[str]) -> KeyedTable:
+    """Materialize ``rows`` so that each of many batches can fetch just those that it needs."""
+    spark = rows.sparkSession
+    table = KeyedTable(spark, ScratchFolder(spark).path, rows.schema.toDDL(), lookup)
+    table.seed(rows)
+    return table

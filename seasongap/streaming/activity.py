@@ -2,15 +2,16 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seasongap.folders import materialize
 from seasongap.functions.parsing import known
 from seasongap.functions.times import hour_start, interval, time_slot
 from seasongap.operators.changes import is_addition
-from seasongap.operators.joins import join_skewed, keep_matching
+from seasongap.operators.joins import join_skewed
 from seasongap.operators.library import join_seasons
+from seasongap.operators.ordered import greatest_before, with_running
 from seasongap.sources.store import KeyedTable
 from seasongap.sources.tables import Tables
 from seasongap.streaming.job import FILES_PER_BATCH, StreamJob
@@ -82,7 +83,7 @@ class ImportSessions(StreamJob):
         super().__init__(seasons.sparkSession, output_dir)
         self._seasons = seasons.where(known("idshow"))
         self._slots = KeyedTable(
-            self.spark, f"{self.folder}/slots", self.slot_schema, ["idseason", "slot"]
+            self.spark, f"{self.folder}/slots", self.slot_schema, ["idseason", "slot"], ["idshow"]
         )
         self._sessions = KeyedTable(
             self.spark, f"{self.folder}/sessions", self.session_schema, ["idshow"]
@@ -103,7 +104,7 @@ class ImportSessions(StreamJob):
     def update(self, batch: DataFrame, version: int) -> None:
         slots = join_seasons(materialize(batch, self.spark), self._seasons)
         self._slots.merge(slots, version=version)
-        history = keep_matching(self._slots.read(version), slots, "idshow")
+        history = self._slots.matching(slots, version)
         self._sessions.merge(_join_slots(history), version=version)
 
     def result(self) -> DataFrame:
@@ -111,13 +112,16 @@ class ImportSessions(StreamJob):
 
 
 def _join_slots(slots: DataFrame) -> DataFrame:
-    in_order = Window.partitionBy("idshow").orderBy("slot")
-    continues = F.col("first_at") - F.lag("last_at").over(in_order) <= interval(SESSION_GAP)
-    starts = (
-        slots.groupBy("idshow", "slot")
-        .agg(F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"))
-        .withColumn("opens_at", F.when(continues, None).otherwise(F.col("first_at")))
-        .select("idshow", "slot", F.max("opens_at").over(in_order).alias("started_at"))
+    """A show's slots are sorted 1,024 at a time, which is three weeks."""
+    timeline = (["idshow"], "slot", F.shiftright("slot", 10))
+    spans = slots.groupBy("idshow", "slot").agg(
+        F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at")
+    )
+    continues = F.col("first_at") - F.col("previous") <= interval(SESSION_GAP)
+    opens_at = F.when(continues, None).otherwise(F.col("first_at"))
+    paused = materialize(with_running(spans, *timeline, previous=greatest_before(F.col("last_at"))))
+    starts = with_running(paused, *timeline, opened=greatest_before(opens_at)).select(
+        "idshow", "slot", F.coalesce(opens_at, "opened").alias("started_at")
     )
     return (
         join_skewed(slots, starts, ["idshow", "slot"])

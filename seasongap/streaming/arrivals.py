@@ -12,7 +12,7 @@ from seasongap.functions.times import interval
 from seasongap.operators.catalog import in_language
 from seasongap.operators.changes import is_addition, is_removal
 from seasongap.operators.episode_sets import held_masks, lacking_episodes
-from seasongap.operators.joins import join_skewed, keep_matching
+from seasongap.operators.joins import join_skewed
 from seasongap.operators.library import (
     EPISODE,
     Library,
@@ -22,7 +22,7 @@ from seasongap.operators.library import (
     join_shows,
 )
 from seasongap.operators.ordered import least_after, time_chunk, with_running
-from seasongap.sources.store import KeyedTable
+from seasongap.sources.store import KeyedTable, scratch_lookup
 from seasongap.sources.tables import Tables
 from seasongap.streaming.job import FILES_PER_BATCH, StreamJob
 
@@ -41,7 +41,7 @@ class GapFilledAlerts(StreamJob):
     def __init__(self, library: Library, catalog: DataFrame, as_of: date, output_dir: str | None):
         super().__init__(catalog.sparkSession, output_dir)
         self._library = library
-        self._gaps = materialize(lacking_episodes(catalog, held_masks(library), as_of))
+        self._gaps = scratch_lookup(lacking_episodes(catalog, held_masks(library), as_of), EPISODE)
         self._alerts = KeyedTable(self.spark, f"{self.folder}/alerts", self.schema, EPISODE)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -49,14 +49,14 @@ class GapFilledAlerts(StreamJob):
 
     def update(self, batch: DataFrame, version: int) -> None:
         change = F.struct("changed_at", "change_id")
-        fills = (
+        arrived = (
             held_episodes(self._library.holding(batch), F.min(change).alias("first"))
             .groupBy(*EPISODE)
             .agg(F.min("first").alias("first"))
-            .join(self._gaps, EPISODE)
         )
-        announced = self._alerts.read(version - 1).select(*EPISODE, change.alias("announced"))
-        compared = fills.join(announced, EPISODE, "left")
+        fills = arrived.join(self._gaps.covering(arrived), EPISODE)
+        alerts = self._alerts.covering(arrived, version - 1)
+        compared = fills.join(alerts.select(*EPISODE, change.alias("announced")), EPISODE, "left")
         news = compared.where("announced IS NULL OR first < announced")
         waited = F.datediff("first.changed_at", "first_aired")
         self._alerts.merge(
@@ -88,8 +88,9 @@ class ListingToArrival(StreamJob):
     def __init__(self, seasons: DataFrame, shows: DataFrame, output_dir: str | None):
         super().__init__(shows.sparkSession, output_dir)
         self._series = cast_keys(join_shows(seasons, shows)).select("idseason", "series_id")
+        event_keys = ["is_arrival", "change_id"]
         self._events = KeyedTable(
-            self.spark, f"{self.folder}/events", self.event_schema, ["is_arrival", "change_id"]
+            self.spark, f"{self.folder}/events", self.event_schema, event_keys, lookup=EPISODE
         )
         self._matches = KeyedTable(
             self.spark, f"{self.folder}/matches", self.match_schema, ["listing_id"]
@@ -115,7 +116,7 @@ class ListingToArrival(StreamJob):
             distinct.where("NOT is_arrival").unionByName(arrivals).where(known("series_id"))
         )
         self._events.merge(events, version=version)
-        timelines = keep_matching(self._events.read(version), events, EPISODE)
+        timelines = self._events.matching(events, version)
         self._matches.merge(_match_listings(timelines), version=version)
 
     def result(self) -> DataFrame:

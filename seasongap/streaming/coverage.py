@@ -14,7 +14,6 @@ from seasongap.operators.episode_sets import aired_masks, compare_masks, held_ma
 from seasongap.operators.joins import join_null_safe, keep_matching
 from seasongap.operators.library import (
     SEASON,
-    TITLE_SEASON,
     Library,
     cast_keys,
     count_local,
@@ -23,7 +22,7 @@ from seasongap.operators.library import (
 )
 from seasongap.plans.updates import coverage_table
 from seasongap.sources.entries import catalog_entries, library_entries
-from seasongap.sources.store import KeyedTable
+from seasongap.sources.store import KeyedTable, scratch_lookup
 from seasongap.sources.tables import Tables
 from seasongap.streaming.job import FILES_PER_BATCH, StreamJob
 
@@ -38,14 +37,15 @@ class SeasonCoverage(StreamJob):
     ):
         super().__init__(shows.sparkSession, output_dir)
         self._seasons, self._shows = seasons, shows
-        self._aired = materialize(aired_counts)
+        self._aired = scratch_lookup(aired_counts, SEASON)
         self._coverage = coverage_table(self.spark, self.folder)
 
     def update(self, batch: DataFrame, version: int) -> None:
         added = materialize(count_local(Library(batch, self._seasons, self._shows)))
-        before = join_null_safe(self._coverage.read(version - 1), added, TITLE_SEASON, "left_semi")
+        before = self._coverage.matching(added, version - 1)
         totals = sum_local(added.unionByName(before.select(*added.columns)))
-        self._coverage.merge(join_catalog(totals, self._aired), version=version)
+        aired = self._aired.covering(cast_keys(totals))
+        self._coverage.merge(join_catalog(totals, aired), version=version)
 
     def result(self) -> DataFrame:
         checked = only_checked(self._coverage.read())
@@ -53,26 +53,37 @@ class SeasonCoverage(StreamJob):
 
 
 class MissingEpisodes(StreamJob):
-    """Applies library changes, then lists anew what the seasons they entered or left lack."""
+    """Applies library changes, then lists anew what the seasons they entered or left lack.
+
+    Entries are stored by their id. A second table counts their copies by season, so that a batch
+    finds what its seasons hold without reading other entries.
+    """
 
     name = "missing_episodes"
     schema = "series_id BIGINT, season INT, missing ARRAY<INT>"
+    copy_keys = ("idseason", "season_key", "episode_key")
+    copy_schema = "idseason BIGINT, season_key STRING, episode_key STRING, count BIGINT"
 
     def __init__(self, library: Library, catalog: DataFrame, as_of: date, output_dir: str | None):
         super().__init__(catalog.sparkSession, output_dir)
         self._library = library
-        self._aired = materialize(aired_masks(regular_seasons(catalog), as_of))
+        self._aired = scratch_lookup(aired_masks(regular_seasons(catalog), as_of), SEASON)
         self._entries = library_entries(self.folder, library.episodes)
+        self._copies = KeyedTable(
+            self.spark, f"{self.folder}/copies", self.copy_schema, self.copy_keys, ["idseason"]
+        )
         self._missing = KeyedTable(self.spark, f"{self.folder}/missing", self.schema, SEASON)
-        self._missing.seed(self._list_missing(held_masks(library)))
+        if self._missing.next_version() == 0:
+            self._copies.seed(self._entries.read().groupBy(*self.copy_keys).count())
+            self._missing.seed(_list_missing(self._aired.read(), held_masks(library)))
 
     def update(self, batch: DataFrame, version: int) -> None:
         movements = self._entries.merge(batch, version)
+        self._count_copies(movements, version)
         touched = materialize(held_seasons(self._library.holding(movements)))
-        directory = keep_matching(cast_keys(self._library.directory()), touched, "series_id")
-        places = materialize(directory.select("idseason"))
-        entries = keep_matching(self._entries.read(), places, "idseason")
-        missing = self._list_missing(held_masks(self._library.holding(entries)))
+        places = keep_matching(cast_keys(self._library.directory()), touched, "series_id")
+        held = held_masks(self._library.holding(self._copies.matching(places, version)))
+        missing = _list_missing(self._aired.covering(touched), held)
         self._missing.merge(
             touched.join(missing, SEASON, "left"), F.col("missing").isNull(), version
         )
@@ -80,10 +91,19 @@ class MissingEpisodes(StreamJob):
     def result(self) -> DataFrame:
         return self._missing.read()
 
-    def _list_missing(self, held: DataFrame) -> DataFrame:
-        lacking = compare_masks(self._aired, held).where("lacking != 0")
-        begun = keep_matching(lacking, held, SEASON)
-        return begun.groupBy(*SEASON).agg(lacking_numbers().alias("missing"))
+    def _count_copies(self, movements: DataFrame, version: int) -> None:
+        shifts = movements.groupBy(*self.copy_keys).agg(F.sum("sign").alias("count"))
+        stored = self._copies.covering(movements, version - 1)
+        before = join_null_safe(stored, shifts, self.copy_keys, "left_semi")
+        totals = shifts.unionByName(before).groupBy(*self.copy_keys).agg(
+            F.sum("count").alias("count")
+        )
+        self._copies.merge(totals, F.col("count") == 0, version)
+
+
+def _list_missing(aired: DataFrame, held: DataFrame) -> DataFrame:
+    begun = keep_matching(compare_masks(aired, held).where("lacking != 0"), held, SEASON)
+    return begun.groupBy(*SEASON).agg(lacking_numbers().alias("missing"))
 
 
 class AiredCounts(StreamJob):
@@ -101,7 +121,7 @@ class AiredCounts(StreamJob):
 
     def update(self, batch: DataFrame, version: int) -> None:
         shifts = self._count(self._entries.merge(batch, version))
-        before = self._counts.read(version - 1).join(shifts, SEASON, "left_semi")
+        before = self._counts.matching(shifts, version - 1)
         totals = (
             shifts.unionByName(before)
             .groupBy(*SEASON)

@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from seasongap.folders import materialize, scratch_scope, shared_root
+from seasongap.folders import Passes, materialize, scratch_scope, shared_root
 from seasongap.plans import catalogs, inventory, reports, updates, wants
 from seasongap.sources import store
 from seasongap.sources.store import KeyedTable, VersionedFolder, publish, read_published
@@ -79,6 +79,46 @@ def test_compaction_keeps_the_rows_and_earlier_versions(spark, table, rows, tmp_
     assert table.read(version=1).collect() == [("a", 0)]
 
 
+def test_a_large_table_reads_and_compacts_only_the_buckets_concerned(
+    spark, table, rows, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(store, "BUCKET_BYTES", 3000)
+    monkeypatch.setattr(store, "MERGES_PER_COMPACTION", 2)
+    table.seed(spark.range(5000).selectExpr("nullif(string(id), '0') AS key", "int(id) AS value"))
+    files = set(table.read().inputFiles())
+
+    table.merge(rows(("7", -7)))
+    found = table.matching(rows(("7", 0), (None, 0)))
+    assert bag(found.collect()) == bag([("7", -7), (None, 0)])
+    assert len(found.inputFiles()) <= 3 and len(files) > 12
+
+    table.merge(rows(("8", 0)), removed=True)
+    assert len(VersionedFolder(spark, tmp_path).live()) == 1
+    assert 1 <= len(set(table.read().inputFiles()) - files) <= 2
+    assert sorted(row.value for row in table.read().collect()) == [-7, *range(7), *range(9, 5000)]
+
+
+def test_a_table_gets_more_buckets_as_it_grows(spark, table, rows, monkeypatch):
+    monkeypatch.setattr(store, "BUCKET_BYTES", 3000)
+    table.merge(rows(("first", -1)))
+    table.merge(spark.range(5000).selectExpr("string(id) AS key", "int(id) AS value"))
+
+    found = table.matching(rows(("first", 0)))
+
+    assert found.collect() == [("first", -1)] and len(found.inputFiles()) == 1
+    assert table.read().count() == 5001 and table.merged_since(1).count() == 5000
+
+
+def test_a_loop_keeps_only_its_last_pass(spark):
+    passes = Passes(spark)
+    first = passes.store(spark.range(3))
+
+    second = passes.store(first.union(first))
+
+    assert not any(Path(urlparse(file).path).exists() for file in first.inputFiles())
+    assert second.count() == 6
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     root = Path(urlparse(shared_root(spark)).path)
 
