@@ -101,10 +101,14 @@ def stale_series(library: Library, responses: DataFrame, fresh_from: date) -> Da
 
 
 def _is_one_object(payload: Column) -> Column:
-    """``from_json`` stops after the first value. Inside a list, anything that follows it shows."""
-    elements = F.json_array_length(F.concat(F.lit("["), payload, F.lit(",0]")))
+    """``from_json`` stops after the first value, so the payload is also read as part of a list.
+
+    Its own digest, which no payload can contain, must come next. Then nothing stood between.
+    """
+    digest = F.md5(payload)
+    listed = F.concat(F.lit("["), payload, F.lit(',"'), digest, F.lit('"]'))
     closed = F.rtrim(payload, F.lit(" \t\r\n")).endswith("}")
-    return elements.eqNullSafe(2) & closed
+    return F.coalesce((F.get_json_object(listed, "$[1]") == digest) & closed, F.lit(False))
 
 
 def _has_non_text_date(seasons: Column) -> Column:

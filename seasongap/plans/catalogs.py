@@ -1,16 +1,17 @@
 """Fetching, loading and checking the episode catalog."""
 
+import math
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seasongap.dates import FEED_END_DATE, SNAPSHOT_DATE
-from seasongap.folders import materialize, new_folder
+from seasongap.folders import materialize, materialize_measuring, new_folder
 from seasongap.operators import catalog, catalog_faults, responses
 from seasongap.operators.library import Library
 from seasongap.sources.service import CatalogService, fetch_responses
-from seasongap.sources.store import KeyedTable, publish
+from seasongap.sources.store import KeyedTable, VersionedFolder, publish, read_published
 from seasongap.sources.tables import Tables, scan_catalog
 
 FETCHED_EPISODES = """
@@ -29,12 +30,26 @@ def fetch_catalog(
 ) -> DataFrame:
     """Ask the service once about every series the audit needs, and return the log of its answers.
 
-    Series that the log shows a successful answer for since ``fresh_from`` are not asked again.
+    Series that the log shows a successful answer for since ``fresh_from`` are not asked again. The
+    list of requests is stored first, each with the version of the log that its answer is to go
+    into. After a stop, the next call only finishes that list.
     """
     spark = library.shows.sparkSession
-    answers = KeyedTable(spark, f"{output_dir}/responses", RESPONSES, ["fetch_id"])
-    due = responses.stale_series(library, answers.read(), fresh_from)
-    answers.merge(fetch_responses(due, service))
+    answers, list_path = _answer_log(spark, output_dir), f"{output_dir}/requests"
+    first, last = answers.next_version(), None
+    if VersionedFolder(spark, list_path).live():
+        requests = read_published(spark, list_path)
+        last = requests.agg(F.max("version")).first()[0]
+    if last is None or last < first:
+        stale = responses.stale_series(library, answers.read(), fresh_from)
+        due, size = materialize_measuring(stale.select("series_id"), series=F.count("*"))
+        commits = max(1, math.ceil(size["series"] / service.series_per_commit))
+        version = first + F.pmod(F.xxhash64("series_id"), F.lit(commits))
+        planned = due.withColumn("version", version).sortWithinPartitions("version")
+        requests, last = publish(planned, list_path), first + commits - 1
+    for version in range(first, last + 1):
+        series = requests.where(F.col("version") == version)
+        answers.merge(fetch_responses(series, service), version=version)
     return answers.read()
 
 
@@ -56,9 +71,22 @@ def ingest_responses(answers: DataFrame, output_dir: str) -> DataFrame:
 def live_catalog(
     library: Library, service: CatalogService, output_dir: str, fresh_from: date = date.max
 ) -> DataFrame:
-    """Fetch and ingest the library's series. One whose request fails keeps its last good answer."""
-    answers = fetch_catalog(library, service, output_dir, fresh_from)
-    return catalog.in_language(ingest_responses(answers, output_dir))
+    """Fetch and ingest the library's series. One whose request fails keeps its last good answer.
+
+    Only answers that no earlier run has ingested are parsed.
+    """
+    spark = library.shows.sparkSession
+    fetch_catalog(library, service, output_dir, fresh_from)
+    answers, ingested = _answer_log(spark, output_dir), VersionedFolder(
+        spark, f"{output_dir}/ingested"
+    )
+    episodes = ingest_responses(answers.merged_since(ingested.next_number()), output_dir)
+    ingested.commit(lambda folder: None, number=answers.next_version() - 1)
+    return catalog.in_language(episodes)
+
+
+def _answer_log(spark: SparkSession, output_dir: str) -> KeyedTable:
+    return KeyedTable(spark, f"{output_dir}/responses", RESPONSES, ["fetch_id"])
 
 
 def catalog_response_ingest(

@@ -56,13 +56,15 @@ class CatalogService:
     """Where the service is and how hard it may be pressed.
 
     ``url`` has the placeholders ``{series_id}`` and ``{lang}``. At most ``connections`` tasks ask
-    at once, and together they keep to ``requests_per_second``, retries included.
+    at once, and together they keep to ``requests_per_second``, retries included. Answers are
+    stored about every ``series_per_commit`` requests, which bounds what a failure asks again.
     """
 
     url: str
     api_key: str | None = field(default=None, repr=False)
     connections: int = 8
     requests_per_second: float = 20.0
+    series_per_commit: int = 5000
     attempts: int = 4
     backoff_seconds: float = 1.0
     timeout_seconds: float = 30.0

@@ -81,6 +81,8 @@ def test_each_kind_of_bad_answer_gets_its_reason(spark):
             '{"seasons": []}{"seasons": []}',
             '{"seasons": []},{"seasons": []}',
             '{"seasons": []}]',
+            '{"seasons": []},1] junk }',
+            '{"seasons": []},"x"]{}',
             '{"seasons": []}}',
             '[{"seasons": []}]',
             '{"seasons": [], "score": NaN}',
@@ -157,6 +159,33 @@ def test_each_series_is_fetched_once_and_fresh_ones_not_again(spark, tmp_path):
     assert bag(statuses) == bag([(101, 200), (102, 404), (102, 404)])
 
 
+def test_a_stopped_fetch_asks_only_for_the_rest_and_old_answers_are_not_parsed_again(
+    spark, tmp_path, monkeypatch
+):
+    seasons = [Season(f"Show {n}", str(n), "1", [1]) for n in range(1, 13)]
+    library = Tables(spark, write_tables(tmp_path / "in", **shelf_tables(seasons))).library()
+    requests, payload = tmp_path / "requests.log", answer({"episode": 1})
+
+    def transport(request, timeout):
+        with requests.open("a") as log:
+            log.write(f"{request.selector}\n")
+        return 200, payload
+
+    client = CatalogService(URL, requests_per_second=1e6, series_per_commit=6, transport=transport)
+    with monkeypatch.context() as patch, pytest.raises(StopIteration):
+        only_once = iter([catalogs.fetch_responses])
+        patch.setattr(catalogs, "fetch_responses", lambda *args: next(only_once)(*args))
+        catalogs.live_catalog(library, client, tmp_path)
+    assert 0 < len(requests.read_text().split()) < 12
+
+    assert catalogs.live_catalog(library, client, tmp_path).count() == 12
+    assert bag(zip(requests.read_text().split())) == bag([f"/series/{n}/en"] for n in range(1, 13))
+
+    monkeypatch.setattr(catalogs, "ingest_responses", lambda answers, _: answers)
+    assert catalogs.live_catalog(library, client, tmp_path).count() == 12
+    assert len(requests.read_text().split()) == 24
+
+
 @pytest.mark.parametrize(
     ("statuses", "waits"),
     [([404], []), ([None, 429, 200], [1, 2]), ([503, 503, 503, 503], [1, 2, 4])],
