@@ -40,6 +40,7 @@ from seasongap.operators.library import (
     pool_by_series_key,
     sum_local,
     tally_blocks,
+    tally_copies,
 )
 
 COVERAGE_COLUMNS = ["title", "series_id", "season_key", "local_count", "aired_count"]
@@ -95,7 +96,11 @@ def audit_findings(library: Library, catalog: DataFrame, as_of: date) -> DataFra
     season is incomplete and lacks the numbers in ``missing``. Episode keys matter only in
     incomplete seasons, so an unreadable one is no fault in a complete season.
     """
-    tallies = _tally(library)
+    return judge_tallies(stored_tallies(library), catalog, as_of)
+
+
+def judge_tallies(tallies: DataFrame, catalog: DataFrame, as_of: date) -> DataFrame:
+    """The :func:`audit_findings` of a library's :func:`stored_tallies`."""
     seasons = join_catalog(sum_local(tallies), count_aired(catalog, as_of))
     suspect = seasons.where(F.col("aired_count").isNull() | is_incomplete())
     reason = (
@@ -145,34 +150,45 @@ def strict_outcome(findings: DataFrame) -> DataFrame:
     )
 
 
+def falling_short(tallies: DataFrame, catalog: DataFrame, as_of: date) -> DataFrame:
+    """The tallied seasons that hold fewer rows than have aired."""
+    return filter_incomplete(join_catalog(sum_local(tallies), count_aired(catalog, as_of)))
+
+
 def incomplete_seasons(library: Library, catalog: DataFrame, as_of: date) -> DataFrame:
     """The report's seasons as typed records that also list the numbers ``found``."""
-    incomplete = filter_incomplete(season_coverage(library, catalog, as_of))
-    readable = join_found(incomplete, collect_found(library, incomplete)).where("NOT unreadable")
+    tallies = tally_copies(library)
+    incomplete = materialize(falling_short(tallies, catalog, as_of))
+    readable = join_found(incomplete, collect_found(tallies, incomplete)).where("NOT unreadable")
     missing = missing_numbers(expected_numbers(F.col("aired_count")), "found")
     return readable.select(*COVERAGE_COLUMNS, "found", missing.alias("missing"))
 
 
 def hidden_gaps(library: Library, catalog: DataFrame, as_of: date) -> DataFrame:
     """Seasons that pass by count, thanks to copies or stray numbers, but lack numbers."""
-    tallies = _tally(library)
+    tallies = stored_tallies(library)
     passing = join_catalog(sum_local(tallies), count_aired(catalog, as_of)).where(~is_incomplete())
     lacking = _with_missing(passing, tallies).where(F.size("missing") > 0)
     return lacking.select(*TITLE_SEASON, "local_count", "aired_count", "missing")
 
 
-def fallback_coverage(
-    library: Library, all_languages: DataFrame, as_of: date, preferred: str = ENGLISH
-) -> DataFrame:
-    """Judge seasons that the ``preferred`` language lacks by the language with the most aired."""
+def fallback_listings(all_languages: DataFrame, as_of: date, preferred: str = ENGLISH) -> DataFrame:
+    """For each season that the ``preferred`` language lacks, the language with the most aired."""
     rank = F.struct((-F.col("aired_count")).alias("fewer"), "lang", "aired_count")
-    fallbacks = (
+    return (
         count_aired(regular_seasons(all_languages), as_of, "lang")
         .groupBy(*SEASON)
         .agg(F.min(rank).alias("best"), F.bool_or(F.col("lang") == preferred).alias("preferred"))
         .where("NOT preferred")
         .select(*SEASON, "best.lang", "best.aired_count")
     )
+
+
+def fallback_coverage(
+    library: Library, all_languages: DataFrame, as_of: date, preferred: str = ENGLISH
+) -> DataFrame:
+    """Judge seasons that the ``preferred`` language lacks by their :func:`fallback_listings`."""
+    fallbacks = fallback_listings(all_languages, as_of, preferred)
     return only_checked(join_catalog(count_local(library), fallbacks)).select(
         *TITLE_SEASON,
         "series_id",
@@ -220,7 +236,7 @@ def absent_from(mask: Column) -> Column:
     return F.filter(expected, lambda number: ~masks.holds(mask, number))
 
 
-def _tally(library: Library) -> DataFrame:
+def stored_tallies(library: Library) -> DataFrame:
     """The one scan of the episodes from which both the counts and the found numbers are taken."""
     columns = ["title", *STORED_SEASON, "block", "local_count", "held"]
     return materialize(tally_blocks(library).select(*columns))

@@ -9,13 +9,16 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from seasongap.folders import materialize
 from seasongap.functions import masks
-from seasongap.functions.numbers import format_numbers, gather_numbers, sort_numbers
+from seasongap.functions.numbers import format_numbers, gather_numbers
 from seasongap.functions.parsing import known, to_int, to_long
 from seasongap.operators.joins import join_salted, join_skewed, keep_matching
 from seasongap.operators.ordered import number_rows
 from seasongap.schemas import require_columns
 
+LIBRARY_TABLES = ("episodeview", "seasons", "tvshow")
+
 # Stored column -> readable name and type. c12 is the series in tvshow and the season elsewhere.
 COLUMNS = {
     "tvshow": {
@@ -106,16 +109,17 @@ class Library:
         )
 
 
-def project_library(stored: DataFrame, table: str) -> DataFrame:
-    """Check a library table and give its known columns readable names. Others are ignored."""
+def project_library(stored: DataFrame, table: str, *keep: str) -> DataFrame:
+    """Check a library table and give its known columns readable names. Of others, ``keep`` stay."""
     require_columns(table, stored.columns, AUDIT_COLUMNS[table])
     present = {name.lower() for name in stored.columns}
     return stored.selectExpr(
         *(
-            f"CAST({column} AS {data_type}) AS {name}"
+            f"TRY_CAST({column} AS {data_type}) AS {name}"
             for column, (name, data_type) in COLUMNS[table].items()
             if column in present
-        )
+        ),
+        *keep,
     )
 
 
@@ -152,9 +156,11 @@ def with_real_series(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("series_id") > 0)
 
 
-def filter_season(rows: DataFrame, series_key: str, season_key: str) -> DataFrame:
-    """The rows of one season, matched as exact text: ``'01'`` is not ``'1'``."""
-    return rows.where((F.col("series_key") == series_key) & (F.col("season_key") == season_key))
+def filter_season(library: Library, series_key: str, season_key: str) -> DataFrame:
+    """The rows of one season with their show, matched as exact text: ``'01'`` is not ``'1'``."""
+    shows = library.shows.where(F.col("series_key") == series_key)
+    episodes = library.episodes.where(F.col("season_key") == season_key)
+    return join_seasons(episodes, join_shows(library.seasons, shows))
 
 
 def pick_series_key(series_key: Column | str) -> Column:
@@ -239,23 +245,38 @@ def held_episodes(library: Library, *aggregates: Column) -> DataFrame:
     return join_seasons(folded, cast_keys(library.directory())).where(known(*EPISODE))
 
 
-def collect_found(library: Library, seasons: DataFrame) -> DataFrame:
-    """The numbers held under each series and season key of ``seasons``, under any title.
+def tally_copies(library: Library) -> DataFrame:
+    """Like :func:`tally_blocks`, but with the ``copies`` of each number in place of a mask.
+
+    The result is materialized, so that counts and lists come from one scan of each table.
+    """
+    tallies = (
+        _in_blocks(library.episodes)
+        .groupBy(*_STORED_BLOCK, "episode")
+        .count()
+        .groupBy(*_STORED_BLOCK)
+        .agg(
+            F.sum("count").alias("local_count"),
+            F.collect_list(F.when(known("episode"), F.struct("episode", "count"))).alias("copies"),
+        )
+    )
+    columns = ["title", *STORED_SEASON, "block", "local_count", "copies"]
+    return materialize(library.with_show(tallies).select(*columns))
+
+
+def collect_found(tallies: DataFrame, seasons: DataFrame) -> DataFrame:
+    """The numbers of :func:`tally_copies` under each series and season key of ``seasons``.
 
     ``found`` ascends and keeps repeats. Copies travel as counts and are spelled out last, for the
     given seasons only. ``unreadable`` says that some episode key is no integer.
     """
-    copies = library.episodes.groupBy("idseason", "season_key", "episode_key").count()
-    asked = keep_matching(join_seasons(copies, library.directory()), seasons, STORED_SEASON)
-    numbers = asked.withColumn("episode", to_int("episode_key"))
-    counted = F.when(F.col("episode").isNotNull(), F.struct("episode", "count"))
     repeats = F.transform(
-        sort_numbers(F.collect_list(counted)),
+        gather_numbers("copies"),
         lambda number: F.array_repeat(number["episode"], number["count"].cast("int")),
     )
-    return numbers.groupBy(*STORED_SEASON).agg(
-        F.flatten(repeats).alias("found"), F.bool_or(F.col("episode").isNull()).alias("unreadable")
-    )
+    unreadable = F.bool_or(F.col("block") == UNREADABLE_BLOCK)
+    asked = keep_matching(tallies, seasons, STORED_SEASON).groupBy(*STORED_SEASON)
+    return asked.agg(F.flatten(repeats).alias("found"), unreadable.alias("unreadable"))
 
 
 def list_held_numbers(library: Library) -> DataFrame:

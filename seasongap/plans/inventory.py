@@ -29,7 +29,7 @@ def season_episode_lookup(
     spark: SparkSession, data_dir: str, series_key: str = "70001", season_key: str = "1"
 ) -> DataFrame:
     """Every row held of one season, under any title."""
-    rows = library.filter_season(Tables(spark, data_dir).library().rows(), series_key, season_key)
+    rows = library.filter_season(Tables(spark, data_dir).library(), series_key, season_key)
     return library.cast_keys(rows).select("idepisode", "title", "episode_key", "episode")
 
 

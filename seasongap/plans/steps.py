@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seasongap.dates import SNAPSHOT_DATE
-from seasongap.folders import new_folder
+from seasongap.folders import materialize, new_folder
 from seasongap.functions import numbers
 from seasongap.operators import audit, catalog, library
 from seasongap.operators.library import EPISODE, STORED_SEASON, TITLE_SEASON
@@ -112,13 +112,13 @@ def filter_incomplete(spark: SparkSession, data_dir: str, as_of: date = SNAPSHOT
 
 def collect_found(spark: SparkSession, data_dir: str, as_of: date = SNAPSHOT_DATE) -> DataFrame:
     """The numbers held under each series key and season key that an incomplete season asks for."""
-    return library.collect_found(*_library_and_incomplete(spark, data_dir, as_of))
+    return library.collect_found(*_tallies_and_incomplete(spark, data_dir, as_of))
 
 
 def join_found(spark: SparkSession, data_dir: str, as_of: date = SNAPSHOT_DATE) -> DataFrame:
     """Each season that falls short with the numbers found, and whether some are unreadable."""
-    stored, incomplete = _library_and_incomplete(spark, data_dir, as_of)
-    joined = audit.join_found(incomplete, library.collect_found(stored, incomplete))
+    tallies, incomplete = _tallies_and_incomplete(spark, data_dir, as_of)
+    joined = audit.join_found(incomplete, library.collect_found(tallies, incomplete))
     return joined.select(*TITLE_SEASON, "found", "unreadable")
 
 
@@ -137,8 +137,9 @@ def sort_numbers(spark: SparkSession, data_dir: str, as_of: date = SNAPSHOT_DATE
 
 def missing_numbers(spark: SparkSession, data_dir: str, as_of: date = SNAPSHOT_DATE) -> DataFrame:
     """The report as one row per missing number."""
-    seasons = sort_numbers(spark, data_dir, as_of)
-    return seasons.select(*TITLE_SEASON, F.explode("missing").alias("episode"))
+    seasons = reports.incomplete_seasons(spark, data_dir, as_of)
+    missing = numbers.missing_numbers(numbers.expected_numbers(F.col("aired_count")), "found")
+    return seasons.select(*TITLE_SEASON, F.explode(missing).alias("episode"))
 
 
 def format_numbers(spark: SparkSession, data_dir: str, as_of: date = SNAPSHOT_DATE) -> DataFrame:
@@ -156,9 +157,9 @@ def write_report_csv(
     return read_report_csv(spark, f"{output_dir}/report")
 
 
-def _library_and_incomplete(
+def _tallies_and_incomplete(
     spark: SparkSession, data_dir: str, as_of: date
-) -> tuple[library.Library, DataFrame]:
+) -> tuple[DataFrame, DataFrame]:
     tables = Tables(spark, data_dir)
-    stored = tables.library()
-    return stored, audit.filter_incomplete(audit.season_coverage(stored, tables.catalog(), as_of))
+    tallies = library.tally_copies(tables.library())
+    return tallies, materialize(audit.falling_short(tallies, tables.catalog(), as_of))

@@ -4,9 +4,12 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from seasongap.dates import SNAPSHOT_DATE
+from seasongap.folders import materialize
 from seasongap.operators.joins import join_skewed
-from seasongap.operators.library import Library, tally_blocks
-from seasongap.plans import inventory, reports
+from seasongap.operators.library import LIBRARY_TABLES, Library, count_local, tally_blocks
+from seasongap.operators.refresh import recount_aired, recount_held
+from seasongap.plans import inventory, reports, wants
 from seasongap.sources.tables import Tables
 
 
@@ -39,6 +42,31 @@ def large_table_settings(configure):
     )
 
 
+@pytest.fixture
+def scans(spark, large_table_settings, configure):
+    """Lists a table's scans in everything that the test has run, also in jobs that ran eagerly."""
+    configure({"spark.sql.ui.explainMode": "simple"})
+    history = spark._jsparkSession.sharedState().statusStore()
+
+    def latest() -> list:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        runs = history.executionsList(max(history.executionsCount() - 50, 0), 50)
+        return [runs.apply(n) for n in range(runs.size())]
+
+    earlier = {run.executionId() for run in latest()}
+
+    def of(table: str) -> list[str]:
+        plans = (
+            run.physicalPlanDescription() for run in latest() if run.executionId() not in earlier
+        )
+        lines = (
+            line for plan in plans for line in plan.split("== Initial Plan ==")[-1].split("\n")
+        )
+        return [line for line in lines if "FileScan" in line and f"/{table}.parquet" in line]
+
+    return of
+
+
 @pytest.mark.parametrize(("join", "is_split"), [(join_skewed, True), (DataFrame.join, False)])
 def test_lookup_in_an_aggregate_splits_a_hot_key(spark, large_table_settings, join, is_split):
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 1000)
@@ -74,10 +102,34 @@ def test_coverage_reads_little_and_forces_no_broadcast(spark, sample_dir, large_
         assert node not in plan
 
 
-def test_season_lookup_filters_inside_both_scans(spark, sample_dir, large_table_settings):
-    plan = executed_plan(inventory.season_episode_lookup(spark, sample_dir))
+def test_season_lookup_filters_inside_every_scan(spark, sample_dir, scans):
+    inventory.season_episode_lookup(spark, sample_dir).collect()
+
+    (episodes,), (shows,) = scans("episodeview"), scans("tvshow")
+    assert "EqualTo(c12,1)" in episodes and "EqualTo(c12,70001)" in shows
+
+
+def test_found_lists_come_from_one_scan_of_each_table(spark, sample_dir, scans):
+    reports.incomplete_seasons(spark, sample_dir).collect()
+
+    assert [len(scans(table)) for table in (*LIBRARY_TABLES, "catalog_episodes")] == [1, 1, 1, 1]
+
+
+def test_explaining_gaps_reads_the_episodes_three_times(spark, sample_dir, scans):
+    wants.gap_explanations(spark, sample_dir).collect()
+
+    assert len(scans("episodeview")) == 3
+
+
+def test_a_refresh_selects_its_rows_before_it_counts(spark, sample_dir, large_table_settings):
+    tables = Tables(spark, sample_dir)
+    touched = materialize(count_local(tables.library()).where("season_key = '1'").limit(5))
+
+    held = recount_held(touched.select("title", "season_key"), tables.library())
+    aired = recount_aired(touched, tables.catalog(), SNAPSHOT_DATE)
 
-    assert "EqualTo(c12,70001)" in plan and "EqualTo(c12,1)" in plan
+    for plan in map(executed_plan, (held, aired)):
+        assert plan.rindex("partial_count") < plan.index("LeftSemi")
 
 
 def test_audit_reads_each_episode_once(spark, sample_dir, tmp_path):
