@@ -1,4 +1,4 @@
-"""The command line: ``audit`` a library, or ``run`` any job by name."""
+"""The command line: ``audit``, ``sync`` or ``compare`` libraries, or ``run`` any job by name."""
 
 import argparse
 import inspect
@@ -9,14 +9,15 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from seasongap.operators.library import Library
+from seasongap.operators.library import AUDIT_COLUMNS, Library
 from seasongap.plans.catalogs import live_catalog
+from seasongap.plans.databases import audit_library_files, import_library
 from seasongap.plans.reports import run_audit
 from seasongap.registry import Job, all_jobs
 from seasongap.session import build_session
-from seasongap.sources.database import open_jdbc_library
+from seasongap.sources.database import Scans, jdbc_scans, snapshot_library
 from seasongap.sources.service import CatalogService
-from seasongap.sources.sqlite import open_sqlite_library
+from seasongap.sources.sqlite import sqlite_scans
 from seasongap.sources.store import VersionedFolder
 from seasongap.sources.tables import Tables, scan_catalog
 
@@ -34,7 +35,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     )
     commands = parser.add_subparsers(required=True)
     _add_audit_command(commands.add_parser("audit", help="write the report of incomplete seasons"))
-    jobs = commands.add_parser("run", help="run a job over a folder of Parquet tables")
+    _add_sync_command(commands.add_parser("sync", help="import a database and list its changes"))
+    _add_compare_command(commands.add_parser("compare", help="audit many SQLite libraries at once"))
+    jobs = commands.add_parser("run", help="run any job over Parquet tables or a database")
     job_commands = jobs.add_subparsers(required=True, metavar="JOB")
     for name, job in sorted(all_jobs().items()):
         summary = inspect.getdoc(job).splitlines()[0]
@@ -43,12 +46,24 @@ def main(argv: Sequence[str] | None = None) -> int:
     return arguments.command(build_session(), arguments)
 
 
+def _add_database_options(parser: argparse.ArgumentParser, one_of) -> None:
+    one_of.add_argument("--sqlite", metavar="FILE", help="the library as a SQLite file")
+    one_of.add_argument("--jdbc", metavar="URL", help="the library in a SQL database")
+    parser.add_argument("--user", help=f"database user; the password is in ${PASSWORD_VARIABLE}")
+
+
+def _database(spark: SparkSession, arguments: argparse.Namespace) -> Scans | None:
+    if arguments.sqlite:
+        return sqlite_scans(spark, arguments.sqlite)
+    if arguments.jdbc:
+        return jdbc_scans(spark, arguments.jdbc, arguments.user, os.getenv(PASSWORD_VARIABLE))
+    return None
+
+
 def _add_audit_command(parser: argparse.ArgumentParser) -> None:
     library = parser.add_mutually_exclusive_group(required=True)
     library.add_argument("--tables", metavar="DIR", help="the library as Parquet tables")
-    library.add_argument("--sqlite", metavar="FILE", help="the library as a SQLite file")
-    library.add_argument("--jdbc", metavar="URL", help="the library in a SQL database")
-    parser.add_argument("--user", help=f"database user; the password is in ${PASSWORD_VARIABLE}")
+    _add_database_options(parser, library)
     catalog = parser.add_mutually_exclusive_group(required=True)
     catalog.add_argument("--catalog", metavar="PATH", help="a catalog snapshot")
     catalog.add_argument(
@@ -80,11 +95,8 @@ def _audit(spark: SparkSession, arguments: argparse.Namespace) -> int:
 
 
 def _open_library(spark: SparkSession, arguments: argparse.Namespace) -> Library:
-    if arguments.sqlite:
-        return open_sqlite_library(spark, arguments.sqlite)
-    if arguments.jdbc:
-        password = os.getenv(PASSWORD_VARIABLE)
-        return open_jdbc_library(spark, arguments.jdbc, arguments.user, password)
+    if scans := _database(spark, arguments):
+        return snapshot_library(scans, AUDIT_COLUMNS)
     return Tables(spark, arguments.tables).library()
 
 
@@ -97,17 +109,54 @@ def _open_catalog(
     return live_catalog(library, service, f"{arguments.output}/catalog")
 
 
+def _add_sync_command(parser: argparse.ArgumentParser) -> None:
+    _add_database_options(parser, parser.add_mutually_exclusive_group(required=True))
+    parser.add_argument("--output", metavar="DIR", required=True)
+    parser.set_defaults(command=_sync)
+
+
+def _sync(spark: SparkSession, arguments: argparse.Namespace) -> int:
+    print(import_library(spark, _database(spark, arguments), arguments.output).data_dir)
+    return 0
+
+
+def _add_compare_command(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument(
+        "files", metavar="FILE", nargs="+", help="SQLite libraries, numbered from 0"
+    )
+    parser.add_argument("--catalog", metavar="PATH", required=True, help="a catalog snapshot")
+    parser.add_argument("--output", metavar="DIR", required=True)
+    parser.add_argument("--as-of", type=date.fromisoformat, help="the audit date (default: today)")
+    parser.set_defaults(command=_compare)
+
+
+def _compare(spark: SparkSession, arguments: argparse.Namespace) -> int:
+    numbered = list(enumerate(map(os.path.abspath, arguments.files)))
+    files = spark.createDataFrame(numbered, "library_no INT, path STRING")
+    catalog = scan_catalog(spark, arguments.catalog)
+    audit_library_files(files, catalog, arguments.output, arguments.as_of)
+    print(f"{arguments.output}/missing")
+    return 0
+
+
 def _add_job_command(parser: argparse.ArgumentParser, job: Job) -> None:
-    """Each of the job's own parameters becomes an option."""
-    parser.add_argument("--tables", metavar="DIR", required=True)
+    """Each of the job's own parameters becomes an option. Dates other than today must be given."""
+    parser.add_argument("--tables", metavar="DIR", help="the tables that no database supplies")
+    _add_database_options(parser, parser.add_mutually_exclusive_group())
     parser.add_argument("--output", metavar="DIR", required=True, dest="output_dir")
     for name, parameter in _job_parameters(job).items():
-        if name != "output_dir":
-            default = parameter.default
-            parse = date.fromisoformat if isinstance(default, date) else type(default)
-            option = f"--{name.replace('_', '-')}"
-            parser.add_argument(option, type=parse, default=default, help=f"default: {default}")
-    parser.set_defaults(command=_run_job, job=job)
+        option, default = f"--{name.replace('_', '-')}", parameter.default
+        if name == "as_of":
+            parser.add_argument(
+                option, type=date.fromisoformat, default=date.today(), help="default: today"
+            )
+        elif isinstance(default, date):
+            parser.add_argument(option, type=date.fromisoformat, required=True)
+        elif name != "output_dir":
+            parser.add_argument(
+                option, type=type(default), default=default, help=f"default: {default}"
+            )
+    parser.set_defaults(command=_run_job, job=job, refuse=parser.error)
 
 
 def _job_parameters(job: Job) -> dict[str, inspect.Parameter]:
@@ -115,9 +164,15 @@ def _job_parameters(job: Job) -> dict[str, inspect.Parameter]:
 
 
 def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> int:
+    folders = [arguments.tables] if arguments.tables else []
+    if scans := _database(spark, arguments):
+        folders.insert(0, import_library(spark, scans, arguments.output_dir).data_dir)
+    if not folders:
+        arguments.refuse("one of the arguments --tables --sqlite --jdbc is required")
     job = arguments.job
-    options = {name: getattr(arguments, name) for name in _job_parameters(job)}
-    result = job(spark, arguments.tables, **options)
+    result = job(
+        spark, folders, **{name: getattr(arguments, name) for name in _job_parameters(job)}
+    )
     results = VersionedFolder(spark, f"{arguments.output_dir}/results/{job.__name__}")
-    print(results.commit(result.write.parquet))
+    print(results.replace(result.write.parquet))
     return 0

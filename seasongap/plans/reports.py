@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from seasongap.dates import SNAPSHOT_DATE
 from seasongap.folders import materialize, materialize_measuring, new_folder
 from seasongap.operators import audit
-from seasongap.operators.library import TITLE_SEASON, Library
-from seasongap.sources.database import open_jdbc_library
-from seasongap.sources.report_csv import write_report_csv
-from seasongap.sources.sqlite import open_sqlite_library
+from seasongap.operators.library import AUDIT_COLUMNS, TITLE_SEASON, Library
+from seasongap.sources.database import jdbc_scans, snapshot_library
+from seasongap.sources.report_csv import place_report_file, write_report_csv
+from seasongap.sources.sqlite import sqlite_scans
 from seasongap.sources.store import publish
 from seasongap.sources.tables import Tables, scan_catalog
 
@@ -21,7 +21,7 @@ log = logging.getLogger(__name__)
 
 
 class AuditRun(NamedTuple):
-    """What a run found, and the folder of its CSV report unless it was stopped."""
+    """What a run found, and the folder or single file of its report unless it was stopped."""
 
     findings: DataFrame
     report_path: str | None
@@ -46,7 +46,8 @@ def run_audit(
     """Audit the library as of a date, by default today, and store ``report`` and ``rejects``.
 
     Seasons that cannot be judged go to the rejects. In a ``strict`` run any such season stops the
-    run instead: its fault is logged and nothing is written.
+    run instead: its fault is logged and nothing is written. A ``single_file`` report also replaces
+    ``incomplete_tv_shows.csv`` in ``output_dir``.
     """
     findings, counts = materialize_measuring(
         audit.audit_findings(library, catalog, as_of or date.today()),
@@ -62,6 +63,8 @@ def run_audit(
         return AuditRun(findings, None)
     publish(audit.rejected(findings), f"{output_dir}/rejects")
     report_path = write_report_csv(audit.reported(findings), f"{output_dir}/report", single_file)
+    if single_file:
+        report_path = place_report_file(findings.sparkSession, report_path, output_dir)
     return AuditRun(findings, report_path)
 
 
@@ -70,7 +73,8 @@ def audit_sqlite_library(
 ) -> AuditRun:
     """:func:`run_audit`, with its ``options``, for a library in a SQLite file."""
     catalog = scan_catalog(spark, catalog_path)
-    return run_audit(open_sqlite_library(spark, library_path), catalog, output_dir, **options)
+    library = snapshot_library(sqlite_scans(spark, library_path), AUDIT_COLUMNS)
+    return run_audit(library, catalog, output_dir, **options)
 
 
 def audit_database_library(
@@ -84,7 +88,8 @@ def audit_database_library(
 ) -> AuditRun:
     """:func:`run_audit`, with its ``options``, for a library behind a JDBC address."""
     catalog = scan_catalog(spark, catalog_path)
-    return run_audit(open_jdbc_library(spark, url, user, password), catalog, output_dir, **options)
+    library = snapshot_library(jdbc_scans(spark, url, user, password), AUDIT_COLUMNS)
+    return run_audit(library, catalog, output_dir, **options)
 
 
 def incomplete_report(

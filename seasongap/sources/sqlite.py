@@ -1,30 +1,49 @@
-"""A library kept in a SQLite file, read in parallel and never changed.
+"""Libraries kept in SQLite files, read in parallel and never changed.
 
-The file must lie at a path that every executor can open, and must not be written to meanwhile.
+A file must lie at a path that every executor can open, and must not be written to meanwhile.
 """
 
+import math
 import sqlite3
-from collections.abc import Iterator, Sequence
-from contextlib import closing
+import sys
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import closing, contextmanager
+from functools import partial
 from itertools import pairwise
 from pathlib import Path
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from seasongap.operators.library import Library
-from seasongap.schemas import require_columns
-from seasongap.sources.database import snapshot_library, split_column
+from seasongap import schemas
+from seasongap.folders import materialize_measuring
+from seasongap.sources import database
+
+# The readers travel with the tasks, so executors need not have this package installed.
+for module in (sys.modules[__name__], schemas, database):
+    cloudpickle.register_pickle_by_value(module)
 
 ROWS_PER_BATCH = 20_000
 
+# Of many files, each table is read in one range of rows for so many bytes of its file.
+FILE_BYTES_PER_RANGE = 32 << 20
+RANGES_PER_TASK = 16
 
-def open_sqlite_library(spark: SparkSession, path: str, partitions: int | None = None) -> Library:
-    """The columns that the audit needs, read from the file once."""
-    return snapshot_library(
-        lambda table, columns: scan_library_sqlite(spark, path, table, columns, partitions)
-    )
+_PART_SCHEMA = pa.schema(
+    {"library_no": pa.int32(), **dict.fromkeys(("path", "table", "rows", "fault"), pa.string())}
+)
+
+
+class UnreadableLibrary(ValueError):
+    """One of many library files cannot be opened, or lacks a table or column."""
+
+
+def sqlite_scans(spark: SparkSession, path: str, partitions: int | None = None) -> database.Scans:
+    """The tables of a SQLite file."""
+    return partial(scan_library_sqlite, spark, path, partitions=partitions)
 
 
 def scan_library_sqlite(
@@ -39,32 +58,99 @@ def scan_library_sqlite(
     Columns that the file declares as integers are read as such, all others as text. A table is
     split by ``rowid``, which no hot key can skew, and a view by its finest id.
     """
-    uri = f"{Path(path).resolve(strict=True).as_uri()}?mode=ro"
-    with closing(sqlite3.connect(uri, uri=True)) as database:
-        declared = dict(
-            database.execute("SELECT lower(name), upper(type) FROM pragma_table_info(?)", [table])
-        )
-        if not declared:
-            raise LookupError(f"{path} has no table {table}")
-        names = [name.lower() for name in columns or declared]
-        require_columns(table, declared, names)
-        key = "rowid" if _has_rowid(database, table) else _quoted(split_column(table, declared))
-        ranges = _ranges(database, table, key, partitions or spark.sparkContext.defaultParallelism)
-
+    path = Path(path).resolve()
+    with _opened(path) as file:
+        declared = _declared(file, table, columns or ())
+        ranges = _ranges(file, table, partitions or spark.sparkContext.defaultParallelism)
+    names = [name.lower() for name in columns or declared]
     schema = pa.schema((n, pa.int64() if "INT" in declared[n] else pa.string()) for n in names)
-    select = f"SELECT {', '.join(map(_typed, schema))} FROM {_quoted(table)} WHERE "
 
     def read_ranges(tasks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        with closing(sqlite3.connect(uri, uri=True)) as connection:
-            for index in (index for batch in tasks for index in batch["id"].to_pylist()):
-                cursor = connection.execute(select + ranges[index])
-                while rows := cursor.fetchmany(ROWS_PER_BATCH):
-                    yield pa.record_batch(list(zip(*rows)), schema=schema)
+        for task in _rows(tasks):
+            yield from _read(path, table, schema, ranges[task["id"]])
 
     tasks = spark.range(0, len(ranges), numPartitions=len(ranges))
     return tasks.mapInArrow(read_ranges, from_arrow_schema(schema))
 
 
+def scan_sqlite_files(files: DataFrame, tables: Mapping[str, pa.Schema]) -> dict[str, DataFrame]:
+    """Read the same ``tables`` from every ``path`` in ``files``, adding its ``library_no``.
+
+    Tasks first check each file and cut its tables into ranges, so a large file is shared between
+    readers like many small ones. If a file fails, the error names it and nothing is read.
+    """
+
+    def plan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for file in _rows(batches):
+            rows = [
+                (file["library_no"], file["path"], *part) for part in _parts(file["path"], tables)
+            ]
+            yield pa.record_batch(list(zip(*rows)), schema=_PART_SCHEMA)
+
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    parts, found = materialize_measuring(
+        files.repartition(cores).mapInArrow(plan, from_arrow_schema(_PART_SCHEMA)),
+        ranges=F.count("*"),
+        faults=F.count("fault"),
+        first=F.min(F.concat("path", F.lit(": "), "fault")),
+    )
+    if found["faults"]:
+        raise UnreadableLibrary("{first} ({faults} of the files failed)".format(**found))
+
+    def scan(table: str, schema: pa.Schema) -> DataFrame:
+        def read_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for part in _rows(batches):
+                for batch in _read(part["path"], table, schema, part["rows"]):
+                    number = pa.scalar(part["library_no"], pa.int32())
+                    yield batch.append_column("library_no", pa.repeat(number, len(batch)))
+
+        task_count = max(cores, found["ranges"] // len(tables) // RANGES_PER_TASK)
+        tasks = parts.where(F.col("table") == table).repartition(task_count)
+        return tasks.mapInArrow(read_parts, from_arrow_schema(schema).add("library_no", "integer"))
+
+    return {table: scan(table, schema) for table, schema in tables.items()}
+
+
+@contextmanager
+def _opened(path: str | Path) -> Iterator[sqlite3.Connection]:
+    uri = f"{Path(path).resolve(strict=True).as_uri()}?mode=ro"
+    with closing(sqlite3.connect(uri, uri=True)) as file:
+        yield file
+
+
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    return (row for batch in batches for row in batch.to_pylist())
+
+
+def _declared(file: sqlite3.Connection, table: str, required: Sequence[str] = ()) -> dict[str, str]:
+    """The declared type of each column."""
+    types = dict(file.execute("SELECT lower(name), upper(type) FROM pragma_table_info(?)", [table]))
+    if not types:
+        raise LookupError(f"the file has no table {table}")
+    schemas.require_columns(table, types, required)
+    return types
+
+
+def _parts(path: str, tables: Mapping[str, pa.Schema]) -> list[tuple]:
+    """Each range of rows with its table, or else the file's fault."""
+    try:
+        with _opened(path) as file:
+            count = math.ceil(Path(path).stat().st_size / FILE_BYTES_PER_RANGE)
+            for table, schema in tables.items():
+                _declared(file, table, schema.names)
+            return [(table, rows, None) for table in tables for rows in _ranges(file, table, count)]
+    except (OSError, LookupError, ValueError, sqlite3.Error) as fault:
+        return [(None, None, str(fault))]
+
+
+def _read(path: str | Path, table: str, schema: pa.Schema, rows: str) -> Iterator[pa.RecordBatch]:
+    with _opened(path) as file:
+        columns = ", ".join(map(_typed, schema))
+        cursor = file.execute(f"SELECT {columns} FROM {_quoted(table)} WHERE {rows}")
+        while values := cursor.fetchmany(ROWS_PER_BATCH):
+            yield pa.record_batch(list(zip(*values)), schema=schema)
+
+
 def _quoted(name: str) -> str:
     return '"' + name.replace('"', '""') + '"'
 
@@ -77,20 +163,24 @@ def _typed(field: pa.Field) -> str:
     return f"CASE WHEN typeof({column}) = 'integer' THEN {column} END"
 
 
-def _has_rowid(database: sqlite3.Connection, table: str) -> bool:
+def _has_rowid(file: sqlite3.Connection, table: str) -> bool:
     """For a view, SQLite gives an error or nulls, depending on its version."""
     try:
-        first = database.execute(f"SELECT rowid FROM {_quoted(table)} LIMIT 1").fetchone()
+        first = file.execute(f"SELECT rowid FROM {_quoted(table)} LIMIT 1").fetchone()
     except sqlite3.OperationalError:
         return False
     return first != (None,)
 
 
-def _ranges(database: sqlite3.Connection, table: str, key: str, count: int) -> list[str]:
+def _ranges(file: sqlite3.Connection, table: str, count: int) -> list[str]:
     """Conditions of which every row meets exactly one, also if its key is null or no number."""
+    if _has_rowid(file, table):
+        key = "rowid"
+    else:
+        key = _quoted(database.split_column(table, _declared(file, table)))
     integers = f"FROM {_quoted(table)} WHERE typeof({key}) = 'integer'"
     bounds = f"SELECT (SELECT min({key}) {integers}), (SELECT max({key}) {integers})"
-    low, high = database.execute(bounds).fetchone()
+    low, high = file.execute(bounds).fetchone()
     if low is None or count < 2:
         return ["1"]
     cuts = sorted({low + (high + 1 - low) * step // count for step in range(1, count)})

@@ -6,8 +6,9 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from seasongap.folders import Folder
 from seasongap.operators.catalog import ENGLISH, flatten_tree, in_language
-from seasongap.operators.library import Library, project_library
+from seasongap.operators.library import LIBRARY_TABLES, Library, project_library
 from seasongap.schemas import field_paths, require_columns
 
 CATALOG_COLUMNS = ("series_id", "lang", "season", "first_aired")
@@ -43,14 +44,18 @@ _EPISODE_KEYS = {"c12": "season_key", "c13": "episode_key"}
 
 
 class Tables:
-    """Readers for the tables in one folder."""
+    """Readers for the tables in one folder, or in the first of a list of folders that has each."""
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str | list[str]):
         self.spark = spark
-        self.data_dir = str(data_dir).rstrip("/")
+        folders = data_dir if isinstance(data_dir, list) else [data_dir]
+        self.folders = [str(folder).rstrip("/") for folder in folders]
 
     def path(self, name: str) -> str:
-        return f"{self.data_dir}/{name}.parquet"
+        *preferred, last = self.folders
+        file = f"{name}.parquet"
+        having = (folder for folder in preferred if Folder(self.spark, folder).contains(file))
+        return f"{next(having, last)}/{file}"
 
     def read(self, name: str) -> DataFrame:
         """The table as stored."""
@@ -64,7 +69,7 @@ class Tables:
         """All three library tables. A schema takes a Spark job to read, so they open at once."""
         open_table = inheritable_thread_target(self.spark)(self.library_table)
         with ThreadPoolExecutor() as pool:
-            return Library(*pool.map(open_table, ("episodeview", "seasons", "tvshow")))
+            return Library(*pool.map(open_table, LIBRARY_TABLES))
 
     def library_changes(self) -> DataFrame:
         return self.read("library_changes").withColumnsRenamed(_EPISODE_KEYS)

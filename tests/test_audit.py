@@ -35,7 +35,10 @@ def audit(spark, tmp_path, tmp_path_factory):
 
 
 def report_files(run) -> list[bytes]:
-    return [file.read_bytes() for file in sorted(Path(run.report_path).glob("*.csv"))]
+    path = Path(run.report_path)
+    return [
+        file.read_bytes() for file in ([path] if path.is_file() else sorted(path.glob("part-*")))
+    ]
 
 
 def test_report_has_exactly_the_expected_bytes(audit):
@@ -103,6 +106,8 @@ def test_rerun_replaces_report_and_rejects_whole(spark, audit, tmp_path):
     report = read_report_csv(spark, tmp_path / "report")
     assert plain(report.collect()) == [("Bravo", "1 (1/2)", "[2]")]
     assert read_published(spark, tmp_path / "rejects").isEmpty()
+    current = tmp_path / "report" / (tmp_path / "report" / "CURRENT").read_text()
+    assert spark.read.csv(str(current), header=True).collect() == report.collect()
 
 
 def test_strict_run_publishes_only_without_faults(audit, tmp_path, caplog):

@@ -5,22 +5,56 @@ from pathlib import Path
 import pytest
 
 from seasongap.cli import main
+from seasongap.operators.library import LIBRARY_TABLES
 from seasongap.registry import all_jobs
 from seasongap.sources.store import read_published
 from tests.shelf import SHELF, SHELF_REPORT, Season, shelf_tables
 from tests.support import write_sqlite_library, write_tables
 
 
-def test_audit_prints_the_folder_of_its_report(spark, tmp_path, capsys):
-    data_dir = write_tables(tmp_path / "in", **shelf_tables(SHELF))
-    library = write_sqlite_library(tmp_path / "library.db", shelf_tables(SHELF))
-    sources = ["--sqlite", str(library), "--catalog", f"{data_dir}/catalog_episodes.parquet"]
-    options = [f"--output={tmp_path}", "--as-of=2020-06-01", "--single-file"]
+@pytest.fixture
+def sources(tmp_path) -> tuple[str, str]:
+    """A library that exists only as a SQLite file, and a folder with the catalog."""
+    tables = shelf_tables(SHELF)
+    library = write_sqlite_library(tmp_path / "library.db", tables)
+    return str(library), write_tables(tmp_path / "in", **tables | dict.fromkeys(LIBRARY_TABLES))
+
+
+def test_the_latest_report_is_always_at_the_same_path(spark, sources, tmp_path, capsys):
+    library, data_dir = sources
+    command = ["audit", f"--sqlite={library}", f"--catalog={data_dir}/catalog_episodes.parquet"]
+    report = tmp_path / "incomplete_tv_shows.csv"
+
+    for day in ("2021-01-01", "2020-06-01"):
+        assert main([*command, f"--output={tmp_path}", f"--as-of={day}", "--single-file"]) == 0
+
+    assert capsys.readouterr().out.split() == [str(report)] * 2
+    assert report.read_bytes() == SHELF_REPORT
+
+
+def test_jobs_run_on_a_sqlite_library_as_of_today(spark, sources, tmp_path):
+    library, data_dir = sources
+    places = [f"--sqlite={library}", f"--output={tmp_path}"]
+
+    main(["run", "season_episode_lookup", *places, "--series-key=110", "--season-key=01"])
+    main(["run", "wanted_episodes", *places, f"--tables={data_dir}"])
+
+    found = read_published(spark, tmp_path / "results" / "season_episode_lookup")
+    assert found.select("title", "episode").collect() == [("Hotel", 2)]
+    wanted = read_published(spark, tmp_path / "results" / "wanted_episodes")
+    # Episodes 3 and 4 aired in June and December 2020.
+    assert sorted(row.episode for row in wanted.where("series_id = 102").collect()) == [2, 3, 4]
+
+
+def test_sync_and_compare_print_where_their_results_are(spark, sources, tmp_path, capsys):
+    library, data_dir = sources
+    catalog = f"{data_dir}/catalog_episodes.parquet"
 
-    status = main(["audit", *sources, *options])
+    main(["sync", f"--sqlite={library}", f"--output={tmp_path}"])
+    main(["compare", library, f"--catalog={catalog}", f"--output={tmp_path}"])
 
-    [report] = Path(capsys.readouterr().out.strip()).glob("*.csv")
-    assert status == 0 and report.read_bytes() == SHELF_REPORT
+    imported, missing = map(Path, capsys.readouterr().out.split())
+    assert (imported / "episodeview.parquet").is_dir() and (missing / "library_no=0").is_dir()
 
 
 def test_strict_audit_fails_on_a_fault(spark, tmp_path):

@@ -8,20 +8,23 @@ from pathlib import Path
 import pytest
 from py4j.protocol import Py4JJavaError
 
+from seasongap.folders import Folder
 from seasongap.operators.library import AUDIT_COLUMNS
 from seasongap.plans import reports
+from seasongap.plans.databases import audit_library_files, import_library, imported_changes
 from seasongap.schemas import MissingColumns
-from seasongap.sources.database import scan_library_jdbc
-from seasongap.sources.sqlite import scan_library_sqlite
+from seasongap.sources import sqlite
+from seasongap.sources.database import jdbc_scans, scan_library_jdbc
+from seasongap.sources.sqlite import UnreadableLibrary, scan_library_sqlite, sqlite_scans
 from seasongap.sources.tables import Tables
-from tests.shelf import AS_OF, SHELF, SHELF_REPORT, shelf_tables
+from tests.shelf import AS_OF, SHELF, SHELF_REPORT, Season, shelf_tables
 from tests.support import bag, files_under, write_sqlite_library, write_tables
 
 ODD_IDS = [None, -(2**40), -1, 0, 1, 1, 1, 2, 7, 2**40]
 
 
 def report_bytes(run) -> bytes:
-    return next(Path(run.report_path).glob("*.csv")).read_bytes()
+    return Path(run.report_path).read_bytes()
 
 
 def load_derby(spark, tmp_path, **tables) -> str:
@@ -114,3 +117,91 @@ def test_failed_connection_ends_the_run_before_any_write(spark, shelf, tmp_path)
         )
 
     assert not (tmp_path / "out").exists()
+
+
+def test_imports_derive_a_feed_and_survive_a_stop(spark, shelf, tmp_path, monkeypatch):
+    tables = shelf_tables([Season("Alpha", "101", "1", [1, 2, 3, None])])
+    path = write_sqlite_library(tmp_path / "library.db", tables)
+
+    def imported() -> list:
+        return import_library(spark, sqlite_scans(spark, path), tmp_path).differences.collect()
+
+    assert imported() == []
+    with closing(sqlite3.connect(path)) as database:
+        database.executescript("""
+            UPDATE episode SET c13 = '01' WHERE idEpisode = 0;
+            DELETE FROM episode WHERE idEpisode = 1;
+            UPDATE episode SET c13 = '' WHERE idEpisode = 3;
+            INSERT INTO episode (idEpisode) VALUES (9);
+        """)
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(Folder, "touch", lambda *_: 1 / 0)
+        imported()
+
+    assert sorted(imported()) == [
+        (0, "update", 0, "1", "1", 0, "1", "01"),
+        (1, "remove", 0, "1", "2", None, None, None),
+        (3, "update", 0, "1", None, 0, "1", ""),
+        (9, "add", None, None, None, None, None, None),
+    ]
+    assert imported() == []
+    feed = imported_changes(spark, tmp_path)
+    assert feed.dtypes == shelf.read("library_changes").dtypes and feed.count() == 4
+
+
+def test_an_imported_database_gives_the_same_result_as_its_tables(spark, shelf, tmp_path):
+    url = load_derby(spark, tmp_path, **{name: shelf.read(name) for name in AUDIT_COLUMNS})
+
+    copy = import_library(spark, jdbc_scans(spark, url), tmp_path)
+
+    imported = Tables(spark, copy.data_dir).library().rows()
+    assert bag(imported.collect()) == bag(shelf.library().rows().collect())
+
+
+def test_many_libraries_supply_each_other(spark, shelf, tmp_path, monkeypatch):
+    monkeypatch.setattr(sqlite, "FILE_BYTES_PER_RANGE", 5000)
+    # All three files use the same show, season and entry ids.
+    libraries = [
+        [Season("Alpha", "101", "1", [1, 2, 3, 4]), Season("Alpha", "101", "2", [1, 2])],
+        [Season("Bravo", "102", "1", [1, "x"]), Season("A", "101", "01", [2, 2, 3, 4])],
+        [Season("Golf", "108", "0", [1])],
+    ]
+    paths = [
+        write_sqlite_library(tmp_path / "files" / f"{n}.db", shelf_tables(s))
+        for n, s in enumerate(libraries)
+    ]
+    files = spark.createDataFrame(list(enumerate(map(str, paths))), "library_no INT, path STRING")
+    before = files_under(tmp_path / "files")
+
+    audit_library_files(files.limit(1), shelf.catalog(), tmp_path, AS_OF)
+    missing = audit_library_files(files, shelf.catalog(), tmp_path, AS_OF)
+
+    assert sorted(missing.collect()) == [
+        (0, 101, 1, 5, 0, None, None),
+        (0, 101, 3, 1, 0, None, None),
+        (0, 101, 3, 2, 0, None, None),
+        (1, 101, 1, 1, 1, 0, 0),
+        (1, 101, 1, 5, 0, None, None),
+        (1, 101, 2, 1, 1, 0, 4),
+        (1, 101, 2, 2, 1, 0, 5),
+        (1, 101, 3, 1, 0, None, None),
+        (1, 101, 3, 2, 0, None, None),
+        (1, 102, 1, 2, 0, None, None),
+        (2, 108, 1, 1, 0, None, None),
+        (2, 108, 1, 2, 0, None, None),
+    ]
+    assert spark.read.parquet(f"{tmp_path}/missing/library_no=0").count() == 3
+    assert files_under(tmp_path / "files") == before
+
+
+def test_a_faulty_library_file_is_named(spark, shelf, tmp_path):
+    sound = write_sqlite_library(tmp_path / "sound.db", shelf_tables(SHELF))
+    with closing(sqlite3.connect(tmp_path / "faulty.db")) as database:
+        database.execute("CREATE TABLE tvshow (idshow, c00)")
+    rows = [(0, str(sound)), (1, str(tmp_path / "faulty.db"))]
+    files = spark.createDataFrame(rows, "library_no INT, path STRING")
+
+    with pytest.raises(UnreadableLibrary, match="faulty.db: tvshow lacks .* c12"):
+        audit_library_files(files, shelf.catalog(), tmp_path / "out")
+
+    assert not (tmp_path / "out").exists()
