@@ -18,15 +18,19 @@ def unlinked_shows(shows: DataFrame, series: DataFrame) -> DataFrame:
 
 def match_equal_titles(shows: DataFrame, series: DataFrame) -> DataFrame:
     """For each unlinked show, how many series have its reduced title, and which if only one."""
+    return with_title_match(unlinked_shows(shows, series).select("idshow", "title"), series)
+
+
+def with_title_match(rows: DataFrame, series: DataFrame) -> DataFrame:
+    """Add the ``candidate_count`` of series with the row's reduced title, and the only one's id."""
     names = (
         series.groupBy(reduced_title("series_name").alias("reduced"))
         .agg(F.count_distinct("series_id").alias("candidates"), F.min("series_id").alias("least"))
         .where(F.col("reduced") != "")
     )
-    titles = unlinked_shows(shows, series).withColumn("reduced", reduced_title("title"))
+    titles = rows.withColumn("reduced", reduced_title("title"))
     return join_skewed(titles, names, "reduced", "left").select(
-        "idshow",
-        "title",
+        *rows.columns,
         F.zeroifnull("candidates").alias("candidate_count"),
         F.when(F.col("candidates") == 1, F.col("least")).alias("series_id"),
     )

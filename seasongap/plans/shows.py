@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from seasongap.dates import SNAPSHOT_DATE
 from seasongap.operators import identity, library_faults, near_duplicates, title_matching
+from seasongap.operators.link_check import check_series_links
+from seasongap.operators.remedies import remedy_rejects
 from seasongap.sources.tables import Tables
 
 
@@ -43,6 +45,19 @@ def series_id_by_similar_title(spark: SparkSession, data_dir: str) -> DataFrame:
     return title_matching.match_similar_titles(shows, series)
 
 
+def series_link_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the episodes that each show holds bear out its series key, or point to another."""
+    tables = Tables(spark, data_dir)
+    return check_series_links(tables.library(), tables.catalog())
+
+
+def reject_remedies(spark: SparkSession, data_dir: str, as_of: date = SNAPSHOT_DATE) -> DataFrame:
+    """For each season that cannot be judged, the first repair that would let it be."""
+    tables = Tables(spark, data_dir)
+    others = map(tables.read, ("catalog_episodes", "catalog_series", "series_redirects"))
+    return remedy_rejects(tables.library(), *others, as_of)
+
+
 def series_redirect_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The series that each retired catalog id stands for today."""
     tables = Tables(spark, data_dir)

@@ -13,7 +13,7 @@ from seasongap.operators.edit_join import candidate_pairs, close_pairs
 from seasongap.operators.near_duplicates import near_duplicate_shows
 from seasongap.plans import shows
 from seasongap.sources.tables import Tables
-from seasongap.statements import with_shared_steps
+from seasongap.statements import statement, with_shared_steps
 from tests.shelf import Season, shelf_tables
 from tests.support import bag, plain, read_rows, run_sql, write_tables
 
@@ -47,11 +47,44 @@ def series_by_name(data_dir: str, simplify) -> dict[str, set]:
     return series
 
 
-def test_equal_titles_match_brute_force(spark, data_dir):
-    def reduced(title):
-        bare = unicodedata.normalize("NFKD", re.sub(r"\([0-9]{4}\) *\Z", "", title or ""))
-        return "".join(letter for letter in bare.lower() if letter.isalpha() or letter.isdecimal())
+def reduced(title: str | None) -> str:
+    bare = unicodedata.normalize("NFKD", re.sub(r"\([0-9]{4}\) *\Z", "", title or ""))
+    return "".join(letter for letter in bare.lower() if letter.isalpha() or letter.isdecimal())
+
 
+def test_remedies_match_trying_each_repair_in_turn(spark, data_dir):
+    def rows(query: str) -> list[tuple]:
+        return plain(run_sql(data_dir, with_shared_steps(query)))
+
+    named = series_by_name(data_dir, reduced)
+    successors = dict(rows("SELECT old_series_id, final_series_id FROM resolved"))
+    fallbacks = {row[:2]: row[2:4] for row in rows(statement("language_fallback_coverage"))}
+    garbled = set(rows("SELECT title, season_key FROM library WHERE episode IS NULL"))
+    listings = """SELECT series_id, lang, season, count(*) FILTER (first_aired < '2020-06-01')
+        FROM catalog_episodes GROUP BY ALL"""
+    aired = {row[:3]: row[3] for row in rows(listings)}
+    rejects = """SELECT title, season_key, reason, local_count, series_id, season
+        FROM verdicts WHERE reason IS NOT NULL"""
+    expected = []
+    for title, key, reason, count, series_id, season in rows(rejects):
+        matches = named.get(reduced(title), ())
+        repairs = {
+            "redirect": (successors.get(series_id), "en", season),
+            "title_match": (min(matches) if len(matches) == 1 else None, "en", season),
+            "other_language": (*fallbacks.get((title, key), ()), season),
+        }
+        working = (
+            (remedy, *listing[:2], aired[listing])
+            for remedy, listing in repairs.items()
+            if reason in ("bad_series_id", "not_in_catalog") and listing in aired
+            if count >= aired[listing] or (title, key) not in garbled
+        )
+        expected.append((title, key, reason, count, *next(working, ("none", None, None, None))))
+
+    assert bag(shows.reject_remedies(spark, data_dir).collect()) == bag(expected)
+
+
+def test_equal_titles_match_brute_force(spark, data_dir):
     series = series_by_name(data_dir, reduced)
     expected = []
     for idshow, title in unlinked_titles(data_dir):
