@@ -1,6 +1,7 @@
 """Merges and streams give the same result whatever the batching, order, repeats and stops."""
 
 from contextlib import contextmanager
+from datetime import date
 from itertools import count
 
 import pytest
@@ -9,13 +10,16 @@ from pyspark.sql import functions as F
 
 from seasongap.folders import Folder
 from seasongap.plans import updates
+from seasongap.plans.schedule import audit_history, run_scheduled_audit
 from seasongap.registry import all_jobs
+from seasongap.sources import store
 from seasongap.sources.store import VersionedFolder
 from seasongap.sources.tables import Tables
 from seasongap.statements import statement
 from seasongap.streaming.activity import LibraryActivity
 from tests.awkward import awkward_tables
-from tests.support import bag, run_sql, write_rows, write_tables
+from tests.shelf import Season, shelf_tables
+from tests.support import bag, files_under, run_sql, write_rows, write_tables
 
 JOBS = all_jobs()
 TABLES = awkward_tables(seed=1)
@@ -63,7 +67,12 @@ def stopped_before_committing(table: str):
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_stream_survives_late_rows_and_a_stop_inside_a_batch(spark, awkward_dir, tmp_path, name):
+def test_stream_survives_late_rows_and_a_stop_inside_a_batch(
+    spark, awkward_dir, tmp_path, monkeypatch, name
+):
+    # Small enough that even these tables are dealt into buckets, and are compacted on the way.
+    monkeypatch.setattr(store, "BUCKET_BYTES", 1200)
+    monkeypatch.setattr(store, "MERGES_PER_COMPACTION", 2)
     feeds, last_table = STREAMS[name]
     deliveries = Deliveries(tmp_path / "in", feeds)
 
@@ -138,3 +147,31 @@ def test_refresh_recounts_few_seasons_and_can_be_stopped_and_repeated(spark, sam
     stored, merged, _ = VersionedFolder(spark, tmp_path / "coverage").live()
     recounted = spark.read.parquet(merged.path).where(~F.col("_removed"))
     assert recounted.count() < 0.7 * spark.read.parquet(stored.path).count()
+
+
+def test_scheduled_runs_keep_streaks_and_can_be_stopped_and_repeated(spark, tmp_path):
+    output = tmp_path / "out"
+
+    def run(month: int, *held: int) -> None:
+        seasons = [Season(None, "101", "1", list(held), "PPP")]
+        tables = Tables(spark, write_tables(tmp_path / f"in{len(held)}", **shelf_tables(seasons)))
+        run_scheduled_audit(tables.library(), tables.catalog(), output, date(2021, month, 1))
+
+    run(1, 1)
+    run(2, 1, 2, 3)
+    run(3, 1)
+    with stopped_before_committing("history"):
+        run(5, 1, 2)
+    run(5, 1, 2)
+    finished = files_under(output)
+    run(3, 1, 2)
+    with pytest.raises(ValueError, match="already has a run after"):
+        run(4, 1)
+
+    assert files_under(output) == finished
+    assert finished[output / "incomplete_tv_shows.csv"].splitlines()[1:] == [b",1 (2/3),[3]"]
+    history = audit_history(spark, output).collect()
+    months = sorted(
+        (row.audit_date.month, row.missing, row.reported_since.month) for row in history
+    )
+    assert months == [(1, "[2, 3]", 1), (3, "[2, 3]", 3), (5, "[3]", 3)]
