@@ -1,14 +1,15 @@
 """How many episodes of a season have aired, estimated from the library alone.
 
-The highest plausible number held gives a first guess. The model learns its median error in each
-*situation*: how much longer the series' other seasons are, whether the season has holes, and
-whether it is still airing. Medians minimize the absolute error, and there is a fixed number of
-situations, so training is a single aggregation.
+The highest number held near the count gives a first guess. Numbers far beyond it may be real, as in
+a season of which only the end is held, or not, as in 101 for the first episode. The model learns
+how far to trust each kind of them, and then the median error that remains in each *situation*: how
+much longer the series' other seasons are, whether the season has holes, and whether it is still
+airing. Medians minimize the absolute error. A rare situation is pooled with those like it.
 """
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seasongap.dates import SNAPSHOT_DATE
@@ -22,8 +23,12 @@ from seasongap.operators.joins import join_skewed
 from seasongap.operators.library import SEASON, Library, with_real_series
 from seasongap.sources.tables import Tables
 
-SITUATION = ["deficit", "has_holes", "is_airing"]
-MAX_DEFICIT = 20
+# From the finest situation to the coarsest, in which the rare ones are pooled.
+SITUATIONS = (
+    ["is_airing", "has_holes", "deficit"],
+    ["is_airing", "deficit_bits"],
+    ["is_airing"],
+)
 MIN_EXAMPLES = 5
 AIRING_WITHIN = timedelta(days=30)
 
@@ -37,48 +42,64 @@ def estimate_season_lengths(library: Library, catalog: DataFrame, as_of: date) -
         describe_seasons(library, as_of).join(count_aired(catalog, as_of), SEASON, "left")
     )
     is_example = F.col("aired_count").isNotNull() & ~is_held_out("series_id")
-    error = F.col("aired_count") - F.col("guess")
-    corrections = (
-        seasons.where(is_example)
-        .groupBy(*SITUATION)
-        .agg(F.percentile_approx(error, 0.5).alias("correction"), F.count("*").alias("examples"))
-        .where(F.col("examples") >= MIN_EXAMPLES)
-    )
-    estimate = F.greatest(F.col("guess") + F.zeroifnull("correction"), F.lit(0))
-    # There are at most 4 * (MAX_DEFICIT + 1) corrections to broadcast.
-    return (
-        seasons.where(~is_example)
-        .join(F.broadcast(corrections), SITUATION, "left")
-        .select(
-            *SEASON,
-            "held_episodes",
-            F.col("aired_count").isNotNull().alias("is_holdout"),
-            estimate.cast("double").alias("estimated_aired"),
-            "aired_count",
+    guess, error = F.col("guess"), F.col("aired_count") - F.col("guess")
+
+    def learned(examples: DataFrame, value: Column, situation: list[str]) -> DataFrame:
+        """Deficits keep four significant bits, so there are at most some hundred situations."""
+        median = F.when(F.count(value) >= MIN_EXAMPLES, F.percentile_approx(value, 0.5))
+        return F.broadcast(
+            examples.where(is_example).groupBy(situation).agg(median.alias("median"))
+        )
+
+    # Until examples say otherwise, a run of far numbers is believed and other ones are not.
+    trust = F.coalesce("median", F.col("far_kind").endswith("run").cast("double"))
+    trusting = (
+        seasons.join(
+            learned(seasons, F.try_divide(error, "beyond"), ["far_kind"]), "far_kind", "left"
         )
+        .withColumn("guess", guess + F.greatest(trust, F.lit(0)) * F.col("beyond"))
+        .drop("median")
+    )
+    rows = trusting.where(~is_example).withColumn("correction", F.lit(None))
+    for situation in SITUATIONS:
+        rows = rows.join(learned(trusting, error, situation), situation, "left")
+        rows = rows.withColumn("correction", F.coalesce("correction", "median")).drop("median")
+    return rows.select(
+        *SEASON,
+        "held_episodes",
+        F.col("aired_count").isNotNull().alias("is_holdout"),
+        F.greatest(guess + F.zeroifnull("correction"), F.lit(0.0)).alias("estimated_aired"),
+        "aired_count",
     )
 
 
 def describe_seasons(library: Library, as_of: date) -> DataFrame:
-    """Each held regular season with its distinct numbers, first ``guess`` and situation."""
+    """Each held regular season with its distinct numbers, first ``guess`` and situation.
+
+    ``beyond`` is how much longer the season is if its far numbers are real. Their ``far_kind`` is
+    ``coded`` with the season, ``stray``, an ``opening run`` in a first season or a later ``run``.
+    """
     marked = held_masks(library, recent=to_date("aired_text") >= F.lit(as_of - AIRING_WITHIN))
     blocks = regular_seasons(with_real_series(marked))
     block, held, count = F.col("block"), F.col("held"), F.col("held_episodes")
     counts = blocks.groupBy(*SEASON).agg(masks.count_numbers(held).alias("held_episodes"))
-    # Numbers far beyond the count, such as 101 for episode 1, say nothing about the length.
-    plausible = masks.below(block, masks.above(block, held, F.lit(0)), 3 * count + 20)
+    positive = masks.above(block, held, F.lit(0))
+    near = masks.below(block, positive, _reach(count))
+    far = masks.without(positive, near)
     spans = (
         join_skewed(blocks, counts, SEASON)
         .groupBy(*SEASON, "held_episodes")
         .agg(
-            F.min(masks.lowest(block, plausible)).alias("first"),
-            F.max(masks.highest(block, plausible)).alias("last"),
+            F.min(masks.lowest(block, positive)).alias("first"),
+            F.max(masks.highest(block, near)).alias("last"),
+            F.min(masks.lowest(block, far)).alias("far_first"),
+            F.max(masks.highest(block, far)).alias("far_last"),
+            masks.count_numbers(far).alias("far_count"),
             (F.count("recent") > 0).alias("is_airing"),
         )
     )
-    previous = spans.select(
-        "series_id", F.try_add("season", F.lit(1)).alias("season"), F.col("last").alias("carried")
-    )
+    following = F.try_add("season", F.lit(1)).alias("season")
+    previous = spans.select("series_id", following, F.coalesce("last", "far_last").alias("carried"))
     # Numbering that runs on from the previous season does not start at 1.
     offset = F.when(F.col("first") - 1 == F.col("carried"), F.col("carried")).otherwise(0)
     guesses = spans.join(previous, SEASON, "left").withColumn(
@@ -89,17 +110,36 @@ def describe_seasons(library: Library, as_of: date) -> DataFrame:
     )
     guess = F.col("guess")
     typical = F.try_divide(F.col("all_guesses") - guess, F.col("seasons") - 1)
-    deficit = F.least(F.greatest(F.floor(typical - guess), F.lit(0)), F.lit(MAX_DEFICIT))
+    deficit = F.greatest(F.floor(typical - guess), F.lit(0))
+    bits = F.length(F.bin(deficit))
     return join_skewed(guesses, series, "series_id").select(
         *SEASON,
         "held_episodes",
         "guess",
-        deficit.alias("deficit"),
+        F.greatest(F.col("far_last") - offset - guess, F.lit(0)).alias("beyond"),
+        _far_kind().alias("far_kind"),
+        (deficit - deficit % F.pow(2, bits - 4)).cast("bigint").alias("deficit"),
+        bits.alias("deficit_bits"),
         (guess > count).alias("has_holes"),
         "is_airing",
     )
 
 
+def _reach(count: Column) -> Column:
+    """How wide a range of numbers that many episodes can plausibly be spread over."""
+    return 3 * count + 20
+
+
+def _far_kind() -> Column:
+    first, last, count, season = map(F.col, ("far_first", "far_last", "far_count", "season"))
+    return (
+        F.when((F.floor(first / 100) == season) & (F.floor(last / 100) == season), "coded")
+        .when((count < 3) | (last - first >= _reach(count)), "stray")
+        .when(season == 1, "opening run")
+        .otherwise("run")
+    )
+
+
 def length_errors(held_out: DataFrame) -> DataFrame:
     """The mean absolute error of the estimate, next to that of just counting what is held."""
     return held_out.agg(

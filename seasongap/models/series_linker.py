@@ -1,21 +1,23 @@
 """Which catalog series a show stands for, learned from the shows that are linked already.
 
 Shows and series are described by the same clues: the title, its fragments, the sentences of the
-plot, and the premiere, alone or combined with studio, year and genres. A clue that exactly one
-series has is a vote for that series; where a title or word is shared, its combinations tell the
-series apart. Each clue of a show thus meets at most one series, so the work is linear in both
-tables. A logistic regression learns what each kind of vote is worth.
+plot, and the premiere, alone or combined with studio, year and genres. A clue of a show is a vote
+for the series that have it, and weighs less the more of them there are. Where those are a crowd,
+the premiere splits it: the vote goes to the series that began nearest before and after the show.
+No clue is discarded, yet the work is linear in both tables. A logistic regression learns what each
+kind of vote is worth.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seasongap.folders import materialize
-from seasongap.functions.parsing import non_empty, to_date
+from seasongap.functions.parsing import known, non_empty, to_date
 from seasongap.functions.titles import title_words
 from seasongap.models.training import is_held_out, learn_probability, publish_with_quality
-from seasongap.operators.joins import join_skewed, never_broadcast
+from seasongap.operators.joins import join_skewed, keep_matching, never_broadcast
 from seasongap.operators.library import SPECIALS, cast_keys
+from seasongap.operators.ordered import greatest_before, least_after, with_running
 from seasongap.sources.tables import Tables
 
 # Fragments of a word survive a typing error or a foreign ending elsewhere in it.
@@ -23,6 +25,10 @@ FRAGMENT_LENGTH = 6
 
 MIN_CONFIDENCE = 0.1
 
+# A clue that more series than this share is split by their premieres.
+CROWD = 4
+UNKNOWN_DAY = -(1 << 30)
+
 # Each kind of clue is one element of a profile's list together with some of its other columns.
 CLUE_KINDS = (
     ("titles",),
@@ -116,7 +122,7 @@ def _profiles(described: DataFrame, *ids: str) -> DataFrame:
 
 
 def _clues(profiles: DataFrame, owner: str) -> DataFrame:
-    """One row per clue of each profile: its ``kind`` and a hash of its content."""
+    """One row per clue of each profile: its ``kind``, a hash of it, and the premiere ``day``."""
 
     def fragments(word: Column) -> Column:
         starts = F.sequence(F.lit(1), F.greatest(F.length(word) - FRAGMENT_LENGTH + 1, F.lit(1)))
@@ -137,23 +143,46 @@ def _clues(profiles: DataFrame, owner: str) -> DataFrame:
         }
     )
     kinds = F.array(*(of_kind(kind, *parts) for kind, parts in enumerate(CLUE_KINDS)))
-    by_kind = listed.select(owner, F.posexplode(kinds).alias("kind", "clues"))
-    return by_kind.select(owner, "kind", F.explode("clues").alias("clue"))
+    day = F.coalesce(F.unix_date("premiere"), F.lit(UNKNOWN_DAY)).alias("day")
+    by_kind = listed.select(owner, day, F.posexplode(kinds).alias("kind", "clues"))
+    return by_kind.select(owner, "day", "kind", F.explode("clues").alias("clue"))
+
+
+def _votes(shows: DataFrame, series: DataFrame) -> DataFrame:
+    """Rows of ``idshow``, ``series_id``, the clue's ``kind`` and the series ``sharing`` it."""
+    # A series has one profile per language, but counts once for each of its clues.
+    offered = materialize(
+        _clues(series, "series_id").groupBy("clue", "series_id").agg(F.max("day").alias("day"))
+    )
+    sharing = offered.groupBy("clue").agg(F.count("*").alias("sharing"))
+    asked = materialize(join_skewed(_clues(shows, "idshow"), never_broadcast(sharing), "clue"))
+    rare = join_skewed(asked.where(F.col("sharing") <= CROWD), offered.drop("day"), "clue")
+
+    crowded = asked.where(F.col("sharing") > CROWD)
+    days = (
+        keep_matching(offered, crowded, "clue")
+        .unionByName(crowded.select("clue", "day"), allowMissingColumns=True)
+        .groupBy("clue", "day")
+        .agg(F.min("series_id").alias("series_id"), F.count("series_id").alias("tied"))
+    )
+    premiere = F.when(known("series_id"), F.struct("day", "series_id", "tied"))
+    around = {"before": greatest_before(premiere), "after": least_after(premiere)}
+    neighbors = F.explode(F.array_compact(F.array(F.coalesce(premiere, "before"), "after")))
+    nearest = (
+        with_running(days, ["clue"], "day", F.shiftright("day", 12), **around)
+        .select("clue", "day", neighbors.alias("near"))
+        .select("clue", "day", "near.series_id", (F.col("near.tied") + 1).alias("sharing"))
+    )
+    return rare.unionByName(join_skewed(crowded.drop("sharing"), nearest, ["clue", "day"]))
 
 
 def _candidates(shows: DataFrame, series: DataFrame) -> DataFrame:
     """Each show with every series that got one of its votes, and the features of the pair."""
-    identifying = (
-        _clues(series, "series_id")
-        .groupBy("clue")
-        .agg(F.min("series_id").alias("series_id"), F.max("series_id").alias("rival"))
-        .where("series_id = rival")
-    )
     names = ["_".join(("votes", *parts)) for parts in CLUE_KINDS]
-    counts = [F.log1p(F.count_if(F.col("kind") == kind)) for kind in range(len(CLUE_KINDS))]
+    weights = [F.when(F.col("kind") == kind, 1 / F.col("sharing")) for kind in range(len(names))]
+    counts = [F.log1p(F.zeroifnull(F.sum(weight))) for weight in weights]
     votes = materialize(
-        _clues(shows, "idshow")
-        .transform(join_skewed, never_broadcast(identifying), "clue")
+        _votes(shows, series)
         .groupBy("idshow", "series_id")
         .agg(sum(counts).alias("weight"), *(count.alias(n) for count, n in zip(counts, names)))
     )

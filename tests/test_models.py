@@ -90,6 +90,38 @@ def test_linker_finds_the_series_of_held_out_shows(spark, large_dir, tmp_path):
     assert stored_quality(spark, tmp_path).accuracy == pytest.approx(accuracy)
 
 
+@pytest.mark.parametrize("years", [(1975, 2011), range(1975, 2020, 4)])
+def test_the_premiere_tells_apart_series_of_one_title(spark, sample_dir, tmp_path, years):
+    def namesake(year: int) -> dict:
+        seasons = [{"season": 1, "episodes": [{"episode": 1, "first_aired": f"{year}-01-01"}]}]
+        return {"series_id": year, "lang": "en", "series_name": "Quixotry", "seasons": seasons}
+
+    show = {"idshow": -1, "c00": "Quixotry", "c05": "2010-12-31"}
+    data_dir = write_tables(
+        tmp_path,
+        tvshow=[*read_rows(sample_dir, "tvshow"), show],
+        catalog_series=[*read_rows(sample_dir, "catalog_series"), *map(namesake, years)],
+    )
+
+    assert show_series_linker(spark, data_dir).where("idshow = -1").first()[2] == 2011
+
+
+def test_far_numbers_count_as_evidence_unless_they_look_wrong(spark, sample_dir, tmp_path):
+    held = {-1: range(91, 101), -2: range(101, 111), -3: [*range(1, 11), 720]}
+    added = {
+        "tvshow": [{"idshow": n, "c12": str(-n)} for n in held],
+        "seasons": [{"idseason": n, "idshow": n} for n in held],
+        "episodeview": [{"idseason": n, "c12": "1", "c13": str(e)} for n in held for e in held[n]],
+    }
+    tables = {name: read_rows(sample_dir, name) + added.get(name, []) for name in TABLE_COLUMNS}
+
+    rows = season_length_estimate(spark, write_tables(tmp_path, **tables)).where("series_id <= 3")
+
+    assert [
+        row.estimated_aired for row in sorted(rows.collect())
+    ] == pytest.approx([100, 10, 11], abs=2)
+
+
 def test_season_lengths_beat_counting_what_is_held(spark, large_dir, tmp_path):
     rows = with_answers(season_length_estimate, spark, large_dir, output_dir=str(tmp_path))
 
