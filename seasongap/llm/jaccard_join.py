@@ -164,18 +164,16 @@ def _links(members: DataFrame, buckets: Buckets, search: ChosenPath, width: int)
 
 def _partner_blocks(placed: DataFrame, buckets: Buckets) -> DataFrame:
     """Each node's ``block``, and the blocks of its neighborhood that it must be compared with."""
-    seats = buckets.members.select("path", "node").join(
-        placed.select("node", "root", "block"), "node"
-    )
-    outer = F.when(F.col("block") >= 0, F.col("block"))
-    present = seats.groupBy("path", "root").agg(
-        F.collect_set("block").alias("all"), F.collect_set(outer).alias("outer")
-    )
-    met = F.when(F.col("block") < 0, F.col("outer")).otherwise(F.col("all"))
+    seats = buckets.members.join(placed.select("node", "root", "core", "block"), "node")
+    # The outer blocks meet all members of a bucket, and those of the core only the outer members.
+    meets_core = F.explode(F.array(F.lit(False), ~F.col("core"))).alias("core")
+    present = seats.select("path", "root", "block", meets_core).groupBy("path", "root", "core")
     return (
-        join_skewed(seats, present, ["path", "root"])
+        join_skewed(
+            seats, present.agg(F.collect_set("block").alias("met")), ["path", "root", "core"]
+        )
         .groupBy("node", "block")
-        .agg(F.array_distinct(F.flatten(F.collect_set(met))).alias("partners"))
+        .agg(F.array_distinct(F.flatten(F.collect_set("met"))).alias("partners"))
     )
 
 
