@@ -4,7 +4,7 @@ The model is a trie of byte contexts with the counts of the bytes that follow ea
 in the longest context that has seen it. Every longer one costs an escape, estimated by method C,
 and excludes its own symbols from all shorter contexts (Cleary and Witten 1984; Moffat 1990).
 
-Trie and vocabulary grow with the corpus, so they stay tables and are never broadcast. Texts are
+Trie and vocabulary grow with the corpus, so they stay tables that no task holds whole. Texts are
 dealt into blocks, each block lists its different byte sequences and words once, a join prices those
 lists, and each block then adds up its own texts. Texts are read with A to Z in lower case.
 """
@@ -186,6 +186,8 @@ def _price_grams(grams: DataFrame, model: LanguageModel) -> DataFrame:
     )
     for depth in range(model.order, -1, -1):
         level = model.trie.where(F.col("node").between(1 << 8 * depth, (2 << 8 * depth) - 1))
+        # The root and the at most 256 nodes below it, which all contexts share, go to every task.
+        level = F.broadcast(level) if depth <= 1 else level
         seen = F.when(F.size(waiting) > 0, F.map_keys(counts))
         escape = F.zeroifnull(F.log10(F.try_divide(F.size(fresh), total)))
         rows = (
