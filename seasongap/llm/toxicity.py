@@ -92,7 +92,11 @@ def sample_examples(
     """
     stated = labels.dropna(subset=["doc_id"]).dropna(how="all", subset=list(categories))
     marks = [F.max((F.col(name).cast("int") > 0).cast("int")).alias(name) for name in categories]
-    drawn = stated.groupBy("doc_id").agg(*marks).orderBy(F.xxhash64("doc_id")).limit(max_examples)
+    lot = F.xxhash64("doc_id") / 2.0**64 + 0.5
+    # Only ids with a chance to be drawn go on to the one task that sorts them.
+    ids = stated.agg(F.approx_count_distinct("doc_id")).first()[0]
+    shortlist = stated.where(lot * ids <= 2 * max_examples + 100)
+    drawn = shortlist.groupBy("doc_id").agg(*marks).orderBy(lot).limit(max_examples)
     texts = docs.select("doc_id", or_empty("text").alias("text")).join(F.broadcast(drawn), "doc_id")
     return texts.groupBy("doc_id", *categories).agg(F.min("text").alias("text")).drop("doc_id")
 
