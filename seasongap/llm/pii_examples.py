@@ -31,7 +31,7 @@ class _Family(NamedTuple):
 
 _CALL = "call |phone: |Tel. |fax |mobile |reach me on |my cell is "
 _ASSIGNED = "token = \"|api_key=|secret: '|Bearer |AUTH_TOKEN=|my key is |password: "
-_REFERENCE = "|||order |invoice no. |serial: |tracking number |ticket |ref |item |id="
+_NUMBERED = "|||order |invoice no. |serial: |tracking number |ticket |ref |item |id="
 _HEX = "|".join("%" * length for length in (24, 32, 40, 64))
 _PLAIN_NUMBERS = "|".join("#" * length for length in (7, 8, 9, 9, 10, 11, 13, 15, 16, 16))
 
@@ -63,8 +63,8 @@ _FAMILIES = (
     _Family(
         "password", "password: |pwd=|passwd = \"|secret: ", "******##|^~~~~##!|~~~~~~#|**$*******"
     ),
-    _Family(None, _REFERENCE, _PLAIN_NUMBERS),
-    _Family(None, _REFERENCE, "####-####-####-####|##-#######|978-#-###-#####-#|^^##############"),
+    _Family(None, _NUMBERED, _PLAIN_NUMBERS),
+    _Family(None, _NUMBERED, "####-####-####-####|##-#######|978-#-###-#####-#|^^##############"),
     _Family(
         None, "|on |since ", "20##-0#-1#|1#.0#.19##|0#/1#/20##|19##-20##|20##-0#-2# 1#", "|:30"
     ),
