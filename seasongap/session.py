@@ -8,6 +8,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Loops and streams repeat plans that have more generated classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every column expression makes plans slow to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The streams accept rows however late, so their state must be able to outgrow the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
