@@ -144,14 +144,14 @@ _FORMAT_PATTERNS = (
 
 # Words before a value that say what it is: contact, payment, identity, secret, or harmless.
 _CUES = (
-    "call|phone|tel|fax|mobile|cell|dial|contact|reach|mail|write",
+    "call|phone|telephone|tel|fax|mobile|cell|dial|contact|reach|mail|email|write",
     "card|visa|mastercard|amex|iban|account|pay|transfer",
     "ssn|social security|taxpayer|passport|national id",
-    "token|secret|key|passw|pwd|bearer|credential|auth",
-    "order|invoice|serial|isbn|tracking|ticket|version|build|commit|sha|md5|checksum|item|ref",
+    "token|secret|key|apikey|password|passwd|pwd|bearer|credential|auth",
+    "order|invoice|serial|isbn|tracking|ticket|item|ref|version|build|commit|sha256|md5|checksum",
 )
 _BEFORE_PATTERNS = (
-    *(rf"(?i)(?<![a-z])(?:{cue})" for cue in _CUES),
+    *(rf"(?i)(?<![a-z])(?:{cue})s?(?![a-z0-9])" for cue in _CUES),
     r"""[:=] ?["']?$""",
     "[#$€£/] ?$",
 )

@@ -17,6 +17,7 @@ _ALPHABETS = {
     "^": string.ascii_uppercase,
     "%": "0123456789abcdef",
     "*": string.ascii_letters + string.digits,
+    "&": string.ascii_uppercase + string.digits,
 }
 
 
@@ -33,6 +34,7 @@ _CALL = "call |phone: |Tel. |fax |mobile |reach me on |my cell is "
 _ASSIGNED = "token = \"|api_key=|secret: '|Bearer |AUTH_TOKEN=|my key is |password: "
 _NUMBERED = "|||order |invoice no. |serial: |tracking number |ticket |ref |item |id="
 _HEX = "|".join("%" * length for length in (24, 32, 40, 64))
+_ACCESS_KEYS = f"~~_#{'*' * 24}|^^^^{'&' * 8}#{'&' * 7}|{'*' * 39}#"
 _PLAIN_NUMBERS = "|".join("#" * length for length in (7, 8, 9, 9, 10, 11, 13, 15, 16, 16))
 
 _FAMILIES = (
@@ -59,11 +61,15 @@ _FAMILIES = (
     _Family(
         "ipv6", "|from |host ", "2001:%%%:%%%%:%:%%%%:%%%:%%%%:%%%%|2a0#:%%%%::%%|fe80::%%%:%%%%"
     ),
-    _Family("secret", _ASSIGNED, f"{_HEX}|~~_#{'*' * 24}|^^^^#^^^^#^^^^^#^^^^|{'*' * 39}#"),
+    _Family("secret", _ASSIGNED, f"{_HEX}|{_ACCESS_KEYS}"),
+    _Family("secret", "", _ACCESS_KEYS),
     _Family(
-        "password", "password: |pwd=|passwd = \"|secret: ", "******##|^~~~~##!|~~~~~~#|**$*******"
+        "password",
+        'password: |password=|pwd=|passwd = "|secret: ',
+        f"******##|^~~~~##!|~~~~~~#|**$*******|{'%' * 16}",
     ),
     _Family(None, _NUMBERED, _PLAIN_NUMBERS),
+    _Family(None, f"|mail |{_CALL}", "#" * 16),
     _Family(None, _NUMBERED, "####-####-####-####|##-#######|978-#-###-#####-#|^^##############"),
     _Family(
         None, "|on |since ", "20##-0#-1#|1#.0#.19##|0#/1#/20##|19##-20##|20##-0#-2# 1#", "|:30"

@@ -78,6 +78,7 @@ def test_context_decides_about_loose_candidates(spark, detector):
         "her SSN is 900-12-3456": "her SSN is [NATIONAL_ID]",
         "ask jo [at] example [dot] org now": "ask [SPELLED_EMAIL] now",
         "😀 zoë.k@example.org 😀 10.0.0.1": "😀 [LOOSE_EMAIL] 😀 [IP]",
+        "use MADEUP7KEY4TESTS2XQZ here": "use [SECRET] here",
         "password: hunter22 ok": "password: [PASSWORD] ok",
         "+1 (202) 555-0143 or 4111 1111 1111 1111": "[PHONE] or [CARD]",
         "+1 202 555 0143@example.org!": "[PHONE][EMAIL]!",
@@ -87,6 +88,8 @@ def test_context_decides_about_loose_candidates(spark, detector):
         f"see commit {hex_digits} for it",
         "on 2021-03-14 at 12:30:45, about 1 250 000 people",
         "Note: nothing here, Version 2.0",
+        "they tell of 2025550143 stars",
+        "mail me about 1234567812345678",
     ]
 
     result = redact_personal_data(frame(spark, [*redacted, *harmless]), detector)
