@@ -13,9 +13,11 @@ from seasongap.operators.library import AUDIT_COLUMNS, Library
 from seasongap.plans.catalogs import live_catalog
 from seasongap.plans.databases import audit_library_files, import_library
 from seasongap.plans.reports import run_audit
+from seasongap.plans.schedule import run_scheduled_audit
 from seasongap.registry import Job, all_jobs
 from seasongap.session import build_session
 from seasongap.sources.database import Scans, jdbc_scans, snapshot_library
+from seasongap.sources.report_csv import FILE_NAME
 from seasongap.sources.service import CatalogService
 from seasongap.sources.sqlite import sqlite_scans
 from seasongap.sources.store import VersionedFolder
@@ -73,16 +75,23 @@ def _add_audit_command(parser: argparse.ArgumentParser) -> None:
     )
     parser.add_argument("--output", metavar="DIR", required=True)
     parser.add_argument("--as-of", type=date.fromisoformat, help="the audit date (default: today)")
-    parser.add_argument("--strict", action="store_true", help="write nothing if a season is faulty")
+    mode = parser.add_mutually_exclusive_group()
+    mode.add_argument("--strict", action="store_true", help="write nothing if a season is faulty")
+    mode.add_argument("--history", action="store_true", help="write one file and keep every run")
     parser.add_argument("--single-file", action="store_true", help="write the report as one file")
     parser.set_defaults(command=_audit)
 
 
 def _audit(spark: SparkSession, arguments: argparse.Namespace) -> int:
     library = _open_library(spark, arguments)
+    catalog = _open_catalog(spark, library, arguments)
+    if arguments.history:
+        run_scheduled_audit(library, catalog, arguments.output, arguments.as_of)
+        print(f"{arguments.output}/{FILE_NAME}")
+        return 0
     run = run_audit(
         library,
-        _open_catalog(spark, library, arguments),
+        catalog,
         arguments.output,
         as_of=arguments.as_of,
         single_file=arguments.single_file,

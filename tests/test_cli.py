@@ -20,16 +20,18 @@ def sources(tmp_path) -> tuple[str, str]:
     return str(library), write_tables(tmp_path / "in", **tables | dict.fromkeys(LIBRARY_TABLES))
 
 
-def test_the_latest_report_is_always_at_the_same_path(spark, sources, tmp_path, capsys):
+@pytest.mark.parametrize("mode", ["--single-file", "--history"])
+def test_the_latest_report_is_always_at_the_same_path(spark, sources, tmp_path, capsys, mode):
     library, data_dir = sources
     command = ["audit", f"--sqlite={library}", f"--catalog={data_dir}/catalog_episodes.parquet"]
     report = tmp_path / "incomplete_tv_shows.csv"
 
-    for day in ("2021-01-01", "2020-06-01"):
-        assert main([*command, f"--output={tmp_path}", f"--as-of={day}", "--single-file"]) == 0
+    for day in ("2019-01-01", "2020-06-01"):
+        assert main([*command, f"--output={tmp_path}", f"--as-of={day}", mode]) == 0
 
     assert capsys.readouterr().out.split() == [str(report)] * 2
     assert report.read_bytes() == SHELF_REPORT
+    assert spark.read.csv(str(report), header=True).count() == 13
 
 
 def test_jobs_run_on_a_sqlite_library_as_of_today(spark, sources, tmp_path):
