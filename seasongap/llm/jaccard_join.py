@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seasongap.folders import ScratchFolder, materialize, scratch_scope
+from seasongap.functions.masks import bit_of
 from seasongap.llm.arrays import lists, structs
 from seasongap.llm.chosen_path import Buckets, ChosenPath, candidate_edges, final_buckets
 from seasongap.llm.columns import or_empty, unused_name
@@ -30,6 +31,9 @@ SHINGLE_WORDS = 5
 # A block has about as many texts as a small bucket, or fewer if they reach this many shingles.
 BLOCK_SHINGLES = 250_000
 
+# The most 64-bit words that the broadcast filter of wanted texts can have.
+SIEVE_WORDS = 1 << 20
+
 
 def jaccard_classes(
     docs: DataFrame, search: ChosenPath = ChosenPath(), width: int = SHINGLE_WORDS
@@ -55,11 +59,28 @@ def drop_near_duplicates(
     grouped = _classify(docs, search, width).where("class_size > 1")
     name = unused_name(docs, "row_key")
     # The id is part of the key so that the copies of one text spread over all tasks.
-    keyed = docs.withColumn(name, F.struct("doc_id", _text_key()))
     key = F.struct("doc_id", "text_key").alias(name)
-    alone = keyed.join(grouped.select(key).distinct(), name, "left_anti")
-    kept = keyed.join(grouped.where("represents").select(key).distinct(), name, "left_semi")
-    return alone.unionByName(kept.dropDuplicates([name])).drop(name)
+    keyed = docs.withColumn(name, F.struct("doc_id", _text_key()))
+    suspects, cleared = _sieve(keyed, grouped.select(key))
+    alone = suspects.join(grouped.select(key).distinct(), name, "left_anti")
+    kept = suspects.join(grouped.where("represents").select(key).distinct(), name, "left_semi")
+    return cleared.unionByName(alone).unionByName(kept.dropDuplicates([name])).drop(name)
+
+
+def _sieve(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Part the rows that may have one of ``keys`` from those that surely have not, in place.
+
+    This spares most texts the shuffle of the exact join. It is a Bloom filter of fixed size, which
+    lets more rows through once there are many millions of keys, but never holds a wrong one back.
+    """
+    (name,) = keys.columns
+    digest = F.xxhash64(name)
+    word = F.pmod(F.shiftright(digest, 18), F.lit(SIEVE_WORDS))
+    one, two, three = (bit_of(F.shiftright(digest, shift)) for shift in (0, 6, 12))
+    bits = one.bitwiseOR(two).bitwiseOR(three)
+    sieve = materialize(keys.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("bits")))
+    passes = (sieve["word"] == word) & (sieve["bits"].bitwiseAND(bits) == bits)
+    return tuple(rows.join(F.broadcast(sieve), passes, how) for how in ("left_semi", "left_anti"))
 
 
 def _text_key() -> Column:
@@ -110,7 +131,9 @@ def _neighborhoods(edges: DataFrame, sets: DataFrame, rows: DataFrame) -> DataFr
     nodes = others.union(others.select("root", "root").distinct())
     key = F.struct("doc_id", "text_key").alias("key")
     wanted = sets.join(nodes, "node").select(key, "node", "root", "text_key", "copies", "shingles")
-    fetched = rows.select(key, "text").join(materialize(wanted), "key").dropDuplicates(["node"])
+    wanted = materialize(wanted)
+    texts, _ = _sieve(rows.select(key, "text"), wanted.select("key"))
+    fetched = texts.join(wanted, "key").dropDuplicates(["key"])
     return materialize(fetched.drop("key").withColumn("core", F.lit(False)))
 
 
