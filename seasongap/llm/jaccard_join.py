@@ -117,9 +117,9 @@ def _sketch(texts: Texts, width: int) -> pa.Array:
 def _fold_copies(sketched: DataFrame) -> DataFrame:
     """One numbered ``node`` per different text, with its ``copies`` and their least ``doc_id``."""
     folded = sketched.groupBy("text_key").agg(
-        F.min(
-            "doc_id"
-        ).alias("doc_id"), F.count("*").alias("copies"), F.first("sketch").alias("sketch")
+        F.min("doc_id").alias("doc_id"),
+        F.count("*").alias("copies"),
+        F.first("sketch").alias("sketch"),
     )
     node = F.monotonically_increasing_id().alias("node")
     return folded.select(node, "text_key", "doc_id", "copies", "sketch.*")
@@ -190,11 +190,10 @@ def _partner_blocks(placed: DataFrame, buckets: Buckets) -> DataFrame:
     seats = buckets.members.join(placed.select("node", "root", "core", "block"), "node")
     # The outer blocks meet all members of a bucket, and those of the core only the outer members.
     meets_core = F.explode(F.array(F.lit(False), ~F.col("core"))).alias("core")
-    present = seats.select("path", "root", "block", meets_core).groupBy("path", "root", "core")
+    seat = ["path", "root", "core"]
+    present = seats.select("path", "root", "block", meets_core).groupBy(seat)
     return (
-        join_skewed(
-            seats, present.agg(F.collect_set("block").alias("met")), ["path", "root", "core"]
-        )
+        join_skewed(seats, present.agg(F.collect_set("block").alias("met")), seat)
         .groupBy("node", "block")
         .agg(F.array_distinct(F.flatten(F.collect_set("met"))).alias("partners"))
     )

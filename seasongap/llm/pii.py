@@ -88,9 +88,9 @@ def train_detector(
         return same_place & (true["kind"] == span["kind"])
 
     candidates = examples.select(
-        F.xxhash64(text).alias("key"), "spans", F.explode_outer(
-            propose(text, POSSIBLE)
-        ).alias("span")
+        F.xxhash64(text).alias("key"),
+        "spans",
+        F.explode_outer(propose(text, POSSIBLE)).alias("span"),
     )
     sample = (
         candidates.where(span.isNotNull())

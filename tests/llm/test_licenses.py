@@ -61,9 +61,7 @@ def test_every_template_finds_its_own_text(spark):
 
 
 def test_key_phrases_tell_edited_notices_apart(spark):
-    texts = [
-        GPL_HEADER.format(version) for version in (2, 3, 9)
-    ] + ["CC BY-NC 4.0", "mit", "license"]
+    texts = [*map(GPL_HEADER.format, (2, 3, 9)), "CC BY-NC 4.0", "mit", "license"]
 
     assert labels_of(spark, texts) == [
         {"gpl", "gpl-2.0"},

@@ -55,9 +55,8 @@ def test_each_stage_takes_effect_and_keeps_the_columns(spark, folder, texts):
 
     assert dropped == [list(range(20)), [70, 100, 103], [60], []]
     row = docs.where("doc_id = 101").first()
-    assert row.text == texts[101].replace(
-        "jo@example.org", "[EMAIL]"
-    ) and row.n_chars == len(row.text)
+    assert row.text == texts[101].replace("jo@example.org", "[EMAIL]")
+    assert row.n_chars == len(row.text)
     assert all(row[name] == f"my {name}" for name in CLASHING_NAMES)
 
 

@@ -93,7 +93,6 @@ def test_only_flagged_rows_are_dropped(spark, chain, odd_docs):
 def test_without_labels_nothing_is_flagged(spark, odd_docs, no_docs):
     chain = train_toxicity(odd_docs, frame(spark, [], LABELS))
 
-    assert [
-        row.flagged for row in score_toxicity(odd_docs, chain).collect()
-    ] == [False] * len(ODD_ROWS)
+    flags = [row.flagged for row in score_toxicity(odd_docs, chain).collect()]
+    assert flags == [False] * len(ODD_ROWS)
     assert score_toxicity(no_docs, chain).collect() == []
