@@ -36,15 +36,13 @@ def check_series_links(library: Library, catalog: DataFrame) -> DataFrame:
     others = _best_series(join_skewed(held.select("idshow", "pair"), doubtful, "idshow"), listed)
 
     shows = cast_keys(library.shows).join(keyed, "idshow", "left").join(others, "idshow", "left")
-    verdict = F.when(_fits(), "confirmed").when(
-        known("other"), "other_series"
-    ).otherwise("undecided")
+    verdict = F.when(_fits(), "confirmed").when(known("other"), "other_series")
     evident = F.when(_fits(), F.struct("support", "series_id")).otherwise(F.col("other"))
     return shows.select(
         "idshow",
         F.col("series_id").alias("keyed_series_id"),
         F.zeroifnull("pair_count").alias("pair_count"),
-        verdict.alias("verdict"),
+        verdict.otherwise("undecided").alias("verdict"),
         evident["series_id"].alias("evident_series_id"),
         evident["support"].alias("support"),
     )
@@ -56,9 +54,8 @@ def _fits() -> Column:
 
 def _pairs(rows: DataFrame, owner: str) -> DataFrame:
     pair = F.concat(F.col("first_aired").cast("string"), F.lit(" "), "episode_name").alias("pair")
-    return rows.where(
-        (F.col("episode_name") != "") & known("first_aired")
-    ).select(owner, pair).distinct()
+    described = rows.where((F.col("episode_name") != "") & known("first_aired"))
+    return described.select(owner, pair).distinct()
 
 
 def _best_series(pairs: DataFrame, listed: DataFrame) -> DataFrame:

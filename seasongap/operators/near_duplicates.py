@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seasongap.folders import materialize
-from seasongap.operators.joins import join_skewed
+from seasongap.operators.joins import join_salted, join_skewed
 from seasongap.operators.library import Library
 
 # Items about equally frequent are spread over this many tiers of the rarity order.
@@ -95,7 +95,9 @@ def _candidates(shared: DataFrame, threshold: float) -> DataFrame:
     as_smaller = rare.where(_jaccard(F.col("reach"), "size", "size") >= threshold)
     return (
         _side(as_smaller, "a", "size", "reach")
-        .join(_side(rare, "b", "size", "reach"), "item")
+        .transform(
+            join_salted, _side(rare, "b", "size", "reach"), ["item"], "set_a", counted=shared
+        )
         .where(F.array("size_a", "set_a") < F.array("size_b", "set_b"))
         .where(_jaccard(F.least("reach_a", "reach_b"), "size_a", "size_b") >= threshold)
         .select("set_a", "size_a", "set_b", "size_b")

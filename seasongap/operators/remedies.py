@@ -39,9 +39,8 @@ def remedy_rejects(
         The lookup is not at fault, or no repair works. One that finds the season incomplete does
         not work while some of its episode numbers are unreadable.
     """
-    as_of, english, tallies = as_of or date.today(), in_language(
-        all_languages
-    ), stored_tallies(library)
+    as_of = as_of or date.today()
+    english, tallies = in_language(all_languages), stored_tallies(library)
     garbled = tallies.where(F.col("block") == UNREADABLE_BLOCK).select(*TITLE_SEASON).distinct()
     faulty = judge_tallies(tallies, english, as_of).where("reason IS NOT NULL")
     marked = join_null_safe(

@@ -49,9 +49,8 @@ def import_library(spark: SparkSession, scan: Scans, output_dir: str) -> Library
         else:
             old = new = new.limit(0)
         entry_differences(old, new).write.parquet(f"{folder}/differences")
-        _as_feed(
-            spark.read.parquet(f"{folder}/differences"), number
-        ).write.parquet(f"{folder}/feed")
+        feed = _as_feed(spark.read.parquet(f"{folder}/differences"), number)
+        feed.write.parquet(f"{folder}/feed")
 
     folder = imports.replace(write)
     return LibraryImport(folder, spark.read.parquet(f"{folder}/differences"))

@@ -117,9 +117,8 @@ def test_far_numbers_count_as_evidence_unless_they_look_wrong(spark, sample_dir,
 
     rows = season_length_estimate(spark, write_tables(tmp_path, **tables)).where("series_id <= 3")
 
-    assert [
-        row.estimated_aired for row in sorted(rows.collect())
-    ] == pytest.approx([100, 10, 11], abs=2)
+    estimates = [row.estimated_aired for row in sorted(rows.collect())]
+    assert estimates == pytest.approx([100, 10, 11], abs=2)
 
 
 def test_season_lengths_beat_counting_what_is_held(spark, large_dir, tmp_path):

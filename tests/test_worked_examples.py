@@ -174,9 +174,9 @@ def test_numbers_from_air_dates_need_a_date_of_their_own(run):
 def test_catalog_seasons_that_are_not_numbered_from_one(run):
     catalog = listed(1, 1, 3, 9, None) + listed(1, 2, season=2)
 
-    assert run(
-        catalogs.catalog_numbering_faults, [], catalog
-    ) == [(101, 1, 5, 1, 1, [2, 4, 5], [9])]
+    rows = run(catalogs.catalog_numbering_faults, [], catalog)
+
+    assert rows == [(101, 1, 5, 1, 1, [2, 4, 5], [9])]
 
 
 def test_monthly_history_follows_airing_and_arrival(run):
