@@ -9,7 +9,7 @@ few selected features are collected for fitting. Scoring is one pass without a s
 """
 
 from collections.abc import Iterator, Mapping, Sequence
-from itertools import product
+from itertools import accumulate, product
 from typing import NamedTuple
 
 import numpy as np
@@ -34,16 +34,21 @@ from seasongap.llm.columns import or_empty
 from seasongap.llm.learning import LinearModel, SparseMatrix, fit_logistic
 from seasongap.llm.texts import NOT_ALPHANUMERIC, Texts, per_text, slices, split_words
 
+# What is collected for fitting has at most this many rows, columns and values other than zero.
 MAX_EXAMPLES = 30_000
 MAX_FEATURES = 4096
+MAX_VALUES = 1_000_000
+
 FOLDS = 3
 THRESHOLD = 0.5
 
 # A word's first so many bytes are features too, which lets inflected forms share what is learned.
 STEM_BYTES = (4, 5, 6, 7, 8)
 
-# The log-likelihood ratio by which a feature must lean towards a category to be offered to it.
-MIN_EVIDENCE = 8.0
+# A feature is offered to a category if it raises the odds by more than this factor, with at least
+# this log-likelihood ratio. Common words, which only reflect a text's length, do not.
+MIN_LIFT = 2
+MIN_EVIDENCE = 5.0
 PENALTY = 0.1
 
 # Words that hint at a kind of abuse. They only sort examples that are already labelled toxic.
@@ -257,7 +262,7 @@ def _screen(
 
     def evidence(category: int, left_out: int) -> Column:
         yes, no = (f"{side}_{category}_{left_out}" for side in ("yes", "no"))
-        rate = (totals[yes] + 1) / (totals[yes] + totals[no] + 2)
+        rate = 1 / (1 + (totals[no] + 1) / (totals[yes] + 1) / MIN_LIFT)
         own_rate = f"(({yes} + 1e-9) / ({yes} + {no} + 2e-9))"
         ratio = f"{yes} * ln({own_rate} / {rate}D) + {no} * ln((1 - {own_rate}) / {1 - rate}D)"
         return F.expr(f"if({own_rate} > {rate}D, {ratio}, 0)")
@@ -267,12 +272,15 @@ def _screen(
     per_feature = sample.mapInArrow(_count_features, schema).repartition("feature")
     best = (
         per_feature.groupBy("feature")
-        .agg(*counts)
-        .select("feature", F.array(*(evidence(*fit) for fit in fits)).alias("evidence"))
+        .agg(*counts, F.sum("docs").alias("docs"))
+        .select("feature", "docs", F.array(*(evidence(*fit) for fit in fits)).alias("evidence"))
+        .where(F.array_max("evidence") >= MIN_EVIDENCE)
         .orderBy(F.array_max("evidence").desc(), "feature")
         .limit(max_features)
+        .collect()
     )
-    telling = sorted(row for row in best.collect() if max(row.evidence) >= MIN_EVIDENCE)
+    values = accumulate(row.docs for row in best)
+    telling = sorted(row for row, so_far in zip(best, values) if so_far <= MAX_VALUES)
     offered = np.array([row.evidence for row in telling]).T >= MIN_EVIDENCE
     hashes = np.array([row.feature for row in telling], np.int64)
     return hashes, offered.reshape(categories, folds + 1, len(hashes))
