@@ -1,6 +1,7 @@
 """Each operator applied to its whole table in a folder, with its standard parameters."""
 
 import os
+from importlib.resources import files
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,11 @@ from seasongap.sources.tables import Tables
 PIECE_MODEL = "piece_bpe_32k.model"
 
 
+def statement(name: str) -> str:
+    """Plain SQL in DuckDB's dialect that states the result of the query of this name."""
+    return (files(__package__) / "sql" / f"{name}.sql").read_text(encoding="utf-8")
+
+
 def standard_vocabulary(tokenizer_dir: str | None = None) -> Vocabulary:
     """The SentencePiece model in ``tokenizer_dir``, or in the folder that TOKENIZER_DIR names."""
     return Vocabulary.load(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], PIECE_MODEL))
@@ -65,7 +71,11 @@ def sampled_encodings(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Different sampled piece sequences of each document, each decoded again as a check."""
-    return sample_segmentations(_documents(spark, data_dir), standard_vocabulary(tokenizer_dir))
+    docs, cores = _documents(spark, data_dir), spark.sparkContext.defaultParallelism
+    # Sampling costs so much more than reading that a table of few splits is worth spreading.
+    if docs.rdd.getNumPartitions() < cores:
+        docs = docs.repartition(cores)
+    return sample_segmentations(docs, standard_vocabulary(tokenizer_dir))
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
