@@ -36,6 +36,9 @@ BEFORE_TEXT, END_OF_TEXT = 0xFE, 0xFF
 _END_OF_WORDS = -1
 _SIGN_BIT = np.uint64(1 << 63)
 
+# Every byte becomes several 64-bit numbers, so tasks take less text at a time than elsewhere.
+_SLICE_BYTES = 512 << 10
+
 
 class Corpus(NamedTuple):
     """Texts in blocks, and each block's different keys with their ``count`` in training texts."""
@@ -229,34 +232,37 @@ def _word_keys(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _count_keys(batches: Iterator[pa.RecordBatch], order: int) -> tuple[np.ndarray, np.ndarray]:
-    """The different keys of all texts, and how often each occurs in the training texts."""
+    """The different keys of all texts, sorted, and how often each occurs in the training texts."""
     keys, counts = np.empty(0, np.int64), np.empty(0, np.int64)
     for batch in batches:
-        parts = [(keys, counts)]
         training = ~batch["held_out"].to_numpy(zero_copy_only=False)
-        for rows, texts in slices(batch["text"]):
+        for rows, texts in slices(batch["text"], _SLICE_BYTES):
             lowered = texts.lower()
             for each, bounds in (_gram_keys(lowered, order), _word_keys(lowered)):
-                parts.append(_add_up(each, np.repeat(training[rows], np.diff(bounds))))
-        keys, counts = _add_up(*map(np.concatenate, zip(*parts)))
+                seen, times = _add_up(each, np.repeat(training[rows], np.diff(bounds)))
+                places = find(keys, seen)
+                new = places < 0
+                counts[places[~new]] += times[~new]
+                gaps = np.searchsorted(keys, seen[new])
+                keys, counts = np.insert(keys, gaps, seen[new]), np.insert(counts, gaps, times[new])
     return keys, counts
 
 
 def _add_up(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     ids, distinct = factorize(keys)
-    return distinct, np.bincount(ids, counts).astype(np.int64)
+    order = np.argsort(distinct)
+    return distinct[order], np.bincount(ids, counts).astype(np.int64)[order]
 
 
 def _sum_prices(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
     """Each block's price list comes just before its texts, which stream past it."""
     for section, parts in groupby(_sections(batches), lambda part: part["section"][0].as_py()):
         if section % 2 == 0:
-            listed = pa.Table.from_batches(part.select(["key", "price"]) for part in parts)
-            keys, prices = (column.to_numpy() for column in listed.sort_by("key").columns)
+            keys, prices = _price_list(parts)
             continue
         for part in parts:
-            for rows, texts in slices(part["text"]):
-                totals = _totals(texts.lower(), keys, np.append(prices, 0), order)
+            for rows, texts in slices(part["text"], _SLICE_BYTES):
+                totals = _totals(texts.lower(), keys, prices, order)
                 carried = {name: part[name][rows] for name in ("doc_id", "held_out")}
                 yield pa.record_batch(carried | totals)
 
@@ -267,9 +273,15 @@ def _sections(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from (batch[start:end] for start, end in pairwise([*starts, len(batch)]))
 
 
-def _totals(texts: Texts, keys: np.ndarray, prices: np.ndarray, order: int) -> dict:
-    """``prices`` ends with the 0 of a word that is not listed."""
+def _price_list(parts: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted keys, and their prices followed by the 0 of a word that is not listed."""
+    copies = [(np.array(part["key"]), np.array(part["price"])) for part in parts]
+    keys, prices = map(np.concatenate, zip(*copies))
+    order = np.argsort(keys)
+    return keys[order], np.append(prices[order], 0)
 
+
+def _totals(texts: Texts, keys: np.ndarray, prices: np.ndarray, order: int) -> dict:
     def priced(each: np.ndarray) -> np.ndarray:
         ids, distinct = factorize(each)
         return prices[find(keys, distinct)][ids]
