@@ -8,7 +8,6 @@ exactly.
 
 import math
 from collections.abc import Iterator
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -98,11 +97,13 @@ def suffix_array(words: np.ndarray) -> np.ndarray:
     return order
 
 
-class _Shard(NamedTuple):
+class _Shard:
     """Documents as one sequence of words, each closed by a number of its own, and its suffixes."""
 
-    words: np.ndarray
-    suffixes: np.ndarray
+    def __init__(self, words: np.ndarray):
+        self.words, self.suffixes = words, suffix_array(words)
+        # The suffixes' ranks, grouped by the word before each.
+        self.ranks_after = np.sort(words[self.suffixes - 1] * len(words) + np.arange(len(words)))
 
     def first_at_least(
         self, word: np.ndarray, depth: int, low: np.ndarray, high: np.ndarray
@@ -127,6 +128,14 @@ class _Shard(NamedTuple):
         begins = self.words[places - 1] != word_before[which]
         return which[begins], places[begins]
 
+    def has_beginning(
+        self, word_before: np.ndarray, low: np.ndarray, high: np.ndarray
+    ) -> np.ndarray:
+        """Whether each range has any :meth:`beginnings`, without looking at its suffixes."""
+        group = word_before.astype(np.int64) * len(self.words)
+        first, last = np.searchsorted(self.ranks_after, [group + low, group + high])
+        return last - first < high - low
+
     def maximal_matches(
         self, test: np.ndarray, starts: np.ndarray, least: np.ndarray
     ) -> np.ndarray:
@@ -139,20 +148,15 @@ class _Shard(NamedTuple):
         low, high = np.zeros_like(starts), np.full_like(starts, len(self.words))
         depth = 0
         while len(starts):
-            word = test[starts + depth]
+            word, before = test[starts + depth], test[starts - 1]
             new_low = self.first_at_least(word, depth, low, high)
             new_high = self.first_at_least(word + 1, depth, new_low, high)
-            goes_on = new_low < new_high
-            if len(long := np.flatnonzero(least <= depth)):
-                before = test[starts[long] - 1]
-                for begin, end in ((low, new_low), (new_high, high)):
-                    which, places = self.beginnings(before, begin[long], end[long])
-                    found.append(
-                        np.stack([places, np.full_like(places, depth), starts[long][which]])
-                    )
-                # Where no match begins any more, all are tails of an earlier suffix's matches.
-                which, _ = self.beginnings(before, new_low[long], new_high[long])
-                goes_on[long] = np.bincount(which, minlength=len(long)) > 0
+            long = np.flatnonzero(least <= depth)
+            for begin, end in ((low, new_low), (new_high, high)):
+                which, places = self.beginnings(before[long], begin[long], end[long])
+                found.append(np.stack([places, np.full_like(places, depth), starts[long][which]]))
+            # Where no match begins any more, all are tails of an earlier suffix's matches.
+            goes_on = self.has_beginning(before, new_low, new_high)
             starts, least, low, high = (x[goes_on] for x in (starts, least, new_low, new_high))
             depth += 1
         return np.concatenate(found, axis=1)
@@ -203,7 +207,6 @@ def _search_shard(
 ) -> pa.Array:
     words = split_words(texts.lower(), NOT_ALPHANUMERIC)
     closed = np.insert(words.ids, words.bounds[1:], words.vocabulary.size + np.arange(texts.size))
-    shard = _Shard(closed, suffix_array(closed))
     text_starts = words.bounds + np.arange(len(words.bounds))
 
     in_shard = pc.index_in(item_vocabulary, words.vocabulary.to_arrow()).fill_null(-1).to_numpy()
@@ -212,7 +215,7 @@ def _search_shard(
     lengths = np.diff(item_bounds)
     least = np.clip(lengths, 1, window)
     suffix_counts = lengths - least + 1
-    places, matched, starts = shard.maximal_matches(
+    places, matched, starts = _Shard(closed).maximal_matches(
         test, ranges(item_starts[:-1], suffix_counts), np.repeat(least, suffix_counts)
     )
 

@@ -86,6 +86,14 @@ def test_a_match_does_not_run_from_one_document_into_the_next(spark):
     assert [row.n_hit for row in find_benchmark_matches(docs, items).collect()] == [0, 0]
 
 
+def test_a_long_repetition_is_hit_whole(spark):
+    docs, items = frame(spark, ["la " * 100_000 + "end"]), frame(spark, ["la " * 50], ITEMS)
+
+    found = find_benchmark_matches(docs, items).select("n_words", "n_hit")
+
+    assert found.collect() == [(100_001, 100_000)]
+
+
 def test_longest_match_is_taken_across_shards(spark):
     docs = frame(spark, ["x b c d", "y y a b c d e", "a b c d e"]).repartition(3)
     items = frame(spark, [(7, "a b c d e f")], ITEMS)
