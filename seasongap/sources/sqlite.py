@@ -18,13 +18,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from seasongap import schemas
 from seasongap.folders import materialize_measuring
-from seasongap.sources import database
+from seasongap.schemas import require_columns
+from seasongap.sources.database import Scans, split_column
 
 # The readers travel with the tasks, so executors need not have this package installed.
-for module in (sys.modules[__name__], schemas, database):
-    cloudpickle.register_pickle_by_value(module)
+for module in (__name__, require_columns.__module__, split_column.__module__):
+    cloudpickle.register_pickle_by_value(sys.modules[module])
 
 ROWS_PER_BATCH = 20_000
 
@@ -41,7 +41,7 @@ class UnreadableLibrary(ValueError):
     """One of many library files cannot be opened, or lacks a table or column."""
 
 
-def sqlite_scans(spark: SparkSession, path: str, partitions: int | None = None) -> database.Scans:
+def sqlite_scans(spark: SparkSession, path: str, partitions: int | None = None) -> Scans:
     """The tables of a SQLite file."""
     return partial(scan_library_sqlite, spark, path, partitions=partitions)
 
@@ -127,7 +127,7 @@ def _declared(file: sqlite3.Connection, table: str, required: Sequence[str] = ()
     types = dict(file.execute("SELECT lower(name), upper(type) FROM pragma_table_info(?)", [table]))
     if not types:
         raise LookupError(f"the file has no table {table}")
-    schemas.require_columns(table, types, required)
+    require_columns(table, types, required)
     return types
 
 
@@ -177,7 +177,7 @@ def _ranges(file: sqlite3.Connection, table: str, count: int) -> list[str]:
     if _has_rowid(file, table):
         key = "rowid"
     else:
-        key = _quoted(database.split_column(table, _declared(file, table)))
+        key = _quoted(split_column(table, _declared(file, table)))
     integers = f"FROM {_quoted(table)} WHERE typeof({key}) = 'integer'"
     bounds = f"SELECT (SELECT min({key}) {integers}), (SELECT max({key}) {integers})"
     low, high = file.execute(bounds).fetchone()
