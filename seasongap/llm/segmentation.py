@@ -21,14 +21,13 @@ from pyspark.sql import functions as F
 
 from seasongap.llm.arrays import bounds_of, lists, owners, structs
 from seasongap.llm.piece_lattice import Lattice, Paths, Vocabulary
-from seasongap.llm.texts import Texts, slices
+from seasongap.llm.texts import Texts, slices, use_small_batches
 
 SAMPLES = 3
 
 # Piece probabilities are raised to this power. Lower values give more varied segmentations.
 ALPHA = 0.5
 
-_SLICE_BYTES = 1 << 20
 _SAMPLES_TYPE = """ARRAY<STRUCT<
     ids: ARRAY<INT>, log_probability: DOUBLE, log_inclusion: DOUBLE, round_trip: BOOLEAN
 >>"""
@@ -53,10 +52,11 @@ def sample_segmentations(
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows, texts in slices(batch["text"], _SLICE_BYTES):
+            for rows, texts in slices(batch["text"]):
                 samples = _sample(texts, batch["seed"].to_numpy()[rows], vocabulary, k, alpha)
                 yield pa.record_batch({"doc_id": batch["doc_id"][rows], "samples": samples})
 
+    use_small_batches(docs.sparkSession)
     row_seed = F.xxhash64(F.lit(seed), "doc_id").alias("seed")
     keyed = docs.select("doc_id", row_seed, F.col("text").cast("string"))
     id_type = keyed.schema["doc_id"].dataType.simpleString()

@@ -6,13 +6,16 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from seasongap.llm.arrays import bounds_of, mix, ranges, sums
 
 # A task works through its rows in slices of this much text, which bounds its memory.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
+
+# Spark would hand Python up to 64 MB of texts at once, and both sides hold copies of such a batch.
+_BATCH_SETTING, _BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch", "8m"
 
 # The bytes that can separate words. All are ASCII, so no word ends inside a character.
 WHITESPACE = b" \t\n\v\f\r"
@@ -99,6 +102,15 @@ def slices(strings: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[tuple[sl
         end = max(start + 1, np.searchsorted(bounds, bounds[start] + max_bytes, "right") - 1)
         yield slice(start, end), Texts.of(strings[start:end])
         start = end
+    # Workers outlive their tasks, and would keep the most that each allocator ever held.
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Lower the session's Arrow batch size, unless it has been set. No result depends on it."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_SIZE)
 
 
 def per_text(
@@ -113,5 +125,6 @@ def per_text(
     def compute_slices(strings: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(texts) for _, texts in slices(strings, max_bytes)])
 
+    use_small_batches(SparkSession.active())
     function = F.arrow_udf(compute_slices, result_type).asNondeterministic()
     return function(F.col("text").cast("string"))

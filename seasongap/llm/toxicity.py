@@ -32,7 +32,14 @@ from seasongap.llm.arrays import (
 )
 from seasongap.llm.columns import or_empty
 from seasongap.llm.learning import LinearModel, SparseMatrix, fit_logistic
-from seasongap.llm.texts import NOT_ALPHANUMERIC, Texts, per_text, slices, split_words
+from seasongap.llm.texts import (
+    NOT_ALPHANUMERIC,
+    Texts,
+    per_text,
+    slices,
+    split_words,
+    use_small_batches,
+)
 
 # What is collected for fitting has at most this many rows, columns and values other than zero.
 MAX_EXAMPLES = 30_000
@@ -134,6 +141,7 @@ def train_chain(
         return sum(F.shiftleft(mark, bit) for bit, mark in enumerate(marked))
 
     stratum = (F.pmod(F.xxhash64("text"), F.lit(folds)), bits(1), bits(0))
+    use_small_batches(examples.sparkSession)
     with scratch_scope():
         sample = materialize(examples.select("text", *stratum).toDF("text", *_STRATUM))
         features, offered = _screen(sample, len(categories), folds, max_features)

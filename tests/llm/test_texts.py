@@ -4,7 +4,14 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from seasongap.llm.columns import running, running_total, substrings
-from seasongap.llm.texts import NOT_ALPHANUMERIC, WHITESPACE, Texts, slices, split_words
+from seasongap.llm.texts import (
+    NOT_ALPHANUMERIC,
+    WHITESPACE,
+    Texts,
+    slices,
+    split_words,
+    use_small_batches,
+)
 from tests.llm.corpus import alphanumeric_words, spaced_words
 
 some_texts = st.lists(st.none() | st.text("aB é\n\t.1😀_", max_size=12), max_size=8)
@@ -51,3 +58,15 @@ def test_substrings_count_code_points_across_pages(spark):
     (cut,) = rows.select(substrings(F.col("t"), F.col("s"))).first()
 
     assert cut == [text[start:end] for start, end in spans]
+
+
+def test_only_an_unset_batch_size_is_lowered(spark, configure):
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    configure({setting: "100m"})
+
+    use_small_batches(spark)
+    assert spark.conf.get(setting) == "100m"
+
+    spark.conf.unset(setting)
+    use_small_batches(spark)
+    assert spark.conf.get(setting) == "8m"
