@@ -187,10 +187,10 @@ class Lattice:
             counts = degree[nodes]
             edges, starts = ranges(self.first_edge[nodes], counts), bounds_of(counts)[:-1]
             through = scores[self.piece[edges]] + onward[self.target[edges]]
-            longest = through[starts]
-            through -= np.repeat(longest, counts)
+            best = np.maximum.reduceat(through, starts)
+            through -= np.repeat(best, counts)
             total = np.log(np.add.reduceat(np.exp(through), starts))
-            onward[nodes] = longest + total
+            onward[nodes] = best + total
             self.log_share[edges] = through - np.repeat(total, counts)
             distance += 1
             nodes = nodes[bytes_left[nodes - 1] == distance] - 1

@@ -93,6 +93,15 @@ def test_samples_depend_on_the_row_key_and_seed_alone(spark, vocabulary, sample_
     assert once[:30] != once[30:]
 
 
+@pytest.mark.parametrize("alpha", [0, 10])
+def test_flat_and_sharp_distributions_still_give_different_samples(spark, vocabulary, alpha):
+    docs = frame(spark, ["internationalization of the" + " " * 70 + "=" * 90] * 20)
+
+    for row in sample_segmentations(docs, vocabulary, k=8, alpha=alpha).collect():
+        assert len({tuple(sample.ids) for sample in row.samples if sample.round_trip}) == 8
+        assert all(-math.inf < s.log_probability <= 0 >= s.log_inclusion for s in row.samples)
+
+
 def test_odd_rows_decode_to_their_texts(vocabulary, odd_docs):
     encoded = sample_segmentations(odd_docs, vocabulary, k=2)
 
