@@ -284,7 +284,10 @@ def _price_list(parts: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray
 def _totals(texts: Texts, keys: np.ndarray, prices: np.ndarray, order: int) -> dict:
     def priced(each: np.ndarray) -> np.ndarray:
         ids, distinct = factorize(each)
-        return prices[find(keys, distinct)][ids]
+        # Searching in sorted order stays in the processor's cache.
+        ascending, found = np.argsort(distinct), np.empty(len(distinct))
+        found[ascending] = prices[find(keys, distinct[ascending])]
+        return found[ids]
 
     (grams, gram_bounds), (words, word_bounds) = _gram_keys(texts, order), _word_keys(texts)
     word_prices = priced(words)
