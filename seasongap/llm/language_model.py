@@ -12,7 +12,7 @@ lists, and each block then adds up its own texts. Texts are read with A to Z in
 import math
 from collections.abc import Callable, Iterator
 from functools import partial
-from itertools import groupby, pairwise
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seasongap.folders import materialize, materialize_measuring
-from seasongap.llm.arrays import factorize, find, run_starts, sums
+from seasongap.llm.arrays import factorize, find, sums
 from seasongap.llm.columns import or_empty
 from seasongap.llm.texts import WHITESPACE, Texts, slices, split_words
 
@@ -45,6 +45,7 @@ class Corpus(NamedTuple):
 
     rows: DataFrame
     keys: DataFrame
+    blocks: int
     order: int
 
 
@@ -74,7 +75,7 @@ def prepare_corpus(
     size = docs.agg(F.sum(F.octet_length(or_empty("text")) + 1)).first()[0] or 0
     blocks = max(math.ceil(size / block_bytes), docs.sparkSession.sparkContext.defaultParallelism)
     rows = docs.select(
-        F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).alias("block"),
+        F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).cast("int").alias("block"),
         "doc_id",
         F.coalesce(F.lit(held_out), F.lit(False)).alias("held_out"),
         or_empty("text").alias("text"),
@@ -84,11 +85,11 @@ def prepare_corpus(
         block: tuple[pa.Scalar], batches: Iterator[pa.RecordBatch]
     ) -> Iterator[pa.RecordBatch]:
         keys, counts = _count_keys(batches, order)
-        blocks = np.full(len(keys), block[0].as_py())
-        yield pa.record_batch({"block": blocks, "key": keys, "count": counts})
+        yield pa.record_batch({"block": pa.repeat(*block, len(keys)), "key": keys, "count": counts})
 
-    keys = rows.groupBy("block").applyInArrow(count, "block BIGINT, key BIGINT, count BIGINT")
-    return Corpus(rows, materialize(keys), order)
+    one_per_task = rows.repartitionById(blocks, "block").groupBy("block")
+    keys = one_per_task.applyInArrow(count, "block INT, key BIGINT, count BIGINT")
+    return Corpus(rows, materialize(keys), blocks, order)
 
 
 def train_language_model(corpus: Corpus) -> LanguageModel:
@@ -130,10 +131,9 @@ def score_texts(corpus: Corpus, model: LanguageModel) -> DataFrame:
     id_type = corpus.rows.schema["doc_id"].dataType.simpleString()
     summed = (
         corpus.rows.unionByName(prices, allowMissingColumns=True)
-        .repartition("block")
-        .withColumn("section", 2 * F.col("block") + F.col("key").isNull().cast("int"))
+        .repartitionById(corpus.blocks, "block")
         .drop("block")
-        .sortWithinPartitions("section")
+        .sortWithinPartitions(F.asc_nulls_last("key"))
         .mapInArrow(
             partial(_sum_prices, order=model.order),
             f"""doc_id {id_type}, held_out BOOLEAN, n_symbols BIGINT, n_tokens BIGINT,
@@ -255,30 +255,20 @@ def _add_up(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 
 def _sum_prices(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
-    """Each block's price list comes just before its texts, which stream past it."""
-    for section, parts in groupby(_sections(batches), lambda part: part["section"][0].as_py()):
-        if section % 2 == 0:
-            keys, prices = _price_list(parts)
-            continue
-        for part in parts:
-            for rows, texts in slices(part["text"], _SLICE_BYTES):
-                totals = _totals(texts.lower(), keys, prices, order)
-                carried = {name: part[name][rows] for name in ("doc_id", "held_out")}
-                yield pa.record_batch(carried | totals)
-
-
-def _sections(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A task gets one block: first its price list in key order, then its texts, which stream by."""
+    key_parts, price_parts, price_list = [], [], None
     for batch in batches:
-        starts = np.flatnonzero(run_starts(batch["section"].to_numpy()))
-        yield from (batch[start:end] for start, end in pairwise([*starts, len(batch)]))
-
-
-def _price_list(parts: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted keys, and their prices followed by the 0 of a word that is not listed."""
-    copies = [(np.array(part["key"]), np.array(part["price"])) for part in parts]
-    keys, prices = map(np.concatenate, zip(*copies))
-    order = np.argsort(keys)
-    return keys[order], np.append(prices[order], 0)
+        listed = len(batch) - batch["key"].null_count
+        key_parts.append(np.array(batch["key"][:listed]))
+        price_parts.append(np.array(batch["price"][:listed]))
+        docs = batch[listed:]
+        for rows, texts in slices(docs["text"], _SLICE_BYTES):
+            # The last price is the 0 of a word that is not listed.
+            price_list = price_list or (
+                np.concatenate(key_parts), np.concatenate([*price_parts, [0]])
+            )
+            carried = {name: docs[name][rows] for name in ("doc_id", "held_out")}
+            yield pa.record_batch(carried | _totals(texts.lower(), *price_list, order))
 
 
 def _totals(texts: Texts, keys: np.ndarray, prices: np.ndarray, order: int) -> dict:

@@ -91,3 +91,13 @@ def test_empty_tables(spark, no_docs):
 
     assert (row.n_known, row.word_score) == (0, 0) and row.bits_per_byte == pytest.approx(8)
     assert score_texts(nothing, model).collect() == []
+
+
+def test_no_task_gets_more_than_a_block(spark):
+    texts = [f"text number {n}" for n in range(2000)]
+    corpus = prepare_corpus(frame(spark, texts), order=1, block_bytes=1000)
+
+    scored = score_texts(corpus, train_language_model(corpus))
+
+    sizes = [size for _, size in scored.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 2000 and max(sizes) < 100
