@@ -8,7 +8,7 @@ Spark draws a bounded sample of the labelled documents and screens its features.
 few selected features are collected for fitting. Scoring is one pass without a shuffle.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from itertools import accumulate, product
 from typing import NamedTuple
 
@@ -149,15 +149,15 @@ def train_chain(
 
     links, earlier = [], np.empty((len(fold_of), 0))
     for wanted, offers in zip(labels.T, offered):
-        *fold_views, whole = (inputs.only_columns(offer).beside(earlier) for offer in offers)
-        links.append(fit_logistic(whole, wanted, PENALTY))
+        links.append(fit_logistic(inputs.only_columns(offers[-1]).beside(earlier), wanted, PENALTY))
         if len(links) < len(categories):
-            earlier = np.column_stack([earlier, out_of_fold(fold_views, fold_of, wanted)])
+            views = (inputs.only_columns(offer).beside(earlier) for offer in offers[:-1])
+            earlier = np.column_stack([earlier, out_of_fold(views, fold_of, wanted)])
     return Chain(tuple(categories), features, links)
 
 
 def out_of_fold(
-    views: Sequence[SparseMatrix], fold_of: np.ndarray, labels: np.ndarray
+    views: Iterable[SparseMatrix], fold_of: np.ndarray, labels: np.ndarray
 ) -> np.ndarray:
     """Each example's probability by a model that was fitted without its fold."""
     predicted = np.zeros(len(labels))
