@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from seasongap.folders import materialize_measuring
+from seasongap.folders import materialize, materialize_measuring
 from seasongap.schemas import require_columns
 from seasongap.sources.database import Scans, split_column
 
@@ -78,6 +78,9 @@ def scan_sqlite_files(files: DataFrame, tables: Mapping[str, pa.Schema]) -> dict
 
     Tasks first check each file and cut its tables into ranges, so a large file is shared between
     readers like many small ones. If a file fails, the error names it and nothing is read.
+
+    The rows are copied to shared storage, which gives each table its true size. Spark would else
+    take it for as small as its list of ranges, and broadcast it in a join however large it is.
     """
 
     def plan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -108,7 +111,7 @@ def scan_sqlite_files(files: DataFrame, tables: Mapping[str, pa.Schema]) -> dict
         tasks = parts.where(F.col("table") == table).repartition(task_count)
         return tasks.mapInArrow(read_parts, from_arrow_schema(schema).add("library_no", "integer"))
 
-    return {table: scan(table, schema) for table, schema in tables.items()}
+    return {table: materialize(scan(table, schema)) for table, schema in tables.items()}
 
 
 @contextmanager

@@ -1,5 +1,9 @@
 """Properties of the executed plans that decide whether the jobs hold up on large, skewed tables."""
 
+import sqlite3
+from contextlib import closing
+
+import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +14,7 @@ from seasongap.operators.joins import join_skewed
 from seasongap.operators.library import LIBRARY_TABLES, Library, count_local, tally_blocks
 from seasongap.operators.refresh import recount_aired, recount_held
 from seasongap.plans import inventory, reports, wants
+from seasongap.sources.sqlite import scan_sqlite_files
 from seasongap.sources.tables import Tables
 
 
@@ -145,3 +150,23 @@ def test_audit_reads_each_episode_once(spark, sample_dir, tmp_path):
     reports.run_audit(library.holding(counted), tables.catalog(), str(tmp_path)).report.collect()
 
     assert seen.value == library.episodes.count()
+
+
+@pytest.mark.parametrize(("count", "is_broadcast"), [(10, True), (50_000, False)])
+def test_tables_of_library_files_are_broadcast_only_if_small(
+    spark, configure, tmp_path, count, is_broadcast
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "64k"})
+    path = str(tmp_path / "library.db")
+    schemas = dict.fromkeys(("episodeview", "seasons"), pa.schema({"idseason": pa.int64()}))
+    with closing(sqlite3.connect(path)) as file, file:
+        for table in schemas:
+            file.execute(f"CREATE TABLE {table} (idseason INTEGER)")
+            file.executemany(f"INSERT INTO {table} VALUES (?)", zip(range(count)))
+    files = spark.createDataFrame([(0, path), (1, path)], "library_no INT, path STRING")
+
+    tables = scan_sqlite_files(files, schemas)
+    joined = tables["episodeview"].join(tables["seasons"], ["library_no", "idseason"])
+
+    assert ("BroadcastExchange" in executed_plan(joined)) == is_broadcast
+    assert sorted(joined.collect()) == [(library, n) for library in (0, 1) for n in range(count)]
