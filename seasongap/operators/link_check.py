series_link_check: shuffle episode names less often

Symptom: series_link_check wrote 480 MB of shuffle for 73 MB of input and read 523 MB back.
Evidence: Ten stages of 33 to 57 MB each moved all name and date pairs: both sides were deduplicated and then shuffled again for the keyed join, and the search for another series shuffled the whole catalog three times.
Fix: Drop repeats by the keys of the keyed join, so each side moves once for both. Cut the catalog down to the doubtful shows' pairs before the search, and store those shows first so that Spark plans their join by true size. No broadcast is forced.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 814 -> 756 s, shuffle 5.30 -> 2.78 GB, spill 0.00 -> 0.00 GB, read 1.61 -> 0.86 GB, longest task 7 -> 11 s, peak JVM execution memory of a task 340 -> 235 MB; at 6 GB of input CPU 3493 -> 2335 s, shuffle 36.63 -> 17.90 GB, spill 0.00 -> 0.00 GB, read 10.05 -> 5.63 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 478 -> 369 MB.

@@ -25,15 +25,20 @@ def check_series_links(library: Library, catalog: DataFrame) -> DataFrame:
     """
     dated = library.episodes.withColumn("first_aired", to_date("aired_text"))
     homes = cast_keys(library.directory())
-    pairs = join_seasons(_pairs(dated, "idseason"), homes).select("idshow", "series_id", "pair")
-    listed = materialize(_pairs(catalog, "series_id"))
-    supporting = listed.withColumn("supports", F.lit(True))
-    held = materialize(join_skewed(pairs.distinct(), supporting, ["series_id", "pair"], "left"))
-    keyed = held.groupBy("idshow").agg(
-        F.count("*").alias("pair_count"), F.count("supports").alias("support")
+    pairs = join_seasons(_pairs(dated, "idseason").distinct(), homes)
+    listed = _pairs(catalog, "series_id")
+    held = materialize(_with_support(pairs, listed))
+    keyed = materialize(
+        held.groupBy("idshow").agg(
+            F.count("*").alias("pair_count"), F.count("supports").alias("support")
+        )
     )
-    doubtful = keyed.where(~_fits() & (F.col("pair_count") >= MIN_PAIRS)).drop("support")
-    others = _best_series(join_skewed(held.select("idshow", "pair"), doubtful, "idshow"), listed)
+    # Stored, so that Spark knows their number before it decides whether ``held`` has to move.
+    doubtful = materialize(
+        keyed.where(~_fits() & (F.col("pair_count") >= MIN_PAIRS)).drop("support")
+    )
+    sought = materialize(join_skewed(held.select("idshow", "pair"), doubtful, "idshow"))
+    others = _best_series(sought, listed)
 
     shows = cast_keys(library.shows).join(keyed, "idshow", "left").join(others, "idshow", "left")
     verdict = F.when(_fits(), "confirmed").when(known("other"), "other_series")
@@ -55,16 +60,34 @@ def _fits() -> Column:
 def _pairs(rows: DataFrame, owner: str) -> DataFrame:
     pair = F.concat(F.col("first_aired").cast("string"), F.lit(" "), "episode_name").alias("pair")
     described = rows.where((F.col("episode_name") != "") & known("first_aired"))
-    return described.select(owner, pair).distinct()
+    return described.select(owner, pair)
+
+
+def _with_support(pairs: DataFrame, listed: DataFrame) -> DataFrame:
+    """Each show's distinct pairs. ``supports`` is 1 if its keyed series lists the pair, else null.
+
+    Both sides drop their repeats by the keys of the join, so each is shuffled and sorted only once.
+    Copies cannot crowd a key: ``pairs`` has one row per season, and Spark keeps the first row of
+    ``listed`` before the shuffle too.
+    """
+    keys = ["series_id", "pair"]
+    alike = Window.partitionBy(*keys)
+    is_repeat = F.lag("idshow").over(alike.orderBy("idshow")).eqNullSafe(F.col("idshow"))
+    held = pairs.withColumn("is_repeat", is_repeat).where("NOT is_repeat")
+    numbered = listed.withColumn("supports", F.row_number().over(alike.orderBy("pair")))
+    matched = held.join(numbered.where("supports = 1"), keys, "left")
+    return matched.select("idshow", "pair", "supports")
 
 
 def _best_series(pairs: DataFrame, listed: DataFrame) -> DataFrame:
     """Per show, the ``other`` series that fits and beats all rivals.
 
     A series with most of the pairs has one of their rarer half. So only those name candidates, and
-    pairs that many series share, such as a pilot on a filler date, are merely checked.
+    pairs that many series share, such as a pilot on a filler date, are merely checked. The catalog
+    is first cut down to the pairs in question, so that it moves whole only once.
     """
-    sharing = keep_matching(listed, pairs, "pair").groupBy("pair").count()
+    listed = materialize(keep_matching(listed, pairs, "pair").distinct())
+    sharing = listed.groupBy("pair").count()
     rated = materialize(
         join_skewed(pairs, sharing, "pair").withColumn("tier", F.floor(F.log2("count")))
     )

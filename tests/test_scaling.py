@@ -1,5 +1,6 @@
 """Properties of the executed plans that decide whether the jobs hold up on large, skewed tables."""
 
+import re
 import sqlite3
 from contextlib import closing
 
@@ -12,6 +13,7 @@ from seasongap.dates import SNAPSHOT_DATE
 from seasongap.folders import materialize
 from seasongap.operators.joins import join_skewed
 from seasongap.operators.library import LIBRARY_TABLES, Library, count_local, tally_blocks
+from seasongap.operators.link_check import check_series_links
 from seasongap.operators.refresh import recount_aired, recount_held
 from seasongap.plans import inventory, reports, wants
 from seasongap.sources.sqlite import scan_sqlite_files
@@ -72,6 +74,52 @@ def scans(spark, large_table_settings, configure):
     return of
 
 
+@pytest.fixture
+def shuffled_rows(spark, large_table_settings):
+    """Runs a job and counts the rows that it shuffled, also in steps that ran eagerly."""
+    history = spark._jsparkSession.sharedState().statusStore()
+
+    def latest() -> dict:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        runs = history.executionsList(max(history.executionsCount() - 50, 0), 50)
+        return {run.executionId(): run for run in map(runs.apply, range(runs.size()))}
+
+    def written(run) -> int:
+        ids = re.findall(r"shuffle records written,(\d+)", run.metrics().toString())
+        values = history.executionMetrics(run.executionId()).mkString("\n")
+        counts = dict(re.findall(r"^(\d+) -> ([\d,]+)$", values, re.MULTILINE))
+        return sum(int(counts.get(metric, "0").replace(",", "")) for metric in set(ids))
+
+    def of(job) -> int:
+        earlier = latest()
+        job().collect()
+        return sum(written(run) for number, run in latest().items() if number not in earlier)
+
+    return of
+
+
+def full_collection(spark, series: int, length: int) -> tuple[Library, DataFrame]:
+    """A catalog of series with one season each, and a library that holds all their episodes."""
+    catalog = spark.range(series * length, numPartitions=2).selectExpr(
+        f"id DIV {length} AS series_id",
+        "1 AS season",
+        f"int(id % {length} + 1) AS episode",
+        "DATE '2020-01-01' AS first_aired",
+        "'Part ' || id AS episode_name",
+    )
+    episodes = catalog.selectExpr(
+        f"series_id * {length} + episode AS idepisode",
+        "series_id AS idseason",
+        "episode_name AS c00",
+        "first_aired AS c05",
+        "season AS c12",
+        "episode AS c13",
+    )
+    seasons = spark.range(series).selectExpr("id AS idseason", "id AS idshow")
+    shows = spark.range(series).selectExpr("id AS idshow", "'Show ' || id AS c00", "id AS c12")
+    return Library.from_tables(episodes, seasons, shows), catalog
+
+
 @pytest.mark.parametrize(("join", "is_split"), [(join_skewed, True), (DataFrame.join, False)])
 def test_lookup_in_an_aggregate_splits_a_hot_key(spark, large_table_settings, join, is_split):
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 1000)
@@ -170,3 +218,11 @@ def test_tables_of_library_files_are_broadcast_only_if_small(
 
     assert ("BroadcastExchange" in executed_plan(joined)) == is_broadcast
     assert sorted(joined.collect()) == [(library, n) for library in (0, 1) for n in range(count)]
+
+
+def test_checking_links_moves_the_episodes_four_times_and_the_catalog_twice(spark, shuffled_rows):
+    library, catalog = full_collection(spark, series=200, length=50)
+    unkeyed = library.shows.withColumn("series_key", F.expr("nullif(series_key, '7')"))
+    library = Library(library.episodes, library.seasons, unkeyed)
+
+    assert shuffled_rows(lambda: check_series_links(library, catalog)) < 6.5 * 10_000

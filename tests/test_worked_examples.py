@@ -222,3 +222,28 @@ def test_episodes_confirm_or_refute_a_series_key(run):
         (3, 103, 3, "undecided", None, None),
         (4, 104, 2, "undecided", None, None),
     ]
+
+
+def test_a_pair_counts_once_per_show_however_its_rows_repeat(spark, tmp_path):
+    keys = [(1, "101"), (2, "101"), (2, "101"), (3, None), (4, None), (5, "101")]
+    homes = [(10, 1), (10, 1), (11, 1), (20, 2), (30, 3), (31, 3), (40, 4), (50, 5), (60, None)]
+    evidence = {10: [1, 1, 2], 11: [2, 20], 20: [1, 2], 30: [1, 2], 31: [2, 3], 40: [1, 2, 20, 21]}
+    held = [described(n, idseason=season) for season in evidence for n in evidence[season]]
+    held += [described(1, idseason=season) for season in (60, 70, None)]
+    blanks = [{"c00": None}, {"c00": ""}, {"c05": None}, {"c05": "2020"}]
+    data_dir = write_tables(
+        tmp_path,
+        tvshow=[{"idshow": show, "c12": key} for show, key in keys],
+        seasons=[{"idseason": season, "idshow": show} for season, show in homes],
+        episodeview=held + [described(1, idseason=50, **blank) for blank in blanks],
+        catalog_episodes=listed(1, 1, 2, 2, 3) + listed(1, episode_name="") + listed(2, lang="de"),
+    )
+
+    assert sorted(shows.series_link_check(spark, data_dir).collect()) == [
+        (1, 101, 3, "confirmed", 101, 2),
+        (2, 101, 2, "confirmed", 101, 2),
+        (2, 101, 2, "confirmed", 101, 2),
+        (3, None, 3, "other_series", 101, 3),
+        (4, None, 4, "undecided", None, None),
+        (5, 101, 0, "undecided", None, None),
+    ]
