multi_library_audit: find gaps on masks, move entries once

Symptom: multi_library_audit wrote and read 233 MB of shuffle for 73 MB of input.
Evidence: Five stages of 22 to 31 MB each moved one row per held episode, to attach its series and to work out a source for every episode, although only the missing ones need a source. Another 66 MB is spent on building the SQLite files.
Fix: Fold each stored season into masks before the joins and find the gaps on those. The entries are then shuffled once, to look up only the episodes that some library lacks. No broadcast is forced, and the files are built and read as before.
Effect: at 1 GB of input CPU 825 -> 680 s, shuffle 2.46 -> 1.18 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.39 GB, longest task 22 -> 17 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 3247 -> 2816 s, shuffle 15.57 -> 7.83 GB, spill 0.38 -> 0.58 GB, read 4.12 -> 2.36 GB, longest task 97 -> 112 s, peak JVM execution memory of a task 1141 -> 942 MB; with hot keys, at 1 GB of input CPU 785 -> 777 s, shuffle 2.13 -> 1.37 GB, spill 0.08 -> 0.08 GB, read 0.59 -> 0.48 GB, longest task 35 -> 38 s, peak JVM execution memory of a task 906 -> 906 MB.

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seasongap.folders import materialize
@@ -10,41 +10,39 @@ from seasongap.functions import masks
 from seasongap.functions.parsing import known
 from seasongap.operators.catalog import regular_seasons
 from seasongap.operators.episode_sets import BLOCK, aired_masks
-from seasongap.operators.joins import join_skewed
+from seasongap.operators.joins import join_skewed, never_broadcast
 from seasongap.operators.library import EPISODE, SEASON, Library, cast_keys
 
+_STORED_SEASON = ["library_no", "idseason", "season"]
+
 
 def missing_across_libraries(libraries: Library, catalog: DataFrame, as_of: date) -> DataFrame:
     """Per ``library_no``, the aired episodes that it lacks of the series that it collects.
 
     All three tables of ``libraries`` have that column, and their ids count only together with it.
     ``source_count`` other libraries hold the episode. ``source_library`` is the least of them, and
-    ``source_idepisode`` its least such entry.
+    ``source_idepisode`` its least such entry. The gaps are found on masks, about one per season.
     """
     homes = join_skewed(libraries.seasons, cast_keys(libraries.shows), ["idshow", "library_no"])
-    held = materialize(
-        cast_keys(libraries.episodes)
-        .groupBy("library_no", "idseason", "season", "episode")
-        .agg(F.min("idepisode").alias("idepisode"))
+    entries, episode = cast_keys(libraries.episodes), F.col("episode")
+    tallies = materialize(
+        entries.groupBy(*_STORED_SEASON, masks.block_of(episode).alias("block"))
+        .agg(masks.gather(episode).alias("held"))
         .transform(join_skewed, homes, ["idseason", "library_no"])
-        .where(known(*EPISODE))
-        .groupBy("library_no", *EPISODE)
-        .agg(F.min("idepisode").alias("idepisode"))
-    )
-    episode = F.col("episode")
-    blocks = held.groupBy("library_no", *SEASON, masks.block_of(episode).alias("block")).agg(
-        masks.gather(episode).alias("held")
+        .where(known(*BLOCK))
+        .select("library_no", "idseason", *BLOCK, "held")
     )
+    blocks = tallies.groupBy("library_no", *BLOCK).agg(F.bit_or("held").alias("held"))
     collected = blocks.select("library_no", "series_id").distinct()
-    lacking = masks.numbers_in(F.col("block"), masks.without(F.col("aired"), F.col("held")))
-    missing = (
+    lacking = masks.without(F.col("aired"), F.col("held"))
+    gaps = materialize(
         join_skewed(collected, aired_masks(regular_seasons(catalog), as_of), "series_id")
         .join(blocks, ["library_no", *BLOCK], "left")
-        .select("library_no", *SEASON, F.explode(lacking).alias("episode"))
-    )
-    sources = held.groupBy(*EPISODE).agg(
-        F.count("*").alias("count"), F.min(F.struct("library_no", "idepisode")).alias("source")
+        .select("library_no", *BLOCK, lacking.alias("lacking"))
+        .where("lacking != 0")
     )
+    missing = gaps.select("library_no", *SEASON, _each_episode(F.col("lacking")))
+    sources = _sources(entries, tallies, gaps)
     return join_skewed(missing, sources, EPISODE, "left").select(
         "library_no",
         *EPISODE,
@@ -52,3 +50,31 @@ def missing_across_libraries(libraries: Library, catalog: DataFrame, as_of: date
         F.col("source.library_no").alias("source_library"),
         F.col("source.idepisode").alias("source_idepisode"),
     )
+
+
+def _sources(entries: DataFrame, tallies: DataFrame, gaps: DataFrame) -> DataFrame:
+    """Per episode of ``gaps``, the ``count`` of libraries that hold it and the least ``source``.
+
+    The masks tell which stored seasons have such an episode, so only those entries go further.
+    Spark drops copies before the shuffle, so no key is hot, and the join reuses their sort.
+    """
+    wanted = gaps.groupBy(*BLOCK).agg(F.bit_or("lacking").alias("wanted"))
+    offers = join_skewed(tallies, wanted, BLOCK).select(
+        *_STORED_SEASON, "series_id", _each_episode(F.col("held").bitwiseAND(F.col("wanted")))
+    )
+    keys = [*_STORED_SEASON, "episode"]
+    copies = Window.partitionBy(*keys).orderBy(F.asc_nulls_last("idepisode"))
+    held = (
+        entries.withColumn("copy", F.row_number().over(copies))
+        .where("copy = 1")
+        .join(never_broadcast(offers), keys)
+        .groupBy("library_no", *EPISODE)
+        .agg(F.min("idepisode").alias("idepisode"))
+    )
+    return held.groupBy(*EPISODE).agg(
+        F.count("*").alias("count"), F.min(F.struct("library_no", "idepisode")).alias("source")
+    )
+
+
+def _each_episode(mask: Column) -> Column:
+    return F.explode(masks.numbers_in(F.col("block"), mask)).alias("episode")

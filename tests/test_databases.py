@@ -9,7 +9,8 @@ import pytest
 from py4j.protocol import Py4JJavaError
 
 from seasongap.folders import Folder
-from seasongap.operators.library import AUDIT_COLUMNS
+from seasongap.operators.library import AUDIT_COLUMNS, Library
+from seasongap.operators.sharing import missing_across_libraries
 from seasongap.plans import reports
 from seasongap.plans.databases import audit_library_files, import_library, imported_changes
 from seasongap.schemas import MissingColumns
@@ -194,6 +195,42 @@ def test_many_libraries_supply_each_other(spark, shelf, tmp_path, monkeypatch):
     assert files_under(tmp_path / "files") == before
 
 
+def test_sources_are_found_among_repeated_and_null_ids(spark):
+    def table(rows: list[tuple], columns: str):
+        return spark.createDataFrame(rows, f"library_no INT, {columns}")
+
+    # Show 1 of library 1 is stored under two series keys, and library 2 has a null entry id only.
+    shows = [(0, 1, "7"), (1, 1, "7"), (1, 1, "8"), (1, 2, None), (2, 1, "7"), (3, 1, "8")]
+    seasons = [(0, 1, 1), (1, 1, 1), (1, 1, 1), (1, 2, 1), (1, 3, 2), (2, 1, 1), (3, 1, 1)]
+    episodes = [
+        *[(0, 1, 1, "0", "1"), (0, 2, None, "1", "1"), (0, 3, 1, None, "1"), (0, 4, 1, "1", "x")],
+        *[(1, None, 1, "1", "1"), (1, 9, 2, "1", "1"), (1, 8, 2, "01", "1"), (1, 5, 3, "1", "2")],
+        *[(1, None, 1, "1", "64"), (1, 6, 1, "1", "64"), (1, 6, 1, "1", "64")],
+        *[(2, None, 1, "1", "1"), (2, None, 1, "1", "-1"), (3, 1, 1, "1", None)],
+    ]
+    libraries = Library(
+        table(episodes, "idepisode BIGINT, idseason BIGINT, season_key STRING, episode_key STRING"),
+        table(seasons, "idseason BIGINT, idshow BIGINT"),
+        table(shows, "idshow BIGINT, series_key STRING"),
+    )
+    listed = [(7, -1), (7, 1), (7, 1), (7, 2), (7, 64), (7, None), (8, 1), (8, 2)]
+    catalog = spark.createDataFrame(listed, "series_id BIGINT, episode INT").selectExpr(
+        "*", "1 AS season", "DATE '2020-01-01' AS first_aired"
+    )
+
+    assert sorted(missing_across_libraries(libraries, catalog, AS_OF).collect()) == [
+        (0, 7, 1, -1, 1, 2, None),
+        (0, 7, 1, 1, 2, 1, 8),
+        (0, 7, 1, 2, 0, None, None),
+        (0, 7, 1, 64, 1, 1, 6),
+        (1, 7, 1, -1, 1, 2, None),
+        (1, 7, 1, 2, 0, None, None),
+        (1, 8, 1, 2, 0, None, None),
+        (2, 7, 1, 2, 0, None, None),
+        (2, 7, 1, 64, 1, 1, 6),
+    ]
+
+
 def test_a_faulty_library_file_is_named(spark, shelf, tmp_path):
     sound = write_sqlite_library(tmp_path / "sound.db", shelf_tables(SHELF))
     with closing(sqlite3.connect(tmp_path / "faulty.db")) as database:

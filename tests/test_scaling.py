@@ -15,6 +15,7 @@ from seasongap.operators.joins import join_skewed
 from seasongap.operators.library import LIBRARY_TABLES, Library, count_local, tally_blocks
 from seasongap.operators.link_check import check_series_links
 from seasongap.operators.refresh import recount_aired, recount_held
+from seasongap.operators.sharing import missing_across_libraries
 from seasongap.plans import inventory, reports, wants
 from seasongap.sources.sqlite import scan_sqlite_files
 from seasongap.sources.tables import Tables
@@ -226,3 +227,13 @@ def test_checking_links_moves_the_episodes_four_times_and_the_catalog_twice(spar
     library = Library(library.episodes, library.seasons, unkeyed)
 
     assert shuffled_rows(lambda: check_series_links(library, catalog)) < 6.5 * 10_000
+
+
+def test_comparing_libraries_moves_the_episodes_once(spark, shuffled_rows):
+    library, catalog = full_collection(spark, series=200, length=50)
+    tables = (library.episodes.where("episode_key <> '7'"), library.seasons, library.shows)
+    libraries = Library(*(table.withColumn("library_no", F.lit(0)) for table in tables))
+
+    moved = shuffled_rows(lambda: missing_across_libraries(libraries, catalog, SNAPSHOT_DATE))
+
+    assert 9_800 <= moved < 1.5 * 9_800
