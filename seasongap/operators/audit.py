strict_audit_run: regroup only seasons longer than a block

Symptom: strict_audit_run shuffled 2.1 MB on 7 MB of input and 41.4 MB on 73 MB, a power of 1.27.
Evidence: The jump is a step: three joins that Spark broadcasts on the small input become sort-merge joins. The last of them sent every listed season at least twice, once only to ask for unreadable episode keys, and then all seasons were shuffled again to merge their rows, 9.1 MB in all.
Fix: Count unreadable keys on block 0, so that a season of under 64 aired episodes needs one lookup row, and regroup only the longer seasons. All audit jobs share this step, and missing numbers are still worked out in full.
Effect: at 1 GB of input CPU 420 -> 375 s, shuffle 0.40 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.17 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 239 -> 239 MB; at 6 GB of input CPU 813 -> 572 s, shuffle 2.71 -> 2.27 GB, spill 0.00 -> 0.00 GB, read 0.85 -> 1.02 GB, longest task 11 -> 5 s, peak JVM execution memory of a task 168 -> 168 MB; with hot keys, at 1 GB of input CPU 431 -> 329 s, shuffle 0.47 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.22 GB, longest task 7 -> 3 s, peak JVM execution memory of a task 243 -> 243 MB.

@@ -243,13 +243,33 @@ def stored_tallies(library: Library) -> DataFrame:
 
 
 def _with_missing(seasons: DataFrame, tallies: DataFrame) -> DataFrame:
-    """Add ``missing`` and ``unreadable``. Each season asks only for the blocks it expects."""
-    expected = F.array_append(expected_blocks(), UNREADABLE_BLOCK)
-    asked = seasons.withColumn("block", F.explode(expected))
-    found = pool_by_series_key(tallies).withColumn("is_found", F.lit(True))
-    blocks = join_skewed(asked, found, [*STORED_SEASON, "block"], "left")
-    numbered = F.col("block") != UNREADABLE_BLOCK
-    return blocks.groupBy(*seasons.columns).agg(
-        gather_numbers(F.when(numbered, absent_from(F.col("held")))).alias("missing"),
-        F.bool_or(~numbered & F.col("is_found").isNotNull()).alias("unreadable"),
+    """Add ``missing`` and ``unreadable``. Each season asks only for the blocks it expects.
+
+    A season of one block is done after the lookup, so only longer ones are shuffled once more.
+    """
+    asked = seasons.withColumn("block", F.explode_outer(expected_blocks()))
+    blocks = materialize(
+        join_skewed(asked, _found_blocks(tallies), [*STORED_SEASON, "block"], "left").select(
+            *seasons.columns,
+            absent_from(F.col("held")).alias("missing"),
+            F.col("unreadable_rows").isNotNull().alias("unreadable"),
+        )
+    )
+    is_long = F.zeroifnull("aired_count") >= masks.BLOCK_SIZE
+    long_seasons = blocks.where(is_long).groupBy(*seasons.columns)
+    gathered = long_seasons.agg(
+        gather_numbers("missing").alias("missing"), F.bool_or("unreadable").alias("unreadable")
+    )
+    return blocks.where(~is_long).unionByName(gathered)
+
+
+def _found_blocks(tallies: DataFrame) -> DataFrame:
+    """The pooled masks. Block 0, which every listed season asks for, counts ``unreadable_rows``."""
+    unreadable = F.col("block") == UNREADABLE_BLOCK
+    moved = tallies.withColumns(
+        {
+            "block": F.when(unreadable, 0).otherwise(F.col("block")),
+            "local_count": F.when(unreadable, F.col("local_count")),
+        }
     )
+    return pool_by_series_key(moved).withColumnRenamed("held_rows", "unreadable_rows")

@@ -99,6 +99,33 @@ def test_each_faulty_season_is_stored_with_its_first_fault(spark, audit, tmp_pat
     assert report_files(run) == [SHELF_REPORT]
 
 
+def test_short_and_long_seasons_are_judged_alike(audit):
+    seasons = [
+        Season("Short", "1", "1", [-1, *range(2, 62)], "P" * 63),
+        Season(None, "2", "1", [*range(2, 64), 2], "P" * 64),
+        Season("Long", "3", "1", [*range(1, 64), *range(128, 131)], "P" * 130),
+        Season("Long and garbled", "4", "1", [*range(64, 70), None], "P" * 70),
+        Season("Only garbled", "5", "1", ["x"], "PP"),
+        Season("Unaired", "6", "1", ["x"], "FF"),
+        Season("Unlisted", "7", "1", ["x", 1]),
+        Season("Unkeyed", None, None, [None]),
+    ]
+
+    findings = audit(seasons).findings.select("title", "missing", "reason")
+
+    assert bag(findings.collect()) == bag(
+        [
+            ("Short", [1, 62, 63], None),
+            (None, [1, 64], None),
+            ("Long", [*range(64, 128)], None),
+            ("Long and garbled", [*range(1, 64), 70], "bad_episode"),
+            ("Only garbled", [1, 2], "bad_episode"),
+            ("Unlisted", [], "not_in_catalog"),
+            ("Unkeyed", [], "bad_season"),
+        ]
+    )
+
+
 def test_rerun_replaces_report_and_rejects_whole(spark, audit, tmp_path):
     audit([*SHELF, Season("Mike", "tt1", "1", [1])])
     audit([Season("Bravo", "102", "1", [1], "PP")])

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from seasongap.dates import SNAPSHOT_DATE
 from seasongap.folders import materialize
+from seasongap.operators.audit import audit_findings
 from seasongap.operators.joins import join_skewed
 from seasongap.operators.library import LIBRARY_TABLES, Library, count_local, tally_blocks
 from seasongap.operators.link_check import check_series_links
@@ -237,3 +238,10 @@ def test_comparing_libraries_moves_the_episodes_once(spark, shuffled_rows):
     moved = shuffled_rows(lambda: missing_across_libraries(libraries, catalog, SNAPSHOT_DATE))
 
     assert 9_800 <= moved < 1.5 * 9_800
+
+
+def test_short_seasons_are_looked_up_once_and_not_regrouped(spark, shuffled_rows):
+    library, catalog = full_collection(spark, series=1000, length=10)
+    incomplete = library.holding(library.episodes.where("episode_key <> '7'"))
+
+    assert shuffled_rows(lambda: audit_findings(incomplete, catalog, SNAPSHOT_DATE)) <= 12 * 1000
