@@ -99,8 +99,15 @@ def _best_series(pairs: DataFrame, listed: DataFrame) -> DataFrame:
         .where(_fits())
     )
     named = join_skewed(keep_matching(rated, rare_tiers, ["idshow", "tier"]), listed, "pair")
+    common = rare_tiers.groupBy("idshow").agg(F.min(F.expr("support - count")).alias("common"))
+    # A candidate drops out if it would not fit even with all the common pairs.
+    candidates = (
+        join_skewed(named.groupBy("idshow", "pair_count", "series_id").count(), common, "idshow")
+        .withColumn("support", F.col("count") + F.col("common"))
+        .where(_fits())
+    )
     fitting = (
-        join_skewed(rated, named.select("idshow", "series_id").distinct(), "idshow")
+        join_skewed(rated, candidates.select("idshow", "series_id"), "idshow")
         .transform(join_skewed, listed, ["series_id", "pair"], "left_semi")
         .groupBy("idshow", "pair_count", "series_id")
         .agg(F.count("*").alias("support"))

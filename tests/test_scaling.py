@@ -230,6 +230,13 @@ def test_checking_links_moves_the_episodes_four_times_and_the_catalog_twice(spar
     assert shuffled_rows(lambda: check_series_links(library, catalog)) < 6.5 * 10_000
 
 
+def test_a_show_with_episodes_of_many_series_is_not_checked_against_each(spark, shuffled_rows):
+    library, catalog = full_collection(spark, series=200, length=10)
+    jumbled = library.holding(library.episodes.withColumn("idseason", F.lit(0).cast("bigint")))
+
+    assert shuffled_rows(lambda: check_series_links(jumbled, catalog)) < 25 * 2000
+
+
 def test_comparing_libraries_moves_the_episodes_once(spark, shuffled_rows):
     library, catalog = full_collection(spark, series=200, length=50)
     tables = (library.episodes.where("episode_key <> '7'"), library.seasons, library.shows)
